@@ -1,0 +1,93 @@
+"""The player report under the legacy rules, for those who must reproduce its figures.
+
+Those rules join raw text before cleaning it, never match nulls, let repeated lookup rows double
+players, lose the decimal point of amounts, and rank by market value where they speak of income.
+``as_documented`` is the report without these faults.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from squadledger.functions.money import parse_amount_as_coded, total
+from squadledger.operators.cleaning import clean
+from squadledger.operators.enrichment import with_raw_continent
+from squadledger.operators.merge import merge_revised
+from squadledger.plans.reports.headlines import as_one_table, headline_rankings
+from squadledger.sinks.files import publish_csv, write_csv
+from squadledger.sources.csv_files import read_csv_output
+from squadledger.sources.csv_inputs import read_countries_csv, read_players_csv, read_revised_csv
+from squadledger.sources.tables import read_countries, read_players
+from squadledger.workspace import held
+
+MERGED_VIEW = "merged_roster"
+
+
+def run_report_as_coded(
+    spark: SparkSession,
+    players_csv: str,
+    countries_csv: str,
+    revised_csv: str,
+    enriched_dir: str,
+    merged_dir: str,
+    rankings_dir: str,
+    labels: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Enrich, merge, clean and rank three CSV inputs under the legacy rules.
+
+    Replaces the per-continent export, the merged table and the four ranking files, and leaves the
+    cleaned table as the view ``merged_roster``. ``labels`` maps unusual header labels to columns.
+    """
+    players = read_players_csv(spark, players_csv, labels)
+    countries = read_countries_csv(spark, countries_csv)
+    revised = read_revised_csv(spark, revised_csv, labels)
+
+    with held(with_raw_continent(players, countries)) as enriched:
+        write_csv(enriched, enriched_dir, partition_by="continent")
+        merged = _store(merge_revised(enriched, revised), merged_dir)
+
+    cleaned = clean(merged, market_value=parse_amount_as_coded, salary=parse_amount_as_coded)
+    cleaned.createOrReplaceTempView(MERGED_VIEW)
+
+    with held(cleaned.select("nationality", "club", "continent", "score", "market_value")) as facts:
+        rankings = headline_rankings(
+            facts, income=total("market_value"), club_worth=F.max("market_value")
+        )
+        return as_one_table(
+            {name: publish_csv(rows, f"{rankings_dir}/{name}") for name, rows in rankings.items()}
+        )
+
+
+def export_by_continent(
+    spark: SparkSession,
+    players_csv: str,
+    countries_csv: str,
+    output_dir: str,
+    labels: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Write the raw players with their raw continent as CSV, one folder per continent."""
+    enriched = with_raw_continent(
+        read_players_csv(spark, players_csv, labels), read_countries_csv(spark, countries_csv)
+    )
+    return _store(enriched, output_dir, partition_by="continent")
+
+
+def export_revised_merge(
+    spark: SparkSession,
+    tables_dir: str,
+    revised_csv: str,
+    output_dir: str,
+    labels: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Merge a later CSV export into the stored players, its salaries winning, and write CSV."""
+    players, countries = read_players(spark, tables_dir), read_countries(spark, tables_dir)
+    revised = read_revised_csv(spark, revised_csv, labels)
+    return _store(merge_revised(with_raw_continent(players, countries), revised), output_dir)
+
+
+def _store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    write_csv(rows, path, partition_by=partition_by)
+    return read_csv_output(rows.sparkSession, path, rows.schema)

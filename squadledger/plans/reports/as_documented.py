@@ -1,0 +1,94 @@
+"""The player report as it is meant: cleaned first, merged once, validated and restartable."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from squadledger.functions.money import total
+from squadledger.operators.cleaning import clean_columns, is_named
+from squadledger.operators.enrichment import with_continent
+from squadledger.operators.merge import merge_salaries
+from squadledger.plans.reports.headlines import as_one_table, headline_rankings
+from squadledger.schemas import ENRICHED_ROSTER, PLAYER_COLUMNS
+from squadledger.sinks.files import publish_csv, write_table
+from squadledger.sinks.stages import Stages
+from squadledger.sources.csv_files import read_csv_output
+from squadledger.sources.csv_inputs import read_countries_csv, read_players_csv, read_updates_csv
+from squadledger.workspace import held
+
+logger = logging.getLogger(__name__)
+
+_AMOUNTS = ("market_value", "salary")
+
+
+def run_report_as_documented(
+    spark: SparkSession,
+    players_csv: str,
+    countries_csv: str,
+    updates_csv: str,
+    roster_dir: str,
+    rankings_dir: str,
+    audit_dir: str,
+    labels: Mapping[str, str] | None = None,
+    undated_updates: bool = False,
+) -> DataFrame:
+    """Clean three CSV inputs, merge the latest salaries, and publish the four rankings.
+
+    Writes the merged roster as Parquet with one folder per continent, each ranking as one CSV
+    file, and an audit of dropped rows and unreadable amounts. An input that lacks a column stops
+    the run before anything is written. A restart keeps the outputs that were finished from the
+    same input files. ``labels`` maps unusual header labels to columns, and ``undated_updates``
+    accepts a one-off change set without ids and times.
+    """
+    players = read_players_csv(spark, players_csv, labels)
+    countries = read_countries_csv(spark, countries_csv)
+    updates = read_updates_csv(spark, updates_csv, labels, undated=undated_updates)
+    stages = Stages(spark, [players_csv, countries_csv, updates_csv], [labels, undated_updates])
+
+    def merge() -> None:
+        with (
+            held(_typed(players, "row_id")) as listed,
+            held(_typed(updates, "update_id", "issued_at")) as changes,
+        ):
+            audit = _audit("players", listed).unionByName(_audit("salary_updates", changes))
+            for line in publish_csv(audit, audit_dir).collect():
+                logger.info("Input audit: %s", line.asDict())
+            merged = merge_salaries(listed.where(is_named()), changes.where(is_named()))
+            enriched = with_continent(merged, countries).select(*ENRICHED_ROSTER.names)
+            write_table(enriched, roster_dir, partition_by="continent")
+
+    stages.run(merge, audit_dir, roster_dir)
+
+    roster = spark.read.schema(ENRICHED_ROSTER).parquet(roster_dir)
+    rankings = headline_rankings(roster, income=total("salary"), club_worth=total("market_value"))
+    published = {}
+    for name, ranking in rankings.items():
+        path = f"{rankings_dir}/{name}"
+        stages.run(partial(publish_csv, ranking, path), path)
+        published[name] = read_csv_output(spark, path, ranking.schema, cleaned=True)
+    return as_one_table(published)
+
+
+def _typed(rows: DataFrame, *ids: str) -> DataFrame:
+    """All rows cleaned, remembering which amounts were given at all."""
+    given = [F.col(name).isNotNull().alias(f"has_{name}") for name in _AMOUNTS]
+    return clean_columns(rows.select(*ids, *PLAYER_COLUMNS, *given))
+
+
+def _audit(source: str, typed: DataFrame) -> DataFrame:
+    return typed.agg(
+        F.lit(source).alias("source"),
+        F.count("*").alias("n_rows"),
+        F.count_if(~is_named()).alias("n_dropped"),
+        *[
+            F.count_if(is_named() & F.col(f"has_{name}") & F.col(name).isNull()).alias(
+                f"n_unreadable_{name}"
+            )
+            for name in _AMOUNTS
+        ],
+    )

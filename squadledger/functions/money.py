@@ -21,9 +21,10 @@ def parse_amount(text: Column | str) -> Column:
     type, gives null: ``€1,250`` is 1250.00 and ``-€3K`` is -3000.00, but ``€5k`` is unreadable.
     """
     text = as_column(text)
-    # Nearly every value is a euro sign and a figure, which one cheap match recognises.
-    figure = F.when(text.rlike(rf"^€{_FIGURE}\z"), F.substr(text, F.lit(2))).otherwise(
-        F.regexp_extract(F.regexp_replace(text, _DECORATION, ""), rf"^{_FIGURE}\z", 0)
+    bare = F.regexp_replace(text, _DECORATION, "")
+    # Nearly every value is a euro sign and a figure, and the first branch spares it the rewrite.
+    figure = F.when(text.rlike(rf"^€{_FIGURE}\z"), F.substr(text, F.lit(2))).when(
+        bare.rlike(rf"^{_FIGURE}\z"), bare
     )
     # In scientific notation a single cast scales exactly, however many digits there are.
     for unit, exponent in UNIT_EXPONENTS.items():

@@ -1,6 +1,8 @@
 """Turn the raw text of any player source into typed, comparable columns."""
 
+import operator
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,3 +47,20 @@ def clean(rows: DataFrame, *columns: str, **overrides: Cleaner) -> DataFrame:
     """The named rows with their columns cleaned: all of them, or only those listed."""
     named = rows.where(is_named())
     return clean_columns(named.select(*columns) if columns else named, **overrides)
+
+
+def known(rows: DataFrame, *columns: str) -> DataFrame:
+    """The cleaned rows in which none of the columns is null."""
+    return _keep(rows, [F.col(name).isNotNull() for name in columns])
+
+
+def positive(rows: DataFrame, *columns: str) -> DataFrame:
+    """The cleaned rows in which all of the columns are above zero."""
+    return _keep(rows, [F.col(name) > 0 for name in columns])
+
+
+def _keep(rows: DataFrame, conditions: list[Column]) -> DataFrame:
+    # Spark would move a filter below the cleaning and so parse the text twice, though no scan can
+    # use such a condition. A generator of one row or none filters just as well, and stays put.
+    one_or_none = F.when(reduce(operator.and_, conditions), F.array(F.lit(True)))
+    return rows.withColumn("_kept", F.explode(one_or_none)).drop("_kept")

@@ -112,9 +112,11 @@ def by_group_size(
 ) -> DataFrame:
     """Run ``job(rows, in_windows)`` on the ordinary groups and ``job(rows, in_slices)`` on the hot.
 
-    With many small groups, only the few that need slices pay for the extra shuffle.
+    With many small groups, only the few that need slices pay for them. The ordinary groups are
+    shuffled once, for all of the job's aggregations and windows.
     """
     hot = find_hot_keys(rows, keys)
     if hot is None:
-        return job(rows, in_windows)
-    return job(rows.where(~hot), in_windows).unionByName(job(rows.where(hot), in_slices))
+        return job(rows.repartition(*keys), in_windows)
+    ordinary = job(rows.where(~hot).repartition(*keys), in_windows)
+    return ordinary.unionByName(job(rows.where(hot), in_slices))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from squadledger.operators.joins import attach
 from squadledger.operators.ordering import in_windows, sum_before, sum_of_others
+from squadledger.workspace import materialize
 
 _BAND_BITS = 12
 
@@ -40,7 +41,7 @@ def stratified_sample(
 
     turn = F.row_number().over(Window.partitionBy(stratum, "_band").orderBy("_ticket", row_id))
     return (
-        attach(tickets, quotas, [stratum, "_band"], "inner")
+        attach(tickets, materialize(quotas), [stratum, "_band"], "inner")
         .withColumn("_turn", turn)
         .where(F.col("_turn") <= F.col("_quota"))
         .select(*rows.columns, "weight")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squadledger.operators.reducing import keep_first
-from squadledger.workspace import materialize
+from squadledger.workspace import materialize, shuffle_partitions
 
 _KEY = "_key"
 _GRAM_LENGTH = 6
@@ -38,29 +38,18 @@ def near_matches(
     smallest ``prefer`` may be left out. A probe's best target, by edits and then by ``prefer``, is
     therefore always there.
     """
-    probe_keys = _with_segment_keys(probes, "probe", block, max_edits, slack=max_edits)
-    target_keys = _with_segment_keys(targets, "target", block, max_edits, slack=0)
-    crowded = materialize(_crowded_keys(probe_keys, target_keys, max_edits))
+    return _match(probes, targets, block, max_edits, prefer, range(-max_edits, max_edits + 1))
 
-    if crowded.isEmpty():
-        pairs = probe_keys.join(target_keys, [_KEY, *block])
-    else:
 
-        def variants(keyed: DataFrame, text: str) -> DataFrame:
-            in_crowd = keyed.join(crowded, _KEY, "left_semi").drop(_KEY).distinct()
-            return _with_deletion_keys(in_crowd, text, block, max_edits)
-
-        best_targets = keep_first(variants(target_keys, "target"), [_KEY, "_pattern"], prefer)
-        by_deletion = (
-            variants(probe_keys, "probe")
-            .drop("_pattern")
-            .join(best_targets.drop("_pattern"), [_KEY, *block])
-        )
-        by_segment = probe_keys.join(target_keys.join(crowded, _KEY, "left_anti"), [_KEY, *block])
-        pairs = by_segment.unionByName(by_deletion)
+def near_links(rows: DataFrame, block: Sequence[str], text: str, max_edits: int) -> DataFrame:
+    """Pairs ``probe`` and ``target`` of near texts, enough to connect all that are near each other.
 
-    n_edits = F.levenshtein("probe", "target", max_edits)
-    return pairs.drop(_KEY).withColumn("n_edits", n_edits).where(F.col("n_edits") >= 0)
+    ``rows`` is a stored table with one row per non-null ``block`` and ``text``.
+    """
+    probes, targets = (rows.select(*block, F.col(text).alias(side)) for side in ("probe", "target"))
+    # Every pair is found from its longer text, so no probe needs to look for longer targets.
+    pairs = _match(probes, targets, block, max_edits, F.col("target"), range(max_edits + 1))
+    return pairs.where(F.col("probe") != F.col("target")).drop("n_edits")
 
 
 def containing_matches(probes: DataFrame, targets: DataFrame) -> DataFrame:
@@ -84,19 +73,64 @@ def containing_matches(probes: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
-def _with_segment_keys(
-    rows: DataFrame, text: str, block: Sequence[str], max_edits: int, slack: int
+def _match(
+    probes: DataFrame,
+    targets: DataFrame,
+    block: Sequence[str],
+    max_edits: int,
+    prefer: Column,
+    surpluses: range,
 ) -> DataFrame:
-    """One row per segment of a text itself, or with ``slack``, of any text that near to it."""
+    """Match probes with targets that are shorter by one of the ``surpluses``."""
+    segments = range(max_edits + 1)
+    # Edits before a surviving segment shift it, and those after it make up the rest of the surplus.
     placements = [
-        f"struct({surplus}, {segment}, {shift})"
-        for surplus in range(-slack, slack + 1)
-        for segment in range(max_edits + 1)
-        for shift in range(-slack, slack + 1)
-        if abs(shift) <= segment and abs(surplus - shift) <= max_edits - segment
+        (surplus, segment, shift)
+        for surplus in surpluses
+        for segment in segments
+        for shift in range(-segment, segment + 1)
+        if abs(surplus - shift) <= max_edits - segment
     ]
+    probe_keys = _with_segment_keys(probes, "probe", block, max_edits, placements)
+    in_place = [(0, segment, 0) for segment in segments]
+    target_keys = _with_segment_keys(targets, "target", block, max_edits, in_place)
+
+    crowded = _crowded_keys(probe_keys, target_keys, max_edits)
+    if crowded is None:
+        pairs = probe_keys.join(target_keys, [_KEY, *block])
+    else:
+
+        def variants(keyed: DataFrame, text: str) -> DataFrame:
+            # A fixed number of tasks, because the rows are about to multiply.
+            n_tasks = shuffle_partitions(keyed.sparkSession)
+            in_crowd = keyed.join(crowded, _KEY, "left_semi").drop(_KEY)
+            once = in_crowd.repartition(n_tasks, *block, text).distinct()
+            return _with_deletion_keys(once, text, block, max_edits)
+
+        best_targets = keep_first(variants(target_keys, "target"), [_KEY, "_pattern"], prefer)
+        by_deletion = (
+            variants(probe_keys, "probe")
+            .drop("_pattern")
+            .join(best_targets.drop("_pattern"), [_KEY, *block])
+        )
+        by_segment = probe_keys.join(target_keys.join(crowded, _KEY, "left_anti"), [_KEY, *block])
+        pairs = by_segment.unionByName(by_deletion)
+
+    n_edits = F.levenshtein("probe", "target", max_edits)
+    return pairs.drop(_KEY).withColumn("n_edits", n_edits).where(F.col("n_edits") >= 0)
+
+
+def _with_segment_keys(
+    rows: DataFrame,
+    text: str,
+    block: Sequence[str],
+    max_edits: int,
+    placements: Sequence[tuple[int, int, int]],
+) -> DataFrame:
+    """One row per placement: a segment, shifted, of a text that is shorter by a surplus."""
+    choices = F.expr(f"array({', '.join(f'struct{placement}' for placement in placements)})")
     placed = rows.withColumn("_length", F.length(text)).select(
-        "*", F.inline(F.expr(f"array({', '.join(placements)})")).alias("_surplus", "_no", "_shift")
+        "*", F.inline(choices).alias("_surplus", "_no", "_shift")
     )
     length, number = F.col("_length") - F.col("_surplus"), F.col("_no")
     start = (length * number / (max_edits + 1)).cast("int")
@@ -105,14 +139,19 @@ def _with_segment_keys(
     return placed.select(*rows.columns, F.xxhash64(*block, length, number, segment).alias(_KEY))
 
 
-def _crowded_keys(probe_keys: DataFrame, target_keys: DataFrame, max_edits: int) -> DataFrame:
-    """The segments that have, on both sides, more texts than a text has ways to delete from it."""
-    sides = probe_keys.select(_KEY, F.lit(True).alias("is_probe")).unionByName(
-        target_keys.select(_KEY, F.length("target").alias("length")), allowMissingColumns=True
-    )
-    smaller_side = F.least(F.count("is_probe"), F.count("length"))
-    is_crowded = smaller_side > F.pow(F.max("length") + 1, max_edits)
-    return sides.groupBy(_KEY).agg(is_crowded.alias("is_crowded")).where("is_crowded").select(_KEY)
+def _crowded_keys(probes: DataFrame, targets: DataFrame, max_edits: int) -> DataFrame | None:
+    """The segments, if any, with more texts on each side than a text has ways to delete from it."""
+
+    def overfull(keys: DataFrame) -> DataFrame:
+        counts = keys.groupBy(_KEY, "n_ways").count()
+        return materialize(counts.where(F.col("count") > F.col("n_ways")).drop("count"))
+
+    n_ways = F.pow(F.length("target") + 1, max_edits).cast("long")
+    of_targets = overfull(targets.select(_KEY, n_ways.alias("n_ways")))
+    if of_targets.isEmpty():
+        return None
+    of_both = overfull(probes.select(_KEY).join(of_targets, _KEY))
+    return None if of_both.isEmpty() else of_both.select(_KEY)
 
 
 def _with_deletion_keys(

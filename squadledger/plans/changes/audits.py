@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadledger.operators.cleaning import clean, clean_columns, is_named
+from squadledger.operators.cleaning import clean, clean_columns, is_named, known
 from squadledger.schemas import MERGE_KEY, PLAYER_KEY
 from squadledger.sources.tables import read_players, read_salary_updates
 
@@ -70,8 +70,9 @@ def _regroup(groups: DataFrame, *keys: str) -> DataFrame:
 
 def find_conflicts(updates: DataFrame) -> DataFrame:
     """Per player and time of issue with several cleaned amounts: their range and the winner."""
-    dated = updates.select(*PLAYER_KEY, "issued_at", "update_id", "salary").dropna().distinct()
-    moments = dated.groupBy(*PLAYER_KEY, "issued_at").agg(
+    dated = known(updates, "issued_at", "salary")
+    once = dated.select(*PLAYER_KEY, "issued_at", "update_id", "salary").distinct()
+    moments = once.groupBy(*PLAYER_KEY, "issued_at").agg(
         F.count("*").alias("n_updates"),
         F.min("salary").alias("min_salary"),
         F.max("salary").alias("max_salary"),

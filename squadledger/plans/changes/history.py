@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from squadledger.functions.money import times_apart
 from squadledger.functions.times import utc_date
-from squadledger.operators.cleaning import clean
+from squadledger.operators.cleaning import clean, known, positive
 from squadledger.operators.merge import player_records, record_order
 from squadledger.operators.ordering import (
     AddRunning,
@@ -51,8 +51,10 @@ def salary_periods(updates: DataFrame) -> DataFrame:
     """
 
     def periods(rows: DataFrame, add_running: AddRunning) -> DataFrame:
-        moments = rows.groupBy(*PLAYER_KEY, F.col("issued_at").alias("valid_from")).agg(
-            F.max_by("salary", "update_id").alias("salary")
+        moments = (
+            known(rows, "issued_at", "salary")
+            .groupBy(*PLAYER_KEY, F.col("issued_at").alias("valid_from"))
+            .agg(F.max_by("salary", "update_id").alias("salary"))
         )
         compared = add_running(moments, PLAYER_KEY, ["valid_from"], before=previous("salary"))
         return add_running(
@@ -63,8 +65,8 @@ def salary_periods(updates: DataFrame) -> DataFrame:
             valid_to=following("valid_from"),
         )
 
-    dated = updates.select(*PLAYER_KEY, "issued_at", "update_id", "salary").dropna()
-    return by_group_size(dated, PLAYER_KEY, periods).select(
+    salaries = updates.select(*PLAYER_KEY, "issued_at", "update_id", "salary")
+    return by_group_size(salaries, PLAYER_KEY, periods).select(
         *PLAYER_KEY,
         (F.col("n_earlier") + 1).cast("int").alias("version_no"),
         "salary",
@@ -80,11 +82,10 @@ def find_jumps(roster: DataFrame, updates: DataFrame, factor: int = 10) -> DataF
     """
 
     def compare(rows: DataFrame, add_running: AddRunning) -> DataFrame:
-        return add_running(
-            rows.distinct(), PLAYER_KEY, [record_order()], previous_salary=previous("salary")
-        )
+        paid = positive(rows, "salary").distinct()
+        return add_running(paid, PLAYER_KEY, [record_order()], previous_salary=previous("salary"))
 
-    records = player_records(roster, updates, "salary").where(F.col("salary") > 0)
+    records = player_records(roster, updates, "salary")
     direction = times_apart("salary", "previous_salary", factor, above="up", below="down")
     return (
         by_group_size(records, PLAYER_KEY, compare)
@@ -100,13 +101,13 @@ def payroll_by_month(roster: DataFrame, updates: DataFrame) -> DataFrame:
     them on another, and a club's running sum of those changes is its payroll. Both windows hold at
     most one row per month, however many updates a player or a club has.
     """
-    updates = updates.dropna(subset=["issued_at", "salary"])
+    updates = known(updates, "issued_at", "salary")
     day = utc_date("issued_at")
     month = (F.year(day) * 12 + F.month(day) - 1).alias("month")
     months = [row.month for row in updates.select(month).distinct().collect()]
 
     # Roster rows have no month, and so come before all updates.
-    records = player_records(roster.dropna(subset="salary"), updates, "club", "salary")
+    records = player_records(known(roster, "salary"), updates, "club", "salary")
     states = keep_last(records.select("*", month), [*PLAYER_KEY, "month"], record_order())
     until = F.lead("month").over(Window.partitionBy(*PLAYER_KEY).orderBy("month"))
     sign = F.col("sign")

@@ -71,9 +71,10 @@ def upsert_players(roster: DataFrame, updates: DataFrame) -> DataFrame:
     )
     return (
         player_records(roster, updates, *PLAYER_DETAILS)
+        .withColumn("turn", record_order())
         .groupBy(*PLAYER_KEY)
         .agg(
-            *[last_known(name, record_order()).alias(name) for name in PLAYER_DETAILS],
+            *[last_known(name, F.col("turn")).alias(name) for name in PLAYER_DETAILS],
             F.count("update_id").alias("n_updates"),
             outcome.alias("outcome"),
         )

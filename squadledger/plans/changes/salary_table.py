@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, TimestampType
 
 from squadledger.operators.backfill import split_by_time
-from squadledger.operators.cleaning import clean
+from squadledger.operators.cleaning import clean, known
 from squadledger.operators.merge import latest_per_player
 from squadledger.operators.reducing import keep_last
 from squadledger.schemas import AMOUNT, PLAYER_KEY, TEXT, schema_of
@@ -47,12 +47,12 @@ class SalaryTable:
 
     def start_from(self, players: DataFrame) -> None:
         """Fill a new table with each player's last readable salary in the raw roster."""
-        paid = clean(players, *PLAYER_KEY, "salary", "row_id").dropna(subset="salary")
+        paid = known(clean(players, *PLAYER_KEY, "salary", "row_id"), "salary")
         self.table.seed(keep_last(paid, PLAYER_KEY, "row_id"))
 
     def apply(self, batch: str, updates: DataFrame) -> bool:
         """Upsert raw updates, unless a batch of that name was applied; say whether it was new."""
-        paid = clean(updates, *_STORED.names).dropna(subset="salary")
+        paid = known(clean(updates, *_STORED.names), "salary")
         return self.table.apply(batch, latest_per_player(paid))
 
     def read(self) -> DataFrame:

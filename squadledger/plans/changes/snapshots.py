@@ -43,7 +43,8 @@ def diff_rosters(old: DataFrame, new: DataFrame) -> DataFrame:
     records cannot be paired, and it is ``ambiguous``.
     """
     in_old, in_new = F.col("in_old"), F.col("in_new")
-    details = F.struct(*PLAYER_DETAILS)
+    # Clubs only need comparing, and without any text to keep Spark can aggregate by hash.
+    details = {name: F.col(name) for name in PLAYER_DETAILS} | {"club": F.xxhash64("club")}
     status = (
         F.when(F.count_if(in_old) == 0, "added")
         .when(F.count_if(in_new) == 0, "removed")
@@ -58,17 +59,18 @@ def diff_rosters(old: DataFrame, new: DataFrame) -> DataFrame:
         .groupBy(*PLAYER_KEY)
         .agg(
             status.alias("status"),
-            F.max(F.when(in_old & ~in_new, details)).alias("was"),
-            F.max(F.when(in_new & ~in_old, details)).alias("now"),
+            *[F.max(F.when(in_old, value)).alias(f"old_{name}") for name, value in details.items()],
+            *[F.max(F.when(in_new, value)).alias(f"new_{name}") for name, value in details.items()],
         )
     )
-    was, now, changed = F.col("was"), F.col("now"), F.col("status") == "changed"
-    differing = [F.when(~was[name].eqNullSafe(now[name]), name) for name in PLAYER_DETAILS]
+    changed = F.col("status") == "changed"
+    differing = [F.when(~F.equal_null(f"old_{name}", f"new_{name}"), name) for name in details]
+    salary_delta = F.col("new_salary") - F.col("old_salary")
     return players.select(
         *PLAYER_KEY,
         "status",
         F.when(changed, F.concat_ws(",", *differing)).alias("changed_columns"),
-        F.when(changed, now["salary"] - was["salary"]).cast(TOTAL).alias("salary_delta"),
+        F.when(changed, salary_delta).cast(TOTAL).alias("salary_delta"),
     )
 
 

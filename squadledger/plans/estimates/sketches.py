@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from squadledger.functions.text import fold
 from squadledger.functions.times import utc_date
-from squadledger.operators.cleaning import clean
+from squadledger.operators.cleaning import clean, known
 from squadledger.operators.enrichment import with_continent_group
 from squadledger.schemas import AMOUNT, PLAYER_KEY
 from squadledger.sinks.files import write_table
@@ -85,7 +85,7 @@ def estimate_quantiles(
     # Whole cents keep every amount exact; Spark's approximate percentile would go through doubles.
     cents = (F.col(amount) * 100).cast("long")
     sketches = (
-        rows.dropna(subset=amount)
+        known(rows, amount)
         .groupBy(group)
         .agg(
             F.count("*").alias("n_rows"),

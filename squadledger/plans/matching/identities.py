@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from squadledger.operators.cleaning import clean
 from squadledger.operators.graphs import connected_components
 from squadledger.operators.joins import attach
-from squadledger.operators.similarity import near_matches
-from squadledger.plans.matching.typos import SQUAD
-from squadledger.schemas import PLAYER_KEY
+from squadledger.operators.similarity import near_links
+from squadledger.schemas import PLAYER_KEY, SQUAD
 from squadledger.sources.tables import read_all_mentions
 from squadledger.workspace import materialize
 
@@ -28,14 +27,9 @@ def cluster_spellings(mentions: DataFrame) -> DataFrame:
         return F.struct("nationality", F.col(name).alias("name"))
 
     spellings = materialize(mentions.select(*PLAYER_KEY, "club").distinct())
-    in_squads = spellings.dropna(subset="club")
-    links = near_matches(
-        in_squads.withColumnRenamed("player_name", "probe"),
-        in_squads.withColumnRenamed("player_name", "target"),
-        SQUAD,
-        max_edits=1,
-        prefer=F.col("target"),
-    ).select(player("probe").alias("one"), player("target").alias("other"))
+    links = near_links(spellings.dropna(), SQUAD, "player_name", max_edits=1).select(
+        player("probe").alias("one"), player("target").alias("other")
+    )
     members = connected_components(links, "one", "other")
     sizes = members.groupBy("root").agg((F.count("*") + 1).alias("size"))
 

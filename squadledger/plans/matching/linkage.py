@@ -3,14 +3,11 @@
 This is the model of Fellegi and Sunter ("A Theory for Record Linkage", 1969). For every field it
 compares how often two records of one person agree with how often two strangers do. The second is
 counted in the roster; the first is learned without labels by expectation maximisation.
-
-Records are compared within a nationality. A revised record's candidates are the roster records of
-its name. If there are none, they are those of the nearest name in its club, and those that agree
-with it in everything but the name.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -19,26 +16,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadledger.operators.cleaning import clean
-from squadledger.operators.joins import attach
-from squadledger.plans.matching.typos import SQUAD, nearest_teammates
-from squadledger.schemas import MERGE_KEY, PLAYER_KEY
+from squadledger.plans.matching.candidates import DETAILS, NAME_LEVELS, with_candidates
+from squadledger.schemas import MERGE_KEY
 from squadledger.sources.tables import read_players, read_revised_players
 from squadledger.workspace import materialize
 
-DETAILS = ("age", "club", "score", "market_value")
-NAME_LEVELS = ("same", "near", "different")
-MAX_NAME_EDITS = 2
+logger = logging.getLogger(__name__)
 
 _MAX_ITERATIONS = 200
 _TOLERANCE = 1e-7
 
 
 def probabilistic_player_linkage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Link each revised record to its likeliest roster row, with the probability that they match."""
-    return link_records(
-        clean(read_revised_players(spark, tables_dir), *MERGE_KEY),
-        clean(read_players(spark, tables_dir), "row_id", *MERGE_KEY),
-    )[0]
+    """Link each revised record to its likeliest roster row, with the probability of a match."""
+    links, _ = link_records(
+        clean(read_revised_players(spark, tables_dir)), clean(read_players(spark, tables_dir))
+    )
+    return links
 
 
 @dataclass(frozen=True)
@@ -60,13 +54,14 @@ class LinkageModel:
         match, chance = self.if_same_person[detail], self.by_chance[detail]
         return math.log2(match / chance), math.log2((1 - match) / (1 - chance))
 
-    def match_weight(self) -> Column:
+    def match_weight(self, candidate: Column) -> Column:
         """A candidate's log2 odds against the person being new. Unknown details prove nothing."""
-        levels = [F.when(F.col("name_level") == k, share) for k, share in self.name_levels.items()]
+        level = candidate["name_level"]
+        at_level = [F.when(level == name, share) for name, share in self.name_levels.items()]
         prior_odds = self.known_share / (1 - self.known_share)
-        weight = F.log2(F.coalesce(*levels) * prior_odds / F.col("n_rivals"))
+        weight = F.log2(F.coalesce(*at_level) * prior_odds / candidate["n_rivals"])
         for detail in DETAILS:
-            agrees, (if_so, if_not) = F.col(f"same_{detail}"), self.weights(detail)
+            agrees, (if_so, if_not) = candidate[f"same_{detail}"], self.weights(detail)
             weight += F.when(agrees, if_so).when(~agrees, if_not).otherwise(0.0)
         return weight
 
@@ -78,100 +73,30 @@ def link_records(revised: DataFrame, roster: DataFrame) -> tuple[DataFrame, Link
     ``match_weight``, and ``match_probability``. Candidates compete: two equally good ones get at
     most a half each. A record without candidates has no ``row_id`` and probability 0.
     """
-    records = materialize(revised.groupBy(*MERGE_KEY).agg(F.count("*").alias("n_copies")))
+    records = revised.groupBy(*MERGE_KEY).agg(F.count("*").alias("n_copies"))
     listed = materialize(roster.groupBy(*MERGE_KEY).agg(F.min("row_id").alias("row_id")))
-    candidates = materialize(_find_candidates(records, listed))
-    model = _learn(candidates, records.count(), _chance_agreement(listed))
-
-    weight, odds = F.col("match_weight"), F.pow(F.lit(2.0), "match_weight")
-    best = F.max_by(F.struct("row_id", "name_level", weight), F.struct(weight, -F.col("row_id")))
-    probability = F.max(odds) / (1 + F.sum(odds * F.col("n_alike")))
-    links = (
-        candidates.withColumn("match_weight", model.match_weight())
-        .unionByName(records, allowMissingColumns=True)
-        .groupBy(*records.columns)
-        .agg(best.alias("best"), F.coalesce(probability, F.lit(0.0)).alias("match_probability"))
-    )
-    return links.select(*records.columns, "best.*", "match_probability"), model
-
-
-def _find_candidates(records: DataFrame, listed: DataFrame) -> DataFrame:
-    """Compare records with their candidates.
-
-    One candidate stands for ``n_alike`` roster records that agree with the record in the same
-    details. ``n_rivals`` is how many strangers are expected to come as close in name.
-    """
-    first_record = F.min(F.struct("row_id", "player_name", *DETAILS)).alias("other")
-    names = materialize(listed.groupBy(*PLAYER_KEY).agg(first_record, F.count("*").alias("n_named")))
-    # A name that is listed once may be a stranger's about as often as names are listed twice.
-    shared_share = (F.count_if(F.col("n_named") > 1) + 1) / (F.count("*") + 2)
-    n_rivals = F.col("n_named") - 1 + names.agg(shared_share).first()[0]
-
-    strangers = materialize(attach(records, names, PLAYER_KEY, "left_anti"))
-    nearest = nearest_teammates(strangers, listed, MAX_NAME_EDITS)
-    renamed = attach(strangers, nearest, [*SQUAD, "player_name"], "inner")
-    sought = records.withColumn("sought", F.col("player_name")).unionByName(
-        renamed.select(*records.columns, F.col("near_name").alias("sought"))
-    )
-    by_name = ["nationality", "sought"]
-    found = attach(sought, names.withColumnRenamed("player_name", "sought"), by_name, "inner")
-    found = materialize(found.withColumn("n_rivals", n_rivals))
-
-    # Namesakes are never paired off. They are grouped once for every subset of the details, and a
-    # record looks up the group that agrees with it in exactly that subset.
-    agreement = [*by_name, "subset", *[f"shown_{detail}" for detail in DETAILS]]
-    is_shared = F.col("n_named") > 1
-    namesakes = (
-        attach(listed, names.where(is_shared).select(*PLAYER_KEY), PLAYER_KEY, "left_semi")
-        .withColumn("sought", F.col("player_name"))
-        .transform(_with_detail_subsets)
-        .groupBy(*agreement)
-        .agg(first_record, F.count("*").alias("n_alike"))
-    )
-    agreed = sum(F.when(_agrees(d), 1 << bit).otherwise(0) for bit, d in enumerate(DETAILS))
-    among_namesakes = attach(
-        _with_detail_subsets(found.where(is_shared).drop("other")), namesakes, agreement, "inner"
-    ).where(F.col("subset") == agreed)
-
-    by_details = ["nationality", *DETAILS]
-    lookalikes = listed.dropna().groupBy(*by_details).agg(first_record, F.count("*").alias("n_alike"))
-    countries = listed.groupBy("nationality").agg(F.count("*").cast("double").alias("n_rivals"))
-    n_edits = F.levenshtein("player_name", "other.player_name", MAX_NAME_EDITS)
-    under_other_name = attach(
-        attach(strangers, lookalikes, by_details, "inner").where(n_edits < 0),
-        countries,
-        ["nationality"],
-    )
-
-    name_level = F.when(n_edits == 0, "same").when(n_edits > 0, "near").otherwise("different")
-    return (
-        found.where(~is_shared)
-        .withColumn("n_alike", F.lit(1))
-        .unionByName(among_namesakes, allowMissingColumns=True)
-        .unionByName(under_other_name, allowMissingColumns=True)
-        .select(
-            *records.columns,
-            "other.row_id",
-            name_level.alias("name_level"),
-            *[_agrees(detail).alias(f"same_{detail}") for detail in DETAILS],
-            "n_alike",
-            "n_rivals",
-        )
-    )
-
-
-def _agrees(detail: str) -> Column:
-    return F.col(detail) == F.col(f"other.{detail}")
-
-
-def _with_detail_subsets(rows: DataFrame) -> DataFrame:
-    subsets = rows.withColumn("subset", F.explode(F.lit(list(range(1 << len(DETAILS))))))
-    return subsets.withColumns(
-        {
-            f"shown_{detail}": F.when(F.bit_get("subset", F.lit(bit)) == 1, F.col(detail))
-            for bit, detail in enumerate(DETAILS)
-        }
+    compared = with_candidates(records, listed)
+    model = _learn(compared, _chance_agreement(listed))
+    logger.info("Learned %s", model)
+
+    def weigh(candidate: Column) -> Column:
+        doubt = -model.match_weight(candidate)
+        kept = [candidate[name].alias(name) for name in ("row_id", "name_level", "n_alike")]
+        return F.struct(doubt.alias("doubt"), *kept)
+
+    def odds(weighed: Column) -> Column:
+        return F.pow(F.lit(2.0), -weighed["doubt"])
+
+    best = F.array_min("weighed")
+    all_odds = F.aggregate("weighed", F.lit(1.0), lambda so_far, c: so_far + odds(c) * c["n_alike"])
+    links = compared.withColumn("weighed", F.transform("candidates", weigh)).select(
+        *records.columns,
+        best["row_id"].alias("row_id"),
+        best["name_level"].alias("name_level"),
+        (-best["doubt"]).alias("match_weight"),
+        F.coalesce(odds(best) / all_odds, F.lit(0.0)).alias("match_probability"),
     )
+    return links, model
 
 
 def _chance_agreement(listed: DataFrame) -> dict[str, float]:
@@ -191,23 +116,26 @@ def _chance_agreement(listed: DataFrame) -> dict[str, float]:
     return dict.fromkeys(DETAILS, 0.1) | dict(shares.collect())
 
 
-def _learn(candidates: DataFrame, n_records: int, by_chance: dict[str, float]) -> LinkageModel:
+def _learn(compared: DataFrame, by_chance: dict[str, float]) -> LinkageModel:
     """Fit the model to each record's closest candidate.
 
     Spark counts the patterns of agreement. There are a few thousand at most, so iterating over
     their counts needs no further pass over the data.
     """
     flags = [f"same_{detail}" for detail in DETAILS]
-    n_agreeing = sum(F.when(F.col(flag), 1).otherwise(0) for flag in flags)
-    pattern = F.struct("name_level", (F.rint(F.log2("n_rivals") * 2) / 2).alias("rivalry"), *flags)
-    patterns = (
-        candidates.groupBy(*MERGE_KEY)
-        .agg(F.max_by(pattern, F.struct(n_agreeing, "row_id")).alias("pattern"))
-        .groupBy("pattern")
-        .count()
-        .orderBy("pattern")
-        .collect()
-    )
+
+    def pattern(candidate: Column) -> Column:
+        return F.struct(
+            sum(F.when(candidate[flag], 1).otherwise(0) for flag in flags).alias("n_agreeing"),
+            candidate["name_level"].alias("name_level"),
+            (F.rint(F.log2(candidate["n_rivals"]) * 2) / 2).alias("rivalry"),
+            *[candidate[flag].alias(flag) for flag in flags],
+        )
+
+    closest = F.array_max(F.transform("candidates", pattern))
+    tally = sorted(compared.groupBy(closest).count().collect(), key=str)
+    n_records = sum(n for _, n in tally)
+    patterns = [(p, n) for p, n in tally if p is not None]
     counts = np.array([n for _, n in patterns], dtype=float)
     levels = np.array([NAME_LEVELS.index(p.name_level) for p, _ in patterns], dtype=int)
     rivals = np.array([2.0**p.rivalry for p, _ in patterns])

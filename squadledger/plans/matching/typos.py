@@ -7,12 +7,10 @@ from squadledger.operators.cleaning import clean, clean_columns
 from squadledger.operators.joins import attach
 from squadledger.operators.reducing import keep_first
 from squadledger.operators.similarity import near_matches
-from squadledger.schemas import PLAYER_KEY
+from squadledger.schemas import PLAYER_KEY, SQUAD
 from squadledger.sources.tables import read_players, read_salary_updates
 from squadledger.workspace import materialize
 
-SQUAD = ("nationality", "club")
-
 
 def club_typo_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rare club spellings that are probably typos of a common one, and split its totals."""
@@ -22,8 +20,7 @@ def club_typo_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmatched_update_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tell new players from misspelt ones: the nearest roster name for each unmatched update."""
     return suggest_players(
-        clean(read_salary_updates(spark, tables_dir), "update_id", *PLAYER_KEY, "club"),
-        clean(read_players(spark, tables_dir), "row_id", *PLAYER_KEY, "club"),
+        clean(read_salary_updates(spark, tables_dir)), clean(read_players(spark, tables_dir))
     )
 
 
@@ -44,7 +41,7 @@ def find_club_typos(rows: DataFrame, times_rarer: int = 10) -> DataFrame:
 
 def suggest_players(updates: DataFrame, roster: DataFrame, max_edits: int = 2) -> DataFrame:
     """For each cleaned update of an unknown player, the nearest name of its country and club."""
-    listed = materialize(roster.select("row_id", *PLAYER_KEY, "club"))
+    listed = materialize(roster.groupBy(*SQUAD, "player_name").agg(F.min("row_id").alias("row_id")))
     unmatched = materialize(
         attach(updates, listed.select(*PLAYER_KEY).distinct(), PLAYER_KEY, "left_anti")
         .select("update_id", *PLAYER_KEY, "club")
@@ -60,17 +57,14 @@ def suggest_players(updates: DataFrame, roster: DataFrame, max_edits: int = 2) -
     )
 
 
-def nearest_teammates(strangers: DataFrame, roster: DataFrame, max_edits: int) -> DataFrame:
-    """Per name, country and club of ``strangers``, the roster's most similar name in that squad.
+def nearest_teammates(strangers: DataFrame, listed: DataFrame, max_edits: int) -> DataFrame:
+    """Per name, country and club of ``strangers``, the most similar listed name in that squad.
 
-    Gives ``near_name``, its ``n_edits`` and its first ``row_id``, which also breaks ties.
+    Gives ``near_name``, its ``n_edits`` and its first ``row_id``, which also breaks ties. Both
+    sides are stored tables.
     """
     probes = strangers.select(*SQUAD, F.col("player_name").alias("probe")).dropna().distinct()
-    targets = (
-        roster.dropna(subset="club")
-        .groupBy(*SQUAD, F.col("player_name").alias("target"))
-        .agg(F.min("row_id").alias("row_id"))
-    )
-    candidates = near_matches(probes, materialize(targets), SQUAD, max_edits, F.col("row_id"))
+    targets = listed.select(*SQUAD, F.col("player_name").alias("target"), "row_id").dropna()
+    candidates = near_matches(probes, targets, SQUAD, max_edits, prefer=F.col("row_id"))
     best = keep_first(candidates, [*SQUAD, "probe"], F.struct("n_edits", "row_id"))
     return best.withColumnsRenamed({"probe": "player_name", "target": "near_name"})

@@ -1,11 +1,13 @@
 """Peer groups of players who are alike in age, score, value and salary."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadledger.operators.cleaning import clean
+from squadledger.operators.cleaning import clean, known, positive
 from squadledger.sources.tables import read_players
 from squadledger.workspace import materialize
 
@@ -26,9 +28,7 @@ def segment_players(roster: DataFrame, segments: int = 8, seed: int = 42) -> Dat
     The iterations do not pass over the roster. All rows are first summed into the cells of a fine
     grid, whose number barely grows with the data, and k-means runs on the cells' weighted means.
     """
-    usable = roster.dropna(subset=["age", "score"]).where(
-        (F.col("market_value") > 0) & (F.col("salary") > 0)
-    )
+    usable = positive(known(roster, "age", "score"), "market_value", "salary")
     logs = {"log_value": F.log("market_value"), "log_salary": F.log("salary")}
     points = _standardize(materialize(usable.withColumns(logs).select("row_id", *FEATURES)))
 
@@ -38,17 +38,23 @@ def segment_players(roster: DataFrame, segments: int = 8, seed: int = 42) -> Dat
     if cells.isEmpty():
         return points.select("row_id", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
 
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    k_means = KMeans(
-        k=segments, weightCol="n_rows", predictionCol="segment", tol=0.01, maxIter=100, seed=seed
-    )
-    assigned = k_means.fit(vectors.transform(cells)).transform(vectors.transform(points))
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(cells)
+    fitted = KMeans(k=segments, weightCol="n_rows", tol=0.01, maxIter=100, seed=seed).fit(vectors)
+    gaps = F.array(*[_squared_distance(centre.tolist()) for centre in fitted.clusterCenters()])
+    nearest = F.array_position(gaps, F.array_min(gaps)) - 1
+    assigned = points.withColumn("segment", nearest.cast("int"))
 
-    centres = assigned.groupBy("segment").agg(F.struct(*means).alias("centre")).limit(segments)
-    distance = F.sqrt(sum((F.col(name) - F.col("centre")[name]) ** 2 for name in FEATURES))
-    return assigned.join(F.broadcast(centres), "segment").select(
-        "row_id", "segment", distance.alias("distance")
-    )
+    actual_means = dict(assigned.groupBy("segment").agg(F.array(*means)).collect())
+    to_own_mean = [
+        F.when(F.col("segment") == segment, _squared_distance(mean))
+        for segment, mean in actual_means.items()
+    ]
+    return assigned.select("row_id", "segment", F.sqrt(F.coalesce(*to_own_mean)).alias("distance"))
+
+
+def _squared_distance(point: Sequence[float]) -> Column:
+    gaps = [f"({name} - {value!r}D)" for name, value in zip(FEATURES, point)]
+    return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
 
 
 def _standardize(points: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadledger.operators.cleaning import clean
+from squadledger.operators.cleaning import clean, known, positive
 from squadledger.plans.models.amount_model import AmountModel
 from squadledger.schemas import AMOUNT
 from squadledger.sources.tables import read_players
@@ -41,7 +41,7 @@ def salary_attributes() -> dict[str, Column]:
 
 def fair_values(roster: DataFrame, model_path: str) -> DataFrame:
     """Predict, with the stored model, every cleaned row that has age, score and a positive value."""
-    valued = roster.dropna(subset=["age", "score"]).where(F.col("market_value") > 0)
+    valued = positive(known(roster, "age", "score"), "market_value")
     training = valued.where(~_is_held_out())
     AmountModel.fit(training, "market_value", value_attributes()).save(model_path)
     model = AmountModel.load(roster.sparkSession, model_path, value_attributes())
@@ -52,8 +52,9 @@ def fair_values(roster: DataFrame, model_path: str) -> DataFrame:
 
 def impute_salaries(roster: DataFrame) -> DataFrame:
     """Predict every cleaned row's salary, and use the prediction where the row has none."""
+    training = positive(roster, "salary").where(~_is_held_out())
+    model = AmountModel.fit(training, "salary", salary_attributes())
     is_paid = F.coalesce(F.col("salary") > 0, F.lit(False))
-    model = AmountModel.fit(roster.where(is_paid & ~_is_held_out()), "salary", salary_attributes())
     return model.predict(roster, "predicted_salary").select(
         "row_id",
         "salary",

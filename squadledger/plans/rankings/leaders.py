@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadledger.functions.money import total
-from squadledger.operators.cleaning import clean
+from squadledger.operators.cleaning import clean, known
 from squadledger.operators.enrichment import with_continent_group
 from squadledger.operators.joins import attach
 from squadledger.operators.ranking import top_per_group
 from squadledger.schemas import PLAYER_KEY
 from squadledger.sources.tables import read_countries, read_players
+from squadledger.workspace import materialize
 
 
 def top_players_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,7 +32,7 @@ def top_clubs_per_continent(spark: SparkSession, tables_dir: str) -> DataFrame:
 def most_valuable_players(roster: DataFrame, places: int = 3) -> DataFrame:
     """The top of each nationality in a cleaned roster. A player competes with their best row."""
     best_first = [F.desc("market_value"), "row_id"]
-    players = top_per_group(roster.dropna(subset="market_value"), PLAYER_KEY, best_first, 1)
+    players = top_per_group(known(roster, "market_value"), PLAYER_KEY, best_first, 1)
     return top_per_group(players, ["nationality"], best_first, places).select(
         "nationality", "place", "row_id", "player_name", "club", "market_value"
     )
@@ -39,13 +40,13 @@ def most_valuable_players(roster: DataFrame, places: int = 3) -> DataFrame:
 
 def find_stars(roster: DataFrame) -> DataFrame:
     """Every cleaned row that has the greatest market value of its club, ties included."""
-    valued = roster.dropna(subset=["club", "market_value"])
+    valued = known(roster, "club", "market_value")
     clubs = valued.groupBy("club").agg(
         F.max("market_value").alias("market_value"), total("market_value").alias("club_value")
     )
     club_value = F.col("club_value").cast("double")
     share = F.when(club_value > 0, F.col("market_value").cast("double") / club_value)
-    return attach(valued, clubs, ["club", "market_value"], "inner").select(
+    return attach(valued, materialize(clubs), ["club", "market_value"], "inner").select(
         "row_id", "club", *PLAYER_KEY, "market_value", "club_value", share.alias("value_share")
     )
 
@@ -53,7 +54,7 @@ def find_stars(roster: DataFrame) -> DataFrame:
 def best_paying_clubs(roster: DataFrame, places: int = 5) -> DataFrame:
     """The top clubs by salary within each ``continent_group`` of a cleaned roster."""
     payrolls = (
-        roster.dropna(subset=["club", "salary"])
+        known(roster, "club", "salary")
         .groupBy("continent_group", "club")
         .agg(F.count("*").alias("n_rows"), total("salary").alias("total_salary"))
     )

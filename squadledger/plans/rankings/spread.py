@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadledger.functions.money import times_apart
-from squadledger.operators.cleaning import clean
+from squadledger.operators.cleaning import clean, known, positive
 from squadledger.operators.joins import attach
 from squadledger.operators.ranking import percentiles
 from squadledger.sources.tables import read_players
+from squadledger.workspace import materialize
 
 PERCENTILES = {"p25": 25, "p50": 50, "p75": 75, "p90": 90}
 
 
 def salary_percentiles_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exact median and spread of salaries per nationality."""
-    paid = clean(read_players(spark, tables_dir)).dropna(subset="salary")
+    paid = known(clean(read_players(spark, tables_dir)), "salary")
     return percentiles(paid, ["nationality"], "salary", PERCENTILES)
 
 
@@ -25,8 +26,8 @@ def peer_salary_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def find_outliers(roster: DataFrame, factor: int = 10) -> DataFrame:
     """Cleaned rows whose positive salary is ``factor`` times off the median of their score."""
-    peers = roster.where(F.col("score").isNotNull() & (F.col("salary") > 0))
-    medians = percentiles(peers, ["score"], "salary", {"peer_median": 50})
+    peers = positive(known(roster, "score"), "salary")
+    medians = materialize(percentiles(peers, ["score"], "salary", {"peer_median": 50}))
     direction = times_apart("salary", "peer_median", factor, above="high", below="low")
     return (
         attach(peers, medians.withColumnRenamed("n_rows", "n_peers"), ["score"], "inner")

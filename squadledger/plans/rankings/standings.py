@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadledger.functions.money import total_or_zero
-from squadledger.operators.cleaning import clean
+from squadledger.operators.cleaning import clean, known
 from squadledger.operators.ordering import in_slices, sum_before
 from squadledger.operators.ranking import Rank, with_ranks
 from squadledger.plans.rankings.top_lists import read_merged_totals
@@ -43,7 +43,7 @@ def rank_countries(merged_totals: DataFrame) -> DataFrame:
 def rank_clubs(roster: DataFrame) -> DataFrame:
     """Totals and ranks per club of a cleaned roster. Free agents are left out."""
     totals = (
-        roster.dropna(subset="club")
+        known(roster, "club")
         .groupBy("club")
         .agg(
             F.count("*").alias("n_rows"),
@@ -63,7 +63,7 @@ def rank_clubs(roster: DataFrame) -> DataFrame:
 
 def rank_salaries(roster: DataFrame) -> DataFrame:
     """Three ranks for every cleaned row that has a salary. Free agents have no club rank."""
-    paid = roster.select("row_id", "nationality", "club", "salary").dropna(subset="salary")
+    paid = known(roster, "salary").select("row_id", "nationality", "club", "salary")
     return with_ranks(
         materialize(paid),
         overall_rank=Rank("salary"),

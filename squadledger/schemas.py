@@ -21,6 +21,9 @@ TOTAL = DecimalType(28, 2)
 PLAYER_KEY = ("player_name", "nationality")
 MERGE_KEY = ("player_name", "age", "nationality", "score", "club", "market_value")
 
+# Similar names are taken for one player's only among compatriots in the same club.
+SQUAD = ("nationality", "club")
+
 # What every source says about a player.
 PLAYER_COLUMNS = (*MERGE_KEY, "salary")
 PLAYER_DETAILS = tuple(name for name in PLAYER_COLUMNS if name not in PLAYER_KEY)

@@ -6,7 +6,7 @@ from pyspark.sql.types import LongType, TimestampType
 
 from squadledger.functions.money import total
 from squadledger.functions.times import update_order
-from squadledger.operators.cleaning import clean
+from squadledger.operators.cleaning import clean, known
 from squadledger.operators.joins import full_outer_join
 from squadledger.operators.merge import latest_per_player
 from squadledger.schemas import (
@@ -81,7 +81,7 @@ class ClubPayroll(BatchwiseJob):
         self.payroll = self.table("payroll", _PAYROLL, merge=_settle_payrolls)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return clean(stream, *_TERMS.names).dropna(subset="salary")
+        return known(clean(stream, *_TERMS.names), "salary")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with held(latest_per_player(batch)) as offered:

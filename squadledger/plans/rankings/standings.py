@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 
 from squadledger.functions.money import total_or_zero
 from squadledger.operators.cleaning import clean, known
+from squadledger.operators.merge import merged_totals
 from squadledger.operators.ordering import in_slices, sum_before
 from squadledger.operators.ranking import Rank, with_ranks
-from squadledger.plans.rankings.top_lists import read_merged_totals
 from squadledger.schemas import TOTAL
-from squadledger.sources.tables import read_players
+from squadledger.sources.tables import read_players, read_salary_updates
 from squadledger.workspace import materialize
 
 
 def country_rank_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank all countries by player income before and after the salary merge, to show who moved."""
-    return rank_countries(read_merged_totals(spark, tables_dir))
+    return rank_countries(
+        clean(read_players(spark, tables_dir)), clean(read_salary_updates(spark, tables_dir))
+    )
 
 
 def club_league_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,9 +30,10 @@ def player_salary_standing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rank_salaries(clean(read_players(spark, tables_dir)))
 
 
-def rank_countries(merged_totals: DataFrame) -> DataFrame:
-    """Totals and ranks per nationality, from the salary merge added up per merge key."""
-    totals = merged_totals.groupBy("nationality").agg(
+def rank_countries(roster: DataFrame, updates: DataFrame) -> DataFrame:
+    """Totals and ranks per nationality of a cleaned roster, without and with cleaned updates."""
+    merged = merged_totals(roster, updates)
+    totals = merged.groupBy("nationality").agg(
         total_or_zero("salary_before").alias("total_before"),
         total_or_zero("salary_after").alias("total_after"),
     )

@@ -23,7 +23,7 @@ def top_countries_by_value(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, places: int = 3
 ) -> DataFrame:
     """The nationalities with the highest total market value."""
-    merged = read_merged_totals(spark, tables_dir)
+    merged = _merged_totals(spark, tables_dir)
     ranking = top_groups(merged, "nationality", places, total_value=total("value"))
     return publish_csv(ranking, output_folder(spark, output_dir, "top_countries_by_value"))
 
@@ -32,7 +32,7 @@ def top_countries_by_salary(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, places: int = 3
 ) -> DataFrame:
     """The nationalities whose players earn most."""
-    merged = read_merged_totals(spark, tables_dir)
+    merged = _merged_totals(spark, tables_dir)
     ranking = top_groups(merged, "nationality", places, total_salary=total("salary_after"))
     return publish_csv(ranking, output_folder(spark, output_dir, "top_countries_by_salary"))
 
@@ -41,7 +41,7 @@ def top_clubs_by_value(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, places: int = 5
 ) -> DataFrame:
     """The clubs with the highest total market value; the first is the most valuable club."""
-    merged = read_merged_totals(spark, tables_dir)
+    merged = _merged_totals(spark, tables_dir)
     ranking = top_groups(merged, "club", places, total_value=total("value"))
     return publish_csv(ranking, output_folder(spark, output_dir, "top_clubs_by_value"))
 
@@ -50,7 +50,7 @@ def top_clubs_by_salary(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, places: int = 5
 ) -> DataFrame:
     """The clubs that spend most on salaries."""
-    merged = read_merged_totals(spark, tables_dir)
+    merged = _merged_totals(spark, tables_dir)
     ranking = top_groups(merged, "club", places, total_salary=total("salary_after"))
     return publish_csv(ranking, output_folder(spark, output_dir, "top_clubs_by_salary"))
 
@@ -72,17 +72,15 @@ def best_continent_by_score(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The continent with the best mean player score, the two Americas counted as one."""
-    merged = with_continent_group(
-        read_merged_totals(spark, tables_dir), read_countries(spark, tables_dir)
-    )
+    countries = read_countries(spark, tables_dir)
+    merged = with_continent_group(_merged_totals(spark, tables_dir), countries)
     score, n_rows = F.col("score").cast("double"), F.col("n_rows")
     mean_score = F.sum(score * n_rows) / F.sum(F.when(score.isNotNull(), n_rows))
     best = top_groups(merged, "continent_group", 1, mean_score=mean_score).drop("place")
     return publish_csv(best, output_folder(spark, output_dir, "best_continent_by_score"))
 
 
-def read_merged_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored roster and update feed, cleaned and added up per merge key."""
+def _merged_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merged_totals(
         clean(read_players(spark, tables_dir)), clean(read_salary_updates(spark, tables_dir))
     )

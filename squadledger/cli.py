@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from squadledger import schemas
 from squadledger.catalog import batch_jobs
 from squadledger.plans.rankings.views import query_roster
-from squadledger.plans.reports.as_coded import run_report_as_coded
-from squadledger.plans.reports.as_documented import run_report_as_documented
+from squadledger.plans.reports.legacy_report import run_legacy_report
+from squadledger.plans.reports.player_report import run_player_report
 from squadledger.session import build_session
 from squadledger.sinks.files import write_table
 from squadledger.sources.csv_files import MissingColumnsError
@@ -60,14 +60,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     outputs = [f"{args.output}/{name}" for name in ("roster", "rankings", "audit")]
-    return run_report_as_documented(
+    return run_player_report(
         spark, args.players, args.countries, args.updates, *outputs, dict(args.label), args.undated
     )
 
 
 def _legacy_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     outputs = [f"{args.output}/{name}" for name in ("enriched", "merged", "rankings")]
-    return run_report_as_coded(
+    return run_legacy_report(
         spark, args.players, args.countries, args.revised, *outputs, dict(args.label)
     )
 

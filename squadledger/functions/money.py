@@ -32,7 +32,7 @@ def parse_amount(text: Column | str) -> Column:
     return figure.try_cast(AMOUNT)
 
 
-def parse_amount_as_coded(text: Column | str) -> Column:
+def parse_legacy_amount(text: Column | str) -> Column:
     """The legacy reading, which loses decimal points and signs: ``€2.5M`` becomes 25 million.
 
     It exists to reproduce and to audit figures published under that rule.

@@ -13,16 +13,17 @@ class Folder:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        self._hadoop_path, self._name_filter = hadoop.Path, hadoop.GlobFilter
         self._path = self._hadoop_path(path)
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._file_system = self._path.getFileSystem(settings)
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries; none if the folder does not exist."""
+    def names(self, prefix: str = "") -> list[str]:
+        """The sorted names of the entries that start with ``prefix``; none without the folder."""
         if not self._file_system.exists(self._path):
             return []
-        entries = self._file_system.listStatus(self._path)
+        entries = self._file_system.listStatus(self._path, self._name_filter(f"{prefix}*"))
         return sorted(entry.getPath().getName() for entry in entries)
 
     def has(self, name: str) -> bool:

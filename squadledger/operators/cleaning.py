@@ -2,7 +2,7 @@
 
 import operator
 from collections.abc import Callable
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,16 +30,26 @@ def is_named() -> Column:
     return F.col("player_name").isNotNull() & F.col("nationality").isNotNull()
 
 
+@lru_cache
+def cleaned(name: str, cleaner: Cleaner | None = None) -> Column:
+    """A text column cleaned by its usual function or by ``cleaner``, under the same name.
+
+    The expression is kept, because building it takes hundreds of calls into the JVM.
+    """
+    return (cleaner or CLEANERS.get(name, strip_whitespace))(f"`{name}`").alias(name)
+
+
 def clean_columns(rows: DataFrame, **overrides: Cleaner) -> DataFrame:
     """Clean every text column in one projection, keeping all rows.
 
     Names are folded, age and score become integers, money becomes euros, and any other text loses
     its white space. ``overrides`` gives single columns another function.
     """
-    cleaners = CLEANERS | overrides
-    text_columns = [name for name, kind in rows.dtypes if kind == "string"]
-    return rows.withColumns(
-        {name: cleaners.get(name, strip_whitespace)(f"`{name}`") for name in text_columns}
+    return rows.select(
+        *[
+            cleaned(name, overrides.get(name)) if kind == "string" else f"`{name}`"
+            for name, kind in rows.dtypes
+        ]
     )
 
 

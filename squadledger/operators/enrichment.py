@@ -47,7 +47,9 @@ def enriched_roster(players: DataFrame, countries: DataFrame, *columns: str) ->
 def with_raw_continent(players: DataFrame, countries: DataFrame) -> DataFrame:
     """The legacy enrichment: pair raw rows with every lookup row spelled exactly alike.
 
-    A country listed twice doubles its players, and the code keeps its stray apostrophe.
+    A country listed twice doubles its players, and the code keeps its stray apostrophe. Empty text
+    counts as null, as it does in CSV, and matches nothing.
     """
     lookup = countries.select(F.col("country").alias("_country"), "continent")
-    return players.join(lookup, F.col("nationality") == F.col("_country"), "left").drop("_country")
+    same_country = (F.col("nationality") == F.col("_country")) & (F.col("_country") != "")
+    return players.join(lookup, same_country, "left").drop("_country")

@@ -15,7 +15,7 @@ LARGE_FILE_BYTES = 1 << 20
 
 
 def with_first_line(files: DataFrame) -> DataFrame:
-    """Add each file's ``lines`` and, of the first non-blank one, its number, text and ``labels``."""
+    """Add a file's ``lines``, and the number, text and ``labels`` of the first non-blank one."""
     number = F.array_position(F.transform("lines", has_content), True).cast("int")
     return (
         files.withColumn("lines", split_lines("csv_text"))
@@ -40,9 +40,12 @@ def data_lines(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> Da
     Ordinary files are parsed by the task that reads them. Only the lines of a large file are
     shuffled first, so that it does not keep one task busy alone.
     """
-    is_large = F.octet_length("csv_text") > large_file_bytes
-    lines = _explode_lines(files.where(~is_large)).unionByName(
-        _explode_lines(files.where(is_large)).repartition("file_id", "line_no")
+    is_large = F.col("is_large")
+    unparsed = _explode_lines(
+        files.withColumn("is_large", F.octet_length("csv_text") > large_file_bytes)
+    )
+    lines = unparsed.where(~is_large).unionByName(
+        unparsed.where(is_large).repartition("file_id", "line_no")
     )
     n_fields = F.size("fields")
     n_expected = F.when(F.col("has_header"), F.col("width")).otherwise(len(HEADER_LABELS))

@@ -43,8 +43,7 @@ def diff_rosters(old: DataFrame, new: DataFrame) -> DataFrame:
     records cannot be paired, and it is ``ambiguous``.
     """
     in_old, in_new = F.col("in_old"), F.col("in_new")
-    # Clubs only need comparing, and without any text to keep Spark can aggregate by hash.
-    details = {name: F.col(name) for name in PLAYER_DETAILS} | {"club": F.xxhash64("club")}
+    record = F.struct(*PLAYER_DETAILS)
     status = (
         F.when(F.count_if(in_old) == 0, "added")
         .when(F.count_if(in_new) == 0, "removed")
@@ -59,13 +58,15 @@ def diff_rosters(old: DataFrame, new: DataFrame) -> DataFrame:
         .groupBy(*PLAYER_KEY)
         .agg(
             status.alias("status"),
-            *[F.max(F.when(in_old, value)).alias(f"old_{name}") for name, value in details.items()],
-            *[F.max(F.when(in_new, value)).alias(f"new_{name}") for name, value in details.items()],
+            F.max(F.when(in_old, record)).alias("old"),
+            F.max(F.when(in_new, record)).alias("new"),
         )
     )
     changed = F.col("status") == "changed"
-    differing = [F.when(~F.equal_null(f"old_{name}", f"new_{name}"), name) for name in details]
-    salary_delta = F.col("new_salary") - F.col("old_salary")
+    differing = [
+        F.when(~F.equal_null(f"old.{name}", f"new.{name}"), name) for name in PLAYER_DETAILS
+    ]
+    salary_delta = F.col("new.salary") - F.col("old.salary")
     return players.select(
         *PLAYER_KEY,
         "status",

@@ -115,6 +115,8 @@ def frequent_values(rows: DataFrame, column: str, min_share: float = 0.002) -> D
             F.call_function("approx_top_k_accumulate", column, n_tracked).alias("sketch"),
             F.count(column).alias("n_rows"),
         )
+        # Without a group, a task that has no sketch would send an empty one, on which Spark fails.
+        .groupBy(F.lit("all"))
         .agg(
             F.call_function("approx_top_k_combine", "sketch", n_tracked).alias("sketch"),
             F.sum("n_rows").alias("n_rows"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, TimestampType
 
 from squadledger.operators.backfill import split_by_time
-from squadledger.operators.cleaning import CLEANERS, is_named
+from squadledger.operators.cleaning import cleaned, is_named
 from squadledger.operators.file_lines import data_lines
 from squadledger.operators.joins import attach
 from squadledger.operators.reducing import keep_last
@@ -51,11 +51,11 @@ class FileRoster:
         if new.isEmpty():
             return False
         lines = data_lines(files.join(new, "file_id", "left_semi"))
-        cleaned = lines.where(F.col("defect").isNull() & is_named()).select(
-            *_FILE, "line_no", *[CLEANERS[name](name).alias(name) for name in PLAYER_COLUMNS]
+        usable = lines.where(F.col("defect").isNull() & is_named()).select(
+            *_FILE, "line_no", *map(cleaned, PLAYER_COLUMNS)
         )
         run = len(self.table.batches())
-        return self.table.apply(run, cleaned.unionByName(new, allowMissingColumns=True))
+        return self.table.apply(run, usable.unionByName(new, allowMissingColumns=True))
 
     def read(self) -> DataFrame:
         """The current roster, with the place that each row came from."""

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadledger.functions.money import parse_amount, parse_amount_as_coded, total
+from squadledger.functions.money import parse_amount, parse_legacy_amount, total
 from squadledger.functions.text import fold
 from squadledger.operators.cleaning import clean, is_named
 from squadledger.schemas import MERGE_KEY, PLAYER_COLUMNS
@@ -56,7 +56,7 @@ def compare_money_rules(players: DataFrame) -> DataFrame:
     readings = players.where(is_named()).select(
         fold("nationality").alias("nationality"),
         parse_amount("market_value").alias("exact"),
-        parse_amount_as_coded("market_value").alias("as_coded"),
+        parse_legacy_amount("market_value").alias("as_coded"),
     )
     return readings.groupBy("nationality").agg(
         F.count("*").alias("n_rows"),

@@ -1,40 +1,65 @@
-"""Publish the four rankings of a player report."""
+"""The four rankings with which a player report ends."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType
 
 from squadledger.functions.continents import continent_group
-from squadledger.operators.ranking import top_groups
+from squadledger.operators.ranking import top
+from squadledger.schemas import TEXT, schema_of
+from squadledger.sinks.files import publish_csv
+from squadledger.sources.csv_files import read_csv_output
+from squadledger.workspace import materialize
 
 
-def headline_rankings(
-    roster: DataFrame, *, income: Column, club_worth: Column
-) -> dict[str, DataFrame]:
-    """The rankings of a cleaned roster with continents, each as ``place``, label and metric.
+class Headline(NamedTuple):
+    """The first ``places`` groups of the column ``label`` by ``metric``."""
+
+    label: str
+    metric: str
+    places: int
+
+
+HEADLINES = {
+    "top_countries": Headline("nationality", "total", 3),
+    "top_club": Headline("club", "worth", 1),
+    "top_clubs": Headline("club", "total", 5),
+    "best_continent": Headline("continent_group", "mean_score", 1),
+}
+
+
+def publish_headlines(
+    roster: DataFrame, rankings_dir: str, *, income: Column, club_worth: Column
+) -> None:
+    """Write each ranking of a cleaned roster with continents as one CSV file, from a single scan.
 
     The aggregate ``income`` picks three countries and five clubs, and ``club_worth`` the one most
     valuable club. The fourth ranking is the continent with the best mean score.
     """
-    grouped = roster.withColumn("continent_group", continent_group("continent"))
-    return {
-        "top_countries": top_groups(roster, "nationality", 3, total=income),
-        "top_club": top_groups(roster, "club", 1, worth=club_worth),
-        "top_clubs": top_groups(roster, "club", 5, total=income),
-        "best_continent": top_groups(grouped, "continent_group", 1, mean_score=F.avg("score")),
-    }
-
-
-def as_one_table(rankings: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack rankings as ``report``, ``place``, ``label`` and ``metric``."""
-    tables = [
-        ranking.toDF("place", "label", "metric").select(
-            F.lit(name).alias("report"), "place", "label", F.col("metric").cast("double")
-        )
-        for name, ranking in rankings.items()
-    ]
-    return reduce(DataFrame.unionByName, tables)
+    labels = sorted({headline.label for headline in HEADLINES.values()})
+    totals = materialize(
+        roster.withColumn("continent_group", continent_group("continent"))
+        .unpivot(["score", "market_value", "salary"], labels, "grouped_by", "label")
+        .groupBy("grouped_by", "label")
+        .agg(income.alias("total"), club_worth.alias("worth"), F.avg("score").alias("mean_score"))
+    )
+    for name, (label, metric, places) in HEADLINES.items():
+        groups = totals.where(F.col("grouped_by") == label).withColumnRenamed("label", label)
+        publish_csv(top(groups, label, metric, places), f"{rankings_dir}/{name}")
+
+
+def read_headlines(spark: SparkSession, rankings_dir: str) -> DataFrame:
+    """The published rankings as one table of ``report``, ``place``, ``label`` and ``metric``."""
+
+    def read(name: str) -> DataFrame:
+        label, metric, _ = HEADLINES[name]
+        schema = schema_of(place=IntegerType(), **{label: TEXT, metric: DoubleType()})
+        ranking = read_csv_output(spark, f"{rankings_dir}/{name}", schema, cleaned=True)
+        return ranking.select(F.lit(name), "*").toDF("report", "place", "label", "metric")
+
+    return reduce(DataFrame.unionByName, map(read, HEADLINES))

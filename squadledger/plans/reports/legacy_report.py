@@ -2,7 +2,7 @@
 
 Those rules join raw text before cleaning it, never match nulls, let repeated lookup rows double
 players, lose the decimal point of amounts, and rank by market value where they speak of income.
-``as_documented`` is the report without these faults.
+``player_report`` is the report without these faults.
 """
 
 from __future__ import annotations
@@ -12,21 +12,20 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadledger.functions.money import parse_amount_as_coded, total
+from squadledger.functions.money import parse_legacy_amount, total
 from squadledger.operators.cleaning import clean
 from squadledger.operators.enrichment import with_raw_continent
 from squadledger.operators.merge import merge_revised
-from squadledger.plans.reports.headlines import as_one_table, headline_rankings
-from squadledger.sinks.files import publish_csv, write_csv
+from squadledger.plans.reports.headlines import publish_headlines, read_headlines
+from squadledger.sinks.files import write_csv
 from squadledger.sources.csv_files import read_csv_output
 from squadledger.sources.csv_inputs import read_countries_csv, read_players_csv, read_revised_csv
-from squadledger.sources.tables import read_countries, read_players
 from squadledger.workspace import held
 
 MERGED_VIEW = "merged_roster"
 
 
-def run_report_as_coded(
+def run_legacy_report(
     spark: SparkSession,
     players_csv: str,
     countries_csv: str,
@@ -49,16 +48,12 @@ def run_report_as_coded(
         write_csv(enriched, enriched_dir, partition_by="continent")
         merged = _store(merge_revised(enriched, revised), merged_dir)
 
-    cleaned = clean(merged, market_value=parse_amount_as_coded, salary=parse_amount_as_coded)
+    cleaned = clean(merged, market_value=parse_legacy_amount, salary=parse_legacy_amount)
     cleaned.createOrReplaceTempView(MERGED_VIEW)
-
-    with held(cleaned.select("nationality", "club", "continent", "score", "market_value")) as facts:
-        rankings = headline_rankings(
-            facts, income=total("market_value"), club_worth=F.max("market_value")
-        )
-        return as_one_table(
-            {name: publish_csv(rows, f"{rankings_dir}/{name}") for name, rows in rankings.items()}
-        )
+    publish_headlines(
+        cleaned, rankings_dir, income=total("market_value"), club_worth=F.max("market_value")
+    )
+    return read_headlines(spark, rankings_dir)
 
 
 def export_by_continent(
@@ -76,15 +71,14 @@ def export_by_continent(
 
 
 def export_revised_merge(
-    spark: SparkSession,
-    tables_dir: str,
+    players: DataFrame,
+    countries: DataFrame,
     revised_csv: str,
     output_dir: str,
     labels: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Merge a later CSV export into the stored players, its salaries winning, and write CSV."""
-    players, countries = read_players(spark, tables_dir), read_countries(spark, tables_dir)
-    revised = read_revised_csv(spark, revised_csv, labels)
+    """Merge a later CSV export into the raw players, its salaries winning, and write CSV."""
+    revised = read_revised_csv(players.sparkSession, revised_csv, labels)
     return _store(merge_revised(with_raw_continent(players, countries), revised), output_dir)
 
 

@@ -1,10 +1,9 @@
-"""The player report as it is meant: cleaned first, merged once, validated and restartable."""
+"""The player report: cleaned first, merged once, validated and restartable."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +12,10 @@ from squadledger.functions.money import total
 from squadledger.operators.cleaning import clean_columns, is_named
 from squadledger.operators.enrichment import with_continent
 from squadledger.operators.merge import merge_salaries
-from squadledger.plans.reports.headlines import as_one_table, headline_rankings
+from squadledger.plans.reports.headlines import HEADLINES, publish_headlines, read_headlines
 from squadledger.schemas import ENRICHED_ROSTER, PLAYER_COLUMNS
 from squadledger.sinks.files import publish_csv, write_table
 from squadledger.sinks.stages import Stages
-from squadledger.sources.csv_files import read_csv_output
 from squadledger.sources.csv_inputs import read_countries_csv, read_players_csv, read_updates_csv
 from squadledger.workspace import held
 
@@ -26,7 +24,7 @@ logger = logging.getLogger(__name__)
 _AMOUNTS = ("market_value", "salary")
 
 
-def run_report_as_documented(
+def run_player_report(
     spark: SparkSession,
     players_csv: str,
     countries_csv: str,
@@ -62,16 +60,15 @@ def run_report_as_documented(
             enriched = with_continent(merged, countries).select(*ENRICHED_ROSTER.names)
             write_table(enriched, roster_dir, partition_by="continent")
 
-    stages.run(merge, audit_dir, roster_dir)
+    def rank() -> None:
+        roster = spark.read.schema(ENRICHED_ROSTER).parquet(roster_dir)
+        publish_headlines(
+            roster, rankings_dir, income=total("salary"), club_worth=total("market_value")
+        )
 
-    roster = spark.read.schema(ENRICHED_ROSTER).parquet(roster_dir)
-    rankings = headline_rankings(roster, income=total("salary"), club_worth=total("market_value"))
-    published = {}
-    for name, ranking in rankings.items():
-        path = f"{rankings_dir}/{name}"
-        stages.run(partial(publish_csv, ranking, path), path)
-        published[name] = read_csv_output(spark, path, ranking.schema, cleaned=True)
-    return as_one_table(published)
+    stages.run(merge, audit_dir, roster_dir)
+    stages.run(rank, *[f"{rankings_dir}/{name}" for name in HEADLINES])
+    return read_headlines(spark, rankings_dir)
 
 
 def _typed(rows: DataFrame, *ids: str) -> DataFrame:

@@ -43,11 +43,12 @@ class BatchTable:
         self.schema = schema
         self.compact_every = compact_every
         self._merge = merge
-        self._commits = Folder(spark, f"{self.path}/_commits")
+        self._markers = Folder(spark, f"{self.path}/_commits")
+        self._known = self._markers.names()
 
     def batches(self) -> list[str]:
         """The names of the batches applied so far, oldest first."""
-        parts = (commit.split("-", 2) for commit in self._commits.names())
+        parts = (commit.split("-", 2) for commit in self._commits())
         return [part[2] for part in parts if part[1] == _BATCH]
 
     def has(self, batch: str | int) -> bool:
@@ -56,7 +57,7 @@ class BatchTable:
 
     def seed(self, rows: DataFrame) -> None:
         """Give a new table its first content. A table that has any keeps it."""
-        if not self._commits.names():
+        if not self._commits():
             self._commit(_SNAPSHOT, rows)
 
     def apply(self, batch: str | int, rows: DataFrame) -> bool:
@@ -91,12 +92,20 @@ class BatchTable:
         """Folders that a snapshot has replaced. A retention job may remove them."""
         snapshot, later = self._current()
         current = {*snapshot, *later}
-        return [f"{self.path}/{name}" for name in self._commits.names() if name not in current]
+        return [f"{self.path}/{name}" for name in self._commits() if name not in current]
+
+    def _commits(self) -> list[str]:
+        """All commits, oldest first. Their numbers have no gaps, so only new ones are read."""
+        commits = self._known
+        while newer := self._markers.names(_number(len(commits))):
+            commits = commits + newer
+        self._known = commits
+        return commits
 
     def _current(self) -> tuple[list[str], list[str]]:
         """The newest snapshot, if there is one, and the batches after it."""
         snapshot, later = [], []
-        for commit in self._commits.names():
+        for commit in self._commits():
             if commit.split("-")[1] == _SNAPSHOT:
                 snapshot, later = [commit], []
             else:
@@ -104,9 +113,9 @@ class BatchTable:
         return snapshot, later
 
     def _commit(self, label: str, rows: DataFrame) -> None:
-        commit = f"{len(self._commits.names()):09d}-{label}"
+        commit = f"{_number(len(self._commits()))}-{label}"
         rows.to(self.schema).write.mode("overwrite").parquet(f"{self.path}/{commit}")
-        self._commits.mark(commit)
+        self._markers.mark(commit)
 
     def _load(self, commits: list[str]) -> DataFrame:
         if not commits:
@@ -114,3 +123,7 @@ class BatchTable:
             return self.spark.range(1).select(*columns).limit(0)
         paths = [f"{self.path}/{commit}" for commit in commits]
         return self.spark.read.schema(self.schema).parquet(*paths)
+
+
+def _number(position: int) -> str:
+    return f"{position:09d}"

@@ -14,6 +14,13 @@ from squadledger.schemas import HEADER_LABELS, TEXT
 # so this one cannot occur in it.
 _NEVER_A_CLEANED_VALUE = "no value"
 
+LARGE_FILE_SETTING = "spark.squadledger.largeCsvBytes"
+DEFAULT_LARGE_FILE_BYTES = 1 << 30
+
+# A line on which every quote that opens a field also closes it.
+_FIELD = r'(?>"(?:[^"\\]++|\\.|"")*+"|(?!")[^,]*+)'
+_WHOLE_RECORD = rf"(?s)^{_FIELD}(?:,{_FIELD})*+\z"
+
 
 class MissingColumnsError(ValueError):
     """An input lacks a column that the job needs."""
@@ -24,9 +31,21 @@ class MissingColumnsError(ValueError):
         )
 
 
-def _reader(spark: SparkSession, *, header: bool) -> DataFrameReader:
-    # Quoted values may hold line breaks, so Spark reads in parallel by file and not within a file.
-    return spark.read.options(header=header, multiLine=True, enforceSchema=False)
+def _reader(spark: SparkSession, *, header: bool, split: bool) -> DataFrameReader:
+    """Spark can either ``split`` a file among tasks or read line breaks in values, not both."""
+    return spark.read.options(header=header, multiLine=not split, enforceSchema=False)
+
+
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Whether a file is too large for one task, and no value in the input holds a line break.
+
+    The listing answers the first question. Only then does a parallel scan answer the second.
+    """
+    large_bytes = int(spark.conf.get(LARGE_FILE_SETTING, str(DEFAULT_LARGE_FILE_BYTES)))
+    lines, line = spark.read.text(path), F.col("value")
+    if lines.where(F.col("_metadata.file_size") > large_bytes).isEmpty():
+        return False
+    return lines.where(line.contains('"') & ~line.rlike(_WHOLE_RECORD)).isEmpty()
 
 
 def _column_for(label: str, labels: Mapping[str, str]) -> str:
@@ -50,7 +69,8 @@ def read_csv_by_header(
     any other absent column raises ``MissingColumnsError``. A part file whose header differs from
     the others fails the scan rather than giving shifted values.
     """
-    as_text = _reader(spark, header=True).csv(path)
+    reader = _reader(spark, header=True, split=_should_split(spark, path))
+    as_text = reader.csv(path)
     if schema is None:
         return as_text
 
@@ -63,7 +83,7 @@ def read_csv_by_header(
         raise MissingColumnsError(path, missing, header)
 
     as_filed = [StructField(label, types.get(name, TEXT)) for name, label in zip(names, header)]
-    rows = _reader(spark, header=True).schema(StructType(as_filed)).csv(path).toDF(*names)
+    rows = reader.schema(StructType(as_filed)).csv(path).toDF(*names)
     declared = [n if n in names else F.lit(None).cast(kind).alias(n) for n, kind in types.items()]
     return rows.select(*declared, *[f"`{name}`" for name in names if name not in types])
 
@@ -76,7 +96,7 @@ def read_csv_by_position(
     A schema names and types the columns by position. Given only names, or nothing, Spark infers
     the types at the price of one more pass; unnamed columns are called ``_c0``, ``_c1`` and so on.
     """
-    reader = _reader(spark, header=False)
+    reader = _reader(spark, header=False, split=_should_split(spark, path))
     if isinstance(columns, StructType):
         return reader.schema(columns).csv(path)
     inferred = reader.option("inferSchema", True).csv(path)
@@ -95,9 +115,10 @@ def read_csv_output(
 ) -> DataFrame:
     """Read back what the CSV sinks wrote, including a column that names the folders.
 
-    Raw text never is empty, but ``cleaned`` text can be, and then stays distinct from null.
+    Raw text never is empty, but may hold line breaks. ``cleaned`` text holds none, but may be
+    empty, and then stays distinct from null.
     """
-    reader = _reader(spark, header=True).schema(schema)
+    reader = _reader(spark, header=True, split=cleaned).schema(schema)
     if cleaned:
         reader = reader.option("nullValue", _NEVER_A_CLEANED_VALUE)
     return reader.csv(path)

@@ -80,7 +80,8 @@ class DailyUpdateTotals(BatchwiseJob):
             .when(delay > self.late_after // timedelta(microseconds=1), "late")
             .otherwise("on_time")
         )
-        return first_arrivals(clean(stream, *_UPDATE), ["update_id"]).withColumn("timing", timing)
+        # An update that is delivered again repeats its whole row.
+        return first_arrivals(clean(stream, *_UPDATE), list(_UPDATE)).withColumn("timing", timing)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         on_time = F.col("timing") == "on_time"

@@ -24,7 +24,7 @@ class StreamJob(ABC):
         self.output_dir = output_dir.rstrip("/")
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop, or keep going ``every`` interval such as '1 minute'."""
+        """Process what has arrived and stop, or go on ``every`` interval such as '1 minute'."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.writer(stream)
@@ -84,19 +84,18 @@ class BatchwiseJob(StreamJob):
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pass on one row per key, in the batch in which the key first comes. Needs update mode.
 
-    ``dropDuplicates`` would shuffle all copies of a key to one task. An aggregation merges them
-    where they are read, and a key is new if its first batch is also its latest. There is no
-    watermark, because a copy may come at any time, so the state grows by one row per key.
+    Any other column takes its smallest value in that batch. ``dropDuplicates`` would shuffle all
+    copies of a key to one task. An aggregation merges them where they are read, and a key is new if
+    its first batch is also its latest. There is no watermark, because a copy may come at any time,
+    so the state grows by one row per key.
     """
-    others = [name for name in stream.columns if name not in keys]
+    others = [F.min(name).alias(name) for name in stream.columns if name not in keys]
+    # In a stream the current time is that of the batch, which Spark logs and keeps in a replay.
     batch_time = F.col("_batch_time")
     return (
         stream.withColumn("_batch_time", F.current_timestamp())
         .groupBy(*keys)
-        .agg(
-            F.min(F.struct(*others)).alias("_row"),
-            (F.min(batch_time) == F.max(batch_time)).alias("_is_new"),
-        )
+        .agg(*others, (F.min(batch_time) == F.max(batch_time)).alias("_is_new"))
         .where("_is_new")
-        .select(*[name if name in keys else f"_row.{name}" for name in stream.columns])
+        .select(*stream.columns)
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 from squadledger.functions.money import total
-from squadledger.operators.cleaning import CLEANERS, is_named
+from squadledger.operators.cleaning import cleaned, is_named
 from squadledger.operators.file_lines import data_lines
 from squadledger.schemas import CLEAN_FIELDS, PLAYER_COLUMNS, TEXT, TOTAL, schema_of
 from squadledger.streaming.job import BatchwiseJob
@@ -39,7 +39,7 @@ class FileIngest(BatchwiseJob):
         parsed = data_lines(batch).select(
             *_FILE,
             "line_no",
-            *[CLEANERS[name](name).alias(name) for name in PLAYER_COLUMNS],
+            *map(cleaned, PLAYER_COLUMNS),
             reason.alias("reason"),
             F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"),
         )

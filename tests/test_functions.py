@@ -40,7 +40,7 @@ def test_amounts(spark, ansi):
 
 def test_legacy_amounts_lose_point_and_sign(spark):
     expected = {"€2.5M": 25_000_000, "-€3K": 3_000, "1.2.3": 123, "€1K-€2K": None}
-    assert evaluate(spark, money.parse_amount_as_coded, list(expected)) == expected
+    assert evaluate(spark, money.parse_legacy_amount, list(expected)) == expected
 
 
 def test_numbers(spark):

@@ -1,9 +1,10 @@
-"""Calendar days and the order of salary updates."""
+"""Calendar days, and the order and delay of salary updates."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_DAY = 24 * 60 * 60 * 1_000_000
+MICROS_PER_HOUR = 60 * 60 * 1_000_000
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
 def utc_date(moment: Column | str) -> Column:
@@ -16,3 +17,8 @@ def utc_date(moment: Column | str) -> Column:
 def update_order() -> Column:
     """Sorts updates by time of issue, undated ones first, and then by id. Arrival is irrelevant."""
     return F.struct("issued_at", "update_id")
+
+
+def delay_micros() -> Column:
+    """The microseconds from an update's issue to its arrival; negative if it came in advance."""
+    return F.unix_micros("received_at") - F.unix_micros("issued_at")

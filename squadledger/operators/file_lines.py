@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from squadledger.functions.csv_text import field_at, has_content, split_fields, split_lines
 from squadledger.functions.text import fold
-from squadledger.schemas import HEADER_LABELS
+from squadledger.operators.cleaning import cleaned, is_named
+from squadledger.schemas import HEADER_LABELS, PLAYER_COLUMNS
 
 LARGE_FILE_BYTES = 1 << 20
 
@@ -67,6 +68,12 @@ def data_lines(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> Da
     )
 
 
+def usable_lines(files: DataFrame) -> DataFrame:
+    """The sound, named lines cleaned, with ``line_no`` and the file's columns but for its text."""
+    lines = data_lines(files).where(F.col("defect").isNull() & is_named())
+    return lines.select(*files.drop("csv_text").columns, "line_no", *map(cleaned, PLAYER_COLUMNS))
+
+
 def _explode_lines(files: DataFrame) -> DataFrame:
     """Unparsed data lines, each with the little that it needs to know of its header."""
     has_header = F.col("has_header")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from squadledger.functions.times import update_order
 from squadledger.operators.joins import full_outer_join
 from squadledger.operators.reducing import keep_last, last_known
-from squadledger.schemas import MERGE_KEY, PLAYER_COLUMNS, PLAYER_KEY, TOTAL
+from squadledger.schemas import LEGACY_MERGE_KEY, MERGE_KEY, PLAYER_COLUMNS, PLAYER_KEY, TOTAL
 
 
 def player_records(roster: DataFrame, updates: DataFrame, *columns: str) -> DataFrame:
@@ -86,7 +86,7 @@ def merge_revised(enriched: DataFrame, revised: DataFrame) -> DataFrame:
     Nulls never match and repeats multiply, so a player can come out more than once.
     ``updated_salary`` is the export's salary; it replaces ``salary`` unless it is null.
     """
-    keys = [*MERGE_KEY, "continent"]
+    keys = LEGACY_MERGE_KEY
     changes = revised.select(*keys, F.col("salary").alias("updated_salary"))
     carried = [f"`{name}`" for name in enriched.columns if name not in (*keys, "salary")]
     return full_outer_join(enriched, changes, keys, nulls_match=False).select(

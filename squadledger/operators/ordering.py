@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from squadledger.functions.text import as_column
 from squadledger.operators.joins import attach
+from squadledger.operators.reducing import last_known
 from squadledger.operators.skew import find_hot_keys
 from squadledger.workspace import materialize
 
@@ -58,8 +59,14 @@ def sum_of_others(value: Column | str) -> Running:
 
 
 def previous(value: Column | str) -> Running:
-    """The value, which must not be null, of the row before; null for the first."""
-    return Running(as_column(value), lambda c, window: F.lag(c).over(window), F.max_by, F.coalesce)
+    """The last non-null value among the earlier rows of the group; null if there is none."""
+    frame = (Window.unboundedPreceding, -1)
+    return Running(
+        as_column(value),
+        over=lambda c, window: F.last(c, ignorenulls=True).over(window.rowsBetween(*frame)),
+        summary=last_known,
+        combine=F.coalesce,
+    )
 
 
 def following(value: Column | str) -> Running:

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def last_known(column: str, order: Column) -> Column:
+def last_known(column: Column | str, order: Column) -> Column:
     """Aggregate: the last non-null value of a column in the given order."""
-    return F.max_by(column, F.when(F.col(column).isNotNull(), order))
+    return F.max_by(column, F.when(F.isnotnull(column), order))
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:

@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from squadledger.functions.times import MICROS_PER_HOUR, delay_micros, utc_date
 from squadledger.operators.cleaning import clean, clean_columns, is_named, known
+from squadledger.operators.ranking import percentiles
 from squadledger.schemas import MERGE_KEY, PLAYER_KEY
 from squadledger.sources.tables import read_players, read_salary_updates
 
 _RULES = ("exact", "null_safe", "merge_key", "player_key")
 _MEASURES = ("n_unmatched", "n_single", "n_multiple", "n_rows_hit")
+_DELAY_PERCENTILES = {"p50_hours": 50, "p90_hours": 90, "p99_hours": 99, "max_hours": 100}
 
 
 def merge_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,6 +24,11 @@ def conflicting_salary_updates(spark: SparkSession, tables_dir: str) -> DataFram
     return find_conflicts(clean(read_salary_updates(spark, tables_dir)))
 
 
+def feed_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late each month's updates arrived, to choose how long a report should wait for them."""
+    return delay_percentiles(read_salary_updates(spark, tables_dir))
+
+
 def count_matches(players: DataFrame, updates: DataFrame) -> DataFrame:
     """One row of match counts per rule, from raw rows and without a join.
 
@@ -80,3 +88,14 @@ def find_conflicts(updates: DataFrame) -> DataFrame:
         F.max_by("salary", "update_id").alias("winning_salary"),
     )
     return moments.where(F.col("min_salary") < F.col("max_salary"))
+
+
+def delay_percentiles(updates: DataFrame) -> DataFrame:
+    """Per UTC month of arrival, exact percentiles of the dated updates' delay in hours begun."""
+    once = updates.select("update_id", "issued_at", "received_at").dropna().distinct()
+    delays = once.select(
+        F.trunc(utc_date("received_at"), "month").alias("month_start"),
+        F.ceil(delay_micros() / MICROS_PER_HOUR).alias("hours"),
+    )
+    months = percentiles(delays, ["month_start"], "hours", _DELAY_PERCENTILES)
+    return months.withColumnRenamed("n_rows", "n_updates")

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, TimestampType
 
 from squadledger.operators.backfill import split_by_time
-from squadledger.operators.cleaning import cleaned, is_named
-from squadledger.operators.file_lines import data_lines
+from squadledger.operators.file_lines import usable_lines
 from squadledger.operators.joins import attach
 from squadledger.operators.reducing import keep_last
 from squadledger.schemas import CLEAN_FIELDS, PLAYER_COLUMNS, TEXT, schema_of
@@ -50,12 +49,9 @@ class FileRoster:
         new = materialize(files.select(*_FILE).join(loaded, "file_id", "left_anti"))
         if new.isEmpty():
             return False
-        lines = data_lines(files.join(new, "file_id", "left_semi"))
-        usable = lines.where(F.col("defect").isNull() & is_named()).select(
-            *_FILE, "line_no", *map(cleaned, PLAYER_COLUMNS)
-        )
+        lines = usable_lines(files.join(new, "file_id", "left_semi"))
         run = len(self.table.batches())
-        return self.table.apply(run, usable.unionByName(new, allowMissingColumns=True))
+        return self.table.apply(run, lines.unionByName(new, allowMissingColumns=True))
 
     def read(self) -> DataFrame:
         """The current roster, with the place that each row came from."""

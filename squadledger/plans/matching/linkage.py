@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from squadledger.operators.cleaning import clean
 from squadledger.plans.matching.candidates import DETAILS, NAME_LEVELS, with_candidates
 from squadledger.schemas import MERGE_KEY
+from squadledger.sinks.files import publish_csv
 from squadledger.sources.tables import read_players, read_revised_players
-from squadledger.workspace import materialize
+from squadledger.workspace import materialize, output_folder
 
 logger = logging.getLogger(__name__)
 
@@ -27,11 +28,17 @@ _MAX_ITERATIONS = 200
 _TOLERANCE = 1e-7
 
 
-def probabilistic_player_linkage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Link each revised record to its likeliest roster row, with the probability of a match."""
-    links, _ = link_records(
+def probabilistic_player_linkage(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Link each revised record to its likeliest roster row, with the probability of a match.
+
+    What each field's agreement was learned to prove is published as one CSV file.
+    """
+    links, model = link_records(
         clean(read_revised_players(spark, tables_dir)), clean(read_players(spark, tables_dir))
     )
+    publish_csv(model.as_table(spark), output_folder(spark, output_dir, "linkage_model"))
     return links
 
 
@@ -54,6 +61,18 @@ class LinkageModel:
         match, chance = self.if_same_person[detail], self.by_chance[detail]
         return math.log2(match / chance), math.log2((1 - match) / (1 - chance))
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """Per field and outcome, its share among true matches and the evidence in ``bits``.
+
+        A name has no fixed evidence, because that depends on how many people bear it.
+        """
+        lines = [("player_name", level, share, None) for level, share in self.name_levels.items()]
+        for detail, share in self.if_same_person.items():
+            if_so, if_not = self.weights(detail)
+            lines += [(detail, "same", share, if_so), (detail, "different", 1 - share, if_not)]
+        table = F.inline(F.array(*[F.struct(*map(F.lit, line)) for line in lines]))
+        return spark.range(1).select(table).toDF("field", "outcome", "share_of_matches", "bits")
+
     def match_weight(self, candidate: Column) -> Column:
         """A candidate's log2 odds against the person being new. Unknown details prove nothing."""
         level = candidate["name_level"]

@@ -20,6 +20,7 @@ TOTAL = DecimalType(28, 2)
 # namesakes from one country share it. The merge key tells them apart, but changes with any detail.
 PLAYER_KEY = ("player_name", "nationality")
 MERGE_KEY = ("player_name", "age", "nationality", "score", "club", "market_value")
+LEGACY_MERGE_KEY = (*MERGE_KEY, "continent")
 
 # Similar names are taken for one player's only among compatriots in the same club.
 SQUAD = ("nationality", "club")

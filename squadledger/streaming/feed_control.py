@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, TimestampType
 
 from squadledger.functions.money import total
-from squadledger.functions.times import utc_date
+from squadledger.functions.times import delay_micros, utc_date
 from squadledger.operators.cleaning import clean
 from squadledger.operators.enrichment import with_continent_group
 from squadledger.schemas import AMOUNT, CLEAN_FIELDS, PLAYER_COLUMNS, TEXT, TOTAL, schema_of
@@ -74,10 +74,9 @@ class DailyUpdateTotals(BatchwiseJob):
         self.totals = self.table("totals", _TOTALS, merge=_add_totals)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        delay = F.unix_micros("received_at") - F.unix_micros("issued_at")
         timing = (
             F.when(F.col("issued_at").isNull(), "undated")
-            .when(delay > self.late_after // timedelta(microseconds=1), "late")
+            .when(delay_micros() > self.late_after // timedelta(microseconds=1), "late")
             .otherwise("on_time")
         )
         # An update that is delivered again repeats its whole row.

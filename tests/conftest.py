@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 from tests.support.settings import CLUSTER_LIKE, changed_settings
 from tests.support.tables import messy_rows, write_tables
 
+# Jobs on a few rows end before the JVM's optimising compiler could repay its time.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,6 +19,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

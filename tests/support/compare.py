@@ -5,6 +5,7 @@ from collections import Counter
 from contextlib import redirect_stdout
 
 import duckdb
+from pyspark.sql import functions as F
 
 from tests.support.tables import TABLES
 
@@ -46,3 +47,14 @@ def plan_of(result):
     with redirect_stdout(io.StringIO()) as text:
         result.explain("formatted")
     return text.getvalue()
+
+
+def largest_share(result):
+    """The share of a result's rows that the busiest task computes."""
+    rows_per_task = bag(result.select(F.spark_partition_id()))
+    return max(rows_per_task.values()) / rows_per_task.total()
+
+
+def files_under(folder):
+    """Every file below a folder, with the time at which it was written."""
+    return {str(path): path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

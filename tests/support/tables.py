@@ -105,6 +105,42 @@ def write_tables(folder, **rows):
     return str(folder)
 
 
+def text_file(path, *lines):
+    """Write lines as a file, and return its location."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(f"{line}\n" for line in lines).encode())
+    return str(path)
+
+
+def write_report_inputs(folder):
+    """Write the CSV inputs of both player reports, and return their locations by name."""
+    files = {
+        "players": [
+            HEADER,
+            "Ana Bel,24,Norland,70,FC Oré,€2.5M,€5K",
+            "Bo,31, NORLAND,80,fc oré,€9M,N/A",
+            "Cy,28,Sudavia,90,Rovers,€10M,€40K",
+            "Di,19,Atlantis,60,,€1M,€1K",
+            ",22,Norland,99,Rovers,€99M,€99K",
+        ],
+        "countries": ["", "EU',Norland", "SA',Sudavia", "SA',Sudavia"],
+        "revised": [
+            f"{HEADER},Continent",
+            "Ana Bel,24,Norland,70,FC Oré,€2.5M,€8K,EU'",
+            "Di,19,Atlantis,60,,€1M,€7K,",
+        ],
+        "updates": [
+            f"update_id,issued_at,{HEADER}",
+            "1,2024-03-01T00:00:00Z,ANA BEL,24,Norland,70,FC Oré,€2500K,€30K",
+            "2,2024-02-01T00:00:00Z,Ana Bel,24,Norland,70,FC Oré,€2.5M,€20K",
+            "3,2024-04-01T00:00:00Z,Cy,28,Sudavia,90,Rovers,€10M,€4k",
+            "4,,Di,19,Atlantis,60,,€1M,€7K",
+            "5,,Eve,18,Norland,50,Rovers,€100K,€2K",
+        ],
+    }
+    return {name: text_file(folder / f"{name}.csv", *lines) for name, lines in files.items()}
+
+
 def read_rows(tables_dir, name):
     return pq.read_table(f"{tables_dir}/{name}.parquet").to_pylist()
 

@@ -9,9 +9,13 @@ from squadledger.schemas import AMOUNT, TOTAL
 # Unit letters and their powers of ten: million and thousand.
 UNIT_EXPONENTS = {"M": 6, "K": 3}
 
-_FIGURE = rf"-?[0-9]++(?:\.[0-9]++)?[{''.join(UNIT_EXPONENTS)}]?"
+_UNIT = f"[{''.join(UNIT_EXPONENTS)}]"
+_FIGURE = rf"^-?[0-9]++(?:\.[0-9]++)?{_UNIT}?\z"
 _DECORATION = r"[^A-Za-z0-9.-]+"
 
+# A euro sign and a whole number of euros below 10**15, which a double holds exactly.
+_WHOLE_EUROS = rf"^€[0-9]{{1,9}}+(?:\.[0-9]{{1,3}}+{_UNIT}|{_UNIT}?)\z"
+
 
 def parse_amount(text: Column | str) -> Column:
     """Euros as ``decimal(18,2)``, to the nearest cent with halves going away from zero.
@@ -22,14 +26,18 @@ def parse_amount(text: Column | str) -> Column:
     """
     text = as_column(text)
     bare = F.regexp_replace(text, _DECORATION, "")
-    # Nearly every value is a euro sign and a figure, and the first branch spares it the rewrite.
-    figure = F.when(text.rlike(rf"^€{_FIGURE}\z"), F.substr(text, F.lit(2))).when(
-        bare.rlike(rf"^{_FIGURE}\z"), bare
+    whole_euros = _with_exponent(F.substr(text, F.lit(2))).cast("double").cast("long")
+    # Nearly every value takes the first branch, which needs no rewrite and no big decimal.
+    return F.when(text.rlike(_WHOLE_EUROS), whole_euros.cast(AMOUNT)).when(
+        bare.rlike(_FIGURE), _with_exponent(bare).try_cast(AMOUNT)
     )
-    # In scientific notation a single cast scales exactly, however many digits there are.
+
+
+def _with_exponent(figure: Column) -> Column:
+    """In scientific notation a single cast scales exactly, however many digits there are."""
     for unit, exponent in UNIT_EXPONENTS.items():
         figure = F.replace(figure, F.lit(unit), F.lit(f"E{exponent}"))
-    return figure.try_cast(AMOUNT)
+    return figure
 
 
 def parse_legacy_amount(text: Column | str) -> Column:
@@ -37,7 +45,7 @@ def parse_legacy_amount(text: Column | str) -> Column:
 
     It exists to reproduce and to audit figures published under that rule.
     """
-    return parse_amount(F.regexp_replace(text, r"[.-]", ""))
+    return parse_amount(F.replace(F.replace(text, F.lit(".")), F.lit("-")))
 
 
 def total(amount: Column | str) -> Column:

@@ -25,6 +25,8 @@ def test_amounts(spark, ansi):
         "€1,250": "1250.00",
         " € 2.6M ": "2600000.00",
         "225K €": "225000.00",
+        "€999999999.999M": "999999999999000.00",
+        "€1.0005K": "1000.50",
         "€0.005": "0.01",
         "-€0.005": "-0.01",
         "€0.00" + "4" + "9" * 60: "0.00",
@@ -38,6 +40,13 @@ def test_amounts(spark, ansi):
     assert parsed == {k: Decimal(v) for k, v in expected.items()} | dict.fromkeys(unreadable)
 
 
+def test_whole_amounts_stay_exact_on_the_fast_path(spark):
+    rng = random.Random(4)
+    figures = [f"{rng.randrange(10 ** rng.randint(1, 9))}.{rng.randrange(1000)}" for _ in range(9_000)]
+    values = [f"€{figure}{unit}" for figure in figures for unit in money.UNIT_EXPONENTS]
+    assert evaluate(spark, money.parse_amount, values) == {v: by_hand.amount(v) for v in values}
+
+
 def test_legacy_amounts_lose_point_and_sign(spark):
     expected = {"€2.5M": 25_000_000, "-€3K": 3_000, "1.2.3": 123, "€1K-€2K": None}
     assert evaluate(spark, money.parse_legacy_amount, list(expected)) == expected

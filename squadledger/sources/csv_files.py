@@ -48,9 +48,24 @@ def _should_split(spark: SparkSession, path: str) -> bool:
     return lines.where(line.contains('"') & ~line.rlike(_WHOLE_RECORD)).isEmpty()
 
 
-def _column_for(label: str, labels: Mapping[str, str]) -> str:
-    folded = "".join(label.lower().split())
-    return labels.get(label) or HEADER_LABELS.get(folded, folded)
+def _column_names(
+    header: Sequence[str], wanted: Collection[str], labels: Mapping[str, str]
+) -> list[str]:
+    """Rename the first label that means each wanted column. All others keep their own."""
+    folded = ["".join(label.lower().split()) for label in header]
+    meanings = [labels.get(raw) or HEADER_LABELS.get(key, key) for raw, key in zip(header, folded)]
+    # Senders call the rating after whoever awards it, as in "Scout Score".
+    ratings = [meaning for meaning in meanings if meaning.endswith("score")]
+    if len(ratings) == 1 and ratings[0] not in wanted:
+        meanings[meanings.index(ratings[0])] = "score"
+
+    names: list[str] = []
+    for position, (label, meaning) in enumerate(zip(header, meanings), start=1):
+        if meaning not in wanted:
+            names.append(label)
+        else:
+            names.append(f"{label}_{position}" if meaning in names else meaning)
+    return names
 
 
 def read_csv_by_header(
@@ -65,9 +80,10 @@ def read_csv_by_header(
 
     With a schema, its columns are found by label wherever the header has them, and come first.
     Further columns follow as text. A label may be the column's name, a usual one such as
-    ``Value``, or any that ``labels`` maps to the name. Absent ``optional`` columns are null, and
-    any other absent column raises ``MissingColumnsError``. A part file whose header differs from
-    the others fails the scan rather than giving shifted values.
+    ``Value``, or any that ``labels`` maps to the name; the only label that ends in ``Score`` is the
+    score. Absent ``optional`` columns are null, and any other absent column raises
+    ``MissingColumnsError``. A part file whose header differs from the others fails the scan rather
+    than giving shifted values.
     """
     reader = _reader(spark, header=True, split=_should_split(spark, path))
     as_text = reader.csv(path)
@@ -76,8 +92,7 @@ def read_csv_by_header(
 
     header = as_text.columns
     types = {field.name: field.dataType for field in schema}
-    names = [_column_for(label, labels or {}) for label in header]
-    names = [name if name in types else label for name, label in zip(names, header)]
+    names = _column_names(header, types, labels or {})
     missing = [name for name in types if name not in names and name not in optional]
     if missing:
         raise MissingColumnsError(path, missing, header)

@@ -71,6 +71,14 @@ def test_of_two_labels_for_one_column_the_first_counts(spark, tmp_path):
     assert_rows(read_players_csv(spark, path).select("player_name"), [("Ana",)])
 
 
+def test_the_only_label_that_ends_in_score_is_the_score(spark, tmp_path):
+    header = HEADER.replace("Overall", "Scout")
+    path = text_file(tmp_path / "one.csv", header, "Ana,24,Norland,70,Rovers,€1M,€5K")
+    assert_rows(read_players_csv(spark, path).select("score"), [("70",)])
+    with pytest.raises(csv_files.MissingColumnsError, match="score"):
+        read_players_csv(spark, text_file(tmp_path / "two.csv", f"{header},Fan Score"))
+
+
 def test_without_a_schema_all_columns_are_text(spark, tmp_path):
     rows = csv_files.read_csv_by_header(spark, text_file(tmp_path / "a.csv", "Name,Age", "Ana,24"))
     assert rows.dtypes == [("Name", "string"), ("Age", "string")]

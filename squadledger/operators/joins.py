@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from squadledger.operators.skew import find_hot_keys
 from squadledger.workspace import shuffle_partitions
 
-MAX_LANES = 1_024
+MAX_BROADCAST_ROWS_SETTING = "spark.squadledger.maxBroadcastRows"
+DEFAULT_MAX_BROADCAST_ROWS = 50_000
 
+# A broadcast may hold this much text for each row that the setting allows.
+BROADCAST_BYTES_PER_ROW = 512
 
-def _all(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions)
+MAX_LANES = 1_024
 
 
 def attach(
@@ -29,9 +31,21 @@ def attach(
     that only if each side has an exchange of its own. After ``groupBy(keys)`` a plain equality
     would reuse the aggregate's exchange; the null-safe comparison does not.
     """
-    theirs = {key: f"_their_{key}" for key in keys}
-    same_key = _all(F.col(key).eqNullSafe(F.col(their)) for key, their in theirs.items())
-    return rows.join(per_key.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
+    return _join(rows, per_key, keys, how, nulls_match=True)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a table of texts and numbers is small by exact measure, in rows and in bytes.
+
+    Of a large table no more is read than ``spark.squadledger.maxBroadcastRows`` rows.
+    """
+    settings = rows.sparkSession.conf
+    max_rows = int(settings.get(MAX_BROADCAST_ROWS_SETTING, str(DEFAULT_MAX_BROADCAST_ROWS)))
+    if not rows.offset(max_rows).isEmpty():
+        return False
+    sizes = [F.sum(F.octet_length(f"`{name}`")) for name, kind in rows.dtypes if kind == "string"]
+    text_bytes = sum(size or 0 for size in rows.agg(*sizes).first()) if sizes else 0
+    return text_bytes <= max_rows * BROADCAST_BYTES_PER_ROW
 
 
 def full_outer_join(
@@ -40,17 +54,63 @@ def full_outer_join(
     keys: Sequence[str],
     *,
     nulls_match: bool,
-    right_is_unique: bool = False,
+    reduce_right: Sequence[Column] = (),
 ) -> DataFrame:
     """Full outer join: the keys of whichever side exists, then each side's other columns.
 
-    Spark can neither broadcast such a join nor split its skewed partitions, so hot keys are salted
-    here. The side on which a key is hot deals its rows out over many lanes, and the other side
-    copies its rows of that key to every lane. All other keys take the join unchanged.
-    ``right_is_unique`` spares a side with one row per key the search for hot ones.
+    Spark can neither broadcast such a join nor split its skewed partitions, so both are done here.
+    If ``right`` is measured to be small, ``left`` is not shuffled at all. Otherwise hot keys are
+    salted. The aggregates in ``reduce_right`` first reduce ``right`` to one row per key.
+    """
+    is_small = fits_broadcast(right)
+    if reduce_right:
+        right = right.groupBy(*keys).agg(*reduce_right)
+    if is_small:
+        return _join_small(left, right, keys, nulls_match)
+    hot_right = None if reduce_right else find_hot_keys(right, keys)
+    return _join_salted(left, right, keys, nulls_match, find_hot_keys(left, keys), hot_right)
+
+
+def _all(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.and_, conditions)
+
+
+def _equal(ours: str, theirs: str, nulls_match: bool) -> Column:
+    return F.col(ours).eqNullSafe(F.col(theirs)) if nulls_match else F.col(ours) == F.col(theirs)
+
+
+def _join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool
+) -> DataFrame:
+    theirs = {key: f"_their_{key}" for key in keys}
+    same_key = _all(_equal(key, their, nulls_match) for key, their in theirs.items())
+    return left.join(right.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
+
+
+def _join_small(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], nulls_match: bool
+) -> DataFrame:
+    """A left join, plus the rows of ``right`` whose key a second scan of ``left`` does not find."""
+    small = F.broadcast(right)
+    found = _join(left.select(*keys), small, keys, "left_semi", nulls_match).distinct()
+    joined = _join(left, small, keys, "left", nulls_match).unionByName(
+        _join(right, found, keys, "left_anti", nulls_match), allowMissingColumns=True
+    )
+    return joined.select(*keys, *[f"`{name}`" for name in joined.columns if name not in keys])
+
+
+def _join_salted(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    nulls_match: bool,
+    hot_left: Column | None,
+    hot_right: Column | None,
+) -> DataFrame:
+    """Deal a hot key's rows out over many lanes, and copy the other side's rows to every lane.
+
+    All other keys take the join unchanged.
     """
-    hot_left = find_hot_keys(left, keys)
-    hot_right = None if right_is_unique else find_hot_keys(right, keys)
     n_lanes = min(4 * shuffle_partitions(left.sparkSession), MAX_LANES)
     can_match = F.lit(True) if nulls_match else _all(F.col(key).isNotNull() for key in keys)
     lanes = {
@@ -73,15 +133,9 @@ def full_outer_join(
                 side = side.withColumn(lane, F.explode(F.sequence(F.lit(0), last_lane)))
         return side
 
-    def equal(name: str) -> Column:
-        ours, theirs = F.col(f"l.{name}"), F.col(f"r.{name}")
-        return ours.eqNullSafe(theirs) if nulls_match else ours == theirs
-
-    joined = (
-        salted(left, "_left_lane")
-        .alias("l")
-        .join(salted(right, "_right_lane").alias("r"), _all(map(equal, [*keys, *lanes])), "full")
-    )
+    same_place = _all(_equal(f"l.{name}", f"r.{name}", nulls_match) for name in [*keys, *lanes])
+    ours, theirs = salted(left, "_left_lane"), salted(right, "_right_lane")
+    joined = ours.alias("l").join(theirs.alias("r"), same_place, "full")
     if lanes:
         # A copied row has partners in some lane, so where it finds none it is not unmatched.
         left_copied, right_copied = F.col("l._copied"), F.col("r._copied")

@@ -35,7 +35,8 @@ def merge_salaries(roster: DataFrame, updates: DataFrame) -> DataFrame:
     updates adds one row. ``previous_salary`` is the row's own amount, and ``outcome`` is
     ``inserted``, ``updated`` or ``kept``. Merging the same updates again changes no salary.
     """
-    changes = updates.groupBy(*MERGE_KEY).agg(last_known("salary", update_order()).alias("_new"))
+    changes = updates.select(*PLAYER_COLUMNS, "issued_at", "update_id")
+    latest = last_known("salary", update_order()).alias("_new")
     listed = roster.withColumn("_listed", F.lit(True))
     outcome = (
         F.when(F.col("_listed").isNull(), "inserted")
@@ -43,7 +44,7 @@ def merge_salaries(roster: DataFrame, updates: DataFrame) -> DataFrame:
         .otherwise("kept")
     )
     return (
-        full_outer_join(listed, changes, MERGE_KEY, nulls_match=True, right_is_unique=True)
+        full_outer_join(listed, changes, MERGE_KEY, nulls_match=True, reduce_right=[latest])
         .withColumns(
             {
                 "previous_salary": F.col("salary"),

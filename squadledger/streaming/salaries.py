@@ -1,6 +1,6 @@
 """Jobs that keep salaries and payrolls current from a stream of raw updates."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, TimestampType
 
@@ -47,24 +47,28 @@ class SalaryUpsert(BatchwiseJob):
         return clean(stream, *PLAYER_COLUMNS, *_UPDATE)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.roster.apply(batch_id, _latest_changes(batch).select(*MERGE_KEY, "change.*"))
+        changes = batch.groupBy(*MERGE_KEY).agg(_latest_change())
+        self.roster.apply(batch_id, changes.select(*MERGE_KEY, "change.*"))
 
     def result(self) -> DataFrame:
         return self.roster.read().drop("issued_at")
 
 
-def _latest_changes(updates: DataFrame) -> DataFrame:
-    """Per merge key the latest ``change`` that has a salary; null if the key has none."""
-    change = F.when(F.col("salary").isNotNull(), update_order().withField("salary", F.col("salary")))
-    return updates.groupBy(*MERGE_KEY).agg(F.max(change).alias("change"))
+def _dated_salary() -> Column:
+    return update_order().withField("salary", F.col("salary"))
+
+
+def _latest_change() -> Column:
+    """Aggregate: the latest ``change`` that has a salary; null if there is none."""
+    return F.max(F.when(F.col("salary").isNotNull(), _dated_salary())).alias("change")
 
 
 def _upsert_salaries(roster: DataFrame, updates: DataFrame) -> DataFrame:
     joined = full_outer_join(
-        roster, _latest_changes(updates), MERGE_KEY, nulls_match=True, right_is_unique=True
+        roster, updates, MERGE_KEY, nulls_match=True, reduce_right=[_latest_change()]
     )
     # A row that no update has touched has neither time nor id, and so is older than any change.
-    winner = F.greatest(update_order().withField("salary", F.col("salary")), "change")
+    winner = F.greatest(_dated_salary(), "change")
     return joined.withColumn("winner", winner).select("row_id", *MERGE_KEY, "winner.*")
 
 

@@ -2,6 +2,7 @@
 
 from contextlib import contextmanager
 
+from squadledger.operators.joins import MAX_BROADCAST_ROWS_SETTING
 from squadledger.operators.skew import MIN_HOT_ROWS_SETTING
 
 CLUSTER_LIKE = {
@@ -9,6 +10,7 @@ CLUSTER_LIKE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.session.timeZone": "Pacific/Auckland",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    MAX_BROADCAST_ROWS_SETTING: "0",
     MIN_HOT_ROWS_SETTING: "5",
 }
 

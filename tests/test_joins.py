@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 
 from squadledger.operators.as_of import as_of_join
 from squadledger.operators.cleaning import clean
-from squadledger.operators.joins import attach, full_outer_join
+from squadledger.operators.joins import (
+    MAX_BROADCAST_ROWS_SETTING,
+    attach,
+    fits_broadcast,
+    full_outer_join,
+)
 from squadledger.operators.merge import merge_salaries
 from squadledger.operators.skew import find_hot_keys
 from squadledger.sources.tables import read_players, read_salary_updates
 from squadledger.workspace import materialize
 from tests.support.compare import assert_rows, bag, largest_share, plan_of
-from tests.support.settings import changed_settings
+from tests.support.settings import CLUSTER_LIKE, changed_settings
 from tests.support.tables import frame
 
 
@@ -25,7 +30,8 @@ def skewed(spark, n_rows=90_000):
 
 
 @pytest.mark.parametrize("nulls_match", [True, False])
-def test_full_outer_join_with_keys_hot_on_either_side_or_both(spark, cluster_like, nulls_match):
+@pytest.mark.parametrize("settings", [{}, CLUSTER_LIKE], ids=["broadcast", "salted"])
+def test_full_outer_join_with_keys_hot_on_either_side_or_both(spark, settings, nulls_match):
     ours = ["left", "both", "only left", None] * 30 + ["right", "right", "plain", "lonely"]
     theirs = ["right", "both", "only right", None] * 20 + ["left", "left", "plain", "new"]
     left = [(key, n // 8) for n, key in enumerate(ours)]
@@ -38,12 +44,26 @@ def test_full_outer_join_with_keys_hot_on_either_side_or_both(spark, cluster_lik
     expected += [(key, a, None) for key, a in left if not any(match(key, k) for k in theirs)]
     expected += [(key, None, b) for key, b in right if not any(match(key, k) for k in ours)]
     sides = frame(spark, left, "key string, a int"), frame(spark, right, "key string, b int")
-    assert_rows(full_outer_join(*sides, ["key"], nulls_match=nulls_match), expected)
+    with changed_settings(spark, settings):
+        assert_rows(full_outer_join(*sides, ["key"], nulls_match=nulls_match), expected)
+
+
+def test_a_side_is_broadcast_only_if_both_its_rows_and_its_bytes_are_few(spark):
+    def texts(n_rows, length):
+        return spark.range(n_rows).withColumn("text", F.repeat(F.lit("x"), length))
+
+    with changed_settings(spark, {MAX_BROADCAST_ROWS_SETTING: "10"}):
+        assert fits_broadcast(texts(0, 1)) and fits_broadcast(texts(10, 100))
+        assert not fits_broadcast(texts(11, 1)) and not fits_broadcast(texts(1, 100_000))
 
 
 def test_full_outer_join_spreads_a_hot_key_over_all_tasks(spark):
     per_key = spark.range(0, 100_000, 2).toDF("key")
-    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        MAX_BROADCAST_ROWS_SETTING: "0",
+    }
+    with changed_settings(spark, settings):
         joined = full_outer_join(skewed(spark), per_key, ["key"], nulls_match=True)
         assert largest_share(joined) < 0.2
 

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from squadledger.operators.cleaning import clean, known
-from squadledger.operators.merge import merged_totals
+from squadledger.operators.merge import merge_salaries, merged_totals
 from squadledger.operators.ranking import top_groups
 from squadledger.plans.quality.cleaning import clean_players
 from squadledger.plans.quality.lookup import enrich_continent
@@ -35,6 +35,13 @@ def test_the_roster_is_not_shuffled_for_the_lookup(spark, sample_tables):
     assert "BroadcastHashJoin" in steps and "SortMergeJoin" not in steps
 
 
+def test_the_roster_is_not_shuffled_for_a_small_change_set(spark, sample_tables):
+    sides = (clean(read(spark, sample_tables)) for read in (read_players, read_salary_updates))
+    plan = plan_of(merge_salaries(*sides))
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput (.*)", plan, re.MULTILINE)
+    assert shuffled and not any("row_id" in columns for columns in shuffled)
+
+
 def test_sql_on_the_view_reads_only_the_columns_it_needs(spark, sample_tables):
     plan = plan_of(sql_view_continent_scores(spark, sample_tables))
     assert "ReadSchema: struct<player_name:string,nationality:string,score:string>" in plan

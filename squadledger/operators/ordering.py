@@ -91,6 +91,12 @@ def in_slices(
         rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
     )
     part = [*keys, _SLICE]
+    # Every slice is one file and gets one task. Hashing its number would pile several on one.
+    n_slices = max(len(sliced.inputFiles()), 1)
+    within = in_windows(sliced.repartitionById(n_slices, _SLICE), part, order, **columns)
+    if n_slices == 1:
+        return within.drop(_SLICE)
+
     across = Window.partitionBy(*keys).orderBy(_SLICE)
     is_cut = F.lag(_SLICE).over(across).isNotNull() | F.lead(_SLICE).over(across).isNotNull()
     carried = (
@@ -104,8 +110,7 @@ def in_slices(
         .where("_is_cut")
     )
     # A cut runs through one group at most, so there are at most two rows per shuffle partition.
-    stitched = attach(in_windows(sliced, part, order, **columns), F.broadcast(carried), part)
-    return stitched.select(
+    return attach(within, F.broadcast(carried), part).select(
         *rows.columns,
         *[run.combine(F.col(n), F.col(f"_carried_{n}")).alias(n) for n, run in columns.items()],
     )

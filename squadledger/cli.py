@@ -24,6 +24,7 @@ from squadledger.streaming.feed_control import DailyUpdateTotals, UpdateDedup
 from squadledger.streaming.players import ContinentExport, CountryLeaderboard
 from squadledger.streaming.roster_files import FileIngest
 from squadledger.streaming.salaries import ClubPayroll, SalaryUpsert
+from squadledger.workspace import scratch_space
 
 STREAMS = {
     "salary_upsert": (SalaryUpsert, schemas.SALARY_UPDATES),
@@ -47,14 +48,16 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("squadledger").setLevel(logging.INFO)
-    try:
-        result = args.action(spark or build_session(f"squadledger {args.command}"), args)
-    except (MissingColumnsError, argparse.ArgumentError) as error:
-        print(f"squadledger: {error}", file=sys.stderr)
-        return 2
-    if args.save:
-        result = write_table(result, args.save)
-    result.show(truncate=40)
+    spark = spark or build_session(f"squadledger {args.command}")
+    with scratch_space(spark):
+        try:
+            result = args.action(spark, args)
+        except (MissingColumnsError, argparse.ArgumentError) as error:
+            print(f"squadledger: {error}", file=sys.stderr)
+            return 2
+        if args.save:
+            result = write_table(result, args.save)
+        result.show(truncate=40)
     return 0
 
 

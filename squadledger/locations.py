@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -33,3 +35,21 @@ class Folder:
     def mark(self, name: str) -> None:
         """Leave an empty file, which appears either completely or not at all."""
         self._file_system.create(self._hadoop_path(self._path, name), True).close()
+
+
+class ScratchFolder(Folder):
+    """A folder made here and now under a random name, and so the only kind that may be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = unused_path(parent, "scratch")
+        super().__init__(spark, self.path)
+        self._file_system.mkdirs(self._path)
+
+    def remove(self) -> None:
+        """Delete the folder with all that was written into it."""
+        self._file_system.delete(self._path, True)
+
+
+def unused_path(parent: str, purpose: str) -> str:
+    """A path under ``parent`` that nothing has had before."""
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"

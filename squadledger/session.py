@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches per country or day stay in a hash table; by default Spark sorts beyond 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A task writes its few continents' files side by side, and need not sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Timestamps get Parquet statistics, so that reads by time can skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams that remember every update keep that state on disk and not on the heap.

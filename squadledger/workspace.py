@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from squadledger.locations import ScratchFolder, unused_path
+
+_scratch: ContextVar[ScratchFolder | None] = ContextVar("scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
@@ -28,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, grouped by application to make retention simple."""
     application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/squadledger/{application}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return unused_path(f"{shared_folder(spark)}/squadledger/{application}", purpose)
 
 
 def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
@@ -42,12 +46,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result has no lineage to recompute when an executor is lost. Unlike a cache it also gives
     later steps column pruning and a true size from which Spark picks the join strategy.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "stage")
+    spark, scratch = rows.sparkSession, _scratch.get()
+    path = unused_path(scratch.path, "stage") if scratch else new_folder(spark, "stage")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables of the jobs run in this block when it ends, come what may.
+
+    A job's result may rest on such tables, so store it within the block. Outputs are kept.
+    """
+    folder = ScratchFolder(spark, f"{shared_folder(spark)}/squadledger")
+    outer = _scratch.set(folder)
+    try:
+        yield
+    finally:
+        _scratch.reset(outer)
+        folder.remove()
+
+
 @contextmanager
 def held(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for several actions in a row, and release them afterwards, come what may."""

@@ -1,7 +1,9 @@
 """What the batch jobs leave behind, and how they go on after a stop."""
 
 from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -16,7 +18,7 @@ from squadledger.plans.rankings.top_lists import top_clubs_by_value
 from squadledger.plans.reports import partitions
 from squadledger.sinks.batch_table import BatchTable
 from squadledger.sources.tables import read_countries, read_players
-from squadledger.workspace import materialize, shared_folder
+from squadledger.workspace import materialize, scratch_space, shared_folder
 from tests.support.compare import assert_matches_sql, assert_rows, bag, files_under
 from tests.support.settings import changed_settings
 from tests.support.stops import stopped_at_commit
@@ -138,6 +140,17 @@ def test_intermediate_tables_go_to_the_folder_that_the_cluster_names(spark, tmp_
     assert files and all(str(tmp_path) in file for file in files)
 
 
+def test_a_scratch_space_removes_its_own_tables_and_no_others(spark, sample_tables):
+    def is_stored(table):
+        return all(Path(urlparse(file).path).exists() for file in table.inputFiles())
+
+    before = materialize(spark.range(3))
+    with scratch_space(spark):
+        within, output = materialize(spark.range(3)), top_clubs_by_value(spark, sample_tables)
+        assert is_stored(within)
+    assert is_stored(before) and is_stored(output) and not is_stored(within)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -5,10 +5,24 @@ import pytest
 from squadledger.catalog import batch_jobs
 from squadledger.definitions import sql_definition
 from tests.support.compare import assert_matches_sql
+from tests.support.settings import CLUSTER_LIKE, changed_settings
+from tests.support.together import check_together
 
 DEFINED = {name: job for name, job in batch_jobs().items() if sql_definition(job)}
 
 
+@pytest.fixture(scope="module", params=["sample", "messy", "empty"])
+def comparisons(spark, request):
+    """Each set of tables in turn. The messy one runs under the settings of a cluster."""
+    tables = request.getfixturevalue(f"{request.param}_tables")
+
+    def compare(job):
+        assert_matches_sql(job(spark, tables), sql_definition(job), tables)
+
+    with changed_settings(spark, CLUSTER_LIKE if request.param == "messy" else {}):
+        return check_together(request, "job", compare)
+
+
 @pytest.mark.parametrize("job", DEFINED.values(), ids=DEFINED)
-def test_job_matches_its_sql_definition(spark, tables, job):
-    assert_matches_sql(job(spark, tables), sql_definition(job), tables)
+def test_job_matches_its_sql_definition(comparisons, job):
+    comparisons[job].result()

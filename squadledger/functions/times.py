@@ -1,8 +1,10 @@
-"""Calendar days, and the order and delay of salary updates."""
+"""Calendar days and months, and the order and delay of salary updates."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from squadledger.functions.text import as_column
+
 MICROS_PER_HOUR = 60 * 60 * 1_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
@@ -14,6 +16,18 @@ def utc_date(moment: Column | str) -> Column:
     return F.date_from_unix_date(F.rint(midnight / MICROS_PER_DAY).cast("int"))
 
 
+def month_number(moment: Column | str) -> Column:
+    """The month in UTC, counted from the year 0, so that the next month is one more."""
+    day = utc_date(moment)
+    return F.year(day) * 12 + F.month(day) - 1
+
+
+def month_start(number: Column | str) -> Column:
+    """The first day of the month that ``month_number`` gave."""
+    number = as_column(number)
+    return F.make_date(F.floor(number / 12).cast("int"), F.pmod(number, F.lit(12)) + 1, F.lit(1))
+
+
 def update_order() -> Column:
     """Sorts updates by time of issue, undated ones first, and then by id. Arrival is irrelevant."""
     return F.struct("issued_at", "update_id")

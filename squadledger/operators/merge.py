@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from squadledger.functions.times import update_order
 from squadledger.operators.joins import full_outer_join
 from squadledger.operators.reducing import keep_last, last_known
-from squadledger.schemas import LEGACY_MERGE_KEY, MERGE_KEY, PLAYER_COLUMNS, PLAYER_KEY, TOTAL
+from squadledger.schemas import (
+    LEGACY_MERGE_KEY,
+    MERGE_KEY,
+    PLAYER_COLUMNS,
+    PLAYER_DETAILS,
+    PLAYER_KEY,
+    TOTAL,
+)
 
 
 def player_records(roster: DataFrame, updates: DataFrame, *columns: str) -> DataFrame:
@@ -81,6 +88,30 @@ def merged_totals(roster: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def upsert_players(roster: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per player key of cleaned rows, the last known value of every detail on its own.
+
+    A partial or unreadable update therefore erases nothing.
+    """
+    updates = updates.select(*PLAYER_COLUMNS, "issued_at", "update_id").distinct()
+    outcome = (
+        F.when(F.count("row_id") == 0, "inserted")
+        .when(F.count("update_id") == 0, "kept")
+        .otherwise("updated")
+    )
+    return (
+        player_records(roster, updates, *PLAYER_DETAILS)
+        .withColumn("turn", record_order())
+        .groupBy(*PLAYER_KEY)
+        .agg(
+            *[last_known(name, F.col("turn")).alias(name) for name in PLAYER_DETAILS],
+            F.count("update_id").alias("n_updates"),
+            outcome.alias("outcome"),
+        )
+        .select(*PLAYER_COLUMNS, "n_updates", "outcome")
+    )
+
+
 def merge_revised(enriched: DataFrame, revised: DataFrame) -> DataFrame:
     """The legacy merge of a later export, on raw text and with the continent in the key.
 

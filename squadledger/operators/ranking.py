@@ -86,6 +86,18 @@ def with_ranks(rows: DataFrame, **ranks: Rank) -> DataFrame:
     return rows
 
 
+def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group and distinct non-null value, the counts ``n_below``, ``n_equal`` and ``n_above``.
+
+    Every exact statistic of order follows from these, and no task has to hold a whole group.
+    """
+    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("n_equal"))
+    ordered = in_slices(
+        counts, keys, [value], n_below=sum_before("n_equal"), n_others=sum_of_others("n_equal")
+    )
+    return ordered.withColumn("n_above", F.col("n_others") - F.col("n_below")).drop("n_others")
+
+
 def percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, wanted: Mapping[str, int]
 ) -> DataFrame:
@@ -94,13 +106,10 @@ def percentiles(
     ``wanted`` maps column names to percentages. Each is the smallest value with at least that share
     of the group at or below it. Spark's own exact percentile holds a group's values in one task.
     """
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("n_equal"))
-    ordered = in_slices(
-        counts, keys, [value], n_below=sum_before("n_equal"), n_others=sum_of_others("n_equal")
-    )
+    counts = value_counts(rows, keys, value)
     at_or_below = F.col("n_below") + F.col("n_equal")
-    n_rows = F.col("n_others") + F.col("n_equal")
-    return ordered.groupBy(*keys).agg(
+    n_rows = at_or_below + F.col("n_above")
+    return counts.groupBy(*keys).agg(
         F.sum("n_equal").alias("n_rows"),
         *[
             F.min(F.when(at_or_below * 100 >= n_rows * percent, F.col(value))).alias(name)

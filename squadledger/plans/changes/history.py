@@ -1,10 +1,9 @@
-"""Salaries over time: periods of validity, sudden jumps and payrolls at each month's end."""
+"""A player's salaries over time: periods of validity and sudden jumps."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadledger.functions.money import times_apart
-from squadledger.functions.times import utc_date
 from squadledger.operators.cleaning import clean, known, positive
 from squadledger.operators.merge import player_records, record_order
 from squadledger.operators.ordering import (
@@ -14,8 +13,7 @@ from squadledger.operators.ordering import (
     previous,
     sum_before,
 )
-from squadledger.operators.reducing import keep_last
-from squadledger.schemas import PLAYER_KEY, TOTAL
+from squadledger.schemas import PLAYER_KEY
 from squadledger.sinks.files import write_table
 from squadledger.sources.tables import read_players, read_salary_updates
 from squadledger.workspace import output_folder
@@ -36,13 +34,6 @@ def salary_jump_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def month_end_payroll(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every club's payroll as it stood at the end of each month in which an update was issued."""
-    return payroll_by_month(
-        clean(read_players(spark, tables_dir)), clean(read_salary_updates(spark, tables_dir))
-    )
-
-
 def salary_periods(updates: DataFrame) -> DataFrame:
     """One row per run of equal salaries in a player's dated, cleaned updates.
 
@@ -92,46 +83,3 @@ def find_jumps(roster: DataFrame, updates: DataFrame, factor: int = 10) -> DataF
         .select("update_id", *PLAYER_KEY, "previous_salary", "salary", direction.alias("direction"))
         .dropna(subset=["update_id", "direction"])
     )
-
-
-def payroll_by_month(roster: DataFrame, updates: DataFrame) -> DataFrame:
-    """Head count and payroll per UTC month and club, from cleaned rows that have a salary.
-
-    Players are not repeated for every month. Each change takes a player off one payroll and puts
-    them on another, and a club's running sum of those changes is its payroll. Both windows hold at
-    most one row per month, however many updates a player or a club has.
-    """
-    updates = known(updates, "issued_at", "salary")
-    day = utc_date("issued_at")
-    month = (F.year(day) * 12 + F.month(day) - 1).alias("month")
-    months = [row.month for row in updates.select(month).distinct().collect()]
-
-    # Roster rows have no month, and so come before all updates.
-    records = player_records(known(roster, "salary"), updates, "club", "salary")
-    states = keep_last(records.select("*", month), [*PLAYER_KEY, "month"], record_order())
-    until = F.lead("month").over(Window.partitionBy(*PLAYER_KEY).orderBy("month"))
-    sign = F.col("sign")
-    changes = (
-        states.withColumn("until", until)
-        .withColumn("sign", F.explode(F.lit([1, -1])))
-        .where((sign == 1) | F.col("until").isNotNull())
-        .groupBy("club", F.when(sign == 1, F.col("month")).otherwise(F.col("until")).alias("since"))
-        .agg(F.sum(sign).alias("n_players"), F.sum(F.col("salary") * sign).alias("payroll"))
-    )
-
-    so_far = Window.partitionBy("club").orderBy("since")
-    levels = changes.withColumns(
-        {
-            "n_players": F.sum("n_players").over(so_far),
-            "payroll": F.sum("payroll").over(so_far).cast(TOTAL),
-            "until": F.lead("since").over(so_far),
-        }
-    ).where(F.col("n_players") > 0)
-    covered = F.filter(
-        F.lit(months).cast("array<int>"),
-        lambda m: (m >= F.coalesce("since", m)) & (m < F.coalesce("until", m + 1)),
-    )
-    month_start = F.make_date((F.col("month") / 12).cast("int"), F.col("month") % 12 + 1, F.lit(1))
-    return levels.withColumn("month", F.explode(covered)).select(
-        month_start.alias("month_start"), "club", "n_players", "payroll"
-    )

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from squadledger.functions.money import total_or_zero
 from squadledger.operators.cleaning import clean
 from squadledger.operators.enrichment import with_continent
-from squadledger.operators.merge import merge_salaries, player_records, record_order
-from squadledger.operators.reducing import last_known
-from squadledger.schemas import PLAYER_COLUMNS, PLAYER_DETAILS, PLAYER_KEY, TOTAL
+from squadledger.operators.merge import merge_salaries, upsert_players
+from squadledger.schemas import PLAYER_COLUMNS, TOTAL
 from squadledger.sinks.files import write_table
 from squadledger.sources.tables import read_countries, read_players, read_salary_updates
 from squadledger.workspace import output_folder
@@ -56,27 +55,3 @@ def reconcile_payrolls(merged: DataFrame) -> DataFrame:
         F.count_if((F.col("outcome") == "updated") & differs).alias("n_changed"),
         F.count_if(F.col("outcome") == "inserted").alias("n_inserted"),
     )
-
-
-def upsert_players(roster: DataFrame, updates: DataFrame) -> DataFrame:
-    """Per player key of cleaned rows, the last known value of every detail on its own.
-
-    A partial or unreadable update therefore erases nothing.
-    """
-    updates = updates.select(*PLAYER_COLUMNS, "issued_at", "update_id").distinct()
-    outcome = (
-        F.when(F.count("row_id") == 0, "inserted")
-        .when(F.count("update_id") == 0, "kept")
-        .otherwise("updated")
-    )
-    return (
-        player_records(roster, updates, *PLAYER_DETAILS)
-        .withColumn("turn", record_order())
-        .groupBy(*PLAYER_KEY)
-        .agg(
-            *[last_known(name, F.col("turn")).alias(name) for name in PLAYER_DETAILS],
-            F.count("update_id").alias("n_updates"),
-            outcome.alias("outcome"),
-        )
-        .select(*PLAYER_COLUMNS, "n_updates", "outcome")
-    )

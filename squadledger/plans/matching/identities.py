@@ -1,4 +1,4 @@
-"""Gather the spellings of one player from all sources."""
+"""Gather the spellings of one player, and merge their records under one of them."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,10 +6,14 @@ from pyspark.sql import functions as F
 from squadledger.operators.cleaning import clean
 from squadledger.operators.graphs import connected_components
 from squadledger.operators.joins import attach
+from squadledger.operators.merge import upsert_players
 from squadledger.operators.similarity import near_links
 from squadledger.schemas import PLAYER_KEY, SQUAD
-from squadledger.sources.tables import read_all_mentions
-from squadledger.workspace import materialize
+from squadledger.sinks.files import write_table
+from squadledger.sources.tables import read_all_mentions, read_players, read_salary_updates
+from squadledger.workspace import materialize, output_folder
+
+_CLUSTER = ("cluster_name", "nationality")
 
 
 def player_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -17,31 +21,79 @@ def player_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cluster_spellings(clean(read_all_mentions(spark, tables_dir), *PLAYER_KEY, "club"))
 
 
+def player_upsert_by_identity(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Upsert under each player's commonest spelling, so that a typo adds no second player.
+
+    Stores the table ``players``, and beside it the ``corrections`` that were made, for review.
+    """
+    output_dir = output_folder(spark, output_dir, "player_upsert_by_identity")
+    mentions = clean(read_all_mentions(spark, tables_dir), *PLAYER_KEY, "club")
+    corrections = write_table(correct_spellings(mentions), f"{output_dir}/corrections")
+    roster, updates = (
+        respell(clean(read(spark, tables_dir)), corrections)
+        for read in (read_players, read_salary_updates)
+    )
+    return write_table(upsert_players(roster, updates), f"{output_dir}/players")
+
+
 def cluster_spellings(mentions: DataFrame) -> DataFrame:
     """Give each player key of cleaned rows the smallest name and the size of its cluster.
 
     Two keys are linked if their names are one edit apart and they share nationality and a club.
     """
+    spellings = materialize(mentions.select(*PLAYER_KEY, "club").distinct())
+    members = _linked_keys(spellings)
+    sizes = members.groupBy(*_CLUSTER).agg(F.count("*").alias("cluster_size"))
+    return (
+        spellings.select(*PLAYER_KEY)
+        .distinct()
+        .join(attach(members, sizes, _CLUSTER), list(PLAYER_KEY), "left")
+        .select(
+            *PLAYER_KEY,
+            F.coalesce("cluster_name", "player_name").alias("cluster_name"),
+            F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
+        )
+    )
+
+
+def correct_spellings(mentions: DataFrame) -> DataFrame:
+    """The ``usual_name`` of every player key whose cluster has a commoner spelling.
+
+    Of equally common spellings the smallest is the usual one.
+    """
+    spellings = materialize(mentions.groupBy(*PLAYER_KEY, "club").count())
+    members = materialize(
+        attach(spellings, _linked_keys(spellings), PLAYER_KEY, "inner")
+        .groupBy(*PLAYER_KEY, "cluster_name")
+        .agg(F.sum("count").alias("n_rows"))
+    )
+    commonest = F.min_by("player_name", F.struct(-F.col("n_rows"), "player_name"))
+    usual = members.groupBy(*_CLUSTER).agg(commonest.alias("usual_name"))
+    return (
+        attach(members, usual, _CLUSTER)
+        .where(F.col("player_name") != F.col("usual_name"))
+        .select(*PLAYER_KEY, "usual_name", "n_rows")
+    )
+
+
+def respell(rows: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Cleaned rows under their players' usual names."""
+    corrected = attach(rows, corrections.select(*PLAYER_KEY, "usual_name"), PLAYER_KEY)
+    name = F.coalesce("usual_name", "player_name")
+    return corrected.withColumn("player_name", name).drop("usual_name")
+
+
+def _linked_keys(spellings: DataFrame) -> DataFrame:
+    """The player keys that have a link, with ``cluster_name``. Most keys have none."""
 
     def player(name: str) -> Column:
-        return F.struct("nationality", F.col(name).alias("name"))
+        return F.struct(F.col(name).alias("player_name"), "nationality")
 
-    spellings = materialize(mentions.select(*PLAYER_KEY, "club").distinct())
     links = near_links(spellings.dropna(), SQUAD, "player_name", max_edits=1).select(
         player("probe").alias("one"), player("target").alias("other")
     )
-    members = connected_components(links, "one", "other")
-    sizes = members.groupBy("root").agg((F.count("*") + 1).alias("size"))
-
-    rooted = (
-        spellings.select(*PLAYER_KEY)
-        .distinct()
-        .withColumn("node", player("player_name"))
-        .join(members, "node", "left")
-        .withColumn("root", F.coalesce("root", "node"))
-    )
-    return attach(rooted, sizes, ["root"]).select(
-        *PLAYER_KEY,
-        F.col("root.name").alias("cluster_name"),
-        F.coalesce("size", F.lit(1)).alias("cluster_size"),
-    )
+    others = connected_components(links, "one", "other")
+    roots = others.select(F.col("root").alias("node"), "root").distinct()
+    return others.unionByName(roots).select("node.*", F.col("root.player_name").alias("cluster_name"))

@@ -1,12 +1,12 @@
-"""Medians and outliers of salaries, which a few stars or wrong units cannot distort."""
+"""How salaries are spread, which totals do not show: medians, outliers and inequality."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadledger.functions.money import times_apart
+from squadledger.functions.money import times_apart, total
 from squadledger.operators.cleaning import clean, known, positive
 from squadledger.operators.joins import attach
-from squadledger.operators.ranking import percentiles
+from squadledger.operators.ranking import percentiles, value_counts
 from squadledger.sources.tables import read_players
 from squadledger.workspace import materialize
 
@@ -24,6 +24,11 @@ def peer_salary_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return find_outliers(clean(read_players(spark, tables_dir)))
 
 
+def club_pay_inequality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether a club's payroll goes to its whole squad or to a few stars: its Gini coefficient."""
+    return measure_inequality(known(clean(read_players(spark, tables_dir)), "club"), "club")
+
+
 def find_outliers(roster: DataFrame, factor: int = 10) -> DataFrame:
     """Cleaned rows whose positive salary is ``factor`` times off the median of their score."""
     peers = positive(known(roster, "score"), "salary")
@@ -34,3 +39,31 @@ def find_outliers(roster: DataFrame, factor: int = 10) -> DataFrame:
         .select("row_id", "score", "salary", "peer_median", "n_peers", direction.alias("direction"))
         .dropna(subset="direction")
     )
+
+
+def measure_inequality(roster: DataFrame, group: str) -> DataFrame:
+    """Per group of cleaned rows, the exact ``gini`` of its positive salaries and the top's share.
+
+    The coefficient is the mean gap between two salaries over twice their mean, but no pairs are
+    formed: in the sum of all gaps a salary is added once for each one below it, and taken off once
+    for each one above.
+    """
+    paid_out = F.col("salary") * F.col("n_equal")
+    groups = (
+        value_counts(positive(roster, "salary"), [group], "salary")
+        .groupBy(group)
+        .agg(
+            F.sum("n_equal").alias("n_rows"),
+            total(paid_out).alias("payroll"),
+            F.sum(paid_out * (F.col("n_below") - F.col("n_above"))).cast("double").alias("gaps"),
+            F.max("salary").cast("double").alias("highest"),
+        )
+    )
+    payroll = F.col("payroll").cast("double")
+    return groups.select(
+        group,
+        "n_rows",
+        "payroll",
+        (F.col("gaps") / payroll / F.col("n_rows")).alias("gini"),
+        (F.col("highest") / payroll).alias("top_salary_share"),
+    )

@@ -6,7 +6,7 @@ from decimal import Decimal
 from fractions import Fraction
 from functools import cache
 
-from tests.support.tables import read_rows
+from tests.support.tables import moment, read_rows
 
 
 def squeeze(text):
@@ -57,6 +57,10 @@ def home_continents(tables_dir):
     return {country: min(found) for country, found in codes.items()}
 
 
+def update_order(update):
+    return update["issued_at"] is not None, update["issued_at"] or moment(), update["update_id"]
+
+
 def grouped(rows, *columns):
     """Lists of rows by the value of one column, or by the tuple of several."""
     groups = defaultdict(list)

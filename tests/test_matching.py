@@ -6,10 +6,14 @@ from itertools import combinations
 import pytest
 
 from squadledger.plans.changes.snapshots import club_transfer_rank
-from squadledger.plans.matching.identities import player_identity_clusters
+from squadledger.plans.matching.identities import (
+    player_identity_clusters,
+    player_upsert_by_identity,
+)
 from squadledger.plans.matching.typos import club_typo_mapping, unmatched_update_suggestions
 from squadledger.plans.quality.lookup import unmapped_nationalities
-from tests.support.by_hand import cleaned, edits, fold, grouped, home_continents
+from squadledger.schemas import PLAYER_COLUMNS, PLAYER_KEY
+from tests.support.by_hand import cleaned, edits, fold, grouped, home_continents, update_order
 from tests.support.compare import assert_rows, records
 from tests.support.tables import read_rows
 
@@ -52,18 +56,41 @@ def test_suggestions_for_unmapped_nationalities(spark, tables):
     assert_rows(unmapped_nationalities(spark, tables), expected)
 
 
-def test_identity_clusters(spark, tables):
-    mentions = cleaned(tables, "players", "revised_players", "salary_updates")
+def clusters_of(mentions):
     cluster_of = {key: {key} for key in grouped(mentions, "player_name", "nationality")}
     for (country, club), rows in grouped(mentions, "nationality", "club").items():
         for one, other in combinations({row["player_name"] for row in rows}, 2):
             if club is not None and edits(one, other) == 1:
                 joined = cluster_of[one, country] | cluster_of[other, country]
                 cluster_of.update(dict.fromkeys(joined, joined))
-    expected = [(*key, min(cluster)[0], len(cluster)) for key, cluster in cluster_of.items()]
+    return cluster_of
+
+
+def test_identity_clusters(spark, tables):
+    clusters = clusters_of(cleaned(tables, "players", "revised_players", "salary_updates"))
+    expected = [(*key, min(cluster)[0], len(cluster)) for key, cluster in clusters.items()]
     assert_rows(player_identity_clusters(spark, tables), expected)
 
 
+def test_upsert_under_the_commonest_spelling(spark, tables):
+    mentions = cleaned(tables, "players", "revised_players", "salary_updates")
+    rows_of = grouped(mentions, *PLAYER_KEY)
+    usual = {
+        key: min(cluster, key=lambda other: (-len(rows_of[other]), other))[0]
+        for key, cluster in clusters_of(mentions).items()
+    }
+    in_turn = sorted(cleaned(tables, "players"), key=lambda row: row["row_id"])
+    in_turn += sorted(cleaned(tables, "salary_updates"), key=update_order)
+    respelt = [r | {"player_name": usual[r["player_name"], r["nationality"]]} for r in in_turn]
+
+    expected = []
+    for rows in grouped(respelt, *PLAYER_KEY).values():
+        last = {name: value for row in rows for name, value in row.items() if value is not None}
+        n_updates = len({row["update_id"] for row in rows if "update_id" in row})
+        expected.append((*map(last.get, PLAYER_COLUMNS), n_updates))
+    assert_rows(player_upsert_by_identity(spark, tables).drop("outcome"), expected)
+
+
 def test_pull_of_clubs(spark, tables):
     def only_clubs(name):
         players = grouped(cleaned(tables, name), "player_name", "nationality")

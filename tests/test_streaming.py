@@ -19,7 +19,7 @@ from squadledger.streaming.feed_control import DailyUpdateTotals, UpdateDedup
 from squadledger.streaming.players import ContinentExport, CountryLeaderboard
 from squadledger.streaming.roster_files import FileIngest
 from squadledger.streaming.salaries import ClubPayroll, SalaryUpsert
-from tests.support.by_hand import cleaned, grouped, home_continents
+from tests.support.by_hand import cleaned, grouped, home_continents, update_order
 from tests.support.compare import assert_rows, bag, records
 from tests.support.settings import changed_settings
 from tests.support.stops import stopped_at_commit
@@ -81,10 +81,7 @@ def test_salary_upsert_ends_like_the_batch_merge(spark, messy_tables, tmp_path,
 def test_club_payroll_counts_each_player_once(messy_tables, feed, restarted, commit):
     job = restarted(ClubPayroll, feed("salary_updates"), commit=commit)
     paid = [row for row in cleaned(messy_tables, "salary_updates") if row["salary"] is not None]
-    latest = [
-        max(rows, key=lambda row: (row["issued_at"] or moment(-9_999), row["update_id"]))
-        for rows in grouped(paid, *PLAYER_KEY).values()
-    ]
+    latest = [max(rows, key=update_order) for rows in grouped(paid, *PLAYER_KEY).values()]
     clubs = grouped(latest, "club")
     assert_rows(job.result(), [(c, len(rows), total(rows, "salary")) for c, rows in clubs.items()])
 

@@ -13,6 +13,20 @@ from squadledger.functions.text import as_column
 # A comma and the field after it, quoted or plain. Possessive loops keep long fields off the stack.
 _FIELD = r',"?+((?<=")(?:\\"|[^"])*+|[^,]*+)[^,]*+'
 
+# A byte-order mark and blank lines, then a line with content up to its line ending.
+_FIRST_LINE = r"^\ufeff?+(?>\s*\n)?+(\s*+\S[^\n]*?)(?:\r?\n|\z)"
+
+
+def first_line(text: Column | str) -> Column:
+    """A file's first non-blank line, found without splitting the rest; null if there is none."""
+    line = F.regexp_extract(text, _FIRST_LINE, 1)
+    return F.when(line != "", line)
+
+
+def first_line_no(text: Column | str) -> Column:
+    """The number, from 1, of a file's first non-blank line."""
+    return F.regexp_count(F.regexp_extract(text, r"^\ufeff?+\s*+", 0), F.lit("\n")) + 1
+
 
 def split_lines(text: Column | str) -> Column:
     """All lines of a file, blank ones too, without line endings and byte-order mark."""

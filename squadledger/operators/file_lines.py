@@ -7,23 +7,26 @@ order. Every other non-blank line is a data line. Lines count from 1, blank ones
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squadledger.functions.csv_text import field_at, has_content, split_fields, split_lines
+from squadledger.functions.csv_text import (
+    field_at,
+    first_line,
+    first_line_no,
+    has_content,
+    split_fields,
+    split_lines,
+)
 from squadledger.functions.text import fold
 from squadledger.operators.cleaning import cleaned, is_named
+from squadledger.operators.reducing import keep_last
 from squadledger.schemas import HEADER_LABELS, PLAYER_COLUMNS
 
 LARGE_FILE_BYTES = 1 << 20
 
 
 def with_first_line(files: DataFrame) -> DataFrame:
-    """Add a file's ``lines``, and the number, text and ``labels`` of the first non-blank one."""
-    number = F.array_position(F.transform("lines", has_content), True).cast("int")
-    return (
-        files.withColumn("lines", split_lines("csv_text"))
-        .withColumn("first_line_no", number)
-        .withColumn("first_line", F.get("lines", F.col("first_line_no") - 1))
-        .withColumn("labels", F.transform(split_fields("first_line"), fold))
-    )
+    """Add a file's first non-blank line as ``first_line``, and its folded fields as ``labels``."""
+    labels = F.transform(split_fields("first_line"), fold)
+    return files.withColumn("first_line", first_line("csv_text")).withColumn("labels", labels)
 
 
 def label_position(label: str) -> Column:
@@ -74,6 +77,12 @@ def usable_lines(files: DataFrame) -> DataFrame:
     return lines.select(*files.drop("csv_text").columns, "line_no", *map(cleaned, PLAYER_COLUMNS))
 
 
+def newest_versions(files: DataFrame) -> DataFrame:
+    """The ``file_id`` of the last file to land under each name; on a tie, the greatest."""
+    versions = files.select("file_name", "landed_at", "file_id")
+    return keep_last(versions, ["file_name"], F.struct("landed_at", "file_id")).select("file_id")
+
+
 def _explode_lines(files: DataFrame) -> DataFrame:
     """Unparsed data lines, each with the little that it needs to know of its header."""
     has_header = F.col("has_header")
@@ -86,7 +95,8 @@ def _explode_lines(files: DataFrame) -> DataFrame:
     return (
         with_first_line(files)
         .withColumns(layout)
-        .select("*", F.posexplode_outer("lines").alias("index", "line_text"))
+        .withColumn("first_line_no", first_line_no("csv_text"))
+        .select("*", F.posexplode_outer(split_lines("csv_text")).alias("index", "line_text"))
         .where(has_content("line_text") & ~(has_header & (line_no == F.col("first_line_no"))))
         .select(
             *files.drop("csv_text").columns,

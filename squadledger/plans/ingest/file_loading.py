@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, TimestampType
 
 from squadledger.operators.backfill import split_by_time
-from squadledger.operators.file_lines import usable_lines
+from squadledger.operators.file_lines import newest_versions, usable_lines
 from squadledger.operators.joins import attach
-from squadledger.operators.reducing import keep_last
 from squadledger.schemas import CLEAN_FIELDS, PLAYER_COLUMNS, TEXT, schema_of
 from squadledger.sinks.batch_table import BatchTable
 from squadledger.sources.tables import read_roster_files
 from squadledger.workspace import materialize, output_folder
 
+logger = logging.getLogger(__name__)
+
 _FILE = {"file_name": TEXT, "file_id": LongType(), "landed_at": TimestampType()}
 _STORED = schema_of(**_FILE, line_no=IntegerType(), **CLEAN_FIELDS)
 
@@ -45,11 +48,15 @@ class FileRoster:
 
     def load(self, files: DataFrame) -> bool:
         """Load those of ``files`` that are new, in any order; say whether there were any."""
-        loaded = self.loaded_files()
-        new = materialize(files.select(*_FILE).join(loaded, "file_id", "left_anti"))
-        if new.isEmpty():
+        loaded = self.loaded_files().select("file_id", F.lit(True).alias("is_loaded"))
+        listing = materialize(files.select(*_FILE).join(loaded, "file_id", "left"))
+        n_files, n_loaded = listing.agg(F.count("*"), F.count("is_loaded")).first()
+        logger.info("%d of %d files are loaded already", n_loaded, n_files)
+        if n_loaded == n_files:
             return False
-        lines = usable_lines(files.join(new, "file_id", "left_semi"))
+        new = listing.where(F.col("is_loaded").isNull()).select(*_FILE)
+        # Usually all are new, and then their text need not go through a join.
+        lines = usable_lines(files.join(new, "file_id", "left_semi") if n_loaded else files)
         run = len(self.table.batches())
         return self.table.apply(run, lines.unionByName(new, allowMissingColumns=True))
 
@@ -64,9 +71,8 @@ def _records(stored: DataFrame) -> DataFrame:
 
 
 def _current_lines(stored: DataFrame) -> DataFrame:
-    newest = keep_last(_records(stored), ["file_name"], F.struct("landed_at", "file_id"))
     lines = stored.where(F.col("line_no").isNotNull())
-    return attach(lines, newest.select("file_id"), ["file_id"], "left_semi")
+    return attach(lines, newest_versions(_records(stored)), ["file_id"], "left_semi")
 
 
 def _drop_replaced_lines(snapshot: DataFrame, later: DataFrame) -> DataFrame:

@@ -117,3 +117,15 @@ def test_fields_of_a_line(spark):
 def test_lines_of_a_file(spark):
     expected = {"﻿a\r\n\nb﻿\n": ["a", "", "b﻿", ""], "": [""], None: None}
     assert evaluate(spark, csv_text.split_lines, list(expected)) == expected
+
+
+def test_the_first_line_is_found_as_if_the_whole_file_were_split(spark):
+    rng = random.Random(5)
+    pieces = [*"a, \t\v\n\n\r\ufeff\u0085", "\r\n"]
+    files = ["".join(rng.choices(pieces, k=rng.randint(0, 9))) for _ in range(20_000)]
+    files.append("\n \r\n" * 100_000 + "a" * 100_000)
+    texts = evaluate(spark, csv_text.first_line, files)
+    numbers = evaluate(spark, csv_text.first_line_no, files)
+    for file, lines in evaluate(spark, csv_text.split_lines, files).items():
+        filled = [(number, line) for number, line in enumerate(lines, 1) if by_hand.squeeze(line)]
+        assert (numbers[file], texts[file]) == filled[0] if filled else texts[file] is None

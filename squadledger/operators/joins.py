@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from squadledger.operators.skew import find_hot_keys
 from squadledger.workspace import shuffle_partitions
 
+logger = logging.getLogger(__name__)
+
 MAX_BROADCAST_ROWS_SETTING = "spark.squadledger.maxBroadcastRows"
 DEFAULT_MAX_BROADCAST_ROWS = 50_000
 
@@ -63,6 +66,7 @@ def full_outer_join(
     salted. The aggregates in ``reduce_right`` first reduce ``right`` to one row per key.
     """
     is_small = fits_broadcast(right)
+    logger.info("Joining on %s by %s", list(keys), "broadcast" if is_small else "shuffle")
     if reduce_right:
         right = right.groupBy(*keys).agg(*reduce_right)
     if is_small:

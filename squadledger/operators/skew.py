@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from squadledger.workspace import shuffle_partitions
 
+logger = logging.getLogger(__name__)
+
 MIN_HOT_ROWS_SETTING = "spark.squadledger.minHotKeyRows"
 DEFAULT_MIN_HOT_ROWS = 20_000
 
@@ -47,10 +50,12 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     )
     if not largest:
         return None
-    half_a_partition = sample_size.get["n_rows"] / shuffle_partitions(spark) / 2
-    hot = [key for key in largest if key.n_rows >= half_a_partition]
+    n_sampled = sample_size.get["n_rows"]
+    hot = [key for key in largest if key.n_rows >= n_sampled / shuffle_partitions(spark) / 2]
     if not hot:
         return None
+    percent = 100 * sum(key.n_rows for key in hot) / n_sampled
+    logger.info("%d hot key(s) of %s hold about %.0f%% of the rows", len(hot), list(keys), percent)
     # The hash turns ordinary rows away cheaply, and the text rules out its collisions.
     return key_hash.isin([key.key_hash for key in hot]) & key_text.isin(
         [key.key_text for key in hot]

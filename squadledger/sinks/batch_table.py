@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable
 
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from squadledger.locations import Folder
 
+logger = logging.getLogger(__name__)
+
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 _SNAPSHOT = "snapshot"
@@ -65,6 +68,7 @@ class BatchTable:
         if not re.fullmatch(r"[\w.-]+", str(batch), re.ASCII):
             raise ValueError(f"A batch name may hold letters, digits, '_', '.' and '-': {batch!r}")
         if self.has(batch):
+            logger.info("%s has batch %s already", self.path, batch)
             return False
         self._commit(f"{_BATCH}-{batch}", rows)
         if self._merge and len(self._current()[1]) >= self.compact_every:
@@ -116,6 +120,7 @@ class BatchTable:
         commit = f"{_number(len(self._commits()))}-{label}"
         rows.to(self.schema).write.mode("overwrite").parquet(f"{self.path}/{commit}")
         self._markers.mark(commit)
+        logger.info("Committed %s/%s", self.path, commit)
 
     def _load(self, commits: list[str]) -> DataFrame:
         if not commits:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from squadledger.locations import Folder
 
+logger = logging.getLogger(__name__)
+
 
 class Stages:
     """Skips the stages of a run whose outputs were finished from the same inputs and settings.
@@ -28,6 +31,7 @@ class Stages:
         """Run a stage that overwrites ``outputs``, unless they are finished; say whether it ran."""
         folders = [Folder(self._spark, path) for path in outputs]
         if all(folder.has(self._marker) for folder in folders):
+            logger.info("Keeping %s, finished by an earlier run", ", ".join(outputs))
             return False
         stage()
         for folder in folders:

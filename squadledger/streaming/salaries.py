@@ -1,5 +1,7 @@
 """Jobs that keep salaries and payrolls current from a stream of raw updates."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, TimestampType
@@ -22,6 +24,8 @@ from squadledger.schemas import (
 from squadledger.streaming.job import BatchwiseJob
 from squadledger.workspace import held
 
+logger = logging.getLogger(__name__)
+
 _UPDATE = {"update_id": LongType(), "issued_at": TimestampType()}
 _ROSTER = schema_of(row_id=LongType(), **CLEAN_FIELDS, **_UPDATE)
 _TERMS = schema_of(player_name=TEXT, nationality=TEXT, club=TEXT, salary=AMOUNT, **_UPDATE)
@@ -89,6 +93,8 @@ class ClubPayroll(BatchwiseJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with held(latest_per_player(batch)) as offered:
+            # Counting fills the cache, from whose true size Spark decides whether to broadcast it.
+            logger.info("Batch %d has terms for %d players", batch_id, offered.count())
             stored = self.terms.read_unmerged().join(offered, list(PLAYER_KEY), "left_semi")
             # The payroll goes first: a replay must still find the terms from before this batch.
             self.payroll.apply(batch_id, _payroll_changes(stored, offered))

@@ -1,14 +1,15 @@
-"""Check what a roster file says against what was known when it landed."""
+"""Check what a roster file says against the roster, the feed and its own earlier version."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadledger.operators.as_of import as_of_join
 from squadledger.operators.cleaning import clean, known
-from squadledger.operators.file_lines import usable_lines
+from squadledger.operators.file_lines import newest_versions, usable_lines
+from squadledger.operators.joins import attach
 from squadledger.operators.ordering import AddRunning, by_group_size, previous
 from squadledger.schemas import PLAYER_KEY
-from squadledger.sources.tables import read_roster_files, read_salary_updates
+from squadledger.sources.tables import read_players, read_roster_files, read_salary_updates
 from squadledger.workspace import materialize
 
 
@@ -24,6 +25,13 @@ def file_version_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compare_versions(read_roster_files(spark, tables_dir))
 
 
+def squad_list_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per club, how far its newest squad lists and the roster agree on who plays there."""
+    return reconcile_squads(
+        read_roster_files(spark, tables_dir), clean(read_players(spark, tables_dir))
+    )
+
+
 def contradicted_salaries(files: DataFrame, updates: DataFrame) -> DataFrame:
     """Usable lines whose salary is not that of the latest cleaned update issued by landing."""
     listed = known(usable_lines(files), "salary").select(
@@ -76,3 +84,35 @@ def compare_versions(files: DataFrame) -> DataFrame:
             F.count_if(~in_new).alias("n_dropped"),
         )
     )
+
+
+def reconcile_squads(files: DataFrame, roster: DataFrame) -> DataFrame:
+    """Count the player keys of every club that the newest files name, against a cleaned roster.
+
+    A listed player is ``confirmed`` if the roster has them at that club, ``elsewhere`` if only at
+    another or at none, and ``unknown`` if not at all. The club's other players are ``missing``.
+    """
+    member = [*PLAYER_KEY, "club"]
+    lines = known(usable_lines(files), "club").select("file_id", *member)
+    listed = attach(lines, newest_versions(files), ["file_id"], "left_semi")
+    members = materialize(
+        listed.unionByName(roster.select("row_id", *member), allowMissingColumns=True)
+        .groupBy(*member)
+        .agg((F.count("file_id") > 0).alias("in_list"), (F.count("row_id") > 0).alias("in_roster"))
+    )
+    in_list, in_roster = F.col("in_list"), F.col("in_roster")
+    rostered = members.where(in_roster).groupBy(*PLAYER_KEY).agg(F.count("*").alias("n_clubs"))
+    strays = attach(members.where(~in_roster), rostered, PLAYER_KEY)
+    return (
+        members.where(in_roster)
+        .unionByName(strays, allowMissingColumns=True)
+        .groupBy("club")
+        .agg(
+            F.count_if(in_list).alias("n_listed"),
+            F.count_if(in_list & in_roster).alias("n_confirmed"),
+            F.count("n_clubs").alias("n_elsewhere"),
+            F.count_if(~in_roster & F.isnull("n_clubs")).alias("n_unknown"),
+            F.count_if(~in_list).alias("n_missing"),
+        )
+        .where(F.col("n_listed") > 0)
+    )

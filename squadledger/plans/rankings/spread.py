@@ -21,7 +21,8 @@ def salary_percentiles_by_country(spark: SparkSession, tables_dir: str) -> DataF
 
 def peer_salary_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Salaries far from those of equally rated players, to check before they distort rankings."""
-    return find_outliers(clean(read_players(spark, tables_dir)))
+    outliers = find_outliers(clean(read_players(spark, tables_dir)))
+    return outliers.select("row_id", "score", "salary", "peer_median", "n_peers", "direction")
 
 
 def club_pay_inequality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def find_outliers(roster: DataFrame, factor: int = 10) -> DataFrame:
     direction = times_apart("salary", "peer_median", factor, above="high", below="low")
     return (
         attach(peers, medians.withColumnRenamed("n_rows", "n_peers"), ["score"], "inner")
-        .select("row_id", "score", "salary", "peer_median", "n_peers", direction.alias("direction"))
+        .withColumn("direction", direction)
         .dropna(subset="direction")
     )
 

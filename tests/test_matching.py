@@ -1,7 +1,9 @@
 """The fuzzy jobs against versions that compare everything with everything."""
 
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
+from operator import itemgetter
+from statistics import median_low
 
 import pytest
 
@@ -12,23 +14,58 @@ from squadledger.plans.matching.identities import (
 )
 from squadledger.plans.matching.typos import club_typo_mapping, unmatched_update_suggestions
 from squadledger.plans.quality.lookup import unmapped_nationalities
-from squadledger.schemas import PLAYER_COLUMNS, PLAYER_KEY
-from tests.support.by_hand import cleaned, edits, fold, grouped, home_continents, update_order
+from squadledger.plans.rankings.corrected import corrected_club_payrolls
+from squadledger.schemas import MERGE_KEY, PLAYER_COLUMNS, PLAYER_KEY
+from tests.support.by_hand import (
+    amount,
+    cleaned,
+    edits,
+    fold,
+    grouped,
+    home_continents,
+    update_order,
+)
 from tests.support.compare import assert_rows, records
 from tests.support.tables import read_rows
 
 
-def test_club_typos(spark, tables):
-    sizes = Counter(fold(row["club"]) for row in read_rows(tables, "players"))
-    sizes.pop(None, None)
-    expected = []
+def typos_among(clubs):
+    sizes = Counter(club for club in clubs if club is not None)
     for club, n_rows in sizes.items():
         likely = [(-n, c) for c, n in sizes.items() if n >= 10 * n_rows and edits(club, c) == 1]
         if likely:
-            expected.append((club, n_rows, min(likely)[1], -min(likely)[0]))
+            yield club, n_rows, min(likely)[1], -min(likely)[0]
+
+
+def test_club_typos(spark, tables):
+    expected = typos_among(fold(row["club"]) for row in read_rows(tables, "players"))
     assert_rows(club_typo_mapping(spark, tables), expected)
 
 
+def test_corrected_payrolls(spark, tables):
+    listed = [r for r in cleaned(tables, "players") if None not in (r["club"], r["salary"])]
+    meant = {club: likely for club, _, likely, _ in typos_among(row["club"] for row in listed)}
+    respelt = [row | {"club": meant.get(row["club"], row["club"])} for row in listed]
+    once = [max(rows, key=itemgetter("row_id")) for rows in grouped(respelt, *MERGE_KEY).values()]
+    peers = grouped([r for r in once if r["score"] is not None and r["salary"] > 0], "score")
+    norms = {score: median_low(row["salary"] for row in rows) for score, rows in peers.items()}
+
+    def repaired(row):
+        norm = norms.get(row["score"], 0)
+        tried = [amount(f"{row['salary'].scaleb(power):f}") for power in (-6, -3, 3, 6)]
+        fitting = [salary for salary in tried if salary and norm / 10 < salary < norm * 10]
+        return row | {"salary": [*fitting, row["salary"]][0]}
+
+    stages = [grouped(rows, "club") for rows in (listed, respelt, once, map(repaired, once))]
+    totals = {c: [sum(row["salary"] for row in stage[c]) for stage in stages] for c in stages[0]}
+    expected = []
+    for club, sums in totals.items():
+        changes = [after - before for before, after in pairwise(sums)]
+        ranks = [1 + sum(other[at] > sums[at] for other in totals.values()) for at in (0, -1)]
+        expected.append((club, sums[0], *changes, sums[-1], *ranks))
+    assert_rows(corrected_club_payrolls(spark, tables), expected)
+
+
 def test_suggestions_for_unmatched_updates(spark, tables):
     roster = cleaned(tables, "players")
     listed = set(grouped(roster, "player_name", "nationality"))

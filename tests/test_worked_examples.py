@@ -4,6 +4,7 @@ import pytest
 
 from squadledger.plans.changes.payrolls import payroll_restatements
 from squadledger.plans.quality.drift import roster_distribution_drift
+from squadledger.plans.rankings.corrected import corrected_club_payrolls
 from squadledger.plans.rankings.spread import club_pay_inequality
 from tests.support.compare import assert_rows, records
 from tests.support.tables import moment, person, player, update, write_tables
@@ -51,3 +52,14 @@ def test_the_gini_coefficient_is_half_the_mean_gap_between_salaries(spark, tmp_p
 
     expected = {club: gini(squad) for club, squad in salaries.items()}
     assert {row["club"]: row["gini"] for row in clubs} == pytest.approx(expected)
+
+
+def test_a_wrong_unit_a_repeat_and_a_typo_swap_two_clubs(spark, tmp_path):
+    roster = [player(n, player_name=f"Rover {n}", club="Rovers") for n in range(10)]
+    roster += [player(10, club="Roverz"), player(11, salary="€4K"), player(12, salary="€6M")]
+    expected = [
+        ("fcoré", 6_004_000, 0, -4_000, -5_994_000, 6_000, 1, 2),
+        ("rovers", 50_000, 5_000, 0, 0, 55_000, 2, 1),
+        ("roverz", 5_000, -5_000, 0, 0, 0, 3, 3),
+    ]
+    assert_rows(corrected_club_payrolls(spark, write_tables(tmp_path, players=roster)), expected)

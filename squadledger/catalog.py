@@ -24,6 +24,17 @@ def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def job_options(job: Callable) -> dict[str, int]:
+    """The numbers that a job lets its caller choose, with their defaults."""
+    parameters = inspect.signature(job).parameters.values()
+    return {option.name: option.default for option in parameters if isinstance(option.default, int)}
+
+
+def stores_output(job: Callable) -> bool:
+    """Whether a job writes tables or files of its own, and so takes ``output_dir``."""
+    return "output_dir" in inspect.signature(job).parameters
+
+
 def _is_job(function: Callable) -> bool:
     parameters = inspect.signature(function).parameters.values()
     required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]

@@ -9,16 +9,17 @@ import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from squadledger import schemas
-from squadledger.catalog import batch_jobs
+from squadledger.catalog import batch_jobs, job_options, stores_output
 from squadledger.plans.rankings.views import query_roster
 from squadledger.plans.reports.legacy_report import run_legacy_report
 from squadledger.plans.reports.player_report import run_player_report
 from squadledger.session import build_session
 from squadledger.sinks.files import write_table
+from squadledger.sources import feeds
 from squadledger.sources.csv_files import MissingColumnsError
-from squadledger.sources.feeds import read_feed
 from squadledger.sources.tables import read_countries, read_players
 from squadledger.streaming.feed_control import DailyUpdateTotals, UpdateDedup
 from squadledger.streaming.players import ContinentExport, CountryLeaderboard
@@ -43,12 +44,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, job in batch_jobs().items():
-            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+            options = [f"[{option} {default}]" for option, default in job_options(job).items()]
+            print(f"{name:31}", inspect.getdoc(job).splitlines()[0], *options)
         return 0
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("squadledger").setLevel(logging.INFO)
-    spark = spark or build_session(f"squadledger {args.command}")
+    web_ui = {"spark.ui.enabled": str(args.ui).lower()}
+    spark = spark or build_session(f"squadledger {args.command}", web_ui)
     with scratch_space(spark):
         try:
             result = args.action(spark, args)
@@ -77,11 +80,17 @@ def _legacy_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = batch_jobs()[args.job]
-    if not args.output:
-        return job(spark, args.tables)
-    if "output_dir" not in inspect.signature(job).parameters:
-        raise argparse.ArgumentError(None, f"{args.job} stores nothing itself; use --save")
-    return job(spark, args.tables, output_dir=args.output)
+    options = {}
+    for name, value in args.set:
+        if name not in job_options(job) or not value.isdecimal():
+            takes = ", ".join(job_options(job)) or "nothing"
+            raise argparse.ArgumentError(None, f"{args.job} takes a whole number for: {takes}")
+        options[name] = int(value)
+    if args.output:
+        if not stores_output(job):
+            raise argparse.ArgumentError(None, f"{args.job} stores nothing itself; use --save")
+        options["output_dir"] = args.output
+    return job(spark, args.tables, **options)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -96,11 +105,18 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = kind(spark, args.output, *lookup)
     if kind is SalaryUpsert:
         job.start_from(read_players(spark, args.tables))
-    feed = read_feed(spark, args.feed, schema, args.files_per_batch)
-    job.start(feed, args.every).awaitTermination()
+    job.start(_feed(spark, args, schema), args.every).awaitTermination()
     return job.result()
 
 
+def _feed(spark: SparkSession, args: argparse.Namespace, schema: StructType) -> DataFrame:
+    if args.format == "parquet":
+        return feeds.read_feed(spark, args.feed, schema, args.files_per_batch)
+    if schema is schemas.ROSTER_FILES:
+        return feeds.read_squad_list_feed(spark, args.feed, args.files_per_batch)
+    return feeds.read_csv_feed(spark, args.feed, schema, args.files_per_batch)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="squadledger", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -109,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, action: Callable, summary: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary)
         added.add_argument("--save", metavar="DIR", help="store the whole result as Parquet")
+        added.add_argument("--ui", action="store_true", help="serve Spark's web UI during the run")
         added.set_defaults(action=action)
         return added
 
@@ -135,6 +152,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=batch_jobs(), metavar="JOB", help="see 'list'")
     run.add_argument("--tables", required=True, help=tables_help)
     run.add_argument("--output", help="where a job that stores tables or files keeps them")
+    run.add_argument(
+        "--set",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("OPTION", "NUMBER"),
+        help="one of the options that 'list' shows in brackets",
+    )
 
     sql = command("sql", _sql, "SQL text on the view 'roster'")
     sql.add_argument("text")
@@ -142,9 +167,10 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command("stream", _stream, "one streaming job")
     stream.add_argument("job", choices=STREAMS)
-    stream.add_argument("--feed", required=True, help="the folder in which Parquet files land")
+    stream.add_argument("--feed", required=True, help="the folder in which files land")
+    stream.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     stream.add_argument("--output", required=True, help="the job's tables and checkpoint")
     stream.add_argument("--tables", help=tables_help)
     stream.add_argument("--every", help="keep running at an interval such as '1 minute'")
-    stream.add_argument("--files-per-batch", type=int, default=1_000)
+    stream.add_argument("--files-per-batch", type=int, default=feeds.FILES_PER_BATCH)
     return parser

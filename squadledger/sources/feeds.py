@@ -1,13 +1,47 @@
-"""Folders in which Parquet files keep landing, read as streams."""
+"""Folders in which files keep landing, read as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+FILES_PER_BATCH = 1_000
+
 
 def read_feed(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1_000
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Stream Parquet files under a declared schema."""
+    return _reader(spark, files_per_batch).schema(schema).parquet(path)
+
+
+def read_csv_feed(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Stream CSV files whose header names the schema's columns. Another header stops the stream."""
+    reader = _reader(spark, files_per_batch).schema(schema)
+    return reader.csv(path, header=True, multiLine=True, enforceSchema=False)
+
+
+def read_squad_list_feed(
+    spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH, has_header: bool = True
 ) -> DataFrame:
-    """Stream a folder under a declared schema, working off a backlog in batches of bounded size."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    """Stream CSV files of any layout unread, one row each, with the columns of ``roster_files``.
+
+    A file's id is a hash of its path, so it is the same when a batch is replayed. Spark reads each
+    path once, so a new version keeps the name but lands in another folder.
+    """
+    reader = _reader(spark, files_per_batch)
+    return reader.text(path, wholetext=True, recursiveFileLookup=True).select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.lit(has_header).alias("has_header"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("csv_text"),
+    )
+
+
+def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """Works off a backlog in batches of bounded size."""
     # Spark would ignore a file that is a week older than the newest; copied files keep their times.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

@@ -5,8 +5,10 @@ import shutil
 import pytest
 
 from squadledger.cli import main
+from squadledger.schemas import SALARY_UPDATES
 from tests.support.by_hand import cleaned
-from tests.support.tables import write_report_inputs
+from tests.support.compare import assert_rows
+from tests.support.tables import HEADER, text_file, write_report_inputs
 
 
 @pytest.fixture
@@ -36,6 +38,15 @@ def test_run_refuses_an_output_for_a_job_that_stores_nothing(run, sample_tables,
     assert status == 2 and "use --save" in shown
 
 
+def test_run_passes_on_the_options_that_a_job_has(run, sample_tables, tmp_path):
+    command = ("run", "top_clubs_by_value", "--tables", sample_tables, "--output", str(tmp_path))
+    status, shown = run(*command, "--set", "seed", "1")
+    assert status == 2 and "takes a whole number for: places" in shown
+    status, _ = run(*command, "--set", "places", "9")
+    (file,) = tmp_path.glob("*.csv")
+    assert status == 0 and file.read_bytes().count(b"\n") == 1 + 9
+
+
 @pytest.mark.parametrize("ending", ["", ";", " ;\n"])
 def test_sql_on_the_roster_view(run, sample_tables, ending):
     status, shown = run("sql", f"SELECT count(*) FROM roster{ending}", tables=sample_tables)
@@ -63,3 +74,22 @@ def test_stream_works_off_a_feed(run, sample_tables, tmp_path):
     assert status == 2 and "needs --tables" in shown
     status, _ = run("stream", "continent_export", tables=sample_tables, **places)
     assert status == 0 and (tmp_path / "out/roster/continent=EU").is_dir()
+
+
+def test_stream_takes_squad_lists_as_they_are_sent(spark, run, tmp_path):
+    places = {"feed": tmp_path / "feed", "output": tmp_path / "out", "format": "csv"}
+    text_file(tmp_path / "feed/monday/rovers.csv", HEADER, "Ana,24,Norland,70,Rovers,€1M,€5K", "Bo")
+    assert run("stream", "file_ingest", **places)[0] == 0
+    text_file(tmp_path / "feed/friday/rovers.csv", "Salary,Name,Nationality", "€6K,Ana,Norland")
+    assert run("stream", "file_ingest", **places)[0] == 0
+
+    receipts = spark.read.parquet(str(tmp_path / "out/receipts/0*")).drop("file_id")
+    assert_rows(receipts, [("rovers.csv", 2, 1, 1, 5_000), ("rovers.csv", 1, 1, 0, 6_000)])
+
+
+def test_stream_takes_updates_as_csv(run, tmp_path):
+    line = '7,"Bel, Ana",24,Norland,70,Rovers,€1M,€5K,,2024-01-01T00:00:00Z'
+    text_file(tmp_path / "feed/first.csv", ",".join(SALARY_UPDATES.names), line)
+    places = {"feed": tmp_path / "feed", "output": tmp_path / "out", "format": "csv"}
+    status, shown = run("stream", "club_payroll", **places)
+    assert status == 0 and "|rovers|1|5000.00|" in shown.replace(" ", "")

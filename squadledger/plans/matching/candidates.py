@@ -78,7 +78,9 @@ def _name_edits() -> Column:
 
 def _comparison() -> Column:
     name_level = (
-        F.when(_agrees("player_name"), "same").when(_name_edits() > 0, "near").otherwise("different")
+        F.when(_agrees("player_name"), "same")
+        .when(_name_edits() > 0, "near")
+        .otherwise("different")
     )
     return F.struct(
         "other.row_id",

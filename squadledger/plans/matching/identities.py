@@ -96,4 +96,5 @@ def _linked_keys(spellings: DataFrame) -> DataFrame:
     )
     others = connected_components(links, "one", "other")
     roots = others.select(F.col("root").alias("node"), "root").distinct()
-    return others.unionByName(roots).select("node.*", F.col("root.player_name").alias("cluster_name"))
+    cluster_name = F.col("root.player_name").alias("cluster_name")
+    return others.unionByName(roots).select("node.*", cluster_name)

@@ -57,9 +57,9 @@ class AmountModel:
         )
 
         examples = examples.withColumn("predicted", _trend(effects))
+        median = F.percentile_approx(F.col("actual") - F.col("predicted"), 0.5, _MEDIAN_ACCURACY)
+        shrunk = median * F.count("*") / (F.count("*") + SHRINKAGE_ROWS)
         for name in attributes:
-            median = F.percentile_approx(F.col("actual") - F.col("predicted"), 0.5, _MEDIAN_ACCURACY)
-            shrunk = median * F.count("*") / (F.count("*") + SHRINKAGE_ROWS)
             by_level = examples.groupBy(F.col(f"{name}_level").alias("level")).agg(_steady(shrunk))
             term = materialize(by_level.withColumn("term", F.lit(name)))
             examples = _add_effect(examples, term, name)
@@ -80,7 +80,8 @@ class AmountModel:
         scored = rows.withColumn("predicted", _trend(self.effects))
         for name, level in self.attributes.items():
             term = self.effects.where(F.col("term") == name)
-            scored = _add_effect(scored.withColumn(f"{name}_level", level.cast("string")), term, name)
+            scored = scored.withColumn(f"{name}_level", level.cast("string"))
+            scored = _add_effect(scored, term, name)
         amount = F.least(F.greatest(F.exp("predicted"), F.lit(SMALLEST)), F.lit(LARGEST))
         return scored.select(*rows.columns, amount.alias(output))
 

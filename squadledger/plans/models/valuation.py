@@ -40,7 +40,7 @@ def salary_attributes() -> dict[str, Column]:
 
 
 def fair_values(roster: DataFrame, model_path: str) -> DataFrame:
-    """Predict, with the stored model, every cleaned row that has age, score and a positive value."""
+    """Predict, with the stored model, every cleaned row with age, score and a positive value."""
     valued = positive(known(roster, "age", "score"), "market_value")
     training = valued.where(~_is_held_out())
     AmountModel.fit(training, "market_value", value_attributes()).save(model_path)

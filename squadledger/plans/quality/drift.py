@@ -1,4 +1,4 @@
-"""Whether a new export still looks like the roster, judged column by column."""
+"""Whether a new export still looks like the roster, column by column."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ _COUNTED_BY_MAGNITUDE = ("market_value", "salary")
 
 
 def roster_distribution_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How far each column of the revised export has drifted, to catch a broken one before a merge."""
+    """How far each column of the revised export has drifted, to catch a broken export early."""
     return compare_distributions(
         clean(read_players(spark, tables_dir)), clean(read_revised_players(spark, tables_dir))
     )

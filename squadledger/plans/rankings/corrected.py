@@ -62,7 +62,7 @@ def correct_payrolls(roster: DataFrame) -> DataFrame:
 
 
 def repair_units(roster: DataFrame, factor: int = 10) -> DataFrame:
-    """Outliers that another unit letter brings within ``factor`` of their peers, as ``repaired``."""
+    """Outliers with the ``repaired`` salary, if another unit letter brings it near their peers."""
     norm = F.col("peer_median")
 
     def if_plausible(exponent: int) -> Column:

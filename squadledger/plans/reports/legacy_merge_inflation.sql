@@ -14,7 +14,7 @@ paired AS (
     SELECT row_id, copy_no, coalesce(e.raw_key, r.raw_key) AS raw_key
     FROM enriched e FULL JOIN later r ON if(list_count(e.raw_key) = 7, e.raw_key, NULL) = r.raw_key
 ),
-judged AS (
+classified AS (
     SELECT *, to_json(raw_key) IN (SELECT to_json(raw_key) FROM enriched) AS is_listed
     FROM paired
     WHERE raw_key[1] IS NOT NULL AND raw_key[3] IS NOT NULL
@@ -26,5 +26,5 @@ SELECT regexp_replace(lower(raw_key[3]), '[[:space:]]', '', 'g') AS nationality,
        count(*) FILTER (copy_no IS NULL AND is_listed) AS n_from_nulls,
        count(*) FILTER (NOT is_listed) AS n_new,
        count(*) AS n_merged
-FROM judged
+FROM classified
 GROUP BY ALL

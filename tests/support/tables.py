@@ -41,7 +41,10 @@ _MESSY = {
         *("Westmark", "Ostia, Upper", "Vel", "Atlantis"),
     ],
     "score": [None, "70", "70", "70 ", "55", "90", "71+2", "0"],
-    "club": [None, "", " ", "FC Oré", "FC Oré", "fc  oré\r\n", "FC Ore", "FC Orés", "Rovers", "a\\b"],
+    "club": [
+        *(None, "", " ", "FC Oré", "FC Oré", "fc  oré\r\n", "FC Ore", "FC Orés"),
+        *("Rovers", "a\\b"),
+    ],
     "market_value": [
         *(None, "", "€1M", "€1,000K", "€2.5M", "€0", "-€3K", "€5k", "N/A", "€0.005", "1.2.3"),
         *("€9999999999999999.99", "€9999999999999999.98", "€99999999999M"),
@@ -146,7 +149,7 @@ def read_rows(tables_dir, name):
 
 
 def messy_rows(seed):
-    """Tables full of nulls, blanks, ties and repeats, in which one player has a third of the rows."""
+    """Tables full of nulls, blanks, ties and repeats, in which one player has a third of all."""
     rng = random.Random(seed)
 
     def anyone():
@@ -177,9 +180,9 @@ def messy_rows(seed):
         if has_header:
             lines = [*rng.choice([[], [""]]), ",".join(labels), *lines, ",".join(labels)]
         text = rng.choice(["", "﻿"]) + rng.choice(["\n", "\r\n"]).join([*lines, ""])
-        return roster_file(
-            file_id, name=f"squad_{rng.randint(0, 25)}", day=rng.randint(0, 3), has_header=has_header
-        ) | {"csv_text": rng.choice([text] * 10 + [None, "", "﻿ \n"])}
+        name, day = f"squad_{rng.randint(0, 25)}", rng.randint(0, 3)
+        landed = roster_file(file_id, name=name, day=day, has_header=has_header)
+        return landed | {"csv_text": rng.choice([text] * 10 + [None, "", "﻿ \n"])}
 
     notes = [None, "", ' say "hi", \\ ', "two\nlines\r\n", "🥅"]
     updates = [any_update(update_id) for update_id in rng.sample(range(-50, 500), 250)]

@@ -20,7 +20,8 @@ def about(count):
 
 
 def test_distinct_players_and_clubs(spark, tables):
-    mentions = grouped(cleaned(tables, "players", "revised_players", "salary_updates"), "nationality")
+    sources = ("players", "revised_players", "salary_updates")
+    mentions = grouped(cleaned(tables, *sources), "nationality")
     result = records(sketches.approx_distinct_players(spark, tables))
     assert sorted(row["nationality"] for row in result) == sorted(mentions)
     for row in result:

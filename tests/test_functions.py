@@ -42,8 +42,8 @@ def test_amounts(spark, ansi):
 
 def test_whole_amounts_stay_exact_on_the_fast_path(spark):
     rng = random.Random(4)
-    figures = [f"{rng.randrange(10 ** rng.randint(1, 9))}.{rng.randrange(1000)}" for _ in range(9_000)]
-    values = [f"€{figure}{unit}" for figure in figures for unit in money.UNIT_EXPONENTS]
+    wholes = [rng.randrange(10 ** rng.randint(1, 9)) for _ in range(9_000)]
+    values = [f"€{whole}.{rng.randrange(1_000)}{unit}" for whole in wholes for unit in "MK"]
     assert evaluate(spark, money.parse_amount, values) == {v: by_hand.amount(v) for v in values}
 
 

@@ -61,7 +61,8 @@ def test_likely_links_are_right_and_nearly_complete(world):
 
 def test_probabilities_add_up_to_the_number_of_right_links(world):
     _, truth, links, _ = world
-    right = sum(link["row_id"] == truth[key_of(link)] for link in links if link["row_id"] is not None)
+    linked = [link for link in links if link["row_id"] is not None]
+    right = sum(link["row_id"] == truth[key_of(link)] for link in linked)
     assert sum(link["match_probability"] for link in links) == pytest.approx(right, rel=0.03)
 
 

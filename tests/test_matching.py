@@ -89,7 +89,8 @@ def test_suggestions_for_unmapped_nationalities(spark, tables):
             values = [row["market_value"] for row in rows if row["market_value"] is not None]
             near = [c for c in homes if name and (name in c or edits(name, c) <= 2)]
             best = min(near, key=lambda country: (edits(name, country), country), default=None)
-            expected.append((name, len(rows), sum(values) if values else None, best, homes.get(best)))
+            at_stake = sum(values) if values else None
+            expected.append((name, len(rows), at_stake, best, homes.get(best)))
     assert_rows(unmapped_nationalities(spark, tables), expected)
 
 

@@ -83,7 +83,8 @@ def test_only_missing_salaries_are_filled(spark, tables):
 
 def test_salaries_are_filled_even_without_training_rows(spark, tmp_path):
     tables = write_tables(tmp_path, players=[player(5), player(6, salary=None, score=None)])
-    assert all(row["filled_salary"] > 0 for row in records(missing_salary_imputation(spark, tables)))
+    filled = records(missing_salary_imputation(spark, tables))
+    assert all(row["filled_salary"] > 0 for row in filled)
 
 
 def test_segments_are_tight_and_stable(spark, tables):

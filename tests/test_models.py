@@ -88,7 +88,8 @@ def test_salaries_are_filled_even_without_training_rows(spark, tmp_path):
 
 
 def test_segments_are_tight_and_stable(spark, tables):
-    usable = [row for row in cleaned(tables, "players") if is_complete(row, "market_value", "salary")]
+    roster = cleaned(tables, "players")
+    usable = [row for row in roster if is_complete(row, "market_value", "salary")]
     result = records(player_segments(spark, tables))
     assert sorted(row["row_id"] for row in result) == sorted(row["row_id"] for row in usable)
     if not usable:

@@ -59,6 +59,14 @@ def clean(rows: DataFrame, *columns: str, **overrides: Cleaner) -> DataFrame:
     return clean_columns(named.select(*columns) if columns else named, **overrides)
 
 
+def tally(rows: DataFrame, *columns: str) -> DataFrame:
+    """The distinct raw values of some columns among the named rows, with their count ``n_rows``.
+
+    Nationalities and amounts repeat a lot. Cleaning a tally reads each text once, not once per row.
+    """
+    return rows.where(is_named()).groupBy(*columns).agg(F.count("*").alias("n_rows"))
+
+
 def known(rows: DataFrame, *columns: str) -> DataFrame:
     """The cleaned rows in which none of the columns is null."""
     return _keep(rows, [F.col(name).isNotNull() for name in columns])

@@ -86,12 +86,15 @@ def with_ranks(rows: DataFrame, **ranks: Rank) -> DataFrame:
     return rows
 
 
-def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def value_counts(
+    rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None
+) -> DataFrame:
     """Per group and distinct non-null value, the counts ``n_below``, ``n_equal`` and ``n_above``.
 
     Every exact statistic of order follows from these, and no task has to hold a whole group.
+    The column ``weight``, if given, says how many rows each one stands for.
     """
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("n_equal"))
+    counts = rows.groupBy(*keys, value).agg(F.sum(weight or F.lit(1)).alias("n_equal"))
     ordered = in_slices(
         counts, keys, [value], n_below=sum_before("n_equal"), n_others=sum_of_others("n_equal")
     )
@@ -99,14 +102,18 @@ def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, wanted: Mapping[str, int]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    wanted: Mapping[str, int],
+    weight: str | None = None,
 ) -> DataFrame:
     """Exact percentiles per group, with the group's ``n_rows``. ``value`` must not be null.
 
     ``wanted`` maps column names to percentages. Each is the smallest value with at least that share
     of the group at or below it. Spark's own exact percentile holds a group's values in one task.
     """
-    counts = value_counts(rows, keys, value)
+    counts = value_counts(rows, keys, value, weight)
     at_or_below = F.col("n_below") + F.col("n_equal")
     n_rows = at_or_below + F.col("n_above")
     return counts.groupBy(*keys).agg(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from squadledger.functions.money import parse_amount, parse_legacy_amount, total
 from squadledger.functions.text import fold
-from squadledger.operators.cleaning import clean, is_named
+from squadledger.operators.cleaning import clean, tally
 from squadledger.schemas import MERGE_KEY, PLAYER_COLUMNS
 from squadledger.sources.tables import read_players
 
@@ -53,16 +53,18 @@ def amounts_with_status(players: DataFrame) -> DataFrame:
 
 def compare_money_rules(players: DataFrame) -> DataFrame:
     """Per nationality of a raw roster: its market value by both rules, and the rows that differ."""
-    readings = players.where(is_named()).select(
+    n_rows, exact, as_coded = F.col("n_rows"), F.col("exact"), F.col("as_coded")
+    readings = tally(players, "nationality", "market_value").select(
         fold("nationality").alias("nationality"),
+        n_rows,
         parse_amount("market_value").alias("exact"),
         parse_legacy_amount("market_value").alias("as_coded"),
     )
     return readings.groupBy("nationality").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(~F.col("exact").eqNullSafe(F.col("as_coded"))).alias("n_differing"),
-        total("exact").alias("total_value"),
-        total("as_coded").alias("total_value_as_coded"),
+        F.sum(n_rows).alias("n_rows"),
+        F.sum(F.when(exact.eqNullSafe(as_coded), 0).otherwise(n_rows)).alias("n_differing"),
+        total(exact * n_rows).alias("total_value"),
+        total(as_coded * n_rows).alias("total_value_as_coded"),
     )
 
 

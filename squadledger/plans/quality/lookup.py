@@ -1,12 +1,12 @@
 """How well the country lookup serves the roster, and where it needs repair."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadledger.functions.continents import continent_group
 from squadledger.functions.money import total
 from squadledger.functions.text import fold
-from squadledger.operators.cleaning import clean
+from squadledger.operators.cleaning import clean_columns, tally
 from squadledger.operators.enrichment import clean_countries, home_continents, with_continent
 from squadledger.operators.joins import attach
 from squadledger.operators.reducing import keep_first
@@ -22,18 +22,17 @@ def enrich_continent(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def country_lookup_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeated countries and conflicting or missing codes, and how many players each affects."""
-    return audit_lookup(read_countries(spark, tables_dir), clean(read_players(spark, tables_dir)))
+    return audit_lookup(read_countries(spark, tables_dir), read_players(spark, tables_dir))
 
 
 def unmapped_nationalities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nationalities that the lookup misses, with the value at stake and the likely entry."""
-    roster = clean(read_players(spark, tables_dir))
-    return suggest_countries(roster, read_countries(spark, tables_dir))
+    return suggest_countries(read_players(spark, tables_dir), read_countries(spark, tables_dir))
 
 
 def stale_continent_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revised rows whose continent is not today's: a merge keyed on it would double them."""
-    revised = clean(read_revised_players(spark, tables_dir))
+    revised = read_revised_players(spark, tables_dir)
     return disagreeing_codes(revised, read_countries(spark, tables_dir))
 
 
@@ -57,30 +56,33 @@ def match_continents(players: DataFrame, countries: DataFrame) -> DataFrame:
     )
 
 
-def audit_lookup(countries: DataFrame, roster: DataFrame) -> DataFrame:
-    """Per folded country: its entries, codes and status, and its rows in a cleaned roster."""
+def audit_lookup(countries: DataFrame, players: DataFrame) -> DataFrame:
+    """Per folded country: its entries, codes and status, and its named rows in a raw roster."""
     entries = clean_countries(countries).groupBy("country").agg(
         F.count("*").alias("n_entries"),
         F.count_distinct("continent").alias("n_codes"),
         F.min("continent").alias("continent"),
     )
-    players = roster.groupBy(F.col("nationality").alias("country")).count()
+    spellings = tally(players, "nationality")
+    affected = spellings.groupBy(fold("nationality").alias("country")).agg(_n_rows())
     status = (
         F.when(F.col("n_codes") > 1, "conflict")
         .when(F.col("n_codes") == 0, "no_code")
         .when(F.col("n_entries") > 1, "repeated")
         .otherwise("ok")
     )
-    return entries.join(players, "country", "left").select(
-        *entries.columns, status.alias("status"), F.coalesce("count", F.lit(0)).alias("n_players")
+    return entries.join(affected, "country", "left").select(
+        *entries.columns, status.alias("status"), F.coalesce("n_rows", F.lit(0)).alias("n_players")
     )
 
 
-def suggest_countries(roster: DataFrame, countries: DataFrame, max_edits: int = 2) -> DataFrame:
+def suggest_countries(players: DataFrame, countries: DataFrame, max_edits: int = 2) -> DataFrame:
     """Per nationality without a continent, the nearest country that resembles or contains it."""
     coded = materialize(home_continents(countries))
-    nationalities = roster.groupBy("nationality").agg(
-        F.count("*").alias("n_rows"), total("market_value").alias("total_value")
+    nationalities = (
+        clean_columns(tally(players, "nationality", "market_value"))
+        .groupBy("nationality")
+        .agg(_n_rows(), total(F.col("market_value") * F.col("n_rows")).alias("total_value"))
     )
     unmapped = materialize(nationalities.join(coded, "nationality", "left_anti"))
 
@@ -98,15 +100,15 @@ def suggest_countries(roster: DataFrame, countries: DataFrame, max_edits: int =
 
 
 def disagreeing_codes(revised: DataFrame, countries: DataFrame) -> DataFrame:
-    """Count the cleaned rows whose own code differs from the lookup's; null is a code too."""
-    stated = revised.groupBy("nationality", F.col("continent").alias("stated_continent")).count()
+    """Count the raw, named rows whose own code differs from the lookup's; null is a code too."""
+    stated = clean_columns(tally(revised, "nationality", "continent"))
     return (
-        with_continent(stated, countries)
+        with_continent(stated.withColumnRenamed("continent", "stated_continent"), countries)
         .where(~F.col("stated_continent").eqNullSafe(F.col("continent")))
-        .select(
-            "nationality",
-            "stated_continent",
-            F.col("continent").alias("lookup_continent"),
-            F.col("count").alias("n_rows"),
-        )
+        .groupBy("nationality", "stated_continent", F.col("continent").alias("lookup_continent"))
+        .agg(_n_rows())
     )
+
+
+def _n_rows() -> Column:
+    return F.sum("n_rows").alias("n_rows")

@@ -73,8 +73,10 @@ def commonest_spellings(rows: DataFrame, column: str) -> DataFrame:
     """Per folded value of a raw column, its commonest spelling with tidied white space."""
     spellings = (
         rows.where(F.col(column).isNotNull())
+        .groupBy(column)
+        .count()
         .groupBy(collapse_whitespace(column).alias("spelling"))
-        .agg(F.count("*").alias("n_rows"))
+        .agg(F.sum("count").alias("n_rows"))
     )
     return spellings.groupBy(fold("spelling").alias(column)).agg(
         F.min_by("spelling", F.struct(-F.col("n_rows"), "spelling")).alias("display_name"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadledger.functions.money import times_apart, total
-from squadledger.operators.cleaning import clean, known, positive
+from squadledger.operators.cleaning import clean, clean_columns, known, positive, tally
 from squadledger.operators.joins import attach
 from squadledger.operators.ranking import percentiles, value_counts
 from squadledger.sources.tables import read_players
@@ -15,8 +15,8 @@ PERCENTILES = {"p25": 25, "p50": 50, "p75": 75, "p90": 90}
 
 def salary_percentiles_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exact median and spread of salaries per nationality."""
-    paid = known(clean(read_players(spark, tables_dir)), "salary")
-    return percentiles(paid, ["nationality"], "salary", PERCENTILES)
+    salaries = clean_columns(tally(read_players(spark, tables_dir), "nationality", "salary"))
+    return percentiles(known(salaries, "salary"), ["nationality"], "salary", PERCENTILES, "n_rows")
 
 
 def peer_salary_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from squadledger.functions.money import total
 from squadledger.operators.cleaning import clean
 from squadledger.operators.enrichment import with_continent_group
 from squadledger.operators.merge import merged_totals
-from squadledger.operators.ranking import top_groups
+from squadledger.operators.ranking import top, top_groups
 from squadledger.sinks.files import publish_csv
 from squadledger.sources.tables import read_countries, read_players, read_salary_updates
 from squadledger.workspace import output_folder
@@ -59,12 +59,12 @@ def top_club_by_best_player(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The club that has the single most valuable player."""
-    # Club and value are part of the merge key, and repeats cannot change a maximum, so the merge
-    # itself can be left out.
+    # Club and value are part of the merge key, and the best group is that of the best row. So
+    # neither the merge nor a grouping is needed, and nothing is shuffled.
     values = clean(read_players(spark, tables_dir), "club", "market_value").unionByName(
         clean(read_salary_updates(spark, tables_dir), "club", "market_value")
     )
-    best = top_groups(values, "club", 1, max_value=F.max("market_value")).drop("place")
+    best = top(values.toDF("club", "max_value"), "club", "max_value", 1).drop("place")
     return publish_csv(best, output_folder(spark, output_dir, "top_club_by_best_player"))
 
 

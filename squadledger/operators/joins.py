@@ -44,7 +44,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """
     settings = rows.sparkSession.conf
     max_rows = int(settings.get(MAX_BROADCAST_ROWS_SETTING, str(DEFAULT_MAX_BROADCAST_ROWS)))
-    if not rows.offset(max_rows).isEmpty():
+    # Unlike a count or ``isEmpty``, this tries one partition after another and can stop early.
+    if rows.select(F.lit(1)).offset(max_rows).take(1):
         return False
     sizes = [F.sum(F.octet_length(f"`{name}`")) for name, kind in rows.dtypes if kind == "string"]
     text_bytes = sum(size or 0 for size in rows.agg(*sizes).first()) if sizes else 0

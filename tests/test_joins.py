@@ -57,6 +57,11 @@ def test_a_side_is_broadcast_only_if_both_its_rows_and_its_bytes_are_few(spark):
         assert not fits_broadcast(texts(11, 1)) and not fits_broadcast(texts(1, 100_000))
 
 
+def test_measuring_a_large_side_reads_only_its_start(spark):
+    read_too_far = F.assert_true(F.col("id") < 1_000_000).isNotNull()
+    assert not fits_broadcast(spark.range(0, 8_000_000, numPartitions=8).where(~read_too_far))
+
+
 def test_full_outer_join_spreads_a_hot_key_over_all_tasks(spark):
     per_key = spark.range(0, 100_000, 2).toDF("key")
     settings = {

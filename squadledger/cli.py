@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from squadledger import schemas
 from squadledger.catalog import batch_jobs, job_options, stores_output
+from squadledger.locations import OutputOverInputError, require_apart
 from squadledger.plans.rankings.views import query_roster
 from squadledger.plans.reports.legacy_report import run_legacy_report
 from squadledger.plans.reports.player_report import run_player_report
@@ -20,7 +21,7 @@ from squadledger.session import build_session
 from squadledger.sinks.files import write_table
 from squadledger.sources import feeds
 from squadledger.sources.csv_files import MissingColumnsError
-from squadledger.sources.tables import read_countries, read_players
+from squadledger.sources.tables import read_countries, read_players, table_paths
 from squadledger.streaming.feed_control import DailyUpdateTotals, UpdateDedup
 from squadledger.streaming.players import ContinentExport, CountryLeaderboard
 from squadledger.streaming.roster_files import FileIngest
@@ -54,8 +55,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or build_session(f"squadledger {args.command}", web_ui)
     with scratch_space(spark):
         try:
+            _protect_inputs(spark, args)
             result = args.action(spark, args)
-        except (MissingColumnsError, argparse.ArgumentError) as error:
+        except (MissingColumnsError, OutputOverInputError, argparse.ArgumentError) as error:
             print(f"squadledger: {error}", file=sys.stderr)
             return 2
         if args.save:
@@ -64,6 +66,17 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 0
 
 
+def _protect_inputs(spark: SparkSession, args: argparse.Namespace) -> None:
+    def given(*options: str) -> list[str]:
+        return [path for option in options if (path := getattr(args, option, None))]
+
+    inputs = given("players", "countries", "updates", "revised", "feed")
+    inputs += [path for folder in given("tables") for path in table_paths(folder)]
+    # Reports and streams do not replace their --output, but only write within it.
+    replaced = given("save", "output") if args.command == "run" else given("save")
+    require_apart(spark, inputs, replaced)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     outputs = [f"{args.output}/{name}" for name in ("roster", "rankings", "audit")]
     return run_player_report(

@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from itertools import product
 
 from pyspark.sql import SparkSession
 
 
+class OutputOverInputError(ValueError):
+    """Replacing an output would destroy an input before it is read."""
+
+
 class Folder:
     """A folder of small marker files, such as the record of which batches are complete.
 
@@ -21,6 +27,10 @@ class Folder:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._file_system = self._path.getFileSystem(settings)
 
+    def uri(self) -> str:
+        """The full location with a closing slash, the same however the path was spelled."""
+        return self._file_system.makeQualified(self._path).toString().rstrip("/") + "/"
+
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names of the entries that start with ``prefix``; none without the folder."""
         if not self._file_system.exists(self._path):
@@ -50,6 +60,14 @@ class ScratchFolder(Folder):
         self._file_system.delete(self._path, True)
 
 
+def require_apart(spark: SparkSession, inputs: Iterable[str], outputs: Iterable[str]) -> None:
+    """Raise ``OutputOverInputError`` if an input is one of the outputs or lies within one."""
+    sources, targets = ([Folder(spark, path).uri() for path in side] for side in (inputs, outputs))
+    for source, target in product(sources, targets):
+        if source.startswith(target):
+            raise OutputOverInputError(f"Writing to {target} would destroy the input {source}")
+
+
 def unused_path(parent: str, purpose: str) -> str:
     """A path under ``parent`` that nothing has had before."""
     return f"{parent}/{purpose}-{uuid.uuid4().hex}"

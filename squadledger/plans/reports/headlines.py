@@ -33,6 +33,11 @@ HEADLINES = {
 }
 
 
+def headline_folders(rankings_dir: str) -> list[str]:
+    """The folders that ``publish_headlines`` replaces."""
+    return [f"{rankings_dir}/{name}" for name in HEADLINES]
+
+
 def publish_headlines(
     roster: DataFrame, rankings_dir: str, *, income: Column, club_worth: Column
 ) -> None:

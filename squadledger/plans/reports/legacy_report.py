@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadledger.functions.money import parse_legacy_amount, total
+from squadledger.locations import require_apart
 from squadledger.operators.cleaning import clean
 from squadledger.operators.enrichment import with_raw_continent
 from squadledger.operators.merge import merge_revised
-from squadledger.plans.reports.headlines import publish_headlines, read_headlines
+from squadledger.plans.reports.headlines import headline_folders, publish_headlines, read_headlines
 from squadledger.sinks.files import write_csv
 from squadledger.sources.csv_files import read_csv_output
 from squadledger.sources.csv_inputs import read_countries_csv, read_players_csv, read_revised_csv
@@ -40,6 +41,8 @@ def run_legacy_report(
     Replaces the per-continent export, the merged table and the four ranking files, and leaves the
     cleaned table as the view ``merged_roster``. ``labels`` maps unusual header labels to columns.
     """
+    inputs = [players_csv, countries_csv, revised_csv]
+    require_apart(spark, inputs, [enriched_dir, merged_dir, *headline_folders(rankings_dir)])
     players = read_players_csv(spark, players_csv, labels)
     countries = read_countries_csv(spark, countries_csv)
     revised = read_revised_csv(spark, revised_csv, labels)
@@ -64,6 +67,7 @@ def export_by_continent(
     labels: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Write the raw players with their raw continent as CSV, one folder per continent."""
+    require_apart(spark, [players_csv, countries_csv], [output_dir])
     enriched = with_raw_continent(
         read_players_csv(spark, players_csv, labels), read_countries_csv(spark, countries_csv)
     )
@@ -78,6 +82,7 @@ def export_revised_merge(
     labels: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Merge a later CSV export into the raw players, its salaries winning, and write CSV."""
+    require_apart(players.sparkSession, [revised_csv], [output_dir])
     revised = read_revised_csv(players.sparkSession, revised_csv, labels)
     return _store(merge_revised(with_raw_continent(players, countries), revised), output_dir)
 

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadledger.functions.money import total
+from squadledger.locations import require_apart
 from squadledger.operators.cleaning import clean_columns, is_named
 from squadledger.operators.enrichment import with_continent
 from squadledger.operators.merge import merge_salaries
-from squadledger.plans.reports.headlines import HEADLINES, publish_headlines, read_headlines
+from squadledger.plans.reports.headlines import headline_folders, publish_headlines, read_headlines
 from squadledger.schemas import ENRICHED_ROSTER, PLAYER_COLUMNS
 from squadledger.sinks.files import publish_csv, write_table
 from squadledger.sinks.stages import Stages
@@ -43,10 +44,12 @@ def run_player_report(
     same input files. ``labels`` maps unusual header labels to columns, and ``undated_updates``
     accepts a one-off change set without ids and times.
     """
+    inputs = [players_csv, countries_csv, updates_csv]
+    require_apart(spark, inputs, [roster_dir, audit_dir, *headline_folders(rankings_dir)])
     players = read_players_csv(spark, players_csv, labels)
     countries = read_countries_csv(spark, countries_csv)
     updates = read_updates_csv(spark, updates_csv, labels, undated=undated_updates)
-    stages = Stages(spark, [players_csv, countries_csv, updates_csv], [labels, undated_updates])
+    stages = Stages(spark, inputs, [labels, undated_updates])
 
     def merge() -> None:
         with (
@@ -67,7 +70,7 @@ def run_player_report(
         )
 
     stages.run(merge, audit_dir, roster_dir)
-    stages.run(rank, *[f"{rankings_dir}/{name}" for name in HEADLINES])
+    stages.run(rank, *headline_folders(rankings_dir))
     return read_headlines(spark, rankings_dir)
 
 

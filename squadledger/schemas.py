@@ -70,5 +70,12 @@ ROSTER_FILES = schema_of(
     landed_at=TimestampType(),
     csv_text=TEXT,
 )
+TABLES = {
+    "players": PLAYERS,
+    "countries": COUNTRIES,
+    "revised_players": REVISED_PLAYERS,
+    "salary_updates": SALARY_UPDATES,
+    "roster_files": ROSTER_FILES,
+}
 
 ENRICHED_ROSTER = schema_of(row_id=LongType(), **CLEAN_FIELDS, continent=TEXT)

@@ -120,7 +120,7 @@ def read_csv_by_position(
 
 def require_positions(spark: SparkSession, path: str, schema: StructType) -> None:
     """Raise ``MissingColumnsError`` if CSV without a header starts with too few fields."""
-    found = spark.read.csv(path).columns
+    found = _reader(spark, header=False, split=False).csv(path).columns
     if 0 < len(found) < len(schema):
         raise MissingColumnsError(path, schema.names[len(found) :], found)
 

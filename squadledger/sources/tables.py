@@ -1,38 +1,42 @@
 """The five input tables, stored as ``<name>.parquet`` files or folders under one location."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from squadledger import schemas
 
 
-def _read(spark: SparkSession, tables_dir: str, name: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{tables_dir}/{name}.parquet")
+def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(schemas.TABLES[name]).parquet(f"{tables_dir}/{name}.parquet")
+
+
+def table_paths(tables_dir: str) -> list[str]:
+    """Where the input tables lie."""
+    return [f"{tables_dir}/{name}.parquet" for name in schemas.TABLES]
 
 
 def read_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The base roster. ``row_id`` names a record, not a person."""
-    return _read(spark, tables_dir, "players", schemas.PLAYERS)
+    return _read(spark, tables_dir, "players")
 
 
 def read_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lookup from country to continent, with its repeats and stray apostrophes."""
-    return _read(spark, tables_dir, "countries", schemas.COUNTRIES)
+    return _read(spark, tables_dir, "countries")
 
 
 def read_revised_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A later export of the roster, with revised salaries and without ids."""
-    return _read(spark, tables_dir, "revised_players", schemas.REVISED_PLAYERS)
+    return _read(spark, tables_dir, "revised_players")
 
 
 def read_salary_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed of salary changes. An update delivered again repeats its whole row."""
-    return _read(spark, tables_dir, "salary_updates", schemas.SALARY_UPDATES)
+    return _read(spark, tables_dir, "salary_updates")
 
 
 def read_roster_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Squad lists from clubs and leagues, one unread CSV file per row."""
-    return _read(spark, tables_dir, "roster_files", schemas.ROSTER_FILES)
+    return _read(spark, tables_dir, "roster_files")
 
 
 def read_all_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:

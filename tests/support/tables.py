@@ -8,15 +8,8 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-from squadledger import schemas
-
-TABLES = {
-    "players": schemas.PLAYERS,
-    "countries": schemas.COUNTRIES,
-    "revised_players": schemas.REVISED_PLAYERS,
-    "salary_updates": schemas.SALARY_UPDATES,
-    "roster_files": schemas.ROSTER_FILES,
-}
+from squadledger.schemas import HEADER_LABELS, TABLES
+
 HEADER = "Name,Age,Nationality,Overall Score,Club,Value,Salary"
 
 _USUAL = {
@@ -175,7 +168,7 @@ def messy_rows(seed):
         has_header = rng.random() < 0.7
         if has_header and rng.random() < 0.6:
             labels = rng.sample([*labels, " NAME", "Shirt No", "", '"Club"'], rng.randint(6, 9))
-        names = [schemas.HEADER_LABELS.get(label.lower().replace(" ", "")) for label in labels]
+        names = [HEADER_LABELS.get(label.lower().replace(" ", "")) for label in labels]
         lines = [any_line(names) for _ in range(rng.randint(0, 8))]
         if has_header:
             lines = [*rng.choice([[], [""]]), ",".join(labels), *lines, ",".join(labels)]

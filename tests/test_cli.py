@@ -7,8 +7,8 @@ import pytest
 from squadledger.cli import main
 from squadledger.schemas import SALARY_UPDATES
 from tests.support.by_hand import cleaned
-from tests.support.compare import assert_rows
-from tests.support.tables import HEADER, text_file, write_report_inputs
+from tests.support.compare import assert_rows, files_under
+from tests.support.tables import HEADER, text_file, write_report_inputs, write_tables
 
 
 @pytest.fixture
@@ -38,6 +38,15 @@ def test_run_refuses_an_output_for_a_job_that_stores_nothing(run, sample_tables,
     assert status == 2 and "use --save" in shown
 
 
+@pytest.mark.parametrize("option", ["output", "save"])
+def test_run_refuses_to_write_over_its_tables(run, tmp_path, option):
+    tables = write_tables(tmp_path / "tables")
+    before = files_under(tmp_path)
+    status, shown = run("run", "salary_history", tables=tables, **{option: tmp_path.as_uri()})
+    assert status == 2 and "would destroy the input" in shown
+    assert files_under(tmp_path) == before
+
+
 def test_run_passes_on_the_options_that_a_job_has(run, sample_tables, tmp_path):
     command = ("run", "top_clubs_by_value", "--tables", sample_tables, "--output", str(tmp_path))
     status, shown = run(*command, "--set", "seed", "1")

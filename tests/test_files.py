@@ -96,6 +96,11 @@ def test_the_lookup_skips_blank_lines_and_keeps_quoted_commas(spark, tmp_path):
     assert_rows(read_countries_csv(spark, path), [("EU'", "Norland"), ("AS'", "Ostia, Upper")])
 
 
+def test_the_lookup_may_start_with_a_value_that_spans_lines(spark, tmp_path):
+    path = text_file(tmp_path / "lookup.csv", '"EU', '",Norland')
+    assert_rows(read_countries_csv(spark, path), [("EU\n", "Norland")])
+
+
 def test_types_are_inferred_for_columns_named_by_position(spark, tmp_path):
     path = text_file(tmp_path / "bare.csv", "Ana,24", "Bo,31")
     assert csv_files.read_csv_by_position(spark, path).dtypes == [("_c0", "string"), ("_c1", "int")]

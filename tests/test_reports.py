@@ -2,6 +2,7 @@
 
 import pytest
 
+from squadledger.locations import OutputOverInputError
 from squadledger.plans.reports import player_report
 from squadledger.plans.reports.headlines import HEADLINES
 from squadledger.plans.reports.legacy_report import (
@@ -125,6 +126,8 @@ def test_one_export_can_be_the_revised_input_of_the_next(spark, inputs, tmp_path
 
     players = read_players_csv(spark, inputs["players"])
     countries = read_countries_csv(spark, inputs["countries"])
+    with pytest.raises(OutputOverInputError):
+        export_revised_merge(players, countries, export, f"{export}/")
     merged = export_revised_merge(players, countries, export, str(tmp_path / "merged"))
     copies = {("Ana Bel",): 1, ("Bo",): 2, ("Cy",): 4, ("Di",): 2, (None,): 2}
     assert bag(merged, "player_name") == copies

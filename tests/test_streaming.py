@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from squadledger.operators.cleaning import clean
 from squadledger.operators.file_lines import data_lines, usable_lines
 from squadledger.operators.merge import merge_salaries
-from squadledger.schemas import PLAYER_COLUMNS, PLAYER_KEY
+from squadledger.schemas import PLAYER_COLUMNS, PLAYER_KEY, TABLES
 from squadledger.session import SETTINGS
 from squadledger.sources import tables as stored
 from squadledger.sources.feeds import read_feed
@@ -23,7 +23,7 @@ from tests.support.by_hand import cleaned, grouped, home_continents, update_orde
 from tests.support.compare import assert_rows, bag, records
 from tests.support.settings import changed_settings
 from tests.support.stops import stopped_at_commit
-from tests.support.tables import TABLES, moment, read_rows, to_arrow
+from tests.support.tables import moment, read_rows, to_arrow
 
 
 @pytest.fixture

@@ -37,6 +37,14 @@ def attach(
     return _join(rows, per_key, keys, how, nulls_match=True)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the join that these rows enter a shuffle. Use it where ``explode`` multiplied a side.
+
+    Spark sizes such a side by the rows it was made from, and would broadcast it however it grew.
+    """
+    return rows.hint("merge")
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether a table of texts and numbers is small by exact measure, in rows and in bytes.
 

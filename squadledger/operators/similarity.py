@@ -4,24 +4,31 @@ An edit inserts, deletes or replaces one code point. Two exact filters share the
 
 *Segments.* Cut a text into ``max_edits + 1`` pieces, and one of them survives any ``max_edits``
 edits, at a nearly known position (Li, Deng, Wang and Feng, "Pass-Join", 2011). That gives a few
-join keys per text, however long it is.
+join keys per text, however long it is. Where a crowd of texts shares a segment, such as a common
+first name, comparing them all would be quadratic. But all their edits lie in the rest of the text,
+so that rest is cut in the same way, until the crowd falls apart.
 
-*Deletions.* Where very many texts share a segment, such as a common first name, comparing them all
-would be quadratic. Those texts are joined on what is left after deleting up to ``max_edits`` code
-points instead (Bocek, Hunt and Stiller, "Fast Similarity Search in Large Dictionaries", 2007).
+*Deletions.* A crowd whose rests are too short to cut is joined on what is left after deleting up to
+``max_edits`` code points (Bocek, Hunt and Stiller, "Fast Similarity Search in Large Dictionaries",
+2007).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from squadledger.operators.joins import never_broadcast
 from squadledger.operators.reducing import keep_first
-from squadledger.workspace import materialize, shuffle_partitions
+from squadledger.workspace import materialize
 
-_KEY = "_key"
+# Texts that share a segment are a crowd if there are more than this many on each side.
+CROWD_SIZE = 64
+
+_KEY, _REST, _SURPLUS, _PATTERN = "_key", "_rest", "_surplus", "_pattern"
 _GRAM_LENGTH = 6
 
 
@@ -38,7 +45,7 @@ def near_matches(
     smallest ``prefer`` may be left out. A probe's best target, by edits and then by ``prefer``, is
     therefore always there.
     """
-    return _match(probes, targets, block, max_edits, prefer, range(-max_edits, max_edits + 1))
+    return _Search(block, max_edits, prefer).run(probes, targets, range(-max_edits, max_edits + 1))
 
 
 def near_links(rows: DataFrame, block: Sequence[str], text: str, max_edits: int) -> DataFrame:
@@ -48,7 +55,7 @@ def near_links(rows: DataFrame, block: Sequence[str], text: str, max_edits: int)
     """
     probes, targets = (rows.select(*block, F.col(text).alias(side)) for side in ("probe", "target"))
     # Every pair is found from its longer text, so no probe needs to look for longer targets.
-    pairs = _match(probes, targets, block, max_edits, F.col("target"), range(max_edits + 1))
+    pairs = _Search(block, max_edits, F.col("target")).run(probes, targets, range(max_edits + 1))
     return pairs.where(F.col("probe") != F.col("target")).drop("n_edits")
 
 
@@ -66,111 +73,107 @@ def containing_matches(probes: DataFrame, targets: DataFrame) -> DataFrame:
     )
     return (
         probes.withColumn(_KEY, F.left("probe", F.lit(_GRAM_LENGTH)))
-        .join(grams, _KEY)
+        .join(never_broadcast(grams), _KEY)
         .where(F.contains("target", "probe"))
         .withColumn("n_edits", F.length("target") - F.length("probe"))
         .drop(_KEY)
     )
 
 
-def _match(
-    probes: DataFrame,
-    targets: DataFrame,
-    block: Sequence[str],
-    max_edits: int,
-    prefer: Column,
-    surpluses: range,
-) -> DataFrame:
-    """Match probes with targets that are shorter by one of the ``surpluses``."""
-    segments = range(max_edits + 1)
-    # Edits before a surviving segment shift it, and those after it make up the rest of the surplus.
-    placements = [
-        (surplus, segment, shift)
-        for surplus in surpluses
-        for segment in segments
-        for shift in range(-segment, segment + 1)
-        if abs(surplus - shift) <= max_edits - segment
-    ]
-    probe_keys = _with_segment_keys(probes, "probe", block, max_edits, placements)
-    in_place = [(0, segment, 0) for segment in segments]
-    target_keys = _with_segment_keys(targets, "target", block, max_edits, in_place)
-
-    crowded = _crowded_keys(probe_keys, target_keys, max_edits)
-    if crowded is None:
-        pairs = probe_keys.join(target_keys, [_KEY, *block])
-    else:
-
-        def variants(keyed: DataFrame, text: str) -> DataFrame:
-            # A fixed number of tasks, because the rows are about to multiply.
-            n_tasks = shuffle_partitions(keyed.sparkSession)
-            in_crowd = keyed.join(crowded, _KEY, "left_semi").drop(_KEY)
-            once = in_crowd.repartition(n_tasks, *block, text).distinct()
-            return _with_deletion_keys(once, text, block, max_edits)
-
-        best_targets = keep_first(variants(target_keys, "target"), [_KEY, "_pattern"], prefer)
-        by_deletion = (
-            variants(probe_keys, "probe")
-            .drop("_pattern")
-            .join(best_targets.drop("_pattern"), [_KEY, *block])
-        )
-        by_segment = probe_keys.join(target_keys.join(crowded, _KEY, "left_anti"), [_KEY, *block])
-        pairs = by_segment.unionByName(by_deletion)
-
-    n_edits = F.levenshtein("probe", "target", max_edits)
-    return pairs.drop(_KEY).withColumn("n_edits", n_edits).where(F.col("n_edits") >= 0)
-
-
-def _with_segment_keys(
-    rows: DataFrame,
-    text: str,
-    block: Sequence[str],
-    max_edits: int,
-    placements: Sequence[tuple[int, int, int]],
-) -> DataFrame:
-    """One row per placement: a segment, shifted, of a text that is shorter by a surplus."""
-    choices = F.expr(f"array({', '.join(f'struct{placement}' for placement in placements)})")
-    placed = rows.withColumn("_length", F.length(text)).select(
-        "*", F.inline(choices).alias("_surplus", "_no", "_shift")
-    )
-    length, number = F.col("_length") - F.col("_surplus"), F.col("_no")
-    start = (length * number / (max_edits + 1)).cast("int")
-    end = (length * (number + 1) / (max_edits + 1)).cast("int")
-    segment = F.substr(text, start + F.col("_shift") + 1, end - start)
-    return placed.select(*rows.columns, F.xxhash64(*block, length, number, segment).alias(_KEY))
+@dataclass(frozen=True)
+class _Search:
+    """The steps of one search.
 
+    A row's ``_key`` is a hash of its block and of the segments cut from it so far, and ``_rest`` is
+    what they leave. ``_surplus`` is how much longer a probe is than the targets that it looks for.
+    """
 
-def _crowded_keys(probes: DataFrame, targets: DataFrame, max_edits: int) -> DataFrame | None:
-    """The segments, if any, with more texts on each side than a text has ways to delete from it."""
+    block: Sequence[str]
+    max_edits: int
+    prefer: Column
 
-    def overfull(keys: DataFrame) -> DataFrame:
-        counts = keys.groupBy(_KEY, "n_ways").count()
-        return materialize(counts.where(F.col("count") > F.col("n_ways")).drop("count"))
+    def run(self, probes: DataFrame, targets: DataFrame, surpluses: range) -> DataFrame:
+        pairs = self._by_segments(
+            self._uncut(probes, "probe", F.explode(F.lit(list(surpluses)))),
+            self._uncut(targets, "target", F.lit(0)),
+        )
+        n_edits = F.levenshtein("probe", "target", self.max_edits)
+        return pairs.withColumn("n_edits", n_edits).where(F.col("n_edits") >= 0)
+
+    def _uncut(self, rows: DataFrame, text: str, surplus: Column) -> DataFrame:
+        key = F.xxhash64(F.lit(0), *self.block)
+        return rows.select("*", key.alias(_KEY), F.col(text).alias(_REST), surplus.alias(_SURPLUS))
+
+    def _by_segments(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
+        sides = self._cut(probes, may_shift=True), self._cut(targets, may_shift=False)
+        crowded = _crowded_keys(*sides)
+        if crowded is None:
+            return self._pair(*sides)
+
+        crowds = [materialize(side.join(crowded, _KEY, "left_semi")) for side in sides]
+        is_short = _target_length() <= 2 * (self.max_edits + 1)
+        return (
+            self._pair(*[side.join(crowded, _KEY, "left_anti") for side in sides])
+            .unionByName(self._by_deletions(*[crowd.where(is_short) for crowd in crowds]))
+            .unionByName(self._by_segments(*[crowd.where(~is_short) for crowd in crowds]))
+        )
 
-    n_ways = F.pow(F.length("target") + 1, max_edits).cast("long")
-    of_targets = overfull(targets.select(_KEY, n_ways.alias("n_ways")))
+    def _by_deletions(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
+        best_targets = keep_first(self._delete(targets), [_KEY, _PATTERN], self.prefer)
+        return self._pair(self._delete(probes), best_targets)
+
+    def _pair(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
+        pairs = probes.join(never_broadcast(targets), [_KEY, *self.block])
+        return pairs.drop(_KEY, _REST, _SURPLUS, _PATTERN)
+
+    def _cut(self, rows: DataFrame, may_shift: bool) -> DataFrame:
+        """One row per segment, and for a probe per place at which it may have survived."""
+        places = [
+            f"struct({number}, {shift})"
+            for number in range(self.max_edits + 1)
+            for shift in (range(-number, number + 1) if may_shift else [0])
+        ]
+        placed = rows.withColumn("_length", _target_length()).select(
+            "*", F.inline(F.expr(f"array({', '.join(places)})")).alias("_number", "_shift")
+        )
+        length, number, shift = F.col("_length"), F.col("_number"), F.col("_shift")
+        start = (length * number / (self.max_edits + 1)).cast("int") + shift
+        end = (length * (number + 1) / (self.max_edits + 1)).cast("int") + shift
+        # Edits before a surviving segment shift it, and those after it make up the surplus.
+        is_possible = F.abs(F.col(_SURPLUS) - shift) <= self.max_edits - number
+        cut = {
+            _KEY: F.xxhash64(_KEY, length, number, F.substr(_REST, start + 1, end - start)),
+            _REST: F.overlay(_REST, F.lit(""), start + 1, end - start),
+        }
+        return placed.where(is_possible & (start >= 0)).withColumns(cut).select(*rows.columns)
+
+    def _delete(self, rows: DataFrame) -> DataFrame:
+        """One row per ``_pattern`` of deleting up to ``max_edits`` code points from the rest."""
+        gaps = [f"_gap_{number}" for number in range(self.max_edits)]
+        # Deleting from right to left names each set of positions once. Position 0 deletes nothing.
+        last_position = F.length(_REST)
+        for gap in gaps:
+            rows = rows.withColumn(gap, F.explode(F.sequence(F.lit(0), last_position)))
+            shorter = F.overlay(_REST, F.lit(""), F.col(gap), F.lit(1))
+            rows = rows.withColumn(_REST, F.when(F.col(gap) > 0, shorter).otherwise(F.col(_REST)))
+            last_position = F.greatest(F.col(gap) - 1, F.lit(0))
+        keys = {_KEY: F.xxhash64(_KEY, _REST), _PATTERN: F.xxhash64(*gaps, _REST, _KEY)}
+        return rows.withColumns(keys).drop(*gaps)
+
+
+def _target_length() -> Column:
+    return F.length(_REST) - F.col(_SURPLUS)
+
+
+def _crowded_keys(probes: DataFrame, targets: DataFrame) -> DataFrame | None:
+    """The keys, if any, that a crowd shares."""
+
+    def overfull(rows: DataFrame) -> DataFrame:
+        counts = rows.groupBy(_KEY).count()
+        return materialize(counts.where(F.col("count") > CROWD_SIZE).select(_KEY))
+
+    of_targets = overfull(targets)
     if of_targets.isEmpty():
         return None
-    of_both = overfull(probes.select(_KEY).join(of_targets, _KEY))
-    return None if of_both.isEmpty() else of_both.select(_KEY)
-
-
-def _with_deletion_keys(
-    rows: DataFrame, text: str, block: Sequence[str], max_edits: int
-) -> DataFrame:
-    """One row per way to delete up to ``max_edits`` code points, keyed by what is left."""
-    variants = rows.withColumn("_rest", F.col(text))
-    gaps = [f"_gap_{number}" for number in range(max_edits)]
-    # Deleting from right to left names each set of positions once. Position 0 deletes nothing.
-    last_position = F.length(text)
-    for gap in gaps:
-        variants = variants.withColumn(gap, F.explode(F.sequence(F.lit(0), last_position)))
-        shorter = F.overlay("_rest", F.lit(""), F.col(gap), F.lit(1))
-        variants = variants.withColumn(
-            "_rest", F.when(F.col(gap) > 0, shorter).otherwise(F.col("_rest"))
-        )
-        last_position = F.greatest(F.col(gap) - 1, F.lit(0))
-    return variants.select(
-        *rows.columns,
-        F.xxhash64(*block, "_rest").alias(_KEY),
-        F.xxhash64(*gaps, *block, "_rest").alias("_pattern"),
-    )
+    of_both = overfull(probes.join(of_targets, _KEY, "left_semi"))
+    return None if of_both.isEmpty() else of_both

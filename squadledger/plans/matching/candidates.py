@@ -11,7 +11,7 @@ them stands for all. That leaves at most 17 candidates per record, however commo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squadledger.operators.joins import attach
+from squadledger.operators.joins import attach, never_broadcast
 from squadledger.plans.matching.typos import nearest_teammates
 from squadledger.schemas import PLAYER_KEY, SQUAD
 from squadledger.workspace import materialize
@@ -93,12 +93,7 @@ def _comparison() -> Column:
 
 def _under_near_name(strangers: DataFrame, listed: DataFrame, names: DataFrame) -> DataFrame:
     in_squad = [*SQUAD, "player_name"]
-    teammates = (
-        attach(listed, strangers.select(*SQUAD).distinct(), SQUAD, "left_semi")
-        .groupBy(*in_squad)
-        .agg(F.min("row_id").alias("row_id"))
-    )
-    nearest = nearest_teammates(strangers, materialize(teammates), MAX_NAME_EDITS)
+    nearest = nearest_teammates(strangers, listed, MAX_NAME_EDITS)
     renamed = attach(strangers, nearest.select(*in_squad, "near_name"), in_squad, "inner")
     by_near_name = names.withColumnRenamed("player_name", "near_name")
     return attach(renamed, by_near_name, ["near_name", "nationality"], "inner").drop("near_name")
@@ -129,7 +124,8 @@ def _among_namesakes(found: DataFrame, listed: DataFrame, names: DataFrame) -> D
     )
     sought = with_subsets(found, "other.player_name").drop("other")
     agreed = sum(F.when(_agrees(detail), 2**bit).otherwise(0) for bit, detail in enumerate(DETAILS))
-    return attach(sought, groups, ["group"], "inner").where(F.col("subset") == agreed)
+    alike = attach(sought, never_broadcast(groups), ["group"], "inner")
+    return alike.where(F.col("subset") == agreed)
 
 
 def _under_other_name(strangers: DataFrame, listed: DataFrame) -> DataFrame:

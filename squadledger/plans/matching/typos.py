@@ -41,7 +41,7 @@ def find_club_typos(rows: DataFrame, times_rarer: int = 10) -> DataFrame:
 
 def suggest_players(updates: DataFrame, roster: DataFrame, max_edits: int = 2) -> DataFrame:
     """For each cleaned update of an unknown player, the nearest name of its country and club."""
-    listed = materialize(roster.groupBy(*SQUAD, "player_name").agg(F.min("row_id").alias("row_id")))
+    listed = materialize(roster.select("row_id", *PLAYER_KEY, "club"))
     unmatched = materialize(
         attach(updates, listed.select(*PLAYER_KEY).distinct(), PLAYER_KEY, "left_anti")
         .select("update_id", *PLAYER_KEY, "club")
@@ -64,7 +64,11 @@ def nearest_teammates(strangers: DataFrame, listed: DataFrame, max_edits: int) -
     sides are stored tables.
     """
     probes = strangers.select(*SQUAD, F.col("player_name").alias("probe")).dropna().distinct()
-    targets = listed.select(*SQUAD, F.col("player_name").alias("target"), "row_id").dropna()
+    targets = materialize(
+        attach(listed, strangers.select(*SQUAD).dropna().distinct(), SQUAD, "left_semi")
+        .groupBy(*SQUAD, F.col("player_name").alias("target"))
+        .agg(F.min("row_id").alias("row_id"))
+    )
     candidates = near_matches(probes, targets, SQUAD, max_edits, prefer=F.col("row_id"))
     best = keep_first(candidates, [*SQUAD, "probe"], F.struct("n_edits", "row_id"))
     return best.withColumnsRenamed({"probe": "player_name", "target": "near_name"})

@@ -6,11 +6,12 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from squadledger.operators import similarity
 from squadledger.operators.graphs import connected_components
 from squadledger.operators.reducing import keep_first
 from squadledger.operators.similarity import containing_matches, near_links, near_matches
 from tests.support.by_hand import edits
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, plan_of
 from tests.support.tables import frame
 
 
@@ -25,6 +26,20 @@ def texts(seed, n_texts):
     return sorted({text() for _ in range(n_texts)})
 
 
+def misspellings(seed, n_texts):
+    """One long name with a few random edits, so that crowds outlast several cuts."""
+    rng = random.Random(seed)
+
+    def text():
+        letters = list("sportingoré1904")
+        for _ in range(rng.randint(1, 3)):
+            at = rng.randint(0, len(letters))
+            letters[at : at + rng.randint(0, 1)] = rng.choices("ort🥅", k=rng.randint(0, 1))
+        return "".join(letters)
+
+    return sorted({text() for _ in range(n_texts)})
+
+
 def column(spark, name, values):
     return frame(spark, [(value,) for value in values], f"{name} string")
 
@@ -37,10 +52,20 @@ def roots_by_hand(links):
     return [(node, min(cluster)) for node, cluster in cluster_of.items() if node != min(cluster)]
 
 
-@pytest.mark.parametrize("n_texts", [40, 700], ids=["sparse", "crowded"])
+@pytest.fixture(autouse=True)
+def small_crowds(monkeypatch):
+    """Let a few texts take the paths of very many."""
+    monkeypatch.setattr(similarity, "CROWD_SIZE", 4)
+
+
+@pytest.mark.parametrize(
+    ("make", "n_texts"),
+    [(texts, 40), (texts, 700), (misspellings, 250)],
+    ids=["sparse", "crowded", "crowded again and again"],
+)
 @pytest.mark.parametrize("max_edits", [1, 2])
-def test_best_match_is_never_missed(spark, max_edits, n_texts):
-    probes, targets = texts(1, n_texts), texts(2, n_texts)
+def test_best_match_is_never_missed(spark, max_edits, make, n_texts):
+    probes, targets = make(1, n_texts), make(2, n_texts)
     nearest = {probe: min((edits(probe, target), target) for target in targets) for probe in probes}
     found = near_matches(
         column(spark, "probe", probes),
@@ -63,6 +88,12 @@ def test_links_connect_all_that_are_near(spark):
     assert_rows(connected_components(links, "probe", "target"), expected)
 
 
+def test_multiplied_rows_are_never_broadcast(spark):
+    sides = column(spark, "probe", ["rovers"]), column(spark, "target", ["roverz"])
+    found = near_matches(*sides, [], 2, F.col("target")).unionByName(containing_matches(*sides))
+    assert "Broadcast" not in plan_of(found)
+
+
 def test_an_edit_is_found_anywhere_in_a_long_text(spark):
     long_text = "".join(random.Random(4).choices("abcdefgh", k=5_000))
     probes = [long_text[:at] + long_text[at + 1 :] for at in (0, 2_500, 4_999)] + [long_text[:-2]]

@@ -4,8 +4,8 @@ Records are compared within a nationality. A record's candidates are the roster
 If there are none, they are those of the nearest name in its club, and those that agree with it in
 everything but the name.
 
-Roster records that agree with a record in the same details cannot be told apart, so the first of
-them stands for all. That leaves at most 17 candidates per record, however common a name is.
+Roster records that share the same details with a record, and lack the same, cannot be told apart,
+so the first stands for all. That leaves at most 82 candidates per record, however common a name is.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -103,7 +103,8 @@ def _among_namesakes(found: DataFrame, listed: DataFrame, names: DataFrame) -> D
     """Replace ``other`` by one namesake for each subset of the details in which any agrees.
 
     Namesakes are never paired off. They are grouped once for every subset, and a record looks up
-    the group that shares its values.
+    those that share its values. A missing detail is no disagreement, so namesakes that lack
+    different details are kept apart.
     """
 
     def with_subsets(rows: DataFrame, name: str) -> DataFrame:
@@ -119,13 +120,13 @@ def _among_namesakes(found: DataFrame, listed: DataFrame, names: DataFrame) -> D
     shared = names.where(_is_shared()).select(*PLAYER_KEY)
     groups = (
         with_subsets(attach(listed, shared, PLAYER_KEY, "left_semi"), "player_name")
-        .groupBy("group")
+        .groupBy("group", *map(F.isnull, DETAILS))
         .agg(_first_record(), _count("n_alike"))
+        .select("group", "other", "n_alike")
     )
     sought = with_subsets(found, "other.player_name").drop("other")
     agreed = sum(F.when(_agrees(detail), 2**bit).otherwise(0) for bit, detail in enumerate(DETAILS))
-    alike = attach(sought, never_broadcast(groups), ["group"], "inner")
-    return alike.where(F.col("subset") == agreed)
+    return sought.join(never_broadcast(groups), "group").where(F.col("subset") == agreed)
 
 
 def _under_other_name(strangers: DataFrame, listed: DataFrame) -> DataFrame:

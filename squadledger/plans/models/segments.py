@@ -39,7 +39,9 @@ def segment_players(roster: DataFrame, segments: int = 8, seed: int = 42) -> Dat
         return points.select("row_id", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
 
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(cells)
-    fitted = KMeans(k=segments, weightCol="n_rows", tol=0.01, maxIter=100, seed=seed).fit(vectors)
+    # Spark's default solver fails if there are fewer cells than segments.
+    k_means = KMeans(k=segments, weightCol="n_rows", tol=0.01, maxIter=100, solver="row", seed=seed)
+    fitted = k_means.fit(vectors)
     gaps = F.array(*[_squared_distance(centre.tolist()) for centre in fitted.clusterCenters()])
     nearest = F.array_position(gaps, F.array_min(gaps)) - 1
     assigned = points.withColumn("segment", nearest.cast("int"))

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from squadledger import schemas
 from squadledger.functions.money import parse_amount
@@ -17,11 +18,12 @@ from squadledger.sources.csv_files import (
 
 Labels = Mapping[str, str] | None
 
+_ROSTER = schemas.schema_of(row_id=LongType(), **schemas.RAW_FIELDS)
+
 
 def read_players_csv(spark: SparkSession, path: str, labels: Labels = None) -> DataFrame:
-    """A roster with a header. Only the seven player columns are required; others are kept."""
-    optional = set(schemas.PLAYERS.names) - set(schemas.PLAYER_COLUMNS)
-    return read_csv_by_header(spark, path, schemas.PLAYERS, optional=optional, labels=labels)
+    """A roster with a header: the seven player columns, perhaps ``row_id``, and any others."""
+    return read_csv_by_header(spark, path, _ROSTER, optional=["row_id"], labels=labels)
 
 
 def read_countries_csv(spark: SparkSession, path: str) -> DataFrame:

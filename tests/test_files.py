@@ -61,8 +61,8 @@ def test_columns_are_found_by_label_and_others_are_kept(spark, tmp_path):
         '€5K," Bel, Ana",9,,Norland,70,"",€1M\r',
     )
     players = read_players_csv(spark, path, {"Our Rating": "score"})
-    assert players.columns == [*schemas.PLAYERS.names, "Shirt No."]
-    expected = (None, " Bel, Ana", None, "Norland", "70", None, "€1M", "€5K", None, None, "9")
+    assert players.columns == ["row_id", *schemas.PLAYER_COLUMNS, "Shirt No."]
+    expected = (None, " Bel, Ana", None, "Norland", "70", None, "€1M", "€5K", "9")
     assert_rows(players, [expected])
 
 

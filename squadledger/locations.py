@@ -14,7 +14,7 @@ class OutputOverInputError(ValueError):
 
 
 class Folder:
-    """A folder of small marker files, such as the record of which batches are complete.
+    """A folder to look at, or to leave markers in, such as a record of the complete batches.
 
     Data always moves through Spark's readers and writers. They have no call to list a folder or to
     leave a marker, so those go through the Hadoop file system that Spark is configured with.
@@ -38,6 +38,11 @@ class Folder:
         entries = self._file_system.listStatus(self._path, self._name_filter(f"{prefix}*"))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> tuple[int, int]:
+        """The number of files below the folder, and their bytes."""
+        summary = self._file_system.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
     def has(self, name: str) -> bool:
         """Whether the folder has an entry of this name."""
         return self._file_system.exists(self._hadoop_path(self._path, name))

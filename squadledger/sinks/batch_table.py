@@ -16,6 +16,12 @@ logger = logging.getLogger(__name__)
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
+# Later batches may cost a reader this share of what the snapshot costs before it is rewritten.
+MAX_READ_OVERHEAD = 0.25
+
+# Opening a file costs about as much as reading this many bytes, as Spark also assumes.
+_BYTES_PER_OPEN = 4 << 20
+
 _SNAPSHOT = "snapshot"
 _BATCH = "batch"
 
@@ -29,8 +35,9 @@ class BatchTable:
 
     Without ``merge`` batches are appended. With it they are upserted: the table is
     ``merge(snapshot, rows of all later batches)``. Applying a batch thus costs as much as the batch
-    is large, not the table. Every ``compact_every`` batches the merged table becomes the next
-    snapshot, which bounds the work of a read.
+    is large, not the table. Once ``compact_after`` batches or more have grown to a quarter of the
+    snapshot, the merged table becomes the next one. That bounds the work of a read, and a huge
+    table is not rewritten for a few small batches.
     """
 
     def __init__(
@@ -39,15 +46,16 @@ class BatchTable:
         path: str,
         schema: StructType,
         merge: Merge | None = None,
-        compact_every: int = 16,
+        compact_after: int = 16,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self.schema = schema
-        self.compact_every = compact_every
+        self.schema = schema.toNullable()
+        self.compact_after = compact_after
         self._merge = merge
         self._markers = Folder(spark, f"{self.path}/_commits")
         self._known = self._markers.names()
+        self._read_costs: dict[str, int] = {}
 
     def batches(self) -> list[str]:
         """The names of the batches applied so far, oldest first."""
@@ -71,7 +79,7 @@ class BatchTable:
             logger.info("%s has batch %s already", self.path, batch)
             return False
         self._commit(f"{_BATCH}-{batch}", rows)
-        if self._merge and len(self._current()[1]) >= self.compact_every:
+        if self._merge and self._is_due_for_compaction():
             self.compact()
         return True
 
@@ -116,6 +124,18 @@ class BatchTable:
                 later.append(commit)
         return snapshot, later
 
+    def _is_due_for_compaction(self) -> bool:
+        snapshot, later = self._current()
+        if len(later) < self.compact_after:
+            return False
+        return self._read_cost(later) >= self._read_cost(snapshot) * MAX_READ_OVERHEAD
+
+    def _read_cost(self, commits: list[str]) -> int:
+        for commit in set(commits) - self._read_costs.keys():
+            n_files, n_bytes = Folder(self.spark, f"{self.path}/{commit}").size()
+            self._read_costs[commit] = n_bytes + n_files * _BYTES_PER_OPEN
+        return sum(self._read_costs[commit] for commit in commits)
+
     def _commit(self, label: str, rows: DataFrame) -> None:
         commit = f"{_number(len(self._commits()))}-{label}"
         rows.to(self.schema).write.mode("overwrite").parquet(f"{self.path}/{commit}")

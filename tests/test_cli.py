@@ -1,4 +1,4 @@
-"""Every command, from its arguments to its output."""
+"""Every command, from its arguments to its output. The players are made up."""
 
 import shutil
 

@@ -112,12 +112,25 @@ def test_a_file_is_loaded_once_and_only_its_newest_version_counts(spark, tmp_pat
     assert roster.loaded_files().count() == 3
 
 
-def test_compaction_keeps_the_table_and_the_record_of_batches(spark, tmp_path):
-    def highest(snapshot, later):
-        return keep_last(snapshot.unionByName(later), ["key"], "value")
+def highest(snapshot, later):
+    return keep_last(snapshot.unionByName(later), ["key"], "value")
+
+
+def test_a_large_table_is_rewritten_only_once_its_batches_add_up(spark, tmp_path):
+    def rows(n_files):
+        return spark.range(0, n_files, numPartitions=n_files).selectExpr("id key", "id value")
 
+    table = BatchTable(spark, str(tmp_path), rows(1).schema, highest, compact_after=1)
+    table.seed(rows(24))
+    table.apply("small", rows(1))
+    assert not table.superseded()
+    table.apply("larger", rows(6))
+    assert len(table.superseded()) == 3 and table.read().count() == 24
+
+
+def test_compaction_keeps_the_table_and_the_record_of_batches(spark, tmp_path):
     batches = [frame(spark, [("a", n), (str(n), n)], "key string, value int") for n in range(3)]
-    table = BatchTable(spark, str(tmp_path), batches[0].schema, highest, compact_every=2)
+    table = BatchTable(spark, str(tmp_path), batches[0].schema, highest, compact_after=2)
     reader = BatchTable(spark, str(tmp_path), batches[0].schema, highest)
     for number, batch in enumerate(batches):
         table.apply(number, batch)

@@ -18,18 +18,24 @@ def top(rows: DataFrame, label: str, metric: str, places: int) -> DataFrame:
 
     Nulls come last in both. Every task keeps only its own best rows; nothing is fully sorted.
     """
-    order = [F.desc_nulls_last(metric), F.asc_nulls_last(label)]
-    place = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(places).select(place.alias("place"), label, metric)
+    best = rows.orderBy(F.desc_nulls_last(metric), F.asc_nulls_last(label)).limit(places)
+    entry = F.struct(F.struct(*_best_first(label, metric)), label, metric)
+    lined_up = best.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return lined_up.select(F.posexplode("entries").alias("index", "entry")).select(
+        (F.col("index") + 1).alias("place"), f"entry.{label}", f"entry.{metric}"
+    )
 
 
 def with_place(rows: DataFrame, label: str, metric: str) -> DataFrame:
     """Number all rows from 1 in the order of ``top``. Labels must be unique."""
-    order = [F.col(metric).isNull(), -F.col(metric), F.col(label).isNull(), label]
-    numbered = in_slices(rows, [], order, place=sum_before(F.lit(1)))
+    numbered = in_slices(rows, [], _best_first(label, metric), place=sum_before(F.lit(1)))
     return numbered.withColumn("place", (F.col("place") + 1).cast("int"))
 
 
+def _best_first(label: str, metric: str) -> list[Column]:
+    return [F.isnull(metric), -F.col(metric), F.isnull(label), F.col(label)]
+
+
 def top_groups(rows: DataFrame, label: str, places: int, **metric: Column) -> DataFrame:
     """Group by ``label`` and return the best groups by one named aggregate. Null is a group."""
     ((name, aggregate),) = metric.items()

@@ -12,7 +12,10 @@ def sql_definition(job: Callable) -> str | None:
 
     It is the file beside the job that bears its name, preceded by the terms in ``terms.sql``.
     """
-    query = files(sys.modules[job.__module__].__package__) / f"{job.__name__}.sql"
+    package = sys.modules[job.__module__].__package__
+    if not package:
+        return None
+    query = files(package) / f"{job.__name__}.sql"
     return with_terms(query.read_text(encoding="utf-8")) if query.is_file() else None
 
 

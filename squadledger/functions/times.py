@@ -1,5 +1,7 @@
 """Calendar days and months, and the order and delay of salary updates."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,9 @@ from squadledger.functions.text import as_column
 MICROS_PER_HOUR = 60 * 60 * 1_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
+# Some 150,000 years ago, in microseconds.
+_BEFORE_ANY_TIME = -5 * 10**18
+
 
 def utc_date(moment: Column | str) -> Column:
     """The date in UTC, whatever time zone the session uses."""
@@ -33,6 +38,15 @@ def update_order() -> Column:
     return F.struct("issued_at", "update_id")
 
 
+def update_number() -> Column:
+    """A number that sorts like ``update_order``.
+
+    Spark keeps a number in its hash aggregation, whereas a struct makes it sort all rows.
+    """
+    micros = F.coalesce(F.unix_micros("issued_at"), F.lit(_BEFORE_ANY_TIME))
+    return micros.cast("decimal(19)") * Decimal(2**64) + F.coalesce("update_id", F.lit(-(2**63)))
+
+
 def delay_micros() -> Column:
     """The microseconds from an update's issue to its arrival; negative if it came in advance."""
     return F.unix_micros("received_at") - F.unix_micros("issued_at")

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squadledger.functions.times import update_order
+from squadledger.functions.times import update_number, update_order
 from squadledger.operators.joins import full_outer_join
 from squadledger.operators.reducing import keep_last, last_known
 from squadledger.schemas import (
@@ -43,7 +43,7 @@ def merge_salaries(roster: DataFrame, updates: DataFrame) -> DataFrame:
     ``inserted``, ``updated`` or ``kept``. Merging the same updates again changes no salary.
     """
     changes = updates.select(*PLAYER_COLUMNS, "issued_at", "update_id")
-    latest = last_known("salary", update_order()).alias("_new")
+    latest = last_known("salary", update_number()).alias("_new")
     listed = roster.withColumn("_listed", F.lit(True))
     outcome = (
         F.when(F.col("_listed").isNull(), "inserted")
@@ -76,7 +76,7 @@ def merged_totals(roster: DataFrame, updates: DataFrame) -> DataFrame:
     per_key = records.groupBy(*MERGE_KEY).agg(
         F.greatest(F.count("listed"), F.lit(1)).alias("n_rows"),
         F.sum("salary").alias("salary_before"),
-        last_known("new_salary", update_order()).alias("new_salary"),
+        last_known("new_salary", update_number()).alias("new_salary"),
     )
     new_salaries = (F.col("new_salary") * F.col("n_rows")).cast(TOTAL)
     return per_key.select(

@@ -20,7 +20,7 @@ from squadledger.operators.cleaning import cleaned, is_named
 from squadledger.operators.reducing import keep_last
 from squadledger.schemas import HEADER_LABELS, PLAYER_COLUMNS
 
-LARGE_FILE_BYTES = 1 << 20
+BLOCK_LINES = 1_000
 
 
 def with_first_line(files: DataFrame) -> DataFrame:
@@ -34,23 +34,17 @@ def label_position(label: str) -> Column:
     return F.coalesce(F.array_position("labels", label).cast("int"), F.lit(0))
 
 
-def data_lines(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+def data_lines(files: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """One row per data line, with the file's columns other than its text.
 
     Adds ``line_no``, ``line_text``, ``fields``, ``n_fields``, the field count ``width`` of the
     file's first line, the seven player columns as raw text, and ``defect``. That is null for a
     sound line, else ``header_repeat``, ``too_few_fields`` or ``too_many_fields``.
 
-    Ordinary files are parsed by the task that reads them. Only the lines of a large file are
-    shuffled first, so that it does not keep one task busy alone.
+    Files are scanned once and cut into blocks of ``block_lines`` lines. The blocks are dealt out
+    before they are parsed, so that a huge file does not keep one task busy alone.
     """
-    is_large = F.col("is_large")
-    unparsed = _explode_lines(
-        files.withColumn("is_large", F.octet_length("csv_text") > large_file_bytes)
-    )
-    lines = unparsed.where(~is_large).unionByName(
-        unparsed.where(is_large).repartition("file_id", "line_no")
-    )
+    lines = _spread_lines(files, block_lines)
     n_fields = F.size("fields")
     n_expected = F.when(F.col("has_header"), F.col("width")).otherwise(len(HEADER_LABELS))
     defect = (
@@ -83,7 +77,7 @@ def newest_versions(files: DataFrame) -> DataFrame:
     return keep_last(versions, ["file_name"], F.struct("landed_at", "file_id")).select("file_id")
 
 
-def _explode_lines(files: DataFrame) -> DataFrame:
+def _spread_lines(files: DataFrame, block_lines: int) -> DataFrame:
     """Unparsed data lines, each with the little that it needs to know of its header."""
     has_header = F.col("has_header")
     layout = {
@@ -91,12 +85,16 @@ def _explode_lines(files: DataFrame) -> DataFrame:
         for usual_position, (label, name) in enumerate(HEADER_LABELS.items(), start=1)
     }
     layout["width"] = F.size("labels")
-    line_no = F.col("index") + 1
+    line_no = F.col("block_no") * block_lines + F.col("index") + 1
+    starts = F.sequence(F.lit(1), F.array_size("lines"), F.lit(block_lines))
+    blocks = F.transform(starts, lambda start: F.slice("lines", start, block_lines))
     return (
         with_first_line(files)
         .withColumns(layout)
-        .withColumn("first_line_no", first_line_no("csv_text"))
-        .select("*", F.posexplode_outer(split_lines("csv_text")).alias("index", "line_text"))
+        .withColumns({"first_line_no": first_line_no("csv_text"), "lines": split_lines("csv_text")})
+        .select("*", F.posexplode_outer(blocks).alias("block_no", "block"))
+        .repartition("file_id", "block_no")
+        .select("*", F.posexplode_outer("block").alias("index", "line_text"))
         .where(has_content("line_text") & ~(has_header & (line_no == F.col("first_line_no"))))
         .select(
             *files.drop("csv_text").columns,

@@ -52,7 +52,6 @@ def compare_versions(files: DataFrame) -> DataFrame:
     """Per file that replaces another of its name, how the player keys of their lines differ.
 
     A new version replaces all rows of the old, so one that was cut short loses players silently.
-    Files that have only one version are not parsed.
     """
 
     def line_up(versions: DataFrame, add_running: AddRunning) -> DataFrame:
@@ -68,7 +67,9 @@ def compare_versions(files: DataFrame) -> DataFrame:
     sides = pairs.withColumn("file_id", F.explode(F.array("old_id", "new_id")))
     in_old, in_new = F.col("in_old"), F.col("in_new")
     players = (
-        usable_lines(files.join(sides, ["file_name", "file_id"]))
+        usable_lines(files)
+        .select("file_id", *PLAYER_KEY)
+        .join(sides, "file_id")
         .groupBy(*pair, *PLAYER_KEY)
         .agg(
             F.some(F.col("file_id") == F.col("old_id")).alias("in_old"),

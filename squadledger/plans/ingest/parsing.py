@@ -35,14 +35,15 @@ def csv_header_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_bad_line_quarantine(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Split all data lines into the tables ``sound`` and ``quarantine``, and return the latter.
+    """Split all data lines into a table of sound lines and a quarantine, and return the latter.
 
-    A line with too few or too many fields would otherwise load as cut or shifted values.
+    A line with too few or too many fields would otherwise load as cut or shifted values. One pass
+    writes both tables, as the folders ``table=sound`` and ``table=quarantine``.
     """
     output_dir = output_folder(spark, output_dir, "csv_bad_line_quarantine")
-    sound, malformed = separate_bad_lines(read_roster_files(spark, tables_dir))
-    write_table(sound, f"{output_dir}/sound")
-    return write_table(malformed, f"{output_dir}/quarantine")
+    lines = sort_out_lines(read_roster_files(spark, tables_dir))
+    stored = write_table(lines, output_dir, partition_by="table")
+    return stored.where(F.col("table") == "quarantine").drop("table", *PLAYER_COLUMNS)
 
 
 def infer_types(files: DataFrame) -> DataFrame:
@@ -89,13 +90,15 @@ def check_headers(files: DataFrame) -> DataFrame:
     return drift.withColumn("conforms", conforms)
 
 
-def separate_bad_lines(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The sound lines as raw columns, and the others unchanged with their ``reason``."""
-    lines = data_lines(files)
+def sort_out_lines(files: DataFrame) -> DataFrame:
+    """Each line with its ``table``: sound ones as raw columns, others as text with a ``reason``."""
     is_sound = F.col("defect").isNull()
-    return (
-        lines.where(is_sound).select("file_id", "line_no", *PLAYER_COLUMNS),
-        lines.where(~is_sound).select(
-            "file_id", "line_no", F.col("defect").alias("reason"), "n_fields", "line_text"
-        ),
+    return data_lines(files).select(
+        "file_id",
+        "line_no",
+        *[F.when(is_sound, F.col(name)).alias(name) for name in PLAYER_COLUMNS],
+        F.col("defect").alias("reason"),
+        "n_fields",
+        F.when(~is_sound, F.col("line_text")).alias("line_text"),
+        F.when(is_sound, "sound").otherwise("quarantine").alias("table"),
     )

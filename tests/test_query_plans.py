@@ -2,16 +2,18 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from squadledger.operators.cleaning import clean, known
 from squadledger.operators.merge import merge_salaries, merged_totals
 from squadledger.operators.ranking import top_groups
+from squadledger.plans.ingest.parsing import csv_header_ingest, sort_out_lines
 from squadledger.plans.quality.cleaning import clean_players
 from squadledger.plans.quality.lookup import enrich_continent
 from squadledger.plans.rankings.leaders import top_players_per_country
 from squadledger.plans.rankings.views import sql_view_continent_scores
-from squadledger.sources.tables import read_players, read_salary_updates
+from squadledger.sources.tables import read_players, read_roster_files, read_salary_updates
 from tests.support.compare import plan_of
 
 
@@ -47,9 +49,19 @@ def test_sql_on_the_view_reads_only_the_columns_it_needs(spark, sample_tables):
     assert "ReadSchema: struct<player_name:string,nationality:string,score:string>" in plan
 
 
-def test_a_top_list_of_the_merged_roster_needs_neither_join_nor_sort(spark, sample_tables):
+def test_roster_files_are_scanned_and_parsed_once(spark, sample_tables):
+    quarantined = sort_out_lines(read_roster_files(spark, sample_tables))
+    for result in (csv_header_ingest(spark, sample_tables), quarantined):
+        assert steps_of(result).count("Scan") == 1
+        assert plan_of(result).count("split(line_text") == 1
+        (shuffled,) = re.findall(r"^\(\d+\) Exchange\nInput (.*)", plan_of(result), re.MULTILINE)
+        assert "csv_text" not in shuffled and "lines" not in shuffled
+
+
+@pytest.mark.parametrize("metric", ["value", "salary_after"])
+def test_a_top_list_of_the_merged_roster_needs_neither_join_nor_sort(spark, sample_tables, metric):
     sides = (clean(read(spark, sample_tables)) for read in (read_players, read_salary_updates))
-    steps = steps_of(top_groups(merged_totals(*sides), "club", 5, worth=F.sum("value")))
+    steps = steps_of(top_groups(merged_totals(*sides), "club", 5, worth=F.sum(metric)))
     assert steps.count("Exchange") == 2 and "TakeOrderedAndProject" in steps
     assert not any("Join" in step or "Sort" in step for step in steps)
 

@@ -16,11 +16,13 @@ from squadledger.catalog import batch_jobs, job_options, stores_output
 from squadledger.locations import OutputOverInputError, require_apart
 from squadledger.plans.rankings.views import query_roster
 from squadledger.plans.reports.legacy_report import run_legacy_report
+from squadledger.plans.reports.merged_roster import merged_roster_sql
 from squadledger.plans.reports.player_report import run_player_report
 from squadledger.session import build_session
 from squadledger.sinks.files import write_table
 from squadledger.sources import feeds
 from squadledger.sources.csv_files import MissingColumnsError
+from squadledger.sources.csv_records import MalformedCsvError
 from squadledger.sources.tables import read_countries, read_players, table_paths
 from squadledger.streaming.feed_control import DailyUpdateTotals, UpdateDedup
 from squadledger.streaming.players import ContinentExport, CountryLeaderboard
@@ -38,6 +40,12 @@ STREAMS = {
     "file_ingest": (FileIngest, schemas.ROSTER_FILES),
 }
 _NEED_COUNTRIES = (DailyUpdateTotals, ContinentExport)
+_USER_ERRORS = (
+    argparse.ArgumentError,
+    MalformedCsvError,
+    MissingColumnsError,
+    OutputOverInputError,
+)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -57,7 +65,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         try:
             _protect_inputs(spark, args)
             result = args.action(spark, args)
-        except (MissingColumnsError, OutputOverInputError, argparse.ArgumentError) as error:
+        except _USER_ERRORS as error:
             print(f"squadledger: {error}", file=sys.stderr)
             return 2
         if args.save:
@@ -73,22 +81,23 @@ def _protect_inputs(spark: SparkSession, args: argparse.Namespace) -> None:
     inputs = given("players", "countries", "updates", "revised", "feed")
     inputs += [path for folder in given("tables") for path in table_paths(folder)]
     # Reports and streams do not replace their --output, but only write within it.
-    replaced = given("save", "output") if args.command == "run" else given("save")
+    replaced = given("save", "output") if args.command == "run" else given("save", "merged")
     require_apart(spark, inputs, replaced)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     outputs = [f"{args.output}/{name}" for name in ("roster", "rankings", "audit")]
-    return run_player_report(
-        spark, args.players, args.countries, args.updates, *outputs, dict(args.label), args.undated
-    )
+    inputs = args.players, args.countries, args.updates
+    options = dict(args.label), args.undated, args.multiline
+    rankings = run_player_report(spark, *inputs, *outputs, *options)
+    return spark.sql(args.sql) if args.sql else rankings
 
 
 def _legacy_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     outputs = [f"{args.output}/{name}" for name in ("enriched", "merged", "rankings")]
-    return run_legacy_report(
-        spark, args.players, args.countries, args.revised, *outputs, dict(args.label)
-    )
+    inputs = args.players, args.countries, args.revised
+    rankings = run_legacy_report(spark, *inputs, *outputs, dict(args.label), args.multiline)
+    return spark.sql(args.sql) if args.sql else rankings
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -107,6 +116,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.merged:
+        return merged_roster_sql(spark, args.tables, args.merged, args.text)
     return query_roster(spark, args.tables, args.text)
 
 
@@ -151,6 +162,8 @@ def _parser() -> argparse.ArgumentParser:
         either.add_argument("--players", required=True, help="the roster, CSV with a header")
         either.add_argument("--countries", required=True, help="the lookup, CSV without one")
         either.add_argument("--output", required=True, help="the folder for all outputs")
+        either.add_argument("--multiline", action="store_true", help="values may hold line breaks")
+        either.add_argument("--sql", help="show this query on the report's view, not the rankings")
         either.add_argument(
             "--label",
             nargs=2,
@@ -176,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = command("sql", _sql, "SQL text on the view 'roster'")
     sql.add_argument("text")
+    sql.add_argument("--merged", metavar="DIR", help="store 'merged_roster' here and query that")
     sql.add_argument("--tables", required=True, help=tables_help)
 
     stream = command("stream", _stream, "one streaming job")

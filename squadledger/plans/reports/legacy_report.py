@@ -18,12 +18,13 @@ from squadledger.operators.cleaning import clean
 from squadledger.operators.enrichment import with_raw_continent
 from squadledger.operators.merge import merge_revised
 from squadledger.plans.reports.headlines import headline_folders, publish_headlines, read_headlines
+from squadledger.schemas import REVISED_PLAYERS
 from squadledger.sinks.files import write_csv
 from squadledger.sources.csv_files import read_csv_output
 from squadledger.sources.csv_inputs import read_countries_csv, read_players_csv, read_revised_csv
-from squadledger.workspace import held
+from squadledger.workspace import materialize, scratch_space
 
-MERGED_VIEW = "merged_roster"
+LEGACY_VIEW = "legacy_roster"
 
 
 def run_legacy_report(
@@ -35,27 +36,31 @@ def run_legacy_report(
     merged_dir: str,
     rankings_dir: str,
     labels: Mapping[str, str] | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Enrich, merge, clean and rank three CSV inputs under the legacy rules.
 
     Replaces the per-continent export, the merged table and the four ranking files, and leaves the
-    cleaned table as the view ``merged_roster``. ``labels`` maps unusual header labels to columns.
+    cleaned table as the view ``legacy_roster``. ``labels`` maps unusual header labels to columns,
+    and ``multiline`` declares that values may hold line breaks.
     """
     inputs = [players_csv, countries_csv, revised_csv]
     require_apart(spark, inputs, [enriched_dir, merged_dir, *headline_folders(rankings_dir)])
-    players = read_players_csv(spark, players_csv, labels)
-    countries = read_countries_csv(spark, countries_csv)
-    revised = read_revised_csv(spark, revised_csv, labels)
+    players = read_players_csv(spark, players_csv, labels, multiline=multiline)
+    countries = read_countries_csv(spark, countries_csv, multiline=multiline)
+    revised = read_revised_csv(spark, revised_csv, labels, multiline=multiline)
 
-    with held(with_raw_continent(players, countries)) as enriched:
+    # Each input is parsed once. From the stored stages, every step reads only the columns it needs.
+    with scratch_space(spark):
+        enriched = materialize(with_raw_continent(players, countries))
         write_csv(enriched, enriched_dir, partition_by="continent")
-        merged = _store(merge_revised(enriched, revised), merged_dir)
+        changes = materialize(revised.select(*REVISED_PLAYERS.names))
+        merged = materialize(merge_revised(enriched, changes))
+        published = _store(merged, merged_dir, multiline=multiline)
+        income, club_worth = total("market_value"), F.max("market_value")
+        publish_headlines(_clean(merged), rankings_dir, income=income, club_worth=club_worth)
 
-    cleaned = clean(merged, market_value=parse_legacy_amount, salary=parse_legacy_amount)
-    cleaned.createOrReplaceTempView(MERGED_VIEW)
-    publish_headlines(
-        cleaned, rankings_dir, income=total("market_value"), club_worth=F.max("market_value")
-    )
+    _clean(published).createOrReplaceTempView(LEGACY_VIEW)
     return read_headlines(spark, rankings_dir)
 
 
@@ -65,13 +70,15 @@ def export_by_continent(
     countries_csv: str,
     output_dir: str,
     labels: Mapping[str, str] | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Write the raw players with their raw continent as CSV, one folder per continent."""
     require_apart(spark, [players_csv, countries_csv], [output_dir])
     enriched = with_raw_continent(
-        read_players_csv(spark, players_csv, labels), read_countries_csv(spark, countries_csv)
+        read_players_csv(spark, players_csv, labels, multiline=multiline),
+        read_countries_csv(spark, countries_csv, multiline=multiline),
     )
-    return _store(enriched, output_dir, partition_by="continent")
+    return _store(enriched, output_dir, multiline=multiline, partition_by="continent")
 
 
 def export_revised_merge(
@@ -80,13 +87,21 @@ def export_revised_merge(
     revised_csv: str,
     output_dir: str,
     labels: Mapping[str, str] | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Merge a later CSV export into the raw players, its salaries winning, and write CSV."""
     require_apart(players.sparkSession, [revised_csv], [output_dir])
-    revised = read_revised_csv(players.sparkSession, revised_csv, labels)
-    return _store(merge_revised(with_raw_continent(players, countries), revised), output_dir)
+    revised = read_revised_csv(players.sparkSession, revised_csv, labels, multiline=multiline)
+    merged = merge_revised(with_raw_continent(players, countries), revised)
+    return _store(merged, output_dir, multiline=True)
+
 
+def _clean(merged: DataFrame) -> DataFrame:
+    return clean(merged, market_value=parse_legacy_amount, salary=parse_legacy_amount)
 
-def _store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+
+def _store(
+    rows: DataFrame, path: str, *, multiline: bool, partition_by: str | None = None
+) -> DataFrame:
     write_csv(rows, path, partition_by=partition_by)
-    return read_csv_output(rows.sparkSession, path, rows.schema)
+    return read_csv_output(rows.sparkSession, path, rows.schema, multiline=multiline)

@@ -3,22 +3,28 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from squadledger.functions.money import total
 from squadledger.locations import require_apart
-from squadledger.operators.cleaning import clean_columns, is_named
+from squadledger.operators.cleaning import clean, clean_columns, is_named
 from squadledger.operators.enrichment import with_continent
-from squadledger.operators.merge import merge_salaries
+from squadledger.operators.further_columns import FurtherColumns
 from squadledger.plans.reports.headlines import headline_folders, publish_headlines, read_headlines
-from squadledger.schemas import ENRICHED_ROSTER, PLAYER_COLUMNS
+from squadledger.plans.reports.merged_roster import MERGED_VIEW, merge_roster
+from squadledger.schemas import PLAYER_COLUMNS
 from squadledger.sinks.files import publish_csv, write_table
 from squadledger.sinks.stages import Stages
-from squadledger.sources.csv_inputs import read_countries_csv, read_players_csv, read_updates_csv
-from squadledger.workspace import held
+from squadledger.sources.csv_inputs import (
+    UPDATE_ORDER,
+    read_countries_csv,
+    read_players_csv,
+    read_updates_csv,
+)
+from squadledger.workspace import materialize, scratch_space
 
 logger = logging.getLogger(__name__)
 
@@ -35,60 +41,68 @@ def run_player_report(
     audit_dir: str,
     labels: Mapping[str, str] | None = None,
     undated_updates: bool = False,
+    multiline: bool = False,
 ) -> DataFrame:
     """Clean three CSV inputs, merge the latest salaries, and publish the four rankings.
 
-    Writes the merged roster as Parquet with one folder per continent, each ranking as one CSV
-    file, and an audit of dropped rows and unreadable amounts. An input that lacks a column stops
-    the run before anything is written. A restart keeps the outputs that were finished from the
-    same input files. ``labels`` maps unusual header labels to columns, and ``undated_updates``
-    accepts a one-off change set without ids and times.
+    Writes the merged roster, further columns included, as Parquet with one folder per continent,
+    and leaves it as the view ``merged_roster``. Each ranking becomes one CSV file, and so does an
+    audit of dropped rows and of unreadable amounts, ids and times. An input that lacks a column
+    stops the run before anything is written. A restart keeps the outputs that were finished from
+    the same input files.
+
+    ``labels`` maps unusual header labels to columns, ``undated_updates`` accepts a one-off change
+    set without ids and times, and ``multiline`` declares that values may hold line breaks.
     """
     inputs = [players_csv, countries_csv, updates_csv]
     require_apart(spark, inputs, [roster_dir, audit_dir, *headline_folders(rankings_dir)])
-    players = read_players_csv(spark, players_csv, labels)
-    countries = read_countries_csv(spark, countries_csv)
-    updates = read_updates_csv(spark, updates_csv, labels, undated=undated_updates)
-    stages = Stages(spark, inputs, [labels, undated_updates])
+    players = read_players_csv(spark, players_csv, labels, multiline=multiline)
+    countries = read_countries_csv(spark, countries_csv, multiline=multiline)
+    updates = read_updates_csv(
+        spark, updates_csv, labels, undated=undated_updates, multiline=multiline
+    ).select(*PLAYER_COLUMNS, *UPDATE_ORDER, *[f"has_{name}" for name in UPDATE_ORDER])
+    further = FurtherColumns(players)
+    players = further.set_aside(players)
 
     def merge() -> None:
-        with (
-            held(_typed(players, "row_id")) as listed,
-            held(_typed(updates, "update_id", "issued_at")) as changes,
-        ):
-            audit = _audit("players", listed).unionByName(_audit("salary_updates", changes))
-            for line in publish_csv(audit, audit_dir).collect():
-                logger.info("Input audit: %s", line.asDict())
-            merged = merge_salaries(listed.where(is_named()), changes.where(is_named()))
-            enriched = with_continent(merged, countries).select(*ENRICHED_ROSTER.names)
-            write_table(enriched, roster_dir, partition_by="continent")
+        listed, players_audit = _stage("players", players)
+        changes, updates_audit = _stage("salary_updates", updates)
+        publish_csv(_audit_table(spark, [players_audit, updates_audit]), audit_dir)
+        merged = further.restore(merge_roster(listed, changes, countries))
+        write_table(merged, roster_dir, partition_by="continent")
 
     def rank() -> None:
-        roster = spark.read.schema(ENRICHED_ROSTER).parquet(roster_dir)
         publish_headlines(
             roster, rankings_dir, income=total("salary"), club_worth=total("market_value")
         )
 
-    stages.run(merge, audit_dir, roster_dir)
-    stages.run(rank, *headline_folders(rankings_dir))
+    stages = Stages(spark, inputs, [labels, undated_updates, multiline])
+    stored_schema = further.restore(with_continent(clean(players), countries)).schema
+    with scratch_space(spark):
+        stages.run(merge, audit_dir, roster_dir)
+        roster = spark.read.schema(stored_schema).parquet(roster_dir)
+        stages.run(rank, *headline_folders(rankings_dir))
+    roster.createOrReplaceTempView(MERGED_VIEW)
     return read_headlines(spark, rankings_dir)
 
 
-def _typed(rows: DataFrame, *ids: str) -> DataFrame:
-    """All rows cleaned, remembering which amounts were given at all."""
-    given = [F.col(name).isNotNull().alias(f"has_{name}") for name in _AMOUNTS]
-    return clean_columns(rows.select(*ids, *PLAYER_COLUMNS, *given))
-
-
-def _audit(source: str, typed: DataFrame) -> DataFrame:
-    return typed.agg(
-        F.lit(source).alias("source"),
-        F.count("*").alias("n_rows"),
-        F.count_if(~is_named()).alias("n_dropped"),
-        *[
-            F.count_if(is_named() & F.col(f"has_{name}") & F.col(name).isNull()).alias(
-                f"n_unreadable_{name}"
-            )
-            for name in _AMOUNTS
-        ],
-    )
+def _stage(source: str, rows: DataFrame) -> tuple[DataFrame, dict[str, object]]:
+    """Parse and clean an input once, into a stored table, and take its audit from that pass."""
+    flags = {name: f"has_{name}" for name in (*_AMOUNTS, *UPDATE_ORDER)}
+    typed = clean_columns(rows.withColumns({flags[name]: F.isnotnull(name) for name in _AMOUNTS}))
+    counts = {"n_rows": F.lit(True), "n_dropped": ~is_named()}
+    for name, flag in flags.items():
+        is_lost = is_named() & F.col(flag) & F.isnull(name)
+        counts[f"n_unreadable_{name}"] = is_lost if flag in typed.columns else F.lit(False)
+
+    observed = Observation()
+    counted = typed.observe(observed, *[F.count_if(c).alias(name) for name, c in counts.items()])
+    staged = materialize(counted.where(is_named()).drop(*flags.values()))
+    audit = {"source": source} | {name: observed.get[name] for name in counts}
+    logger.info("Input audit: %s", audit)
+    return staged, audit
+
+
+def _audit_table(spark: SparkSession, audits: Sequence[Mapping[str, object]]) -> DataFrame:
+    lines = [F.struct(*[F.lit(v).alias(name) for name, v in audit.items()]) for audit in audits]
+    return spark.range(1).select(F.inline(F.array(*lines)))

@@ -20,6 +20,7 @@ def write_csv(
     """
     writer = rows.write.mode("overwrite").options(
         header=header,
+        lineSep="\n",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",

@@ -1,26 +1,23 @@
-"""Read a CSV file, or the folder of part files that an earlier job left."""
+"""Read a CSV file, or the folder of part files that an earlier job left.
+
+``multiline`` declares that values may hold line breaks; ``csv_records`` says what follows from it.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from squadledger.schemas import HEADER_LABELS, TEXT
+from squadledger.schemas import HEADER_LABELS
+from squadledger.sources.csv_records import MISSHAPEN, read_fields, read_records, reader_options
 
 # Spark reads "" as null unless some other text stands for null. Cleaned text has no white space,
 # so this one cannot occur in it.
 _NEVER_A_CLEANED_VALUE = "no value"
 
-LARGE_FILE_SETTING = "spark.squadledger.largeCsvBytes"
-DEFAULT_LARGE_FILE_BYTES = 1 << 30
-
-# A line on which every quote that opens a field also closes it.
-_FIELD = r'(?>"(?:[^"\\]++|\\.|"")*+"|(?!")[^,]*+)'
-_WHOLE_RECORD = rf"(?s)^{_FIELD}(?:,{_FIELD})*+\z"
-
 
 class MissingColumnsError(ValueError):
     """An input lacks a column that the job needs."""
@@ -31,36 +28,14 @@ class MissingColumnsError(ValueError):
         )
 
 
-def _reader(spark: SparkSession, *, header: bool, split: bool) -> DataFrameReader:
-    """Spark can either ``split`` a file among tasks or read line breaks in values, not both."""
-    return spark.read.options(header=header, multiLine=not split, enforceSchema=False)
-
-
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether a file is too large for one task, and no value in the input holds a line break.
-
-    The listing answers the first question. Only then does a parallel scan answer the second.
-    """
-    large_bytes = int(spark.conf.get(LARGE_FILE_SETTING, str(DEFAULT_LARGE_FILE_BYTES)))
-    lines, line = spark.read.text(path), F.col("value")
-    if lines.where(F.col("_metadata.file_size") > large_bytes).isEmpty():
-        return False
-    return lines.where(line.contains('"') & ~line.rlike(_WHOLE_RECORD)).isEmpty()
-
-
 def _column_names(
     header: Sequence[str], wanted: Collection[str], labels: Mapping[str, str]
 ) -> list[str]:
     """Rename the first label that means each wanted column. All others keep their own."""
-    folded = ["".join(label.lower().split()) for label in header]
-    meanings = [labels.get(raw) or HEADER_LABELS.get(key, key) for raw, key in zip(header, folded)]
-    # Senders call the rating after whoever awards it, as in "Scout Score".
-    ratings = [meaning for meaning in meanings if meaning.endswith("score")]
-    if len(ratings) == 1 and ratings[0] not in wanted:
-        meanings[meanings.index(ratings[0])] = "score"
-
     names: list[str] = []
-    for position, (label, meaning) in enumerate(zip(header, meanings), start=1):
+    for position, filed in enumerate(header, start=1):
+        label, folded = filed.removesuffix("\r"), "".join(filed.lower().split())
+        meaning = labels.get(label) or HEADER_LABELS.get(folded, folded)
         if meaning not in wanted:
             names.append(label)
         else:
@@ -75,65 +50,83 @@ def read_csv_by_header(
     *,
     optional: Collection[str] = (),
     labels: Mapping[str, str] | None = None,
+    multiline: bool = False,
+    mark_given: Collection[str] = (),
 ) -> DataFrame:
     """Read CSV with a header. Without a schema all columns are text under their own labels.
 
     With a schema, its columns are found by label wherever the header has them, and come first.
     Further columns follow as text. A label may be the column's name, a usual one such as
-    ``Value``, or any that ``labels`` maps to the name; the only label that ends in ``Score`` is the
-    score. Absent ``optional`` columns are null, and any other absent column raises
-    ``MissingColumnsError``. A part file whose header differs from the others fails the scan rather
-    than giving shifted values.
-    """
-    reader = _reader(spark, header=True, split=_should_split(spark, path))
-    as_text = reader.csv(path)
-    if schema is None:
-        return as_text
+    ``Value``, or any that ``labels`` maps to the name. Absent ``optional`` columns are null, and
+    any other absent column raises ``MissingColumnsError``. A part file whose header differs from
+    the others fails the scan rather than giving shifted values.
 
-    header = as_text.columns
-    types = {field.name: field.dataType for field in schema}
+    A value that does not fit its type becomes null. To tell it from an empty one, each column in
+    ``mark_given`` gets a flag ``has_<name>``.
+    """
+    reader = spark.read.options(**reader_options(header=True, multiline=multiline))
+    header = reader.csv(path).columns
+    types = {field.name: field.dataType for field in schema or ()}
     names = _column_names(header, types, labels or {})
     missing = [name for name in types if name not in names and name not in optional]
     if missing:
         raise MissingColumnsError(path, missing, header)
 
-    as_filed = [StructField(label, types.get(name, TEXT)) for name, label in zip(names, header)]
-    rows = reader.schema(StructType(as_filed)).csv(path).toDF(*names)
-    declared = [n if n in names else F.lit(None).cast(kind).alias(n) for n, kind in types.items()]
-    return rows.select(*declared, *[f"`{name}`" for name in names if name not in types])
+    fields = read_fields(spark, path, header, header=True, multiline=multiline)
+    text = dict.fromkeys(types, F.lit(None)) | dict(zip(names, map(F.col, fields.columns)))
+    return fields.select(
+        *[text[name].try_cast(kind).alias(name) for name, kind in types.items()],
+        *[text[name].alias(name) for name in names if name not in types],
+        *[text[name].isNotNull().alias(f"has_{name}") for name in mark_given],
+    )
 
 
 def read_csv_by_position(
-    spark: SparkSession, path: str, columns: StructType | Sequence[str] = ()
+    spark: SparkSession,
+    path: str,
+    columns: StructType | Sequence[str] = (),
+    *,
+    multiline: bool = False,
 ) -> DataFrame:
-    """Read CSV without a header, skipping blank lines.
+    """Read CSV without a header, skipping lines of only white space.
 
     A schema names and types the columns by position. Given only names, or nothing, Spark infers
     the types at the price of one more pass; unnamed columns are called ``_c0``, ``_c1`` and so on.
+    A ``multiline`` file needs a schema, against which its records are checked.
     """
-    reader = _reader(spark, header=False, split=_should_split(spark, path))
     if isinstance(columns, StructType):
-        return reader.schema(columns).csv(path)
-    inferred = reader.option("inferSchema", True).csv(path)
+        fields = read_fields(spark, path, columns.names, header=False, multiline=multiline)
+        typed = [F.col(name).try_cast(c.dataType) for name, c in zip(fields.columns, columns)]
+        return fields.select(*typed).toDF(*columns.names)
+    if multiline:
+        raise ValueError("Reading multiline CSV without a header needs a schema.")
+    inferred = spark.read.csv(path, inferSchema=True)
     return inferred.toDF(*columns) if columns else inferred
 
 
-def require_positions(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Raise ``MissingColumnsError`` if CSV without a header starts with too few fields."""
-    found = _reader(spark, header=False, split=False).csv(path).columns
-    if 0 < len(found) < len(schema):
+def require_positions(
+    spark: SparkSession, path: str, schema: StructType, *, multiline: bool = False
+) -> None:
+    """Raise ``MissingColumnsError`` if the first record of CSV without a header is too short."""
+    first = read_records(spark, path, schema.names, header=False, multiline=multiline).first()
+    if first and first[MISSHAPEN] and len(found := first[MISSHAPEN].split(",")) < len(schema):
         raise MissingColumnsError(path, schema.names[len(found) :], found)
 
 
 def read_csv_output(
-    spark: SparkSession, path: str, schema: StructType, *, cleaned: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    *,
+    cleaned: bool = False,
+    multiline: bool = True,
 ) -> DataFrame:
     """Read back what the CSV sinks wrote, including a column that names the folders.
 
-    Raw text never is empty, but may hold line breaks. ``cleaned`` text holds none, but may be
-    empty, and then stays distinct from null.
+    Raw text never is empty, but may hold line breaks unless ``multiline`` says that it has none.
+    ``cleaned`` text holds none, but may be empty, and then stays distinct from null.
     """
-    reader = _reader(spark, header=True, split=cleaned).schema(schema)
+    reader = spark.read.options(**reader_options(header=True, multiline=multiline and not cleaned))
     if cleaned:
         reader = reader.option("nullValue", _NEVER_A_CLEANED_VALUE)
-    return reader.csv(path)
+    return reader.schema(schema).csv(path)

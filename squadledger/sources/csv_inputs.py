@@ -1,4 +1,7 @@
-"""The report's inputs as CSV. Each reader raises ``MissingColumnsError`` at once if it must."""
+"""The report's inputs as CSV. Each reader raises ``MissingColumnsError`` at once if it must.
+
+Every line is a record, unless ``multiline`` declares that values may hold line breaks.
+"""
 
 from __future__ import annotations
 
@@ -18,36 +21,58 @@ from squadledger.sources.csv_files import (
 
 Labels = Mapping[str, str] | None
 
+# The columns that decide which update wins.
+UPDATE_ORDER = ("update_id", "issued_at")
+
 _ROSTER = schemas.schema_of(row_id=LongType(), **schemas.RAW_FIELDS)
 
 
-def read_players_csv(spark: SparkSession, path: str, labels: Labels = None) -> DataFrame:
+def read_players_csv(
+    spark: SparkSession, path: str, labels: Labels = None, *, multiline: bool = False
+) -> DataFrame:
     """A roster with a header: the seven player columns, perhaps ``row_id``, and any others."""
-    return read_csv_by_header(spark, path, _ROSTER, optional=["row_id"], labels=labels)
+    return read_csv_by_header(
+        spark, path, _ROSTER, optional=["row_id"], labels=labels, multiline=multiline
+    )
 
 
-def read_countries_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_countries_csv(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
     """The lookup, which has no header: continent first, then country."""
-    require_positions(spark, path, schemas.COUNTRIES)
-    return read_csv_by_position(spark, path, schemas.COUNTRIES)
+    require_positions(spark, path, schemas.COUNTRIES, multiline=multiline)
+    return read_csv_by_position(spark, path, schemas.COUNTRIES, multiline=multiline)
 
 
-def read_revised_csv(spark: SparkSession, path: str, labels: Labels = None) -> DataFrame:
+def read_revised_csv(
+    spark: SparkSession, path: str, labels: Labels = None, *, multiline: bool = False
+) -> DataFrame:
     """A later export with a header: the seven player columns and the continent."""
-    return read_csv_by_header(spark, path, schemas.REVISED_PLAYERS, labels=labels)
+    return read_csv_by_header(
+        spark, path, schemas.REVISED_PLAYERS, labels=labels, multiline=multiline
+    )
 
 
 def read_updates_csv(
-    spark: SparkSession, path: str, labels: Labels = None, *, undated: bool = False
+    spark: SparkSession,
+    path: str,
+    labels: Labels = None,
+    *,
+    undated: bool = False,
+    multiline: bool = False,
 ) -> DataFrame:
     """Salary updates with a header: the seven player columns, ``update_id`` and ``issued_at``.
 
-    An ``undated`` change set needs only the seven. Its rows have no order of their own, so of
-    several salaries for one player the highest is taken as the latest.
+    An unreadable id or time is null; ``has_update_id`` and ``has_issued_at`` say if one was given.
+    An ``undated`` change set needs only the seven columns. Its rows have no order of their own, so
+    of several salaries for one player the highest is taken as the latest.
     """
-    optional = ("received_at", "update_id", "issued_at") if undated else ("received_at",)
     updates = read_csv_by_header(
-        spark, path, schemas.SALARY_UPDATES, optional=optional, labels=labels
+        spark,
+        path,
+        schemas.SALARY_UPDATES,
+        optional=("received_at", *UPDATE_ORDER) if undated else ("received_at",),
+        labels=labels,
+        multiline=multiline,
+        mark_given=UPDATE_ORDER,
     )
     if not undated:
         return updates

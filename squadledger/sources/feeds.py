@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from squadledger.sources.csv_records import reader_options
+
 FILES_PER_BATCH = 1_000
 
 
@@ -18,9 +20,13 @@ def read_feed(
 def read_csv_feed(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Stream CSV files whose header names the schema's columns. Another header stops the stream."""
+    """Stream CSV files whose header names the schema's columns. Another header stops the stream.
+
+    Every line is a record, so a stray quote costs no other row. Land values that hold line breaks
+    as Parquet.
+    """
     reader = _reader(spark, files_per_batch).schema(schema)
-    return reader.csv(path, header=True, multiLine=True, enforceSchema=False)
+    return reader.options(**reader_options(header=True, multiline=False)).csv(path)
 
 
 def read_squad_list_feed(

@@ -19,6 +19,11 @@ def read_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read(spark, tables_dir, "players")
 
 
+def read_players_in_full(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The base roster with every further column that its files have, declared or not."""
+    return spark.read.parquet(f"{tables_dir}/players.parquet")
+
+
 def read_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lookup from country to continent, with its repeats and stray apostrophes."""
     return _read(spark, tables_dir, "countries")

@@ -8,7 +8,14 @@ from squadledger.cli import main
 from squadledger.schemas import SALARY_UPDATES
 from tests.support.by_hand import cleaned
 from tests.support.compare import assert_rows, files_under
-from tests.support.tables import HEADER, text_file, write_report_inputs, write_tables
+from tests.support.tables import (
+    HEADER,
+    player,
+    text_file,
+    update,
+    write_report_inputs,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -62,6 +69,18 @@ def test_sql_on_the_roster_view(run, sample_tables, ending):
     assert status == 0 and f"{len(cleaned(sample_tables, 'players'))}|" in shown
 
 
+def test_sql_on_the_merged_roster(run, tmp_path):
+    rows = {"players": [player(1)], "salary_updates": [update(1, salary="€7")]}
+    tables = write_tables(tmp_path / "tables", **rows)
+    query = "SELECT salary FROM merged_roster WHERE player_name = 'anabel'"
+    status, shown = run("sql", query, tables=tables, merged=tmp_path / "merged")
+    assert status == 0 and "7.00|" in shown
+
+    inputs = {k: path for k, path in write_report_inputs(tmp_path).items() if k != "revised"}
+    status, shown = run("report", "--multiline", output=tmp_path / "out", sql=query, **inputs)
+    assert status == 0 and "30000.00|" in shown
+
+
 @pytest.mark.parametrize(
     ("command", "unused"), [("report", "revised"), ("legacy-report", "updates")]
 )

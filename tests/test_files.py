@@ -9,10 +9,12 @@ from squadledger.operators.file_lines import data_lines
 from squadledger.sinks.files import publish_csv, write_csv
 from squadledger.sources import csv_files
 from squadledger.sources.csv_inputs import read_countries_csv, read_players_csv, read_updates_csv
+from squadledger.sources.csv_records import MalformedCsvError
+from squadledger.sources.feeds import read_csv_feed
 from squadledger.sources.tables import read_roster_files, read_salary_updates
-from tests.support.compare import assert_rows, bag
+from tests.support.compare import assert_rows, bag, largest_share
 from tests.support.settings import changed_settings
-from tests.support.tables import HEADER, frame, text_file
+from tests.support.tables import HEADER, frame, roster_file, text_file
 
 
 @pytest.mark.parametrize("partition_by", [None, "continent"])
@@ -28,13 +30,16 @@ def test_any_raw_text_survives_the_trip(spark, tmp_path, partition_by):
     table = frame(spark, rows, "first string, middle string, last string, continent string")
     write_csv(table, str(tmp_path), partition_by=partition_by)
     assert_rows(csv_files.read_csv_output(spark, str(tmp_path), table.schema), rows)
+    if not partition_by:
+        assert_rows(csv_files.read_csv_by_header(spark, str(tmp_path), multiline=True), rows)
 
 
 def test_times_keep_their_microseconds_in_any_zone(spark, cluster_like, messy_tables, tmp_path):
     updates = read_salary_updates(spark, messy_tables)
     write_csv(updates, str(tmp_path))
     times = ("update_id", "issued_at", "received_at")
-    assert bag(read_updates_csv(spark, str(tmp_path)), *times) == bag(updates, *times)
+    read_back = read_updates_csv(spark, str(tmp_path), multiline=True)
+    assert bag(read_back, *times) == bag(updates, *times)
 
 
 def test_a_report_is_one_file_in_which_empty_text_is_not_null(spark, tmp_path):
@@ -71,12 +76,12 @@ def test_of_two_labels_for_one_column_the_first_counts(spark, tmp_path):
     assert_rows(read_players_csv(spark, path).select("player_name"), [("Ana",)])
 
 
-def test_the_only_label_that_ends_in_score_is_the_score(spark, tmp_path):
-    header = HEADER.replace("Overall", "Scout")
+def test_a_label_is_not_taken_for_the_score_unless_the_caller_says_so(spark, tmp_path):
+    header = HEADER.replace("Overall", "Injury")
     path = text_file(tmp_path / "one.csv", header, "Ana,24,Norland,70,Rovers,€1M,€5K")
-    assert_rows(read_players_csv(spark, path).select("score"), [("70",)])
     with pytest.raises(csv_files.MissingColumnsError, match="score"):
-        read_players_csv(spark, text_file(tmp_path / "two.csv", f"{header},Fan Score"))
+        read_players_csv(spark, path)
+    assert_rows(read_players_csv(spark, path, {"Injury Score": "score"}).select("score"), [("70",)])
 
 
 def test_without_a_schema_all_columns_are_text(spark, tmp_path):
@@ -91,14 +96,21 @@ def test_a_part_file_with_another_header_fails_the_scan(spark, tmp_path):
         csv_files.read_csv_by_header(spark, str(tmp_path)).collect()
 
 
-def test_the_lookup_skips_blank_lines_and_keeps_quoted_commas(spark, tmp_path):
-    path = text_file(tmp_path / "lookup.csv", "", "EU',Norland", "", 'AS\',"Ostia, Upper"')
-    assert_rows(read_countries_csv(spark, path), [("EU'", "Norland"), ("AS'", "Ostia, Upper")])
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize("ending", ["", "\r"])
+def test_the_lookup_skips_blank_lines_and_keeps_quoted_commas(spark, tmp_path, multiline, ending):
+    lines = [" ", "\t", "", "EU',Norland", "  ", "", 'AS\',"Ostia, Upper"', " ,", ","]
+    path = text_file(tmp_path / "lookup.csv", *[line + ending for line in lines])
+    countries = read_countries_csv(spark, path, multiline=multiline)
+    assert_rows(countries, [("EU'", "Norland"), ("AS'", "Ostia, Upper"), (" ", None), (None, None)])
+    assert countries.count() == 4
 
 
-def test_the_lookup_may_start_with_a_value_that_spans_lines(spark, tmp_path):
-    path = text_file(tmp_path / "lookup.csv", '"EU', '",Norland')
-    assert_rows(read_countries_csv(spark, path), [("EU\n", "Norland")])
+@pytest.mark.parametrize("first", [("EU\n", "Norland"), ("EU'", "Aland\r"), ("\r\n", "Norland")])
+def test_the_lookup_may_start_with_a_value_that_spans_lines(spark, tmp_path, first):
+    path = text_file(tmp_path / "lookup.csv", '"{}","{}"'.format(*first), "EU',Spain", "SA',Peru")
+    countries = read_countries_csv(spark, path, multiline=True)
+    assert_rows(countries, [first, ("EU'", "Spain"), ("SA'", "Peru")])
 
 
 def test_types_are_inferred_for_columns_named_by_position(spark, tmp_path):
@@ -107,18 +119,61 @@ def test_types_are_inferred_for_columns_named_by_position(spark, tmp_path):
     assert csv_files.read_csv_by_position(spark, path, ["name", "age"]).columns == ["name", "age"]
 
 
-@pytest.mark.parametrize(("note", "is_split"), [('a, \\"b\\"', True), ("a\nb", False)])
-def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path, note, is_split):
-    lines = [f"{number},plain" for number in range(2_000)]
-    path = text_file(tmp_path / "large.csv", "id,note", *lines, f'2000,"{note}"')
-    settings = {csv_files.LARGE_FILE_SETTING: "4096", "spark.sql.files.maxPartitionBytes": "4096"}
-    with changed_settings(spark, settings):
+def roster_lines(ending=""):
+    return [f"Player {number},24,Norland,70,Rovers,€1M,€1K{ending}" for number in range(100)]
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize(("of_header", "of_rows"), [("\r", ""), ("", "\r"), ("\r", "\r")])
+def test_mixed_line_endings_cost_no_row(spark, tmp_path, multiline, of_header, of_rows):
+    path = text_file(tmp_path / "players.csv", HEADER + of_header, *roster_lines(of_rows))
+    assert bag(read_players_csv(spark, path, multiline=multiline), "salary") == {("€1K",): 100}
+
+
+@pytest.mark.parametrize("cut", ['Bo,31,Norland,70,"cut, here', 'Bo,31,Norland,70,Rovers,€1M,"€1K'])
+def test_an_unclosed_quote_spoils_only_its_line_or_stops_the_job(spark, tmp_path, cut):
+    lines = roster_lines()
+    path = text_file(tmp_path / "players.csv", HEADER, lines[0], cut, *lines[2:])
+    assert len(bag(read_players_csv(spark, path), "player_name")) == 100
+    with pytest.raises(MalformedCsvError, match="players.csv has an unclosed quote"):
+        read_players_csv(spark, path, multiline=True)
+
+
+@pytest.mark.parametrize("damaged", ['Bo,31,Norland,70,Rovers,€1M,"€1K', "Bo,31"])
+def test_two_unclosed_quotes_or_short_records_stop_a_multiline_scan(spark, tmp_path, damaged):
+    path = text_file(tmp_path / "players.csv", HEADER, *[*roster_lines(), damaged] * 2)
+    with pytest.raises(Exception, match="FAILED_READ_FILE|wrong number of fields"):
+        read_players_csv(spark, path, multiline=True).select("age").collect()
+
+
+def test_a_file_gives_the_same_rows_in_any_number_of_pieces(spark, tmp_path):
+    kinds = ["plain\r", '"a, \\"b\\""', '"cut, here\r\n  ']
+    lines = [f"{number},{kinds[number % 3]}" for number in range(3_000)]
+    path = text_file(tmp_path / "large.csv", "id,note\r", *lines)
+    expected = [(str(n), ["plain", 'a, "b"', "cut, here"][n % 3]) for n in range(3_000)]
+    assert_rows(csv_files.read_csv_by_header(spark, path), expected)
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         rows = csv_files.read_csv_by_header(spark, path)
-        assert (rows.rdd.getNumPartitions() > 1) == is_split
-        assert bag(rows, "note") == {("plain",): 2_000, (note.replace("\\", ""),): 1}
+        assert largest_share(rows) < 0.1
+        assert_rows(rows, expected)
+
 
+def test_a_csv_feed_loses_no_row_to_line_endings_or_quotes(spark, tmp_path):
+    lines = ['EU,"cut', "AS,Ostia\r", " ", "SA,Vel"]
+    text_file(tmp_path / "feed/a.csv", "continent,country\r", *lines)
+    writer = read_csv_feed(spark, str(tmp_path / "feed"), schemas.COUNTRIES).writeStream
+    writer = writer.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "state"))
+    writer.start(str(tmp_path / "out")).awaitTermination()
+    expected = [("EU", "cut"), ("AS", "Ostia"), ("SA", "Vel")]
+    assert_rows(spark.read.parquet(str(tmp_path / "out")), expected)
 
-def test_lines_of_large_roster_files_are_read_like_any_others(spark, messy_tables):
+
+def test_roster_files_give_the_same_lines_in_blocks_of_any_size(spark, messy_tables):
     files = read_roster_files(spark, messy_tables)
-    shuffled, in_place = data_lines(files, large_file_bytes=300), data_lines(files)
-    assert bag(shuffled.drop("fields")) == bag(in_place.drop("fields"))
+    in_pairs, whole = data_lines(files, block_lines=2), data_lines(files)
+    assert bag(in_pairs.drop("fields")) == bag(whole.drop("fields"))
+
+
+def test_a_huge_roster_file_is_parsed_by_many_tasks(spark, cluster_like):
+    files = frame(spark, [roster_file(1, HEADER, *roster_lines() * 400)], schemas.ROSTER_FILES)
+    assert largest_share(data_lines(files)) < 0.3

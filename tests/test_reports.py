@@ -6,16 +6,27 @@ from squadledger.locations import OutputOverInputError
 from squadledger.plans.reports import player_report
 from squadledger.plans.reports.headlines import HEADLINES
 from squadledger.plans.reports.legacy_report import (
-    MERGED_VIEW,
+    LEGACY_VIEW,
     export_by_continent,
     export_revised_merge,
     run_legacy_report,
 )
+from squadledger.plans.reports.master_roster import master_roster_build
+from squadledger.plans.reports.merged_roster import MERGED_VIEW
 from squadledger.sources.csv_files import MissingColumnsError
 from squadledger.sources.csv_inputs import read_countries_csv, read_players_csv
 from tests.support.compare import assert_rows, bag, files_under
 from tests.support.stops import Stop, stop
-from tests.support.tables import HEADER, text_file, write_report_inputs
+from tests.support.tables import (
+    HEADER,
+    person,
+    player,
+    roster_file,
+    text_file,
+    update,
+    write_report_inputs,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -58,13 +69,49 @@ def test_report_writes_roster_rankings_and_audit(spark, run_report, tmp_path):
     assert len(list(out.glob("roster/continent=*"))) == 3
     assert only_file(out / "rankings/top_club") == ["place,club,worth", "1,fcoré,11500000.00"]
     assert only_file(out / "audit") == [
-        "source,n_rows,n_dropped,n_unreadable_market_value,n_unreadable_salary",
-        "players,5,1,0,1",
-        "salary_updates,5,0,0,1",
+        "source,n_rows,n_dropped,n_unreadable_market_value,n_unreadable_salary"
+        ",n_unreadable_update_id,n_unreadable_issued_at",
+        "players,5,1,0,1,0,0",
+        "salary_updates,5,0,0,1,0,0",
     ]
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
+def test_the_merged_roster_keeps_further_columns_and_answers_sql(spark, run_report, tmp_path):
+    ana = "Ana Bel,24,Norland,70,FC Oré,€2.5M,€5K"
+    text_file(tmp_path / "players.csv", f"{HEADER},Shirt No.,outcome,Continent", f"{ana},9,a B,Mu")
+    run_report()
+    columns = "salary, `Shirt No.`, outcome, listed_Continent, continent"
+    asked = spark.sql(f"SELECT {columns} FROM {MERGED_VIEW} WHERE nationality = 'norland';")
+    assert_rows(asked, [(30_000, "9", "aB", "Mu", "EU"), (2_000, None, None, None, "EU")])
+    assert "Shirt No." in spark.read.parquet(str(tmp_path / "out/roster")).columns
+
+
+def test_unreadable_ids_and_times_are_audited(run_report, tmp_path):
+    stamps = ["1,2024-03-01", "2,last Tuesday", "3,", "four,31/02/2024"]
+    lines = [f"{stamp},Cy,28,Sudavia,90,Rovers,€10M,€4K" for stamp in stamps]
+    text_file(tmp_path / "updates.csv", f"update_id,issued_at,{HEADER}", *lines)
+    run_report()
+    assert only_file(tmp_path / "out/audit")[-1] == "salary_updates,4,0,0,0,1,2"
+
+
+def test_the_master_roster_takes_each_detail_from_the_first_source_that_has_it(spark, tmp_path):
+    tables = write_tables(
+        tmp_path / "tables",
+        salary_updates=[update(1, age="25", score=None, club=None, salary="N/A")],
+        revised_players=[person(score=s, club=None, salary=None) for s in ("72", "71")],
+        roster_files=[roster_file(1, HEADER, "Ana Bel,24,Norland,70,Rovers,€1M,€6K")],
+        players=[player(1, positions="C B"), player(2), player(3, player_name="Bo", salary=None)],
+        countries=[("EU'", "Norland")],
+    )
+    expected = [
+        ("anabel", 25, "norland", 72, "rovers", 1e6, 6_000, "CB", None, "EU", "roster_files", 4),
+        ("bo", 24, "norland", 70, "fcoré", 1e6, None, None, None, "EU", None, 0),
+    ]
+    assert_rows(master_roster_build(spark, tables, str(tmp_path / "out")), expected)
+    assert [folder.name for folder in tmp_path.glob("out/continent=*")] == ["continent=EU"]
+
+
 def test_a_restart_keeps_the_finished_roster(run_report, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(player_report, "publish_headlines", stop)
@@ -115,7 +162,7 @@ def test_legacy_report_doubles_players_and_loses_decimal_points(spark, inputs, t
 
     assert stale not in files_under(out)
     assert all(only_file(out / "rankings" / name)[0].startswith("place,") for name in HEADLINES)
-    revised = spark.sql(f"SELECT salary FROM {MERGED_VIEW} WHERE player_name = 'anabel';")
+    revised = spark.sql(f"SELECT salary FROM {LEGACY_VIEW} WHERE player_name = 'anabel';")
     assert_rows(revised, [(8_000,)])
 
 

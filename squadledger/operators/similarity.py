@@ -15,8 +15,8 @@ so that rest is cut in the same way, until the crowd falls apart.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,19 +33,27 @@ _GRAM_LENGTH = 6
 
 
 def near_matches(
-    probes: DataFrame, targets: DataFrame, block: Sequence[str], max_edits: int, prefer: Column
+    probes: DataFrame,
+    targets: DataFrame,
+    block: Sequence[str],
+    max_edits: int,
+    prefer: Column | None,
+    details: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Pair texts in column ``probe`` with texts in column ``target`` at most ``max_edits`` away.
 
-    Both sides have the non-null ``block`` columns, which must be equal, and one row per block and
-    text. They are read several times, so they should be stored tables. The result has the columns
-    of both and ``n_edits``; a pair may come more than once.
+    Both sides have the non-null ``block`` columns, which must be equal, and no repeated rows. They
+    are read several times, so they should be stored tables. The result has the columns of both and
+    ``n_edits``; a pair may come more than once.
 
     Of targets that differ from a probe at the very same positions, all but the one with the
     smallest ``prefer`` may be left out. A probe's best target, by edits and then by ``prefer``, is
-    therefore always there.
+    therefore always there. ``details`` maps columns of the probes to their like in the targets. A
+    target is then left out only for one that lacks the same details and agrees wherever it does.
+    Without ``prefer`` none is left out; that suits one edit, within which few texts can lie.
     """
-    return _Search(block, max_edits, prefer).run(probes, targets, range(-max_edits, max_edits + 1))
+    search = _Search(block, max_edits, prefer, details or {})
+    return search.run(probes, targets, range(-max_edits, max_edits + 1))
 
 
 def near_links(rows: DataFrame, block: Sequence[str], text: str, max_edits: int) -> DataFrame:
@@ -90,7 +98,8 @@ class _Search:
 
     block: Sequence[str]
     max_edits: int
-    prefer: Column
+    prefer: Column | None
+    details: Mapping[str, str] = field(default_factory=dict)
 
     def run(self, probes: DataFrame, targets: DataFrame, surpluses: range) -> DataFrame:
         pairs = self._by_segments(
@@ -119,8 +128,13 @@ class _Search:
         )
 
     def _by_deletions(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
-        best_targets = keep_first(self._delete(targets), [_KEY, _PATTERN], self.prefer)
-        return self._pair(self._delete(probes), best_targets)
+        probes = self._delete(_by_subset(probes, list(self.details)))
+        targets = self._delete(_by_subset(targets, list(self.details.values())))
+        if self.prefer is None:
+            return self._pair(probes, targets)
+        pattern = F.xxhash64(_PATTERN, *map(F.isnull, self.details.values()))
+        best = keep_first(targets.withColumn(_PATTERN, pattern), [_KEY, _PATTERN], self.prefer)
+        return self._pair(probes, best)
 
     def _pair(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
         pairs = probes.join(never_broadcast(targets), [_KEY, *self.block])
@@ -161,6 +175,14 @@ class _Search:
         return rows.withColumns(keys).drop(*gaps)
 
 
+def _by_subset(rows: DataFrame, details: Sequence[str]) -> DataFrame:
+    """A row for each subset of the details, under a key that only rows equal in it share."""
+    for detail in details:
+        either = F.array(F.xxhash64(_KEY, F.lit(False)), F.xxhash64(_KEY, F.lit(True), detail))
+        rows = rows.withColumn(_KEY, F.explode(either))
+    return rows
+
+
 def _target_length() -> Column:
     return F.length(_REST) - F.col(_SURPLUS)
 

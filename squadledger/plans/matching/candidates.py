@@ -1,18 +1,18 @@
 """Find the roster records that a record without an id could stand for.
 
 Records are compared within a nationality. A record's candidates are the roster records of its name.
-If there are none, they are those of the nearest name in its club, and those that agree with it in
-everything but the name.
+Unless one of them differs in one detail at most, they are also those of every near name in its
+club, and those that agree with it in everything but the name.
 
 Roster records that share the same details with a record, and lack the same, cannot be told apart,
-so the first stands for all. That leaves at most 82 candidates per record, however common a name is.
+so the first stands for all. That leaves a record 109 candidates at most, however common its name.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squadledger.operators.joins import attach, never_broadcast
-from squadledger.plans.matching.typos import nearest_teammates
+from squadledger.operators.similarity import near_matches
 from squadledger.schemas import PLAYER_KEY, SQUAD
 from squadledger.workspace import materialize
 
@@ -33,35 +33,44 @@ def with_candidates(records: DataFrame, listed: DataFrame) -> DataFrame:
     (shared_share,) = names.agg((F.count_if(_is_shared()) + 1) / (F.count("*") + 2)).first()
     names = names.withColumn("n_rivals", F.col("n_named") - 1 + shared_share)
 
-    looked_up = materialize(attach(records, names, PLAYER_KEY))
-    strangers = looked_up.where(F.col("n_named").isNull()).select(*records.columns)
-    misspelt = materialize(_under_near_name(strangers, listed, names))
-
-    namesakes = _among_namesakes(looked_up.unionByName(misspelt).where(_is_shared()), listed, names)
-    doubtful = strangers
-    for found in (
-        misspelt.where(~_is_shared()).withColumn("n_alike", F.col("n_named")),
-        namesakes,
-        _under_other_name(strangers, listed),
-    ):
-        compared = found.select(*records.columns, _comparison().alias("candidate"))
-        doubtful = doubtful.unionByName(compared, allowMissingColumns=True)
-
-    # Most names are listed just once, and their records need no regrouping.
+    def gathered(found: DataFrame, name: str) -> DataFrame:
+        return found.groupBy(*records.columns).agg(F.collect_list(_comparison()).alias(name))
+
+    # Most names are listed once at most, and their records need no regrouping.
+    looked_up = materialize(attach(records, names, PLAYER_KEY).fillna(0, "n_named"))
+    only = F.slice(F.array(_comparison()), 1, F.col("n_named").cast("int")).alias("candidates")
     plain = looked_up.where(~_is_shared()).withColumn("n_alike", F.col("n_named"))
-    return plain.select(*records.columns, F.array(_comparison()).alias("candidates")).unionByName(
-        materialize(
-            doubtful.groupBy(*records.columns).agg(F.collect_list("candidate").alias("candidates"))
-        )
+    namesakes = _among_namesakes(looked_up.where(_is_shared()), listed, names)
+    by_name = materialize(
+        plain.select(*records.columns, only).unionByName(gathered(namesakes, "candidates"))
+    )
+
+    is_settled = F.exists("candidates", _differs_in_one_detail_at_most)
+    doubtful = by_name.where(~is_settled)
+    sought = materialize(doubtful.drop("candidates"))
+    renamed = _under_near_names(sought, listed, names).unionByName(
+        _under_other_name(sought, listed)
+    )
+    widened = attach(doubtful, gathered(renamed, "more"), records.columns).withColumn(
+        "candidates", F.coalesce(F.concat("candidates", "more"), "candidates")
     )
+    return by_name.where(is_settled).unionByName(materialize(widened.drop("more")))
+
+
+def _differs_in_one_detail_at_most(candidate: Column) -> Column:
+    return sum(F.when(~candidate[f"same_{d}"], 1).otherwise(0) for d in DETAILS) <= 1
 
 
 def _count(name: str) -> Column:
     return F.count("*").alias(name)
 
 
+def _record() -> Column:
+    return F.struct("row_id", "player_name", *DETAILS)
+
+
 def _first_record() -> Column:
-    return F.min(F.struct("row_id", "player_name", *DETAILS)).alias("other")
+    return F.min(_record()).alias("other")
 
 
 def _is_shared() -> Column:
@@ -91,12 +100,27 @@ def _comparison() -> Column:
     )
 
 
-def _under_near_name(strangers: DataFrame, listed: DataFrame, names: DataFrame) -> DataFrame:
-    in_squad = [*SQUAD, "player_name"]
-    nearest = nearest_teammates(strangers, listed, MAX_NAME_EDITS)
-    renamed = attach(strangers, nearest.select(*in_squad, "near_name"), in_squad, "inner")
-    by_near_name = names.withColumnRenamed("player_name", "near_name")
-    return attach(renamed, by_near_name, ["near_name", "nationality"], "inner").drop("near_name")
+def _under_near_names(sought: DataFrame, listed: DataFrame, names: DataFrame) -> DataFrame:
+    """The teammates with a near name: for each way of agreeing in the details, the nearest."""
+    probes = sought.dropna(subset=list(SQUAD)).withColumn("probe", F.col("player_name"))
+    teammates = attach(listed, probes.select(*SQUAD).distinct(), SQUAD, "left_semi")
+    targets = materialize(
+        teammates.select(*SQUAD, F.col("player_name").alias("target"), _record().alias("other"))
+    )
+    details = {detail: f"other.{detail}" for detail in DETAILS if detail not in SQUAD}
+    nearest = F.min_by("other", F.struct("n_edits", "other.row_id"))
+    found = (
+        near_matches(probes, targets, SQUAD, MAX_NAME_EDITS, F.col("other.row_id"), details)
+        .where(F.col("n_edits") > 0)
+        .distinct()
+        .groupBy(*sought.columns, *map(_agrees, details))
+        .agg(nearest.alias("other"), _count("n_alike"))
+        .withColumn("near_name", F.col("other.player_name"))
+    )
+    rivals = names.select(F.col("player_name").alias("near_name"), "nationality", "n_rivals")
+    return attach(found, rivals, ["near_name", "nationality"]).select(
+        *sought.columns, "other", "n_alike", "n_rivals"
+    )
 
 
 def _among_namesakes(found: DataFrame, listed: DataFrame, names: DataFrame) -> DataFrame:
@@ -129,13 +153,13 @@ def _among_namesakes(found: DataFrame, listed: DataFrame, names: DataFrame) -> D
     return sought.join(never_broadcast(groups), "group").where(F.col("subset") == agreed)
 
 
-def _under_other_name(strangers: DataFrame, listed: DataFrame) -> DataFrame:
+def _under_other_name(sought: DataFrame, listed: DataFrame) -> DataFrame:
     alike = ["nationality", *DETAILS]
     lookalikes = (
-        attach(listed, strangers.select(*alike).dropna().distinct(), alike, "left_semi")
+        attach(listed, sought.select(*alike).dropna().distinct(), alike, "left_semi")
         .groupBy(*alike)
         .agg(_first_record(), _count("n_alike"))
     )
     compatriots = listed.groupBy("nationality").agg(F.count("*").cast("double").alias("n_rivals"))
-    found = attach(strangers, lookalikes, alike, "inner").where(_name_edits() < 0)
+    found = attach(sought, lookalikes, alike, "inner").where(_name_edits() < 0)
     return attach(found, compatriots, ["nationality"])

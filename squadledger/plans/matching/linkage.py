@@ -177,6 +177,8 @@ def _learn(compared: DataFrame, by_chance: dict[str, float]) -> LinkageModel:
         was_match, is_match = is_match, odds / (1 + odds)
         if np.allclose(was_match, is_match, rtol=0, atol=_TOLERANCE):
             break
+    else:
+        logger.warning("The linkage model has not converged in %d iterations", _MAX_ITERATIONS)
     return LinkageModel(
         known_share=float(known),
         name_levels=dict(zip(NAME_LEVELS, at_level.tolist())),

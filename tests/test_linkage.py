@@ -6,6 +6,7 @@ from string import ascii_lowercase
 
 import pytest
 
+from squadledger.operators.similarity import CROWD_SIZE
 from squadledger.plans.matching.candidates import DETAILS
 from squadledger.plans.matching.linkage import link_records, probabilistic_player_linkage
 from squadledger.schemas import ENRICHED_ROSTER, MERGE_KEY
@@ -87,6 +88,33 @@ def test_best_of_many_namesakes_is_the_one_that_comparing_all_finds(world):
         assert doubt(link, roster[link["row_id"]]) == pytest.approx(best)
 
 
+def teammate(row_id, name, age, score, millions):
+    details = {"age": age, "score": score, "market_value": Decimal(millions * 10**6)}
+    return {"row_id": row_id, "player_name": name, "nationality": "norland", "club": "a"} | details
+
+
+def link_one(spark, record, roster):
+    revised = frame(spark, [record], ENRICHED_ROSTER).drop("row_id")
+    (link,) = records(link_records(revised, frame(spark, roster, ENRICHED_ROSTER))[0])
+    return link
+
+
+@pytest.mark.parametrize("misspelt", ["analuy", "analux"])
+def test_of_two_near_names_the_one_whose_details_agree_wins(spark, misspelt):
+    roster = [teammate(1, "analux", 30, 60, 1), teammate(2, "analuz", 20, 80, 5)]
+    link = link_one(spark, teammate(None, misspelt, 20, 80, 5), roster)
+    assert (link["row_id"], link["name_level"]) == (2, "near") and link["match_probability"] > 0.5
+
+
+def test_in_a_crowd_of_near_names_each_record_finds_its_own(spark):
+    def crowd(first_letter):
+        return [teammate(n, f"ab{chr(first_letter + n)}", n, n, n) for n in range(3 * CROWD_SIZE)]
+
+    revised, roster = (frame(spark, crowd(first), ENRICHED_ROSTER) for first in (0x4E00, 0x5E00))
+    links = records(link_records(revised.drop("row_id"), roster)[0])
+    assert [link["row_id"] for link in links] == [link["age"] for link in links]
+
+
 def test_every_revised_record_is_answered_once(spark, tables):
     copies = grouped(cleaned(tables, "revised_players"), *MERGE_KEY)
     links = records(probabilistic_player_linkage(spark, tables))

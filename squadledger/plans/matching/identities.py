@@ -7,14 +7,17 @@ from squadledger.operators.cleaning import clean
 from squadledger.operators.graphs import connected_components
 from squadledger.operators.joins import attach
 from squadledger.operators.merge import upsert_players
-from squadledger.operators.similarity import near_links
-from squadledger.schemas import PLAYER_KEY, SQUAD
+from squadledger.operators.similarity import near_links, near_matches
+from squadledger.schemas import PLAYER_COLUMNS, PLAYER_KEY, SQUAD
 from squadledger.sinks.files import write_table
 from squadledger.sources.tables import read_all_mentions, read_players, read_salary_updates
 from squadledger.workspace import materialize, output_folder
 
 _CLUSTER = ("cluster_name", "nationality")
 
+# How far a detail can move between the roster and an update of the same person.
+MAX_DRIFT = {"age": 1, "score": 5}
+
 
 def player_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group the spellings of one player across all sources, following chains of similar names."""
@@ -24,18 +27,24 @@ def player_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def player_upsert_by_identity(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Upsert under each player's commonest spelling, so that a typo adds no second player.
+    """Upsert so that a misspelt update changes its player instead of adding a second one.
 
-    Stores the table ``players``, and beside it the ``corrections`` that were made, for review.
+    Stores the table ``players``, and for review the ``corrections`` that were made and the
+    ``ambiguous`` updates, which fit several players and are held back. No name of the roster is
+    changed, so two listed players never become one.
     """
     output_dir = output_folder(spark, output_dir, "player_upsert_by_identity")
-    mentions = clean(read_all_mentions(spark, tables_dir), *PLAYER_KEY, "club")
-    corrections = write_table(correct_spellings(mentions), f"{output_dir}/corrections")
-    roster, updates = (
-        respell(clean(read(spark, tables_dir)), corrections)
-        for read in (read_players, read_salary_updates)
-    )
-    return write_table(upsert_players(roster, updates), f"{output_dir}/players")
+    roster = materialize(clean(read_players(spark, tables_dir), "row_id", *PLAYER_COLUMNS))
+    updates = materialize(clean(read_salary_updates(spark, tables_dir)))
+    meant = materialize(find_meant_players(roster, updates))
+    is_ambiguous = F.col("rival_name").isNotNull()
+    write_table(meant.where(~is_ambiguous).drop("rival_name"), f"{output_dir}/corrections")
+
+    matched = attach(updates, meant, PLAYER_KEY)
+    write_table(matched.where(is_ambiguous).distinct(), f"{output_dir}/ambiguous")
+    name = F.coalesce("listed_name", "player_name")
+    respelt = matched.where(~is_ambiguous).withColumn("player_name", name)
+    return write_table(upsert_players(roster, respelt), f"{output_dir}/players")
 
 
 def cluster_spellings(mentions: DataFrame) -> DataFrame:
@@ -58,31 +67,33 @@ def cluster_spellings(mentions: DataFrame) -> DataFrame:
     )
 
 
-def correct_spellings(mentions: DataFrame) -> DataFrame:
-    """The ``usual_name`` of every player key whose cluster has a commoner spelling.
+def find_meant_players(roster: DataFrame, updates: DataFrame) -> DataFrame:
+    """The ``listed_name`` behind each player key of the updates that the roster lacks, if any.
 
-    Of equally common spellings the smallest is the usual one.
+    It is that of a teammate whose name is one edit away, and whose known ages and scores are within
+    ``MAX_DRIFT`` of the updates'. Of several it is the smallest, and ``rival_name`` the largest.
     """
-    spellings = materialize(mentions.groupBy(*PLAYER_KEY, "club").count())
-    members = materialize(
-        attach(spellings, _linked_keys(spellings), PLAYER_KEY, "inner")
-        .groupBy(*PLAYER_KEY, "cluster_name")
-        .agg(F.sum("count").alias("n_rows"))
-    )
-    commonest = F.min_by("player_name", F.struct(-F.col("n_rows"), "player_name"))
-    usual = members.groupBy(*_CLUSTER).agg(commonest.alias("usual_name"))
-    return (
-        attach(members, usual, _CLUSTER)
-        .where(F.col("player_name") != F.col("usual_name"))
-        .select(*PLAYER_KEY, "usual_name", "n_rows")
+    unknown = attach(updates, roster.select(*PLAYER_KEY).distinct(), PLAYER_KEY, "left_anti")
+    probes, targets = _profiles(unknown, "probe"), _profiles(roster, "target")
+    pairs = near_matches(probes, targets, SQUAD, max_edits=1, prefer=None)
+    for detail, drift in MAX_DRIFT.items():
+        ours, theirs = F.col(f"probe_{detail}"), F.col(f"target_{detail}")
+        gap = F.greatest(ours["low"] - theirs["high"], theirs["low"] - ours["high"], F.lit(0))
+        pairs = pairs.where(gap <= drift)
+    first, last = F.min("target"), F.max("target")
+    return pairs.groupBy(F.col("probe").alias("player_name"), "nationality").agg(
+        first.alias("listed_name"), F.when(last != first, last).alias("rival_name")
     )
 
 
-def respell(rows: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Cleaned rows under their players' usual names."""
-    corrected = attach(rows, corrections.select(*PLAYER_KEY, "usual_name"), PLAYER_KEY)
-    name = F.coalesce("usual_name", "player_name")
-    return corrected.withColumn("player_name", name).drop("usual_name")
+def _profiles(rows: DataFrame, side: str) -> DataFrame:
+    """Each name of each squad, with the lowest and highest value of the details that may drift."""
+    ranges = [
+        F.struct(F.min(detail).alias("low"), F.max(detail).alias("high")).alias(f"{side}_{detail}")
+        for detail in MAX_DRIFT
+    ]
+    members = rows.dropna(subset=list(SQUAD)).groupBy(*SQUAD, F.col("player_name").alias(side))
+    return materialize(members.agg(*ranges))
 
 
 def _linked_keys(spellings: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def correct_payrolls(roster: DataFrame) -> DataFrame:
     to ``payroll``, and each of the two payrolls has its rank.
     """
     paid = materialize(known(roster, "club", "salary").select("row_id", *PLAYER_COLUMNS))
-    typos = materialize(find_club_typos(paid).select("club", "likely_club"))
+    typos = _followed_to_the_end(find_club_typos(paid).select("club", "likely_club"))
     mapped = attach(paid, typos, ["club"])
     players = materialize(
         mapped.withColumn("club", F.coalesce("likely_club", "club"))
@@ -61,6 +61,16 @@ def correct_payrolls(roster: DataFrame) -> DataFrame:
     return with_ranks(materialize(clubs), listed_rank=Rank("listed_payroll"), rank=Rank("payroll"))
 
 
+def _followed_to_the_end(typos: DataFrame) -> DataFrame:
+    """Map a typo of a typo to the club that is none. Clubs grow tenfold along a chain."""
+    while True:
+        typos = materialize(typos)
+        onward = attach(typos, typos.toDF("likely_club", "meant_club"), ["likely_club"])
+        if onward.dropna(subset="meant_club").isEmpty():
+            return typos
+        typos = onward.select("club", F.coalesce("meant_club", "likely_club").alias("likely_club"))
+
+
 def repair_units(roster: DataFrame, factor: int = 10) -> DataFrame:
     """Outliers with the ``repaired`` salary, if another unit letter brings it near their peers."""
     norm = F.col("peer_median")

@@ -1,6 +1,6 @@
 """The fuzzy jobs against versions that compare everything with everything."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 from operator import itemgetter
 from statistics import median_low
@@ -9,6 +9,7 @@ import pytest
 
 from squadledger.plans.changes.snapshots import club_transfer_rank
 from squadledger.plans.matching.identities import (
+    MAX_DRIFT,
     player_identity_clusters,
     player_upsert_by_identity,
 )
@@ -25,8 +26,8 @@ from tests.support.by_hand import (
     home_continents,
     update_order,
 )
-from tests.support.compare import assert_rows, records
-from tests.support.tables import read_rows
+from tests.support.compare import assert_rows, bag, records
+from tests.support.tables import player, read_rows, update, write_tables
 
 
 def typos_among(clubs):
@@ -45,6 +46,8 @@ def test_club_typos(spark, tables):
 def test_corrected_payrolls(spark, tables):
     listed = [r for r in cleaned(tables, "players") if None not in (r["club"], r["salary"])]
     meant = {club: likely for club, _, likely, _ in typos_among(row["club"] for row in listed)}
+    while chained := {club: meant[likely] for club, likely in meant.items() if likely in meant}:
+        meant |= chained
     respelt = [row | {"club": meant.get(row["club"], row["club"])} for row in listed]
     once = [max(rows, key=itemgetter("row_id")) for rows in grouped(respelt, *MERGE_KEY).values()]
     peers = grouped([r for r in once if r["score"] is not None and r["salary"] > 0], "score")
@@ -66,6 +69,14 @@ def test_corrected_payrolls(spark, tables):
     assert_rows(corrected_club_payrolls(spark, tables), expected)
 
 
+def test_a_typo_of_a_typo_pays_into_the_real_club(spark, tmp_path):
+    clubs = ["Rovers"] * 100 + ["Roverz"] * 10 + ["Ruverz"]
+    players = [player(n, player_name=f"Player {n}", club=club) for n, club in enumerate(clubs)]
+    payrolls = corrected_club_payrolls(spark, write_tables(tmp_path, players=players))
+    expected = [("rovers", 111 * 5_000), ("roverz", 0), ("ruverz", 0)]
+    assert_rows(payrolls.select("club", "payroll"), expected)
+
+
 def test_suggestions_for_unmatched_updates(spark, tables):
     roster = cleaned(tables, "players")
     listed = set(grouped(roster, "player_name", "nationality"))
@@ -110,16 +121,56 @@ def test_identity_clusters(spark, tables):
     assert_rows(player_identity_clusters(spark, tables), expected)
 
 
-def test_upsert_under_the_commonest_spelling(spark, tables):
-    mentions = cleaned(tables, "players", "revised_players", "salary_updates")
-    rows_of = grouped(mentions, *PLAYER_KEY)
-    usual = {
-        key: min(cluster, key=lambda other: (-len(rows_of[other]), other))[0]
-        for key, cluster in clusters_of(mentions).items()
-    }
-    in_turn = sorted(cleaned(tables, "players"), key=lambda row: row["row_id"])
-    in_turn += sorted(cleaned(tables, "salary_updates"), key=update_order)
-    respelt = [r | {"player_name": usual[r["player_name"], r["nationality"]]} for r in in_turn]
+def test_teammates_with_near_names_both_survive_the_upsert(spark, tmp_path):
+    young, old = {"age": "19", "score": "60"}, {"age": "33", "score": "90"}
+    tables = write_tables(
+        tmp_path / "tables",
+        players=[
+            player(1, player_name="A. Silva", **young),
+            player(2, player_name="B. Silva", salary="€300K", **old),
+        ],
+        salary_updates=[
+            update(1, player_name="V. Silva", age="34", score="88", salary="€310K"),
+            update(2, player_name="C. Silva", age="26", score="75", salary="€40K"),
+            update(3, player_name="D. Silva", age=None, score=None, salary="€1K"),
+        ],
+    )
+    players = player_upsert_by_identity(spark, tables, str(tmp_path / "out"))
+    assert_rows(
+        players.select("player_name", "age", "salary", "outcome"),
+        [
+            ("a.silva", 19, 5_000, "kept"),
+            ("b.silva", 34, 310_000, "updated"),
+            ("c.silva", 26, 40_000, "inserted"),
+        ],
+    )
+    held_back = spark.read.parquet(str(tmp_path / "out/ambiguous"))
+    rivals = bag(held_back, "update_id", "listed_name", "rival_name")
+    assert rivals == {(3, "a.silva", "b.silva"): 1}
+
+
+def test_upsert_under_the_listed_spelling(spark, tables):
+    roster, updates = cleaned(tables, "players"), cleaned(tables, "salary_updates")
+    listed, squads = set(grouped(roster, *PLAYER_KEY)), grouped(roster, "nationality", "club")
+
+    def is_near(ours, theirs, detail, drift):
+        ours, theirs = ({row[detail] for row in rows} - {None} for rows in (ours, theirs))
+        if not ours or not theirs:
+            return True
+        return max(min(ours) - max(theirs), min(theirs) - max(ours)) <= drift
+
+    meant = defaultdict(set)
+    for (name, country, club), ours in grouped(updates, *PLAYER_KEY, "club").items():
+        if club is not None and (name, country) not in listed:
+            for other, theirs in grouped(squads[country, club], "player_name").items():
+                fits = all(is_near(ours, theirs, *limit) for limit in MAX_DRIFT.items())
+                if fits and edits(name, other) == 1:
+                    meant[name, country].add(other)
+
+    respelt = sorted(roster, key=lambda row: row["row_id"])
+    for row in sorted(updates, key=update_order):
+        names = meant[row["player_name"], row["nationality"]] or {row["player_name"]}
+        respelt += [row | {"player_name": name} for name in names if len(names) == 1]
 
     expected = []
     for rows in grouped(respelt, *PLAYER_KEY).values():

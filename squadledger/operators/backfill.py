@@ -1,28 +1,53 @@
-"""Work through a backlog in steps, so that a stop costs one step and not all of it."""
+"""Work through a backlog in steps, so that a stop or a few new rows cost one step and not all."""
 
+from __future__ import annotations
+
+import re
+from collections.abc import Collection
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_SPAN = re.compile(r"(-?\d+)_to_(-?\d+)_")
+
 
-def split_by_time(rows: DataFrame, arrival: str, steps: int) -> dict[str, DataFrame]:
-    """Cut rows into equally long spans of a non-null timestamp, oldest first.
+def split_by_time(
+    rows: DataFrame, arrival: str, row_id: str, steps: int, applied: Collection[str] = ()
+) -> dict[str, DataFrame]:
+    """The spans of a non-null timestamp that are still to be applied, by name and oldest first.
 
-    A span's name holds its bounds and the size of the backlog. The same backlog gives the same
-    names, by which finished spans are recognised; one that has grown never does.
+    A name holds the span's bounds, and the number and checksum of its ids. The bounds of the names
+    that were ``applied`` stay for good, and only the time before or after them is cut anew, into
+    ``steps`` equal spans. So a span comes again only if its own rows have changed.
     """
     if steps < 1:
         raise ValueError(f"steps must be at least 1, not {steps}")
     micros = F.unix_micros(arrival)
-    first, last, n_rows = rows.agg(F.min(micros), F.max(micros), F.count("*")).first()
-    if n_rows == 0:
+    first, last = rows.agg(F.min(micros), F.max(micros)).first()
+    if first is None:
         return {}
-    cuts = [first + (last + 1 - first) * step // steps for step in range(steps + 1)]
-    return {
-        f"{start}_to_{end}_of_{n_rows}": rows.where(
+    cuts = _cuts(first, last + 1, steps, applied)
+
+    span_start = F.array_max(F.filter(F.lit(cuts).cast("array<long>"), lambda cut: cut <= micros))
+    checksum = F.pmod(F.sum(F.xxhash64(row_id).cast("decimal(20)")), F.lit(2**63 - 1))
+    described = rows.groupBy(span_start).agg(F.concat_ws("_", F.count("*"), checksum))
+    contents = dict(described.collect())
+    spans = {
+        f"{start}_to_{end}_with_{contents.get(start, 0)}": rows.where(
             (F.col(arrival) >= F.timestamp_micros(F.lit(start)))
             & (F.col(arrival) < F.timestamp_micros(F.lit(end)))
         )
         for start, end in pairwise(cuts)
+        if start in contents or not applied
     }
+    return {name: span for name, span in spans.items() if name not in applied}
+
+
+def _cuts(start: int, end: int, steps: int, applied: Collection[str]) -> list[int]:
+    spans = filter(None, map(_SPAN.match, applied))
+    cuts = {int(bound) for span in spans for bound in span.groups()} or {start}
+    for low, high in ((start, min(cuts)), (max(cuts), end)):
+        if low < high:
+            cuts |= {low + (high - low) * step // steps for step in range(steps + 1)}
+    return sorted(cuts)

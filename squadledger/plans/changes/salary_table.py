@@ -26,11 +26,15 @@ _STORED = schema_of(
 def incremental_salary_merge(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Bring the stored salaries up to date with the feed, in ``batches`` by time of arrival."""
+    """Bring the stored salaries up to date with the feed, in ``batches`` by time of arrival.
+
+    A later run on the same ``output_dir`` stores only the spans of time that are new or changed.
+    """
     salaries = SalaryTable(spark, output_folder(spark, output_dir, "incremental_salary_merge"))
     salaries.start_from(read_players(spark, tables_dir))
     feed = read_salary_updates(spark, tables_dir)
-    for name, updates in split_by_time(feed, "received_at", batches).items():
+    pending = split_by_time(feed, "received_at", "update_id", batches, salaries.table.batches())
+    for name, updates in pending.items():
         salaries.apply(name, updates)
     return salaries.read()
 

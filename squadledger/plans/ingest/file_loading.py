@@ -27,7 +27,8 @@ def csv_incremental_load(
 ) -> DataFrame:
     """Load the roster files that are not loaded yet, in ``runs`` by time of landing."""
     roster = FileRoster(spark, output_folder(spark, output_dir, "csv_incremental_load"))
-    for landed in split_by_time(read_roster_files(spark, tables_dir), "landed_at", runs).values():
+    files = read_roster_files(spark, tables_dir)
+    for landed in split_by_time(files, "landed_at", "file_id", runs).values():
         roster.load(landed)
     return roster.read()
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Callable
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ _BYTES_PER_OPEN = 4 << 20
 
 _SNAPSHOT = "snapshot"
 _BATCH = "batch"
+_ROLL = "roll"
 
 
 class BatchTable:
@@ -33,11 +35,14 @@ class BatchTable:
     files are never touched again, so a stop at any point leaves the last complete table readable,
     and a batch that is replayed after a restart is recognised by its name and skipped.
 
-    Without ``merge`` batches are appended. With it they are upserted: the table is
-    ``merge(snapshot, rows of all later batches)``. Applying a batch thus costs as much as the batch
-    is large, not the table. Once ``compact_after`` batches or more have grown to a quarter of the
-    snapshot, the merged table becomes the next one. That bounds the work of a read, and a huge
-    table is not rewritten for a few small batches.
+    Without ``merge`` batches are appended. Every ``compact_after`` of them are rolled into one
+    folder, and as many of those into a larger one. So the folders to read, and the times that a row
+    is rewritten, grow only with the logarithm of the number of batches.
+
+    With ``merge`` they are upserted: the table is ``merge(snapshot, rows of all later batches)``.
+    Applying a batch thus costs as much as the batch is large, not the table. Once ``compact_after``
+    batches or more have grown to a quarter of the snapshot, the merged table becomes the next one.
+    That bounds the work of a read, and a huge table is not rewritten for a few small batches.
     """
 
     def __init__(
@@ -79,7 +84,9 @@ class BatchTable:
             logger.info("%s has batch %s already", self.path, batch)
             return False
         self._commit(f"{_BATCH}-{batch}", rows)
-        if self._merge and self._is_due_for_compaction():
+        if not self._merge:
+            self._roll_up()
+        elif self._is_due_for_compaction():
             self.compact()
         return True
 
@@ -101,7 +108,7 @@ class BatchTable:
         return self._load(snapshot + later)
 
     def superseded(self) -> list[str]:
-        """Folders that a snapshot has replaced. A retention job may remove them."""
+        """Folders that a snapshot or roll has replaced. A retention job may remove them."""
         snapshot, later = self._current()
         current = {*snapshot, *later}
         return [f"{self.path}/{name}" for name in self._commits() if name not in current]
@@ -118,12 +125,24 @@ class BatchTable:
         """The newest snapshot, if there is one, and the batches after it."""
         snapshot, later = [], []
         for commit in self._commits():
-            if commit.split("-")[1] == _SNAPSHOT:
+            _, kind, *details = commit.split("-")
+            if kind == _SNAPSHOT:
                 snapshot, later = [commit], []
+            elif kind == _ROLL:
+                later[-int(details[-1]) :] = [commit]
             else:
                 later.append(commit)
         return snapshot, later
 
+    def _roll_up(self, level: int = 0) -> None:
+        """Replace the newest folders of a level by one of the next, if there are enough of them."""
+        label = f"{_ROLL}-{level}-" if level else f"{_BATCH}-"
+        newest_first = reversed(self._current()[1])
+        peers = list(takewhile(lambda name: name.split("-", 1)[1].startswith(label), newest_first))
+        if len(peers) >= max(self.compact_after, 2):
+            self._commit(f"{_ROLL}-{level + 1}-of-{len(peers)}", self._load(peers))
+            self._roll_up(level + 1)
+
     def _is_due_for_compaction(self) -> bool:
         snapshot, later = self._current()
         if len(later) < self.compact_after:

@@ -22,7 +22,7 @@ from squadledger.workspace import materialize, scratch_space, shared_folder
 from tests.support.compare import assert_matches_sql, assert_rows, bag, files_under
 from tests.support.settings import changed_settings
 from tests.support.stops import stopped_at_commit
-from tests.support.tables import HEADER, frame, person, player, roster_file, update
+from tests.support.tables import HEADER, frame, person, player, roster_file, update, write_tables
 
 
 def test_validation_puts_every_row_unchanged_into_one_table(spark, messy_tables, tmp_path):
@@ -37,7 +37,7 @@ def test_every_data_line_is_either_sound_or_in_quarantine(spark, messy_tables, t
         return bag(lines, "file_id", "line_no")
 
     bad = places(parsing.csv_bad_line_quarantine(spark, messy_tables, str(tmp_path)))
-    sound = places(spark.read.parquet(str(tmp_path / "sound")))
+    sound = places(spark.read.parquet(str(tmp_path / "table=sound")))
     with_header = places(parsing.csv_header_ingest(spark, messy_tables))
     assert bad + sound == with_header + places(parsing.csv_headerless_ingest(spark, messy_tables))
 
@@ -98,6 +98,29 @@ def test_salaries_withstand_replays_late_updates_and_stops(spark, tmp_path):
     assert_rows(reopened.read().select("salary", "update_id"), [(7_000, 7)])
 
 
+def test_a_later_merge_stores_only_the_spans_that_are_new_or_changed(spark, tmp_path):
+    out = tmp_path / "out"
+
+    def merge(name, feed):
+        """The ids of the updates that this run stores, and the salary after it."""
+        before = files_under(out)
+        tables = write_tables(tmp_path / name, salary_updates=feed)
+        ((salary,),) = bag(incremental_salary_merge(spark, tables, str(out)), "salary")
+        written = [f for f in files_under(out) if f not in before and f.endswith(".parquet")]
+        ids = bag(spark.read.parquet(*written), "update_id") if written else {}
+        return sorted(update_id for (update_id,) in ids), salary
+
+    feed = [update(day, day, salary=f"€{day}") for day in range(30)]
+    assert merge("first", feed) == ([9, 19, 29], 29)
+    files = files_under(out)
+    assert merge("replay", feed) == ([], 29) and files_under(out) == files
+    feed.append(update(30, 35, salary="€30"))
+    assert merge("grown", feed) == ([30], 30)
+    assert merge("straggler", [*feed, update(31, 19, salary="€31")]) == ([31], 30)
+    others = [update(100 + day, day, salary=f"€{100 + day}") for day in (*range(30), 35)]
+    assert merge("same bounds and count", others) == ([109, 119, 129, 135], 135)
+
+
 def test_a_file_is_loaded_once_and_only_its_newest_version_counts(spark, tmp_path):
     files = partial(frame, spark, schema=schemas.ROSTER_FILES)
     newer = files([roster_file(1, HEADER, "Ana,24,Norland,70,Rovers,€1M,€5K", day=2)])
@@ -143,6 +166,23 @@ def test_compaction_keeps_the_table_and_the_record_of_batches(spark, tmp_path):
         table.apply("../elsewhere", batches[0])
 
 
+def test_an_appended_table_rolls_its_batches_into_few_folders(spark, tmp_path):
+    def rows(number):
+        return spark.range(number, number + 1, numPartitions=1)
+
+    table = BatchTable(spark, str(tmp_path), rows(0).schema, compact_after=4)
+    for number in range(40):
+        if number == 3:
+            with stopped_at_commit(2):
+                table.apply(number, rows(number))
+        table.apply(number, rows(number))
+
+    reopened = BatchTable(spark, str(tmp_path), rows(0).schema)
+    assert_rows(reopened.read(), [(number,) for number in range(40)])
+    assert len({Path(file).parent for file in reopened.read().inputFiles()}) <= 6
+    assert reopened.batches() == [str(number) for number in range(40)]
+
+
 def test_intermediate_tables_go_to_the_folder_that_the_cluster_names(spark, tmp_path):
     unlocked = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
     with (

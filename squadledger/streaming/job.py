@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import StructType
 
 from squadledger.sinks.batch_table import BatchTable, Merge
@@ -99,3 +101,27 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
         .where("_is_new")
         .select(*stream.columns)
     )
+
+
+def new_maxima(stream: DataFrame) -> DataFrame:
+    """Keep the greatest ``value`` per ``key``, both text, in Spark's state. Needs update mode.
+
+    Passes on ``before`` and ``after`` whenever a batch raises it; ``before`` is null for a new key.
+    A built-in aggregation could not tell what it replaced. A batch touches the state of its own
+    keys only, and the rows of a hot key are thinned out where they are read.
+    """
+
+    def thin_out(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield frame.sort_values("value").drop_duplicates("key", keep="last")
+
+    def advance(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+        before, after = state.get[0] if state.exists else None, max(max(f["value"]) for f in frames)
+        if before is None or after > before:
+            state.update((after,))
+            yield pd.DataFrame([(before, after)], columns=["before", "after"])
+
+    thinned = stream.select("key", "value").mapInPandas(thin_out, "key string, value string")
+    return thinned.groupBy("key").applyInPandasWithState(
+        advance, "before string, after string", "value string", "update", "NoTimeout"
+    )

@@ -1,7 +1,5 @@
 """Jobs that keep salaries and payrolls current from a stream of raw updates."""
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, TimestampType
@@ -10,7 +8,6 @@ from squadledger.functions.money import total
 from squadledger.functions.times import update_order
 from squadledger.operators.cleaning import clean, known
 from squadledger.operators.joins import full_outer_join
-from squadledger.operators.merge import latest_per_player
 from squadledger.schemas import (
     AMOUNT,
     CLEAN_FIELDS,
@@ -21,14 +18,11 @@ from squadledger.schemas import (
     TOTAL,
     schema_of,
 )
-from squadledger.streaming.job import BatchwiseJob
-from squadledger.workspace import held
-
-logger = logging.getLogger(__name__)
+from squadledger.streaming.job import BatchwiseJob, new_maxima
 
 _UPDATE = {"update_id": LongType(), "issued_at": TimestampType()}
 _ROSTER = schema_of(row_id=LongType(), **CLEAN_FIELDS, **_UPDATE)
-_TERMS = schema_of(player_name=TEXT, nationality=TEXT, club=TEXT, salary=AMOUNT, **_UPDATE)
+_TERMS = schema_of(club=TEXT, salary=AMOUNT)
 _PAYROLL = schema_of(club=TEXT, n_players=LongType(), payroll=TOTAL)
 
 
@@ -79,42 +73,36 @@ def _upsert_salaries(roster: DataFrame, updates: DataFrame) -> DataFrame:
 class ClubPayroll(BatchwiseJob):
     """Keeps live club payrolls: a new salary replaces the old, and a move takes it along.
 
-    A batch looks up the current terms of only the players that it names. It takes those off the
-    payrolls and puts the new terms on, so payrolls are never added up from scratch.
+    Each player's current terms lie in Spark's keyed state. A batch takes the terms that it replaces
+    off the payrolls and puts the new ones on, so its cost does not depend on the other players.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.terms = self.table("terms", _TERMS, merge=latest_per_player)
         self.payroll = self.table("payroll", _PAYROLL, merge=_settle_payrolls)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return known(clean(stream, *_TERMS.names), "salary")
+        paid = known(clean(stream, *PLAYER_KEY, *_TERMS.names, *_UPDATE), "salary")
+        # The text starts with the update's turn, so the greatest is that of the latest update.
+        turn = F.concat(_sortable(F.unix_micros("issued_at")), _sortable(F.col("update_id")))
+        key, terms = F.struct(*PLAYER_KEY), F.struct(turn.alias("turn"), *_TERMS.names)
+        return new_maxima(paid.select(F.to_json(key).alias("key"), F.to_json(terms).alias("value")))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with held(latest_per_player(batch)) as offered:
-            # Counting fills the cache, from whose true size Spark decides whether to broadcast it.
-            logger.info("Batch %d has terms for %d players", batch_id, offered.count())
-            stored = self.terms.read_unmerged().join(offered, list(PLAYER_KEY), "left_semi")
-            # The payroll goes first: a replay must still find the terms from before this batch.
-            self.payroll.apply(batch_id, _payroll_changes(stored, offered))
-            self.terms.apply(batch_id, offered)
+        self.payroll.apply(batch_id, _payroll_changes(batch))
 
     def result(self) -> DataFrame:
         return self.payroll.read()
 
 
-def _payroll_changes(stored: DataFrame, offered: DataFrame) -> DataFrame:
-    terms = F.struct("club", "salary")
-    players = (
-        stored.withColumn("is_stored", F.lit(True))
-        .unionByName(offered, allowMissingColumns=True)
-        .groupBy(*PLAYER_KEY)
-        .agg(
-            F.max_by(terms, F.when(F.col("is_stored"), update_order())).alias("before"),
-            F.max_by(terms, update_order()).alias("after"),
-        )
-    )
+def _sortable(number: Column) -> Column:
+    """A long as sixteen hexadecimal digits that sort as it does, null first."""
+    lowest = F.lit(-(2**63))
+    return F.lpad(F.hex(F.coalesce(number, lowest).bitwiseXOR(lowest)), 16, "0")
+
+
+def _payroll_changes(replaced: DataFrame) -> DataFrame:
+    players = replaced.select(*[F.from_json(name, _TERMS).alias(name) for name in replaced.columns])
     sign = F.when(F.col("when") == "after", 1).otherwise(-1)
     return (
         players.unpivot([], ["before", "after"], "when", "terms")

@@ -23,7 +23,7 @@ from tests.support.by_hand import cleaned, grouped, home_continents, update_orde
 from tests.support.compare import assert_rows, bag, records
 from tests.support.settings import changed_settings
 from tests.support.stops import stopped_at_commit
-from tests.support.tables import moment, read_rows, to_arrow
+from tests.support.tables import moment, read_rows, to_arrow, update
 
 
 @pytest.fixture
@@ -77,15 +77,31 @@ def test_salary_upsert_ends_like_the_batch_merge(spark, messy_tables, tmp_path,
     assert bag(job.result().drop("update_id")) == expected
 
 
-@pytest.mark.parametrize("commit", [3, 4])
-def test_club_payroll_counts_each_player_once(messy_tables, feed, restarted, commit):
-    job = restarted(ClubPayroll, feed("salary_updates"), commit=commit)
+@pytest.mark.parametrize(("settings", "after"), [({}, False), (SETTINGS, True)])
+def test_payroll_counts_each_player_once(spark, messy_tables, feed, restarted, settings, after):
+    with changed_settings(spark, settings):
+        job = restarted(ClubPayroll, feed("salary_updates"), commit=2, after=after)
     paid = [row for row in cleaned(messy_tables, "salary_updates") if row["salary"] is not None]
     latest = [max(rows, key=update_order) for rows in grouped(paid, *PLAYER_KEY).values()]
     clubs = grouped(latest, "club")
     assert_rows(job.result(), [(c, len(rows), total(rows, "salary")) for c, rows in clubs.items()])
 
 
+def test_a_small_payroll_batch_touches_only_its_own_players(spark, tmp_path):
+    schema, landing = TABLES["salary_updates"], tmp_path / "feed"
+    landing.mkdir()
+    job = ClubPayroll(spark, str(tmp_path / "out"))
+    squad = [update(number, player_name=f"Player {number}") for number in range(200)]
+    for name, rows in (("all", squad), ("one", [update(-1, 1, player_name="Player 7", club=None)])):
+        pq.write_table(to_arrow(rows, schema), landing / f"{name}.parquet")
+        query = job.start(read_feed(spark, str(landing), schema))
+        query.awaitTermination()
+
+    (state,) = query.lastProgress["stateOperators"]
+    assert (state["numRowsUpdated"], state["numRowsTotal"]) == (1, 200)
+    assert_rows(job.result(), [("fcoré", 199, 199 * 5_000), (None, 1, 5_000)])
+
+
 @pytest.mark.parametrize(("settings", "after"), [({}, False), (SETTINGS, True)])
 def test_each_change_is_passed_on_once(spark, messy_tables, feed, restarted, settings, after):
     with changed_settings(spark, settings):

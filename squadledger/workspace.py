@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +19,8 @@ _scratch: ContextVar[ScratchFolder | None] = ContextVar("scratch", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 
-    Only a single-machine session may go without the setting; it gets a temporary folder.
+    Only a single-machine session may go without the setting; it gets a temporary folder, which
+    goes when Python exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -25,8 +28,14 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="squadledger-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="squadledger-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return f"file:{folder.name}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

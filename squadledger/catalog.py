@@ -20,7 +20,7 @@ def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and _is_job(function)
+        if function.__module__ == module.__name__ and is_job(function)
     }
 
 
@@ -35,7 +35,8 @@ def stores_output(job: Callable) -> bool:
     return "output_dir" in inspect.signature(job).parameters
 
 
-def _is_job(function: Callable) -> bool:
+def is_job(function: Callable) -> bool:
+    """Whether a function is public and needs only a session and ``tables_dir``."""
     parameters = inspect.signature(function).parameters.values()
     required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
     return required == ["spark", "tables_dir"] and not function.__name__.startswith("_")

@@ -7,6 +7,7 @@ empty tables are handled as ``squadledger.llm`` and each stage's operator descri
 
 from pyspark.sql import DataFrame, SparkSession
 
+from squadledger.llm.cli import run_job
 from squadledger.llm.decontamination import drop_contaminated
 from squadledger.llm.execution import stored
 from squadledger.llm.jaccard_join import drop_near_duplicates
@@ -35,9 +36,11 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return Mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS)).documents()
 
 
-def token_output(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def token_output(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write every row to a token store, and return its place, length and checksum there."""
-    return export_tokens(docs)
+    return export_tokens(docs, output_dir)
 
 
 STAGES = [
@@ -49,9 +52,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each reads the Parquet table that the one before wrote."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, and leave the token store in ``output_dir`` if given.
+
+    Each stage reads the Parquet table that the one before it wrote.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        options = {"output_dir": output_dir} if stage is token_output else {}
+        docs = stored(stage(spark, docs, sf_dir, **options))
     return docs
+
+
+if __name__ == "__main__":
+    run_job({"pipeline": run})

@@ -52,7 +52,7 @@ def _repeated_lines(documents: DataFrame) -> DataFrame:
     lines = stored(lines.select(*PLACE, F.unhex(F.md5("line")).alias("digest")))
     repeated = lines.groupBy("digest").count().where(F.col("count") > 1)
     ids = stored(repeated.select("digest", F.monotonically_increasing_id().alias("symbol")))
-    return lines.join(ids, "digest").drop("digest").repartition(*KEY).distinct()
+    return lines.join(ids, "digest").drop("digest").distinct()
 
 
 def _has_chars(lines: Column, run: Column, min_chars: int) -> Column:

@@ -16,6 +16,7 @@ commits last, says which shards count. So a lost or repeated task cannot damage
 from __future__ import annotations
 
 import hashlib
+import logging
 import struct
 import uuid
 from collections.abc import Iterator
@@ -31,12 +32,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from squadledger.llm.corpus import keyed
+from squadledger.llm.corpus import KEY, keyed
 from squadledger.llm.execution import bounded_sample, ship_library, stored
 from squadledger.llm.token_encoder import Encoding, encoder_for
 from squadledger.llm.word_arrays import bounds_of, differs_from_previous
 from squadledger.locations import Folder
 
+logger = logging.getLogger(__name__)
+
 MAGIC = b"TOKZSTD1"
 
 _HEADER = struct.Struct("<8sI32s")
@@ -81,6 +84,7 @@ def write_token_store(
         "doc_id long, start long, n_tokens long, shard string, offset long, length long",
     )
     _count_across_shards(stored(frames)).write.parquet(f"{folder}/{_INDEX}")
+    logger.info("Wrote the token store %s", folder)
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,8 +112,9 @@ def _open_folder(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
 
 
 def _train_dictionary(documents: DataFrame, encoding: Encoding, sample_size: int) -> bytes:
-    sample = bounded_sample(documents, F.xxhash64("doc_id", "text_hash"), sample_size)
-    short = sample.where(F.octet_length("text") <= _MAX_SAMPLED_TEXT_BYTES).select("text")
+    if_short = F.when(F.octet_length("text") <= _MAX_SAMPLED_TEXT_BYTES, F.col("text"))
+    sample = bounded_sample(documents.withColumn("text", if_short), F.xxhash64(*KEY), sample_size)
+    short = sample.select("text").dropna()
     encoded = short.mapInArrow(partial(_encode_batches, encoding), "ids binary")
     arrays = sorted(bytes(row.ids) for row in encoded.collect())
     try:

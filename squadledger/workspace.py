@@ -5,15 +5,17 @@ from __future__ import annotations
 import atexit
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from functools import cache
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from squadledger.locations import ScratchFolder, unused_path
 
 _scratch: ContextVar[ScratchFolder | None] = ContextVar("scratch", default=None)
+_until_exit: dict[str, ScratchFolder] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,14 +51,31 @@ def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
     return chosen.rstrip("/") if chosen else new_folder(spark, purpose)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, once, into a Parquet table in the shared folder.
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path that goes with the current ``scratch_space``, or else when Python exits."""
+    folder = _scratch.get()
+    if folder is None:
+        parent = f"{shared_folder(spark)}/squadledger"
+        if parent not in _until_exit:
+            _until_exit[parent] = made = ScratchFolder(spark, parent)
+            atexit.register(_remove_if_reachable, made)
+        folder = _until_exit[parent]
+    return unused_path(folder.path, "stage")
+
+
+def _remove_if_reachable(folder: ScratchFolder) -> None:
+    with suppress(Py4JError, ConnectionError):
+        folder.remove()
+
+
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``rows`` now, once, into a new Parquet table, by default at a ``scratch_path``.
 
     The result has no lineage to recompute when an executor is lost. Unlike a cache it also gives
     later steps column pruning and a true size from which Spark picks the join strategy.
     """
-    spark, scratch = rows.sparkSession, _scratch.get()
-    path = unused_path(scratch.path, "stage") if scratch else new_folder(spark, "stage")
+    spark = rows.sparkSession
+    path = path or scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

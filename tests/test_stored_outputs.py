@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from squadledger import schemas
+from squadledger import schemas, workspace
 from squadledger.definitions import sql_definition
 from squadledger.operators.reducing import keep_last
 from squadledger.plans.changes.salary_table import SalaryTable, incremental_salary_merge
@@ -208,3 +208,15 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_tables_outside_a_scratch_space_go_when_python_exits(spark, monkeypatch):
+    at_exit = []
+    shared_folder(spark)
+    monkeypatch.setattr(workspace, "_until_exit", {})
+    monkeypatch.setattr(workspace.atexit, "register", lambda *call: at_exit.append(partial(*call)))
+    (file,) = materialize(spark.range(3).coalesce(1)).inputFiles()
+    (remove,) = at_exit
+    assert Path(urlparse(file).path).exists()
+    remove()
+    assert not Path(urlparse(file).path).exists()

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import shutil
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import wraps
 from pathlib import Path
 
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadledger.workspace import materialize
+from squadledger.workspace import materialize, scratch_path, scratch_space
 
 MAX_BROADCAST_KEYS_SETTING = "spark.squadledger.maxBroadcastKeys"
 DEFAULT_MAX_BROADCAST_KEYS = 1_000_000
@@ -28,10 +29,24 @@ _shipped_to: set[str] = set()
 _shipping = threading.Lock()
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` now into a table in the shared folder, which outlives any executor."""
     with _unless_set(rows.sparkSession, _WHILE_STORING):
-        return materialize(rows)
+        return materialize(rows, path)
+
+
+def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator store its result, and remove the tables that it stored on the way there."""
+
+    @wraps(operator)
+    def run(*args: object, **options: object) -> DataFrame:
+        given = (*args, *options.values())
+        spark = next(rows.sparkSession for rows in given if isinstance(rows, DataFrame))
+        path = scratch_path(spark)
+        with scratch_space(spark):
+            return stored(operator(*args, **options), path)
+
+    return run
 
 
 @contextmanager
@@ -46,10 +61,14 @@ def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]
             spark.conf.unset(key)
 
 
+def max_broadcast_keys(spark: SparkSession) -> int:
+    """The most rows of a few fixed-width columns that a broadcast may hold."""
+    return int(spark.conf.get(MAX_BROADCAST_KEYS_SETTING, str(DEFAULT_MAX_BROADCAST_KEYS)))
+
+
 def is_small(keys: DataFrame) -> bool:
-    """Whether a stored table of a few fixed-width columns may be broadcast, by its row count."""
-    limit = keys.sparkSession.conf.get(MAX_BROADCAST_KEYS_SETTING, str(DEFAULT_MAX_BROADCAST_KEYS))
-    return keys.count() <= int(limit)
+    """Whether a stored table of such rows may be broadcast, by its exact count."""
+    return keys.count() <= max_broadcast_keys(keys.sparkSession)
 
 
 def broadcast_if_small(keys: DataFrame) -> DataFrame:

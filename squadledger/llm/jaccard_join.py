@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squadledger.llm.corpus import KEY, among, without
-from squadledger.llm.execution import stored
+from squadledger.llm.execution import keeps_only_result, stored
 from squadledger.llm.set_join import SetJoin
 from squadledger.llm.shingles import shingle_sets
 from squadledger.operators.joins import attach
 
 
+@keeps_only_result
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Per row: ``KEY``, ``n_shingles``, ``component_id``, ``component_size`` and ``is_first``.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squadledger.llm.corpus import KEY, keyed, let
-from squadledger.llm.execution import stored
+from squadledger.llm.execution import keeps_only_result, stored
 from squadledger.llm.suffix_array import PLACE, longest_previous_repeats, suffix_array
 from squadledger.operators.joins import attach
 
@@ -36,6 +36,7 @@ def delete_repeated_runs(docs: DataFrame, min_chars: int = 30) -> DataFrame:
     return with_runs.select("doc_id", F.inline(F.array(let(F.split("text", "\n"), cleaned))))
 
 
+@keeps_only_result
 def _maximal_copied_runs(documents: DataFrame) -> DataFrame:
     repeats = longest_previous_repeats(suffix_array(_repeated_lines(documents)))
     end = (F.col("position") + F.col("copied")).alias("end")
@@ -43,7 +44,7 @@ def _maximal_copied_runs(documents: DataFrame) -> DataFrame:
     maximal = repeats.where(F.col("copied") > 0).repartition(*KEY).groupBy(*KEY, end)
     maximal = maximal.agg(F.min("position").alias("start"))
     runs = F.sort_array(F.collect_list(F.struct("start", "end")))
-    return stored(maximal.groupBy(*KEY).agg(runs.alias("runs")))
+    return maximal.groupBy(*KEY).agg(runs.alias("runs"))
 
 
 def _repeated_lines(documents: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 The global order of the shingles is cut into fragments, and so every set into segments. A pair's
 overlap is counted in each fragment separately and then summed (Rong et al., "Fast and Scalable
 Distributed Set Similarity Joins for Big Data Analytics", 2017). Only pairs that pass the prefix and
-position filters are counted (Xiao et al., 2008); no pair that reaches the threshold fails those.
+position filters (Xiao et al., 2008) and a bitmap filter (Sandes, Teodoro and Melo, 2020) are
+counted. No pair that reaches the threshold fails any of those.
 """
 
 from __future__ import annotations
@@ -22,6 +23,12 @@ logger = logging.getLogger(__name__)
 # Leaders are tried until the pairs left to list are at most so many for each posting.
 _PAIRS_PER_POSTING = 4
 
+# Where pairs are listed, the sets under a shingle are dealt into lanes of about so many.
+_LANE_SETS = 256
+
+_BITMAP_WORDS = tuple(f"bits_{number}" for number in range(16))
+_POSTING = ("shingle", "node", "size", "rest")
+
 
 class SetJoin:
     """Link the sets, each a ``node`` with its ``shingles``, that are at least ``percent`` alike.
@@ -31,13 +38,11 @@ class SetJoin:
 
     def __init__(self, sets: DataFrame, percent: int, fragment_bits: int = 2) -> None:
         self._sets, self._percent, self._fragment_bits = sets, percent, fragment_bits
-        self._postings = stored(self._prefix_postings())
+        self._postings = stored(self._prefix_postings()).withColumn("root", F.col("node"))
 
     def links(self) -> DataFrame:
         """Every link once: ``node``, ``other``, and the sizes ``n_shared`` and ``n_union``."""
-        alone = self._postings.withColumn("root", F.col("node"))
-        pairs = self._plausible(alone, alone).where(F.col("node") < F.col("other.node"))
-        return self._count_overlaps(pairs)
+        return self._count_overlaps(self._all_pairs(self._undecided(self._postings)))
 
     def components(self) -> DataFrame:
         """The ``root`` of each ``node`` that is linked to a smaller one, directly or not.
@@ -46,21 +51,23 @@ class SetJoin:
         are first compared with one leader. Only pairs that are then still in different components
         are listed, all of them, so the components are exactly those of ``links``.
         """
-        postings = self._postings.withColumn("root", F.col("node"))
-        roots = postings.select("node", "root").limit(0)
+        postings, roots = self._postings, self._postings.select("node", "root").limit(0)
         # The set with the fewest rarer shingles is the likeliest original; later ones are random.
         leader_order, n_pairs_before = F.col("size") - F.col("rest"), None
         while True:
-            roots = self._merged(roots, self._plausible(postings, _leaders(postings, leader_order)))
-            postings = self._undecided(postings, roots)
-            n_postings, n_pairs = postings.agg(F.count("*"), F.sum("n_partners")).first()
+            leaders = _leaders(postings, leader_order)
+            roots = self._merged(roots, self._plausible(postings, leaders, ["shingle"]))
+            rooted = attach(postings.select(*_POSTING), roots, ["node"])
+            rooted = rooted.withColumn("root", F.coalesce("root", "node"))
+            postings = self._undecided(stored(rooted))
+            n_partners = F.when(F.col("is_outsider"), F.col("n_sets").cast("double"))
+            n_postings, n_pairs = postings.agg(F.count("*"), F.sum(n_partners)).first()
             logger.info("%d postings may form %d more pairs", n_postings, n_pairs or 0)
             if not n_pairs:
                 return roots
             is_stuck = n_pairs_before is not None and 2 * n_pairs > n_pairs_before
             if is_stuck or n_pairs <= _PAIRS_PER_POSTING * n_postings:
-                outsiders = postings.where(F.col("n_partners") > 0)
-                return self._merged(roots, self._plausible(outsiders, postings))
+                return self._merged(roots, self._all_pairs(postings))
             leader_order = F.xxhash64("node", "shingle", F.lit(n_pairs))
             n_pairs_before = n_pairs
 
@@ -86,23 +93,19 @@ class SetJoin:
     def _suffices(self, n_shared: Column, both_sizes: Column) -> Column:
         return (100 + self._percent) * n_shared >= self._percent * both_sizes
 
-    def _plausible(self, postings: DataFrame, others: DataFrame) -> DataFrame:
-        """Each posting with every ``other`` of its shingle that may be a new link for it."""
-        other = F.struct("node", "size", "rest", "root").alias("other")
-        paired = attach(postings, others.select("shingle", other), ["shingle"], "inner")
-        both_sizes = F.col("size") + F.col("other.size")
-        may_link = self._suffices(F.least("rest", "other.rest"), both_sizes)
+    def _plausible(self, postings: DataFrame, others: DataFrame, on: list[str]) -> DataFrame:
+        """Each posting with every ``other`` that it meets and that may be a new link for it."""
+        other = F.struct(*others.drop(*on).columns).alias("other")
+        paired = attach(postings, others.select(*on, other), on, "inner")
+        may_link = self._suffices(F.least("rest", "other.rest"), _both_sizes())
         return paired.where(may_link & (F.col("root") != F.col("other.root")))
 
-    def _undecided(self, postings: DataFrame, roots: DataFrame) -> DataFrame:
-        """The postings that may still link two components, with their current ``root``.
+    def _undecided(self, postings: DataFrame) -> DataFrame:
+        """The postings that may still link two components, with the ``n_sets`` of their shingle.
 
-        Every such pair has a posting outside the largest component under its shingle. Only those
-        look for partners, and ``n_partners`` is among how many.
+        In every such pair, one posting ``is_outsider`` to the largest component under the shingle.
         """
-        current = attach(postings.select("shingle", "node", "size", "rest"), roots, ["node"])
-        current = stored(current.withColumn("root", F.coalesce("root", "node")))
-        parts = current.groupBy("shingle", "root").agg(
+        parts = postings.groupBy("shingle", "root").agg(
             F.count("*").alias("n"), F.min("size").alias("size")
         )
         mixed = parts.groupBy("shingle").agg(
@@ -111,13 +114,42 @@ class SetJoin:
             F.min("size").alias("smallest"),
             F.max_by("root", "n").alias("main_root"),
         )
-        n_partners = F.when(F.col("root") == F.col("main_root"), 0).otherwise(F.col("n_sets"))
+        is_outsider = (F.col("root") != F.col("main_root")).alias("is_outsider")
         return stored(
-            current.join(stored(mixed.where(F.col("n_parts") > 1)), "shingle")
+            postings.join(stored(mixed.where(F.col("n_parts") > 1)), "shingle")
             .where(self._suffices(F.col("rest"), F.col("size") + F.col("smallest")))
-            .select(*current.columns, n_partners.alias("n_partners"))
+            .select(*_POSTING, "root", "n_sets", is_outsider)
         )
 
+    def _all_pairs(self, undecided: DataFrame) -> DataFrame:
+        """Every outsider with every set under its shingle, unless their bitmaps tell them apart.
+
+        A crowded shingle is salted: each set is in one lane, and an outsider visits them all. The
+        filters run inside the join, so near misses are compared but never become rows.
+        """
+        postings = undecided.join(self._bitmaps(undecided), "node")
+        n_lanes = F.ceil(F.col("n_sets") / _LANE_SETS)
+        in_lane = postings.withColumn("lane", F.pmod(F.xxhash64("node"), n_lanes))
+        every_lane = F.explode(F.sequence(F.lit(0), n_lanes - 1))
+        outsiders = never_broadcast(postings.where("is_outsider").withColumn("lane", every_lane))
+        pairs = self._plausible(outsiders, in_lane, ["shingle", "lane"])
+
+        is_first_meeting = ~F.col("other.is_outsider") | (F.col("node") < F.col("other.node"))
+        differences = [F.col(word).bitwiseXOR(F.col("other")[word]) for word in _BITMAP_WORDS]
+        at_most_shared = (_both_sizes() - sum(map(F.bit_count, differences))) / 2
+        return pairs.where(is_first_meeting & self._suffices(at_most_shared, _both_sizes()))
+
+    def _bitmaps(self, postings: DataFrame) -> DataFrame:
+        """Every shingle flips one bit of its set, so sets differ no less than their bitmaps do."""
+        word = F.pmod(F.shiftright("shingle", 6), F.lit(len(_BITMAP_WORDS)))
+        bit = F.expr("shiftleft(1L, CAST(shingle & 63 AS INT))")
+        flipped = [
+            F.bit_xor(F.when(word == number, bit).otherwise(0)).alias(name)
+            for number, name in enumerate(_BITMAP_WORDS)
+        ]
+        members = self._sets_in(postings, "node").withColumn("shingle", F.explode("shingles"))
+        return stored(members.groupBy("node").agg(*flipped))
+
     def _merged(self, roots: DataFrame, pairs: DataFrame) -> DataFrame:
         links = self._count_overlaps(pairs).select("node", F.col("other").alias("root"))
         if links.isEmpty():
@@ -125,15 +157,16 @@ class SetJoin:
         return connected_components(links.unionByName(roots), "node", "root")
 
     def _count_overlaps(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that are links, by the sum of their overlaps in each fragment."""
-        ends = ("node", "other.node")
-        pairs = stored(
-            pairs.select(
-                F.least(*ends).alias("node"),
-                F.greatest(*ends).alias("other"),
-                (F.col("size") + F.col("other.size")).alias("both_sizes"),
-            ).distinct()
+        """The pairs that are links, by the sum of their overlaps in each fragment.
+
+        ``other`` may be a leader in very many pairs. It is joined last, when the rows are already
+        wide, so that adaptive execution sees their true size and splits them.
+        """
+        low, high = F.least("node", "other.node"), F.greatest("node", "other.node")
+        once = pairs.groupBy(low, high, _both_sizes()).agg(
+            F.min("node").alias("node"), F.max("other.node").alias("other")
         )
+        pairs = stored(once.select("node", "other", "both_sizes"))
         in_fragments = pairs.join(self._segments(pairs, "node"), "node").join(
             self._segments(pairs, "other"), ["other", "fragment"]
         )
@@ -150,12 +183,20 @@ class SetJoin:
             shift = 64 - self._fragment_bits
             return F.filter("shingles", lambda s: F.shiftrightunsigned(s, shift) == fragment)
 
-        wanted = broadcast_if_small(pairs.select(end))
-        sets = self._sets.withColumnRenamed("node", end).join(wanted, end, "left_semi")
+        sets = self._sets_in(pairs, end)
         segments = F.transform(F.sequence(F.lit(0), F.lit(2**self._fragment_bits - 1)), segment)
         cut = sets.select(end, F.posexplode(segments).alias("fragment", f"{end}_segment"))
         return never_broadcast(cut)
 
+    def _sets_in(self, rows: DataFrame, column: str) -> DataFrame:
+        """The sets whose node is in a column of stored rows, under that column's name."""
+        sets = self._sets.select(F.col("node").alias(column), "shingles")
+        return sets.join(broadcast_if_small(rows.select(column)), column, "left_semi")
+
+
+def _both_sizes() -> Column:
+    return (F.col("size") + F.col("other.size")).alias("both_sizes")
+
 
 def _leaders(postings: DataFrame, order: Column) -> DataFrame:
     """The first posting of each shingle in this order."""

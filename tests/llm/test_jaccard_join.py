@@ -82,15 +82,31 @@ def test_all_links_between_classes_with_ties_included(spark):
     assert min(similarity for _, similarity in found) == 0.8
 
 
-def test_a_large_group_of_near_copies_is_not_paired_off(spark, monkeypatch):
-    rng, n_copies, n_compared = random.Random(17), 600, []
-    original, count_overlaps = prose(rng, 8), SetJoin._count_overlaps
+@pytest.fixture
+def n_compared(monkeypatch):
+    """How many pairs had their overlap counted, step by step."""
+    counts, count_overlaps = [], SetJoin._count_overlaps
 
     def counting(join, pairs):
-        n_compared.append(pairs.select("node", "other.node").distinct().count())
+        counts.append(pairs.select("node", "other.node").distinct().count())
         return count_overlaps(join, pairs)
 
     monkeypatch.setattr(SetJoin, "_count_overlaps", counting)
+    return counts
+
+
+def test_the_one_link_in_a_large_group_of_near_misses_is_found_cheaply(spark, n_compared):
+    rng, template = random.Random(20), [f"word{number}" for number in range(100)]
+    variants = [rng.sample(template, 90) + [f"own{n}.{k}" for k in range(10)] for n in range(600)]
+    rows = numbered(map(" ".join, [*variants, variants[0][:90]]))
+    groups = near_duplicate_groups(documents(spark, rows), width=1, percent=81)
+    assert_rows(groups.select(*RESULT), groups_by_hand(rows, 1, 81))
+    assert sum(n_compared) < 25 * len(rows)
+
+
+def test_a_large_group_of_near_copies_is_not_paired_off(spark, n_compared):
+    rng, n_copies = random.Random(17), 600
+    original = prose(rng, 8)
     rows = numbered(f"{original} {sentence(rng, 4)}" for _ in range(n_copies))
     groups = near_duplicate_groups(documents(spark, rows))
     assert bag(groups, "component_id") == {(0,): n_copies}

@@ -6,21 +6,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from squadledger.llm.corpus import KEY, let, whole_text, without
-from squadledger.llm.execution import stored
+from squadledger.llm.execution import keeps_only_result, stored
 from squadledger.llm.positional_index import (
+    build_index,
     document_lengths,
     find_phrases,
     index_words,
-    postings,
     term_of,
 )
 from squadledger.operators.joins import attach
 
 
+@keeps_only_result
 def contamination(
     index: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 2
 ) -> DataFrame:
-    """Search stored ``postings`` for every window of the benchmark's ``item_id`` and ``text``.
+    """Search an index for every window of the benchmark's ``item_id`` and ``text``.
 
     A window is ``window`` consecutive words of an item. A shorter item is one window, and one
     without words has none. Returns per indexed row, beside its ``KEY`` and ``n_words``:
@@ -52,8 +53,12 @@ def contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows that contain no window of the benchmark, with all their columns."""
-    report = contamination(stored(postings(docs)), benchmark, window, slop=0)
-    return without(docs, report.where("contaminated"))
+    return without(docs, _contaminated(docs, benchmark, window))
+
+
+@keeps_only_result
+def _contaminated(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+    return contamination(build_index(docs), benchmark, window, slop=0).where("contaminated")
 
 
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:

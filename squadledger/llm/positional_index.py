@@ -7,12 +7,15 @@ shuffle, and the list of even the commonest word is spread over all segments.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from squadledger.llm.corpus import KEY, keyed, lower_ascii, matches
-from squadledger.llm.execution import broadcast_if_small, is_small, stored
+from squadledger.llm.execution import broadcast_if_small, max_broadcast_keys, stored
 from squadledger.operators.joins import attach, never_broadcast
+from squadledger.workspace import scratch_path
 
 # Words consist of ASCII letters and digits, and of all characters beyond ASCII.
 INDEX_WORD = r"[a-zA-Z0-9\x80-\x{10FFFF}]+"
@@ -33,11 +36,20 @@ def term_of(word: Column) -> Column:
     return F.xxhash64(lower_ascii(word))
 
 
-def postings(docs: DataFrame) -> DataFrame:
-    """The index of all words of all texts; store it as Parquet before searching it.
+def build_index(docs: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Index all words of all texts, and return the stored index.
 
-    Every row of ``docs`` also gets a posting without a term, just after its last word.
+    Name a new ``output_dir`` to keep it, and read that as Parquet to search it again. Searches rely
+    on a document lying in one file, so do not rewrite the files.
     """
+    spark, rows = docs.sparkSession, postings(docs)
+    folder = output_dir or scratch_path(spark)
+    rows.write.option("maxRecordsPerFile", 0).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def postings(docs: DataFrame) -> DataFrame:
+    """The rows of the index. Every row of ``docs`` ends with one more, which has no term."""
     ended = F.concat(index_words("text"), F.array(F.lit(None).cast("string")))
     words = keyed(docs).select(*KEY, F.posexplode(ended).alias("position", "word"))
     term = F.when(F.col("word").isNotNull(), term_of(F.col("word")))
@@ -69,11 +81,30 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
         "length",
         F.lit(0).alias("distance"),
     )
-    paired = _intersect(stored(anchored), index, slots, slop, first=2, last=F.lit(2))
-    texts = stored(paired.select("text_hash").distinct())
-    if is_small(texts):
-        index = index.join(F.broadcast(texts), "text_hash", "left_semi")
-    return _intersect(paired, index, slots, slop, first=3, last=F.col("length"))
+    paired = _intersect(stored(anchored.distinct()), index, slots, slop, first=2, last=F.lit(2))
+    in_question = _postings_of(index, paired.select("text_hash").distinct(), slots.select("term"))
+    return _intersect(paired, in_question, slots, slop, first=3, last=F.col("length"))
+
+
+def _postings_of(index: DataFrame, texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """The postings of some terms in some texts, picked out without shuffling the others.
+
+    A text's postings lie in one segment. So where the texts are too many for one broadcast, the
+    segments are taken in parts, each with a broadcast of its own texts only.
+    """
+    segment = F.xxhash64("_metadata.file_name")
+    ends = index.where(F.col("term").isNull()).select("text_hash", segment.alias("segment"))
+    wanted = stored(ends.join(texts, "text_hash", "left_semi"))
+    part_size = max_broadcast_keys(index.sparkSession) // 2 + 1
+    n_parts = min(wanted.count() // part_size, len(index.inputFiles())) + 1
+
+    def picked(part: int) -> DataFrame:
+        own = wanted.where(F.pmod("segment", F.lit(n_parts)) == part).select("text_hash")
+        segments = index.where(F.pmod(segment, F.lit(n_parts)) == part)
+        in_texts = segments.join(broadcast_if_small(own), "text_hash", "left_semi")
+        return stored(in_texts.join(terms, "term", "left_semi"))
+
+    return reduce(DataFrame.unionByName, map(picked, range(n_parts)))
 
 
 def _slots_by_rarity(index: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -112,7 +143,7 @@ def _intersect(
         .agg(F.max("distance").alias("distance"), F.count("*").alias("n_terms"))
         .where(F.col("n_terms") == last - first + 1)
     )
-    complete = candidates.where(F.col("length") < first).distinct()
+    complete = candidates.where(F.col("length") < first)
     return stored(confirmed.drop("n_terms").unionByName(complete))
 
 

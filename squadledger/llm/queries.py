@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadledger.llm.decontamination import contamination
-from squadledger.llm.execution import stored
 from squadledger.llm.jaccard_join import near_duplicate_groups
 from squadledger.llm.line_dedup import delete_repeated_runs
 from squadledger.llm.mixing import Mix, cyclic_weights
-from squadledger.llm.positional_index import postings
+from squadledger.llm.positional_index import build_index
 from squadledger.llm.quality_classifier import score_documents, train_classifier
 from squadledger.llm.quality_rules import judge_documents
 from squadledger.llm.secret_rules import BASE_RULES
@@ -82,9 +81,11 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def benchmark_decontamination(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How much of every document lies in ten-word windows of the benchmark."""
-    index = stored(postings(read_table(spark, tables_dir, "documents")))
+def benchmark_decontamination(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Index all documents, and say how much of each lies in ten-word windows of the benchmark."""
+    index = build_index(read_table(spark, tables_dir, "documents"), output_dir)
     return contamination(index, read_table(spark, tables_dir, "benchmark")).drop("text_hash")
 
 

@@ -7,8 +7,7 @@ from collections import Counter, defaultdict
 
 from squadledger.llm import queries
 from squadledger.llm.decontamination import contamination
-from squadledger.llm.execution import stored
-from squadledger.llm.positional_index import postings
+from squadledger.llm.positional_index import build_index, postings
 from tests.llm.corpora import documents, lower_ascii, numbered, odd_rows, with_clashing_columns
 from tests.support.compare import assert_rows, plan_of
 from tests.support.tables import frame, read_rows
@@ -43,7 +42,7 @@ def literal_by_hand(rows, items, width):
 
 def search(spark, rows, items, **options):
     benchmark = with_clashing_columns(frame(spark, items, "item_id long, text string"))
-    index = stored(postings(documents(spark, rows)))
+    index = build_index(documents(spark, rows))
     return contamination(index, benchmark, **options).drop("text_hash")
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,29 +50,30 @@ def consolidate(
     counts the details whose offers differ. Further roster columns take their last known value.
     """
     further = [name for name in roster.columns if name not in ("row_id", *PLAYER_COLUMNS)]
-    sources = {
-        "salary_updates": (updates, update_order()),
-        "revised_players": (revised, None),
-        "roster_files": (lines, F.struct("landed_at", "file_id", "line_no")),
-        "players": (roster, F.col("row_id")),
+    by_precedence = {
+        "salary_updates": _offers(updates, PLAYER_DETAILS, update_order()),
+        "revised_players": _offers(revised, PLAYER_DETAILS),
+        "roster_files": _offers(lines, PLAYER_DETAILS, F.struct("landed_at", "file_id", "line_no")),
+        "players": _offers(roster, [*PLAYER_DETAILS, *further], F.col("row_id")),
     }
+    ranked = [rows.withColumn("rank", F.lit(at)) for at, rows in enumerate(by_precedence.values())]
 
-    def offer(source: str, detail: str) -> Column:
-        value, order = F.when(F.col("source") == source, F.col(detail)), sources[source][1]
-        return F.max(value) if order is None else last_known(value, order)
+    def first_offer(value: Column | str, detail: str) -> Column:
+        return F.min_by(value, F.when(F.isnotnull(detail), F.col("rank")))
 
-    tagged = [rows.withColumn("source", F.lit(name)) for name, (rows, _) in sources.items()]
-    mentions = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tagged)
-    offers = mentions.groupBy(*PLAYER_KEY).agg(
-        *[F.array(*[offer(s, detail) for s in sources]).alias(detail) for detail in PLAYER_DETAILS],
-        *[last_known(name, F.col("row_id")).alias(name) for name in further],
-    )
-    made = {detail: F.array_distinct(F.array_compact(detail)) for detail in PLAYER_DETAILS}
-    salary_sources = [F.when(F.col("salary")[at].isNotNull(), s) for at, s in enumerate(sources)]
-    return offers.withColumns(
-        {
-            **{detail: F.get(values, 0) for detail, values in made.items()},
-            "salary_source": F.coalesce(*salary_sources),
-            "n_disputed": sum((F.size(values) > 1).cast("int") for values in made.values()),
-        }
+    is_disputed = [~F.min(detail).eqNullSafe(F.max(detail)) for detail in PLAYER_DETAILS]
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), ranked)
+        .groupBy(*PLAYER_KEY)
+        .agg(
+            *[first_offer(name, name).alias(name) for name in (*PLAYER_DETAILS, *further)],
+            first_offer(F.lit(list(by_precedence))[F.col("rank")], "salary").alias("salary_source"),
+            sum(disputed.cast("int") for disputed in is_disputed).alias("n_disputed"),
+        )
     )
+
+
+def _offers(rows: DataFrame, details: Sequence[str], order: Column | None = None) -> DataFrame:
+    """Per player key, each detail's last known value in this order, or else its greatest."""
+    values = [F.max(name) if order is None else last_known(name, order) for name in details]
+    return rows.groupBy(*PLAYER_KEY).agg(*values).toDF(*PLAYER_KEY, *details)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,7 @@ from squadledger.operators.ranking import top
 from squadledger.schemas import TEXT, schema_of
 from squadledger.sinks.files import publish_csv
 from squadledger.sources.csv_files import read_csv_output
+from squadledger.together import together
 from squadledger.workspace import materialize
 
 
@@ -53,10 +54,14 @@ def publish_headlines(
         .groupBy("grouped_by", "label")
         .agg(income.alias("total"), club_worth.alias("worth"), F.avg("score").alias("mean_score"))
     )
-    for name, (label, metric, places) in HEADLINES.items():
+
+    def publish(name: str, label: str, metric: str, places: int) -> None:
         groups = totals.where(F.col("grouped_by") == label).withColumnRenamed("label", label)
         publish_csv(top(groups, label, metric, places), f"{rankings_dir}/{name}")
 
+    steps = [partial(publish, name, *headline) for name, headline in HEADLINES.items()]
+    together(roster.sparkSession, *steps)
+
 
 def read_headlines(spark: SparkSession, rankings_dir: str) -> DataFrame:
     """The published rankings as one table of ``report``, ``place``, ``label`` and ``metric``."""

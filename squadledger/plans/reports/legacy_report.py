@@ -22,6 +22,7 @@ from squadledger.schemas import REVISED_PLAYERS
 from squadledger.sinks.files import write_csv
 from squadledger.sources.csv_files import read_csv_output
 from squadledger.sources.csv_inputs import read_countries_csv, read_players_csv, read_revised_csv
+from squadledger.together import together
 from squadledger.workspace import materialize, scratch_space
 
 LEGACY_VIEW = "legacy_roster"
@@ -46,19 +47,31 @@ def run_legacy_report(
     """
     inputs = [players_csv, countries_csv, revised_csv]
     require_apart(spark, inputs, [enriched_dir, merged_dir, *headline_folders(rankings_dir)])
-    players = read_players_csv(spark, players_csv, labels, multiline=multiline)
-    countries = read_countries_csv(spark, countries_csv, multiline=multiline)
-    revised = read_revised_csv(spark, revised_csv, labels, multiline=multiline)
+    players, countries, revised = together(
+        spark,
+        lambda: read_players_csv(spark, players_csv, labels, multiline=multiline),
+        lambda: read_countries_csv(spark, countries_csv, multiline=multiline),
+        lambda: read_revised_csv(spark, revised_csv, labels, multiline=multiline),
+    )
 
     # Each input is parsed once. From the stored stages, every step reads only the columns it needs.
     with scratch_space(spark):
-        enriched = materialize(with_raw_continent(players, countries))
-        write_csv(enriched, enriched_dir, partition_by="continent")
-        changes = materialize(revised.select(*REVISED_PLAYERS.names))
-        merged = materialize(merge_revised(enriched, changes))
-        published = _store(merged, merged_dir, multiline=multiline)
-        income, club_worth = total("market_value"), F.max("market_value")
-        publish_headlines(_clean(merged), rankings_dir, income=income, club_worth=club_worth)
+        enriched, changes = together(
+            spark,
+            lambda: materialize(with_raw_continent(players, countries)),
+            lambda: materialize(revised.select(*REVISED_PLAYERS.names)),
+        )
+        merged, _ = together(
+            spark,
+            lambda: materialize(merge_revised(enriched, changes)),
+            lambda: write_csv(enriched, enriched_dir, partition_by="continent"),
+        )
+        metrics = {"income": total("market_value"), "club_worth": F.max("market_value")}
+        published, _ = together(
+            spark,
+            lambda: _store(merged, merged_dir, multiline=multiline),
+            lambda: publish_headlines(_clean(merged), rankings_dir, **metrics),
+        )
 
     _clean(published).createOrReplaceTempView(LEGACY_VIEW)
     return read_headlines(spark, rankings_dir)
@@ -74,10 +87,12 @@ def export_by_continent(
 ) -> DataFrame:
     """Write the raw players with their raw continent as CSV, one folder per continent."""
     require_apart(spark, [players_csv, countries_csv], [output_dir])
-    enriched = with_raw_continent(
-        read_players_csv(spark, players_csv, labels, multiline=multiline),
-        read_countries_csv(spark, countries_csv, multiline=multiline),
+    players, countries = together(
+        spark,
+        lambda: read_players_csv(spark, players_csv, labels, multiline=multiline),
+        lambda: read_countries_csv(spark, countries_csv, multiline=multiline),
     )
+    enriched = with_raw_continent(players, countries)
     return _store(enriched, output_dir, multiline=multiline, partition_by="continent")
 
 

@@ -24,6 +24,7 @@ from squadledger.sources.csv_inputs import (
     read_players_csv,
     read_updates_csv,
 )
+from squadledger.together import together
 from squadledger.workspace import materialize, scratch_space
 
 logger = logging.getLogger(__name__)
@@ -56,19 +57,27 @@ def run_player_report(
     """
     inputs = [players_csv, countries_csv, updates_csv]
     require_apart(spark, inputs, [roster_dir, audit_dir, *headline_folders(rankings_dir)])
-    players = read_players_csv(spark, players_csv, labels, multiline=multiline)
-    countries = read_countries_csv(spark, countries_csv, multiline=multiline)
-    updates = read_updates_csv(
-        spark, updates_csv, labels, undated=undated_updates, multiline=multiline
-    ).select(*PLAYER_COLUMNS, *UPDATE_ORDER, *[f"has_{name}" for name in UPDATE_ORDER])
+    players, countries, updates = together(
+        spark,
+        lambda: read_players_csv(spark, players_csv, labels, multiline=multiline),
+        lambda: read_countries_csv(spark, countries_csv, multiline=multiline),
+        lambda: read_updates_csv(
+            spark, updates_csv, labels, undated=undated_updates, multiline=multiline
+        ),
+    )
     further = FurtherColumns(players)
     players = further.set_aside(players)
+    updates = updates.select(*PLAYER_COLUMNS, *UPDATE_ORDER, *[f"has_{n}" for n in UPDATE_ORDER])
 
     def merge() -> None:
-        listed, players_audit = _stage("players", players)
-        changes, updates_audit = _stage("salary_updates", updates)
-        publish_csv(_audit_table(spark, [players_audit, updates_audit]), audit_dir)
-        merged = further.restore(merge_roster(listed, changes, countries))
+        (listed, players_audit), (changes, updates_audit) = together(
+            spark, lambda: _stage("players", players), lambda: _stage("salary_updates", updates)
+        )
+        merged, _ = together(
+            spark,
+            lambda: further.restore(merge_roster(listed, changes, countries)),
+            lambda: publish_csv(_audit_table(spark, [players_audit, updates_audit]), audit_dir),
+        )
         write_table(merged, roster_dir, partition_by="continent")
 
     def rank() -> None:

@@ -34,6 +34,17 @@ def test_any_raw_text_survives_the_trip(spark, tmp_path, partition_by):
         assert_rows(csv_files.read_csv_by_header(spark, str(tmp_path), multiline=True), rows)
 
 
+def test_any_text_without_line_breaks_is_read_line_by_line(spark, tmp_path):
+    rng = random.Random(2)
+
+    def text():
+        return "".join(rng.choices("ab ,,\"\"\\\\\t#'é🥅\x85\u2028", k=rng.randint(0, 5))) or None
+
+    rows = [(text(), text(), text()) for _ in range(20_000)]
+    write_csv(frame(spark, rows, "first string, middle string, last string"), str(tmp_path))
+    assert_rows(csv_files.read_csv_by_header(spark, str(tmp_path)), rows)
+
+
 def test_times_keep_their_microseconds_in_any_zone(spark, cluster_like, messy_tables, tmp_path):
     updates = read_salary_updates(spark, messy_tables)
     write_csv(updates, str(tmp_path))

@@ -129,3 +129,12 @@ def test_the_first_line_is_found_as_if_the_whole_file_were_split(spark):
     for file, lines in evaluate(spark, csv_text.split_lines, files).items():
         filled = [(number, line) for number, line in enumerate(lines, 1) if by_hand.squeeze(line)]
         assert (numbers[file], texts[file]) == filled[0] if filled else texts[file] is None
+
+
+def test_the_update_number_sorts_like_the_update_order(spark):
+    moments = [None, *(datetime(year, 1, 2, tzinfo=timezone.utc) for year in (1, 1969, 9999))]
+    moments.append(moments[-1].replace(microsecond=1))
+    updates = [(moment, n) for moment in moments for n in (-(2**63), -1, 0, 2**63 - 1)]
+    rows = frame(spark, updates, "issued_at timestamp, update_id long")
+    numbers = [number for (number,) in rows.select(times.update_number()).collect()]
+    assert numbers == sorted(set(numbers))

@@ -81,6 +81,13 @@ def test_best_match_is_never_missed(spark, max_edits, make, n_texts):
     )
 
 
+def test_without_a_preference_no_match_is_left_out(spark):
+    probes, targets = texts(4, 200), texts(5, 200)
+    sides = column(spark, "probe", probes), column(spark, "target", targets)
+    found = near_matches(*sides, [], max_edits=1, prefer=None).select("probe", "target").distinct()
+    assert_rows(found, [(p, t) for p in probes for t in targets if edits(p, t) <= 1])
+
+
 def test_links_connect_all_that_are_near(spark):
     names = texts(3, 150)
     links = near_links(column(spark, "name", names), [], "name", max_edits=1)

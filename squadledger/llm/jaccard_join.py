@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from squadledger.llm.corpus import KEY, among, without
 from squadledger.llm.execution import keeps_only_result, stored
 from squadledger.llm.set_join import SetJoin
-from squadledger.llm.shingles import shingle_sets
+from squadledger.llm.shingles import describe_sets, distinct_sets
 from squadledger.operators.joins import attach
 
 
@@ -76,6 +76,6 @@ def _classes(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, Data
     """Each row's class, and one numbered set for each class that may have a link."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need a width of 1 or more, and percent must be from 1 to 100.")
-    rows = shingle_sets(docs, width, percent)
-    sets = rows.select("digest", "shingles").dropna().dropDuplicates(["digest"])
-    return rows.drop("shingles"), stored(sets.withColumn("node", F.monotonically_increasing_id()))
+    described = describe_sets(docs, width, percent)
+    sets = distinct_sets(docs, described, width).withColumn("node", F.monotonically_increasing_id())
+    return described.drop("can_link"), stored(sets)

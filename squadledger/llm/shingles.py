@@ -2,7 +2,7 @@
 
 Most documents resemble no other, and their sets would be most of what a join has to move. So the
 first fragments of the order are searched for shingles that only one text has. A text with more of
-these than the threshold lets it lose cannot reach it with any other, and its set is not kept.
+these than the threshold lets it lose cannot reach it with any other, and needs no set.
 """
 
 from __future__ import annotations
@@ -17,74 +17,91 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from squadledger.llm.corpus import KEY, keyed
-from squadledger.llm.execution import broadcast_if_small, ship_library, stored
+from squadledger.llm.corpus import KEY, among, keyed
+from squadledger.llm.execution import keeps_only_result, ship_library, stored
 from squadledger.llm.word_arrays import bounds_of, differs_from_previous, owners_of, split_words
+from squadledger.operators.joins import attach
 from squadledger.workspace import shuffle_partitions
 
 # The searched share of the order is so many times the share of its shingles that a text may lose.
 _SEARCH_MARGIN = 2
 _TEXT_BYTES_PER_FRAGMENT = 32 << 20
 
+_DESCRIPTION = "doc_id long, text_hash long, n_shingles long, digest string"
+_SEGMENT = "fragment long, shingles array<int>, owners array<long>"
 
-def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per row: ``KEY``, ``n_shingles``, a ``digest`` of its set, and the sorted ``shingles``.
-
-    ``shingles`` is null if no other text can be ``percent`` alike. A text of fewer than ``width``
-    words is one shingle. One without words has none, and a digest that no other document has.
-    """
-    ship_library(docs.sparkSession)
-    documents = keyed(docs)
-    unshared = broadcast_if_small(_count_unshared(documents, width, percent))
-    sets = documents.join(unshared, "text_hash", "left").mapInArrow(
-        partial(_set_batches, width, percent),
-        "doc_id long, text_hash long, n_shingles long, digest string, shingles array<long>",
-    )
-    digest = F.when(F.col("n_shingles") > 0, F.col("digest")).otherwise(F.to_json(F.struct(*KEY)))
-    return stored(sets.withColumn("digest", digest))
 
+@keeps_only_result
+def describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Per row: ``KEY``, ``n_shingles``, a ``digest`` of its set, and whether it ``can_link``.
 
-def _count_unshared(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per ``text_hash``, ``n_unshared``: at least so many of its shingles are in no other text."""
+    It cannot if no other set can be ``percent`` alike. A text of fewer than ``width`` words is one
+    shingle. One without words has none, and a digest that no other document has.
+    """
+    spark, documents = docs.sparkSession, keyed(docs)
+    ship_library(spark)
     text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_tasks = shuffle_partitions(documents.sparkSession)
-    n_fragments = max(4 * n_tasks, text_bytes // _TEXT_BYTES_PER_FRAGMENT)
+    n_fragments = max(4 * shuffle_partitions(spark), text_bytes // _TEXT_BYTES_PER_FRAGMENT)
     searched = 2**64 * min(100, _SEARCH_MARGIN * (101 - percent)) // 100
-    segments = documents.select("text_hash", "text").mapInArrow(
-        partial(_segment_batches, width, n_fragments, searched // n_fragments),
-        "fragment long, shingles array<int>, owners array<long>",
-    )
+    scan = partial(_scan_batches, width, n_fragments, searched // n_fragments)
+    scanned = stored(documents.mapInArrow(scan, f"{_DESCRIPTION}, {_SEGMENT}"))
+
+    segments = scanned.select("fragment", "shingles", "owners").dropna(subset="fragment")
     counts = segments.groupBy("fragment").applyInArrow(_unshared_in, "text_hash long, n long")
-    return stored(counts.groupBy("text_hash").agg(F.sum("n").alias("n_unshared")))
+    unshared = counts.groupBy("text_hash").agg(F.sum("n").alias("n_unshared"))
+
+    size, n_unshared = F.col("n_shingles"), F.coalesce("n_unshared", F.lit(0))
+    return attach(scanned.where(F.isnull("fragment")), unshared, ["text_hash"]).select(
+        *KEY,
+        "n_shingles",
+        F.when(size > 0, F.col("digest")).otherwise(F.to_json(F.struct(*KEY))).alias("digest"),
+        ((size > 0) & (100 * (size - n_unshared) >= percent * size)).alias("can_link"),
+    )
+
+
+def distinct_sets(docs: DataFrame, described: DataFrame, width: int) -> DataFrame:
+    """The ``digest`` and sorted ``shingles`` of each described set that can link, once."""
+    linkable = described.where("can_link").groupBy("digest").agg(F.min(F.struct(*KEY)).alias("one"))
+    texts = among(docs.select("doc_id", "text"), linkable.select("one.*"))
+    sets = texts.mapInArrow(partial(_set_batches, width), "digest string, shingles array<long>")
+    return sets.dropDuplicates(["digest"])
 
 
-def _segment_batches(
+def _scan_batches(
     width: int, n_fragments: int, fragment_width: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One row per batch and searched fragment, with two owners of a shingle at most.
-
-    Within its fragment, 32 bits stand for a shingle. A clash only makes one look shared.
-    """
+    """Two kinds of rows from one pass: the texts' descriptions, and the searched segments."""
     for batch in batches:
         shingles, bounds = _shingle(batch["text"], width)
+        described = {name: batch[name] for name in KEY}
+        described |= {"n_shingles": np.diff(bounds), "digest": _digests(shingles, bounds)}
         owners = np.repeat(batch["text_hash"].to_numpy(), np.diff(bounds))
         is_searched = shingles // np.uint64(fragment_width) < n_fragments
-        distinct, lowest, highest = _extreme_owners(shingles[is_searched], owners[is_searched])
-        is_shared = lowest != highest
-        shingles = np.repeat(distinct, 1 + is_shared)
-        owners = np.repeat(lowest, 1 + is_shared)
-        owners[~differs_from_previous(shingles)] = highest[is_shared]
-
-        fragments = (shingles // np.uint64(fragment_width)).astype(np.int64)
-        starts = np.flatnonzero(differs_from_previous(fragments))
-        cuts = np.append(starts, len(shingles))
-        yield pa.record_batch(
-            {
-                "fragment": fragments[starts],
-                "shingles": pa.ListArray.from_arrays(cuts, shingles.astype(np.int32)),
-                "owners": pa.ListArray.from_arrays(cuts, owners),
-            }
-        )
+        segments = _segments(shingles[is_searched], owners[is_searched], fragment_width)
+        both = pa.concat_tables([pa.table(described), segments], promote_options="default")
+        yield from both.combine_chunks().to_batches()
+
+
+def _segments(shingles: np.ndarray, owners: np.ndarray, fragment_width: int) -> pa.Table:
+    """One row per fragment, with two owners of a shingle at most, however common it is.
+
+    Within its fragment, 32 bits stand for a shingle. A clash only makes one look shared.
+    """
+    distinct, lowest, highest = _extreme_owners(shingles, owners)
+    is_shared = lowest != highest
+    shingles, owners = np.repeat(distinct, 1 + is_shared), np.repeat(lowest, 1 + is_shared)
+    owners[~differs_from_previous(shingles)] = highest[is_shared]
+
+    fragments = (shingles // np.uint64(fragment_width)).astype(np.int64)
+    starts = np.flatnonzero(differs_from_previous(fragments))
+    cuts = np.append(starts, len(shingles))
+    return pa.table(
+        {
+            "fragment": fragments[starts],
+            "shingles": pa.ListArray.from_arrays(cuts, shingles.astype(np.int32)),
+            "owners": pa.ListArray.from_arrays(cuts, owners),
+        }
+    )
 
 
 def _unshared_in(fragment: pa.Table) -> pa.Table:
@@ -103,25 +120,15 @@ def _extreme_owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarra
     return shingles[starts], lowest, highest
 
 
-def _set_batches(
-    width: int, percent: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _set_batches(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         shingles, bounds = _shingle(batch["text"], width)
-        sizes, n_unshared = np.diff(bounds), batch["n_unshared"].fill_null(0).to_numpy()
-        can_link = (sizes > 0) & (100 * (sizes - n_unshared) >= percent * sizes)
-        kept = shingles[np.repeat(can_link, sizes)].view(np.int64)
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "text_hash": batch["text_hash"],
-                "n_shingles": sizes,
-                "digest": list(map(xxhash.xxh3_128_hexdigest, np.split(shingles, bounds[1:-1]))),
-                "shingles": pa.ListArray.from_arrays(
-                    bounds_of(sizes * can_link), kept, mask=pa.array(~can_link)
-                ),
-            }
-        )
+        sets = pa.ListArray.from_arrays(bounds, shingles.view(np.int64))
+        yield pa.record_batch({"digest": _digests(shingles, bounds), "shingles": sets})
+
+
+def _digests(shingles: np.ndarray, bounds: np.ndarray) -> list[str]:
+    return list(map(xxhash.xxh3_128_hexdigest, np.split(shingles, bounds[1:-1])))
 
 
 def _shingle(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -9,7 +9,7 @@ import pytest
 from squadledger.llm import queries
 from squadledger.llm.jaccard_join import near_duplicate_groups, similar_pairs
 from squadledger.llm.set_join import SetJoin
-from squadledger.llm.shingles import shingle_sets
+from squadledger.llm.shingles import describe_sets
 from tests.llm.corpora import documents, lower_ascii, numbered, odd_rows, prose, sentence, words_of
 from tests.support.compare import assert_rows, bag, records
 from tests.support.tables import read_rows
@@ -117,7 +117,7 @@ def test_texts_that_share_only_a_footer_keep_no_set(spark):
     rng = random.Random(18)
     footer = sentence(rng, 20)
     rows = numbered([f"{prose(rng, 12)}\n{footer}" for _ in range(50)] * 2)
-    assert shingle_sets(documents(spark, rows), 5, 80).where("shingles IS NOT NULL").isEmpty()
+    assert describe_sets(documents(spark, rows), 5, 80).where("can_link").isEmpty()
 
 
 def test_the_query_on_the_sample_tables(spark, sample_tables):

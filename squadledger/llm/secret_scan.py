@@ -46,9 +46,11 @@ def scan_versions(
     spark, rules = versions.sparkSession, list(dict.fromkeys(rules))
     paths = stored(contents.drop("text"))
     pending = stored(_unseen_pairs(paths, read_ledger(spark, ledger_dir), rules))
-    if not pending.isEmpty():
-        if is_small(pending):
-            contents = contents.join(F.broadcast(pending.select("blob")), "blob", "left_semi")
+    if n_pending := pending.count():
+        # Where little is new, the other texts are turned away before the shuffle.
+        if 2 * n_pending < paths.count() and is_small(pending):
+            due = F.broadcast(pending.select(F.xxhash64("blob").alias("due")))
+            contents = contents.join(due, F.xxhash64("blob") == F.col("due"), "left_semi")
         blobs = contents.drop("path").dropDuplicates(["blob"]).join(pending, "blob")
         _scan(blobs, rules).write.mode("append").parquet(ledger_dir)
 

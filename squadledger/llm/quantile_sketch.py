@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RELATIVE_ERROR = 0.002
@@ -36,11 +36,18 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 def quantiles(sketches: DataFrame, keys: Sequence[str], **shares: float) -> DataFrame:
     """Per sketch: its count ``n``, and for each share the least value with so many at or below.
 
-    The window holds one sketch, which has under 600 buckets per power of ten that its values span.
+    Each sketch becomes one row. It has under 600 buckets per power of ten that its values span.
     """
-    whole = Window.partitionBy(*keys)
-    reached = F.sum("n").over(whole.orderBy("bucket")) / F.sum("n").over(whole)
-    middle = 2 * F.pow(_GROWTH, "bucket") / (_GROWTH + 1)
-    values = [F.min(F.when(F.col("reached") >= q, middle)).alias(n) for n, q in shares.items()]
-    summed = sketches.withColumn("reached", reached)
-    return summed.groupBy(*keys).agg(F.sum("n").alias("n"), *values)
+    buckets = F.sort_array(F.collect_list(F.struct("bucket", "n"))).alias("buckets")
+    whole = sketches.groupBy(*keys).agg(F.sum("n").alias("n"), buckets)
+    return whole.select(*keys, "n", *[_quantile(q).alias(name) for name, q in shares.items()])
+
+
+def _quantile(share: float) -> Column:
+    def walk(so_far: Column, next_one: Column) -> Column:
+        onward = next_one.withField("n", so_far["n"] + next_one["n"])
+        return F.when(so_far["n"] >= share * F.col("n"), so_far).otherwise(onward)
+
+    later = F.slice("buckets", 2, F.size("buckets"))
+    reached = F.aggregate(later, F.col("buckets")[0], walk)
+    return 2 * F.pow(_GROWTH, reached["bucket"]) / (_GROWTH + 1)

@@ -15,6 +15,7 @@ from squadledger.llm.corpus import keyed
 from squadledger.llm.execution import bounded_sample, ship_library, stored
 from squadledger.llm.line_features import Lines, describe_lines
 from squadledger.llm.word_arrays import bounds_of
+from squadledger.llm.worker_memory import while_busy
 
 _EXAMPLE = "text_hash long, label double, lengths array<int>, features array<double>"
 
@@ -69,7 +70,7 @@ def _per_document(values: np.ndarray, lines: Lines) -> pa.ListArray:
 
 
 def _describe_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in while_busy(batches):
         lines = describe_lines(batch["text"])
         yield pa.record_batch(
             {
@@ -84,7 +85,7 @@ def _describe_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def _score_batches(
     model: ChainModel, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in while_busy(batches):
         lines = describe_lines(batch["text"])
         good = model.good_lines(lines)
         yield pa.record_batch(

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from squadledger.llm.corpus import KEY, among, keyed
 from squadledger.llm.execution import keeps_only_result, ship_library, stored
 from squadledger.llm.word_arrays import bounds_of, differs_from_previous, owners_of, split_words
+from squadledger.llm.worker_memory import busy, while_busy
 from squadledger.operators.joins import attach
 from squadledger.workspace import shuffle_partitions
 
@@ -71,7 +72,7 @@ def _scan_batches(
     width: int, n_fragments: int, fragment_width: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Two kinds of rows from one pass: the texts' descriptions, and the searched segments."""
-    for batch in batches:
+    for batch in while_busy(batches):
         shingles, bounds = _shingle(batch["text"], width)
         described = {name: batch[name] for name in KEY}
         described |= {"n_shingles": np.diff(bounds), "digest": _digests(shingles, bounds)}
@@ -105,9 +106,10 @@ def _segments(shingles: np.ndarray, owners: np.ndarray, fragment_width: int) ->
 
 
 def _unshared_in(fragment: pa.Table) -> pa.Table:
-    shingles, owners = (pc.list_flatten(fragment[n]).to_numpy() for n in ("shingles", "owners"))
-    _, lowest, highest = _extreme_owners(shingles, owners)
-    texts, counts = np.unique(lowest[lowest == highest], return_counts=True)
+    with busy():
+        columns = (pc.list_flatten(fragment[name]).to_numpy() for name in ("shingles", "owners"))
+        _, lowest, highest = _extreme_owners(*columns)
+        texts, counts = np.unique(lowest[lowest == highest], return_counts=True)
     return pa.table({"text_hash": texts, "n": counts})
 
 
@@ -121,7 +123,7 @@ def _extreme_owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarra
 
 
 def _set_batches(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in while_busy(batches):
         shingles, bounds = _shingle(batch["text"], width)
         sets = pa.ListArray.from_arrays(bounds, shingles.view(np.int64))
         yield pa.record_batch({"digest": _digests(shingles, bounds), "shingles": sets})

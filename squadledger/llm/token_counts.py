@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from squadledger.llm.corpus import keyed
 from squadledger.llm.execution import ship_library, stored
 from squadledger.llm.word_arrays import split_words, sums_between
+from squadledger.llm.worker_memory import while_busy
 
 WORD_START = "▁"
 
@@ -70,7 +71,7 @@ def _count_batches(
     piece_scores: Mapping[str, float], max_nodes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     trie = ForwardTrie(piece_scores, max_nodes)
-    for batch in batches:
+    for batch in while_busy(batches):
         words = split_words(batch["text"])
         terminals = [trie.insert(WORD_START + word) for word in words.vocabulary.to_pylist()]
         units, tokens = np.array(terminals, dtype=np.int64).reshape(-1, 2).T

@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from squadledger.llm.word_arrays import split_words
+from squadledger.llm.worker_memory import forget_when_idle
 
 # A worker remembers the ids of so many words, of at most so many bytes each.
 _MAX_REMEMBERED_WORDS = 1_000_000
@@ -45,6 +46,9 @@ def encoder_for(encoding: Encoding) -> Encoder:
     return Encoder(encoding)
 
 
+forget_when_idle(encoder_for.cache_clear)
+
+
 class Encoder:
     """Encodes whole texts: no truncation, no padding, and no special token but the end id."""
 

@@ -36,6 +36,7 @@ from squadledger.llm.corpus import KEY, keyed
 from squadledger.llm.execution import bounded_sample, ship_library, stored
 from squadledger.llm.token_encoder import Encoding, encoder_for
 from squadledger.llm.word_arrays import bounds_of, differs_from_previous
+from squadledger.llm.worker_memory import while_busy
 from squadledger.locations import Folder
 
 logger = logging.getLogger(__name__)
@@ -127,7 +128,7 @@ def _train_dictionary(documents: DataFrame, encoding: Encoding, sample_size: int
 def _encode_batches(
     encoding: Encoding, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in while_busy(batches):
         yield pa.record_batch({"ids": encoder_for(encoding).encode(batch["text"])})
 
 
@@ -146,7 +147,7 @@ def _write_shard(
     id_bytes, start, offset = encoder.id_type.itemsize, 0, _HEADER.size
     with file_system.open_output_stream(f"{path}/{shard}") as file:
         file.write(_HEADER.pack(MAGIC, id_bytes, hashlib.sha256(dictionary).digest()))
-        for batch in chain([first], batches):
+        for batch in while_busy(chain([first], batches)):
             arrays = encoder.encode(batch["text"])
             frames = [compressor.compress(ids) for ids in arrays]
             file.write(b"".join(frames))
@@ -181,7 +182,7 @@ def _read_frames(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     expected = (MAGIC, hashlib.sha256(dictionary).digest())
     decompress = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary)).decompress
 
-    for rows in chain.from_iterable(map(_adjacent_frames, batches)):
+    for rows in chain.from_iterable(map(_adjacent_frames, while_busy(batches))):
         shard, bounds = rows["shard"][0].as_py(), bounds_of(rows["length"].to_numpy()).tolist()
         with file_system.open_input_file(f"{path}/{shard}") as file:
             magic, id_bytes, dictionary_hash = _HEADER.unpack(file.read(_HEADER.size))

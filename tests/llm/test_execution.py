@@ -1,10 +1,12 @@
-"""Operators leave neither tables nor settings behind."""
+"""Operators leave neither tables, settings nor caches behind."""
 
 from pathlib import Path
+from threading import Event
 from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
+from squadledger.llm import worker_memory
 from squadledger.llm.execution import bounded_sample, keeps_only_result, stored
 from tests.support.compare import bag
 
@@ -29,3 +31,12 @@ def test_a_sample_keeps_its_bound_and_ignores_the_partitions(spark):
         for n in (1, 7)
     )
     assert one == other and 80 < len(one) <= 100
+
+
+def test_a_cache_lasts_while_tasks_follow_each_other_and_no_longer(monkeypatch):
+    forgotten = Event()
+    monkeypatch.setattr(worker_memory, "_forgetters", [forgotten.set])
+    assert list(worker_memory.while_busy(iter("first task"))) == list("first task")
+    with worker_memory.busy():
+        assert not forgotten.wait(1.5 * worker_memory.IDLE_SECONDS)
+    assert forgotten.wait(30)

@@ -8,7 +8,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squadledger.llm.execution import broadcast_if_small, stored
+from squadledger.llm.execution import is_small, stored
 
 KEY = ("doc_id", "text_hash")
 
@@ -38,7 +38,9 @@ def among(docs: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def _by_key(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    keys = broadcast_if_small(stored(listed.select(*KEY).distinct()))
+    keys = stored(listed.select(*KEY))
+    # Repeated keys change no result, but in a shuffle join they would crowd one task.
+    keys = F.broadcast(keys) if is_small(keys) else keys.distinct()
     same_id = docs["doc_id"].eqNullSafe(keys["doc_id"])
     return docs.join(keys, same_id & (F.xxhash64(docs["text"]) == keys["text_hash"]), how)
 

@@ -84,20 +84,19 @@ def sketch_measures(measured: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     ratios = [rule.value().alias(rule.name) for rule in rules]
     values = measured.where(~F.col("base_failed")).select(*GROUP, *ratios)
     values = values.unpivot(list(GROUP), None, "rule", "value")
-    return stored(quantile_sketch.sketch(values, ["rule", *GROUP], "value"))
+    return quantile_sketch.sketch(values, ["rule", *GROUP], "value")
 
 
 def thresholds(
     sketches: DataFrame, rules: Sequence[Rule], fence: float, min_group: int
 ) -> DataFrame:
     """Per language and source, ``limits``: a map from each rule to its ``low`` and ``high``."""
-    levels = {"own": ["rule", *GROUP], "language": ["rule", "lang"], "corpus": ["rule"]}
+    quartiles = stored(_quartiles_at_every_depth(sketches, min_group))
+    levels = {"own": 2, "language": 1, "corpus": 0}
     groups = None
-    for level, keys in levels.items():
-        merged = quantile_sketch.merge(sketches, keys)
-        quartiles = quantile_sketch.quantiles(merged, keys, first=0.25, third=0.75)
-        is_enough = F.col("n") >= (1 if level == "corpus" else min_group)
-        usable = quartiles.select(*keys, F.when(is_enough, F.struct("first", "third")).alias(level))
+    for level, depth in levels.items():
+        keys = ["rule", *GROUP[:depth]]
+        usable = quartiles.where(F.col("depth") == depth).select(*keys, F.col("pair").alias(level))
         groups = usable if groups is None else attach(groups, usable, keys)
 
     first, third = (F.coalesce(*levels)[name] for name in ("first", "third"))
@@ -108,6 +107,20 @@ def thresholds(
     return groups.groupBy(*GROUP).agg(limits.alias("limits"))
 
 
+def _quartiles_at_every_depth(sketches: DataFrame, min_group: int) -> DataFrame:
+    """The ``pair`` of quartiles per rule and the first ``depth`` columns of ``GROUP``.
+
+    It is null for a group that is too small, unless that group is the whole corpus.
+    """
+    depth, keys = F.col("depth"), ["rule", "depth", *GROUP]
+    blanked = {name: F.when(depth > place, F.col(name)) for place, name in enumerate(GROUP)}
+    copies = sketches.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(len(GROUP)))))
+    merged = quantile_sketch.merge(copies.withColumns(blanked), keys)
+    quartiles = quantile_sketch.quantiles(merged, keys, first=0.25, third=0.75)
+    is_enough = (depth == 0) | (F.col("n") >= min_group)
+    return quartiles.select(*keys, F.when(is_enough, F.struct("first", "third")).alias("pair"))
+
+
 def _fails(rule: Rule) -> Column:
     limits = F.col("limits")[rule.name]
     too_high = rule.value() > limits["high"]

@@ -58,7 +58,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
 
 @keeps_only_result
 def _contaminated(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    return contamination(build_index(docs), benchmark, window, slop=0).where("contaminated")
+    """The ``KEY`` of each document with a literal match, however many words and items it hits."""
+    phrases = _windows(benchmark, window).select("phrase_id", "terms").distinct()
+    return find_phrases(build_index(docs), phrases).select(*KEY).distinct()
 
 
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:

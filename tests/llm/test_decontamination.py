@@ -6,7 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 from squadledger.llm import queries
-from squadledger.llm.decontamination import contamination
+from squadledger.llm.decontamination import contamination, drop_contaminated
 from squadledger.llm.positional_index import build_index, postings
 from tests.llm.corpora import documents, lower_ascii, numbered, odd_rows, with_clashing_columns
 from tests.support.compare import assert_rows, plan_of
@@ -61,6 +61,21 @@ def test_literal_matches_in_odd_and_random_texts(spark, spread_out):
     assert_rows(found, literal_by_hand(rows, items, 4))
 
 
+def test_the_filter_keeps_exactly_the_rows_without_a_literal_match(spark, spread_out):
+    rng = random.Random(8)
+    rows = numbered([*(random_text(rng, 60) for _ in range(30)), None, "", "x y", "x, z y"])
+    rows += [*rows[:10], {"doc_id": None, "text": "X Y"}, {"doc_id": None, "text": "y x"}]
+    items = [(1, "a b d a b d"), (2, "x y"), (2, "x y"), (3, None)]
+    pairs = [(row["doc_id"], row["text"]) for row in rows]
+    verdicts = [contaminated for *_, contaminated in literal_by_hand(rows, items, 3)]
+    assert any(verdicts) and not all(verdicts)
+
+    docs = spark.createDataFrame(pairs, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    clean = [pair for pair, contaminated in zip(pairs, verdicts) if not contaminated]
+    assert_rows(drop_contaminated(docs, benchmark, window=3), clean)
+
+
 def test_near_matches_in_random_texts(spark):
     rng = random.Random(7)
     rows = numbered(random_text(rng, 150) for _ in range(30))

@@ -62,7 +62,8 @@ def similar_pairs(
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row of each component, with all its columns: any one row of its first document."""
-    rows = near_duplicate_groups(docs, width, percent).groupBy(*KEY, "is_first").count()
+    grouped = near_duplicate_groups(docs, width, percent).where(F.col("component_size") > 1)
+    rows = grouped.groupBy(*KEY, "is_first").count()
     surplus = stored(rows.where(~F.col("is_first") | (F.col("count") > 1)))
     kept, repeated = without(docs, surplus), surplus.where("is_first")
     if repeated.isEmpty():

@@ -11,16 +11,18 @@ from squadledger.llm.suffix_array import PLACE, longest_previous_repeats, suffix
 from squadledger.operators.joins import attach
 
 _RUNS = "array<struct<start:int,end:int>>"
+_LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
 
 
 def delete_repeated_runs(docs: DataFrame, min_chars: int = 30) -> DataFrame:
     """Per row: ``doc_id``, the remaining ``text``, ``n_lines``, ``n_deleted`` and ``runs``.
 
     Lines end at ``\\n`` and must be equal exactly; blank ones count. A run of consecutive lines is
-    deleted if it also starts at an earlier place, in this document or one with a smaller id, and
-    has at least ``min_chars`` characters. So a short line such as ``}`` goes only as part of a
-    longer repeat, and the first copy of every line stays. ``runs`` lists the maximal deleted runs
-    by line number from 0, end exclusive; they may overlap.
+    deleted if it also starts at an earlier place, in this document or one with a smaller id,
+    however short or rare it is. Only a run without any letter or digit must have ``min_chars``
+    characters, since it is layout: a blank line or ``}`` goes only as part of a larger repeat. The
+    first copy of every line stays. ``runs`` lists the maximal deleted runs by line number from 0,
+    end exclusive; they may overlap.
 
     A null or empty text is one blank line, and comes back empty. Different texts under one id are
     ordered by their hash. A repeated row is the same document, and no copy of itself.
@@ -30,8 +32,8 @@ def delete_repeated_runs(docs: DataFrame, min_chars: int = 30) -> DataFrame:
     candidates = F.coalesce("runs", F.array().cast(_RUNS))
 
     def cleaned(lines: Column) -> Column:
-        runs = F.filter(candidates, lambda run: _has_chars(lines, run, min_chars))
-        return let(runs, lambda long_runs: _delete(lines, long_runs))
+        runs = F.filter(candidates, lambda run: _is_worded_or_long(lines, run, min_chars))
+        return let(runs, lambda deleted: _delete(lines, deleted))
 
     return with_runs.select("doc_id", F.inline(F.array(let(F.split("text", "\n"), cleaned))))
 
@@ -56,10 +58,11 @@ def _repeated_lines(documents: DataFrame) -> DataFrame:
     return lines.join(ids, "digest").drop("digest").distinct()
 
 
-def _has_chars(lines: Column, run: Column, min_chars: int) -> Column:
+def _is_worded_or_long(lines: Column, run: Column, min_chars: int) -> Column:
     # The line ends alone make a run of more than ``min_chars`` lines long enough.
     telling = F.least(run["end"] - run["start"], F.lit(min_chars + 1))
-    return F.length(F.array_join(F.slice(lines, run["start"] + 1, telling), "\n")) >= min_chars
+    text = F.array_join(F.slice(lines, run["start"] + 1, telling), "\n")
+    return (F.length(text) >= min_chars) | text.rlike(_LETTER_OR_DIGIT)
 
 
 def _delete(lines: Column, runs: Column) -> Column:

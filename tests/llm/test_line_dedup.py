@@ -3,6 +3,8 @@
 import random
 from os.path import commonprefix
 
+import pytest
+
 from squadledger.llm.corpus import keyed
 from squadledger.llm.line_dedup import delete_repeated_runs
 from squadledger.llm.suffix_array import suffix_array
@@ -33,7 +35,8 @@ def by_hand(texts, min_chars):
         deleted = set()
         for start in range(len(lines)):
             run = max((commonprefix([lines[start:], e]) for e in earlier), key=len, default=[])
-            if run and len("\n".join(run)) >= min_chars:
+            joined = "\n".join(run)
+            if run and (len(joined) >= min_chars or any(map(str.isalnum, joined))):
                 deleted.update(range(start, start + len(run)))
             earlier.append(lines[start:])
         kept = [line for number, line in enumerate(lines) if number not in deleted]
@@ -41,7 +44,7 @@ def by_hand(texts, min_chars):
     return results
 
 
-def test_exactly_the_later_copies_of_long_runs_go(spark, spread_out):
+def test_exactly_the_later_copies_of_worded_or_long_runs_go(spark, spread_out):
     rng = random.Random(2)
 
     def text():
@@ -58,14 +61,27 @@ def test_exactly_the_later_copies_of_long_runs_go(spark, spread_out):
     assert sorted((tuple(row.values()) for row in found), key=str) == sorted(expected, key=str)
 
 
-def test_a_short_line_goes_only_as_part_of_a_longer_run(spark):
+@pytest.mark.parametrize(("line", "second"), [("}", "Second.\n}"), ("Bye", "Second.")])
+def test_a_short_line_goes_by_itself_only_if_it_is_worded(spark, line, second):
     footer = "All rights reserved by the authors."
-    texts = [f"First.\n{footer}\nBye", "Second.\nBye", f"Third.\n{footer}\nBye\nEnd.\n{footer}"]
+    texts = [
+        f"First.\n{footer}\n{line}",
+        f"Second.\n{line}",
+        f"Third.\n{footer}\n{line}\nEnd.\n{footer}",
+    ]
     cleaned = delete_repeated_runs(documents(spark, numbered(texts)))
     found = {row["doc_id"]: row for row in records(cleaned)}
-    assert [found[doc_id]["text"] for doc_id in range(3)] == [*texts[:2], "Third.\nEnd."]
+    assert [found[doc_id]["text"] for doc_id in range(3)] == [texts[0], second, "Third.\nEnd."]
     assert found[2]["runs"] == [{"start": 1, "end": 3}, {"start": 4, "end": 5}]
 
 
+def test_short_headers_and_footers_go_and_the_layout_stays(spark):
+    bodies = [f"Title {n}\n\nStory {n}\n* * *\nEnding {n}" for n in range(40)]
+    texts = [f"首页\n{body}\nAll rights reserved." for body in bodies]
+    cleaned = delete_repeated_runs(documents(spark, numbered(texts)))
+    found = {row["doc_id"]: row["text"] for row in records(cleaned)}
+    assert found == dict(enumerate([texts[0], *bodies[1:]]))
+
+
 def test_no_documents(spark):
     assert delete_repeated_runs(documents(spark, [])).isEmpty()

@@ -37,13 +37,22 @@ BASE_RULES = (
     SecretRule("hex", r"[0-9a-f]{32,}"),
 )
 
+# Possessive repeats keep the time linear and Java's stack flat, however long a key is.
+_KEY_LABEL = r"[A-Z ]*PRIVATE KEY-----"
+_KEY_TO_END_LINE = rf"(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END {_KEY_LABEL}"
+# A key that lacks its END line reaches as far as its encryption fields and its Base64 lines do.
+_KEY_CUT_SHORT = (
+    r"(?:(?:\s|\\[rn])*+(?:(?:Proc-Type|DEK-Info): [\w,-]++"
+    r"""|[A-Za-z0-9+/=]{16,}+|[A-Za-z0-9+/=]++(?![^\r\n\\"'])))*+"""
+)
+
 # Credentials that their published format gives away.
 FORMAT_RULES = (
     SecretRule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
-    SecretRule("url_password", r"://[^\s/:@]{1,64}:([^\s/:@]{3,128})(?=@)", group=1),
+    SecretRule("private_key", rf"-----BEGIN {_KEY_LABEL}(?:{_KEY_TO_END_LINE}|{_KEY_CUT_SHORT})"),
+    SecretRule("url_password", r"://[^\s/:@]++:([^\s/:@]{3,}+)(?=@)", group=1),
 )
 
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 
@@ -14,6 +16,9 @@ from pyspark.sql.types import StructType
 
 from squadledger.sinks.batch_table import BatchTable, Merge
 
+# Checkpoints hold their keys by bucket, so none can be continued with another number.
+STATE_BUCKETS = 1 << 16
+
 
 class StreamJob(ABC):
     """A stream whose tables and checkpoint lie under ``output_dir``.
@@ -107,8 +112,10 @@ def new_maxima(stream: DataFrame) -> DataFrame:
     """Keep the greatest ``value`` per ``key``, both text, in Spark's state. Needs update mode.
 
     Passes on ``before`` and ``after`` whenever a batch raises it; ``before`` is null for a new key.
-    A built-in aggregation could not tell what it replaced. A batch touches the state of its own
-    keys only, and the rows of a hot key are thinned out where they are read.
+    A built-in aggregation could not tell what it replaced. A call into Python costs far more than
+    a comparison, so keys are hashed into ``STATE_BUCKETS`` buckets, each one compressed row of
+    state. A batch makes one call per bucket that its keys fall into and touches no other, and the
+    rows of a hot key are thinned out where they are read.
     """
 
     def thin_out(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -116,12 +123,21 @@ def new_maxima(stream: DataFrame) -> DataFrame:
             yield frame.sort_values("value").drop_duplicates("key", keep="last")
 
     def advance(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-        before, after = state.get[0] if state.exists else None, max(max(f["value"]) for f in frames)
-        if before is None or after > before:
-            state.update((after,))
-            yield pd.DataFrame([(before, after)], columns=["before", "after"])
+        maxima = json.loads(zlib.decompress(state.get[0])) if state.exists else {}
+        replaced = {}
+        for frame in frames:
+            for key, value in zip(frame["key"].tolist(), frame["value"].tolist()):
+                before = maxima.get(key)
+                if before is None or value > before:
+                    replaced.setdefault(key, before)
+                    maxima[key] = value
+        if replaced:
+            state.update((zlib.compress(json.dumps(maxima).encode(), zlib.Z_BEST_SPEED),))
+            raised = [(before, maxima[key]) for key, before in replaced.items()]
+            yield pd.DataFrame(raised, columns=["before", "after"])
 
     thinned = stream.select("key", "value").mapInPandas(thin_out, "key string, value string")
-    return thinned.groupBy("key").applyInPandasWithState(
-        advance, "before string, after string", "value string", "update", "NoTimeout"
+    bucketed = thinned.withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(STATE_BUCKETS)))
+    return bucketed.groupBy("bucket").applyInPandasWithState(
+        advance, "before string, after string", "maxima binary", "update", "NoTimeout"
     )

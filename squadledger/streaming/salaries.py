@@ -74,7 +74,7 @@ class ClubPayroll(BatchwiseJob):
     """Keeps live club payrolls: a new salary replaces the old, and a move takes it along.
 
     Each player's current terms lie in Spark's keyed state. A batch takes the terms that it replaces
-    off the payrolls and puts the new ones on, so its cost does not depend on the other players.
+    off the payrolls and puts the new ones on, and reads only its own players' buckets of state.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:

@@ -102,6 +102,29 @@ def test_a_small_payroll_batch_touches_only_its_own_players(spark, tmp_path):
     assert_rows(job.result(), [("fcoré", 199, 199 * 5_000), (None, 1, 5_000)])
 
 
+def test_many_players_share_few_rows_of_payroll_state(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("squadledger.streaming.job.STATE_BUCKETS", 4)
+    schema, landing = TABLES["salary_updates"], tmp_path / "feed"
+    landing.mkdir()
+    squad = [update(n, 5, player_name=f"Player {n}", club="A") for n in range(200)]
+    # Fifty players move twice within the batch, and an outdated move arrives for all.
+    moves = [
+        update(1_000 * day + n, day, player_name=f"Player {n}", club=club, salary="€7K")
+        for day, club, n_players in ((6, "B", 50), (7, "C", 50), (1, "D", 200))
+        for n in range(n_players)
+    ]
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        for name, rows in (("squad", squad), ("moves", moves)):
+            pq.write_table(to_arrow(rows, schema), landing / f"{name}.parquet")
+            job = ClubPayroll(spark, str(tmp_path / "out"))
+            query = job.start(read_feed(spark, str(landing), schema))
+            query.awaitTermination()
+
+    (state,) = query.lastProgress["stateOperators"]
+    assert (state["numRowsUpdated"], state["numRowsTotal"]) == (4, 4)
+    assert_rows(job.result(), [("a", 150, 150 * 5_000), ("c", 50, 50 * 7_000)])
+
+
 @pytest.mark.parametrize(("settings", "after"), [({}, False), (SETTINGS, True)])
 def test_each_change_is_passed_on_once(spark, messy_tables, feed, restarted, settings, after):
     with changed_settings(spark, settings):

@@ -23,6 +23,11 @@ BROADCAST_BYTES_PER_ROW = 512
 
 MAX_LANES = 1_024
 
+# A sieve lets about one in this many other keys through. Its bits never take more than 32 MB.
+SIEVE_BITS_PER_KEY = 32
+MAX_SIEVE_BITS = 1 << 28
+_WORDS_PER_PAGE = 16
+
 
 def attach(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left"
@@ -37,6 +42,35 @@ def attach(
     return _join(rows, per_key, keys, how, nulls_match=True)
 
 
+def mark_possible(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], mark: str) -> DataFrame:
+    """Add the flag ``mark``: true wherever the key is in ``wanted``, and for a few other rows.
+
+    ``rows`` is not shuffled. The keys of ``wanted``, a stored table, are hashed into a sieve of
+    bits, which is broadcast. Its size is bounded, so very many keys only make it mark more rows.
+    The keys have the same types on both sides, and null keys match each other.
+    """
+    n_bits = min(wanted.count() * SIEVE_BITS_PER_KEY, MAX_SIEVE_BITS)
+    n_pages = max(1, n_bits // (64 * _WORDS_PER_PAGE))
+    key_hash = F.xxhash64(*keys)
+    place = {
+        "_page": F.shiftrightunsigned(key_hash, 16) % n_pages,
+        "_word": (F.shiftrightunsigned(key_hash, 6) % _WORDS_PER_PAGE).cast("int"),
+        "_bit": key_hash.bitwiseAND(63).cast("int"),
+    }
+    words = [F.expr(f"bit_or(if(_word = {n}, 1L << _bit, 0L))") for n in range(_WORDS_PER_PAGE)]
+    # Single bits are smaller to shuffle than the nearly empty pages of every task.
+    bits = wanted.withColumns(place).select(*place).repartition("_page")
+    sieve = bits.groupBy("_page").agg(F.array(*words).alias("_words"))
+    is_set = F.bit_get(F.get("_words", F.col("_word")), F.col("_bit")).eqNullSafe(1)
+    placed = rows.withColumns(place).join(F.broadcast(sieve), "_page", "left")
+    return placed.withColumn(mark, is_set).drop("_words", *place)
+
+
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that ``mark_possible`` marks. Use it before a join that most rows would miss."""
+    return mark_possible(rows, wanted, keys, "_possible").where("_possible").drop("_possible")
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Make the join that these rows enter a shuffle. Use it where ``explode`` multiplied a side.
 

@@ -1,6 +1,7 @@
 """Find texts that are a few edits apart, without comparing all pairs and without missing any.
 
-An edit inserts, deletes or replaces one code point. Two exact filters share the work.
+An edit inserts, deletes or replaces one code point. In a block with only a few targets, each probe
+is compared with all of them. In the other blocks, two exact filters share the work.
 
 *Segments.* Cut a text into ``max_edits + 1`` pieces, and one of them survives any ``max_edits``
 edits, at a nearly known position (Li, Deng, Wang and Feng, "Pass-Join", 2011). That gives a few
@@ -102,12 +103,28 @@ class _Search:
     details: Mapping[str, str] = field(default_factory=dict)
 
     def run(self, probes: DataFrame, targets: DataFrame, surpluses: range) -> DataFrame:
-        pairs = self._by_segments(
+        pairs = (self._by_blocks if self.block else self._by_filters)(probes, targets, surpluses)
+        n_edits = F.levenshtein("probe", "target", self.max_edits)
+        return pairs.withColumn("n_edits", n_edits).where(F.col("n_edits") >= 0)
+
+    def _by_blocks(self, probes: DataFrame, targets: DataFrame, surpluses: range) -> DataFrame:
+        """Cutting multiplies the rows to shuffle, which pays only in a block with many targets."""
+        sides = [side.withColumn(_KEY, F.xxhash64(*self.block)) for side in (probes, targets)]
+        lengths_fit = (F.length("probe") - F.length("target")).isin(*surpluses)
+        large = _overfull_keys(sides[1])
+        if large.isEmpty():
+            return self._pair(*sides).where(lengths_fit)
+
+        in_small = [side.join(large, _KEY, "left_anti") for side in sides]
+        in_large = [materialize(side.join(large, _KEY, "left_semi").drop(_KEY)) for side in sides]
+        pairs = self._pair(*in_small).where(lengths_fit)
+        return pairs.unionByName(self._by_filters(*in_large, surpluses))
+
+    def _by_filters(self, probes: DataFrame, targets: DataFrame, surpluses: range) -> DataFrame:
+        return self._by_segments(
             self._uncut(probes, "probe", F.explode(F.lit(list(surpluses)))),
             self._uncut(targets, "target", F.lit(0)),
         )
-        n_edits = F.levenshtein("probe", "target", self.max_edits)
-        return pairs.withColumn("n_edits", n_edits).where(F.col("n_edits") >= 0)
 
     def _uncut(self, rows: DataFrame, text: str, surplus: Column) -> DataFrame:
         key = F.xxhash64(F.lit(0), *self.block)
@@ -187,15 +204,15 @@ def _target_length() -> Column:
     return F.length(_REST) - F.col(_SURPLUS)
 
 
-def _crowded_keys(probes: DataFrame, targets: DataFrame) -> DataFrame | None:
-    """The keys, if any, that a crowd shares."""
+def _overfull_keys(rows: DataFrame) -> DataFrame:
+    counts = rows.groupBy(_KEY).count()
+    return materialize(counts.where(F.col("count") > CROWD_SIZE).select(_KEY))
 
-    def overfull(rows: DataFrame) -> DataFrame:
-        counts = rows.groupBy(_KEY).count()
-        return materialize(counts.where(F.col("count") > CROWD_SIZE).select(_KEY))
 
-    of_targets = overfull(targets)
+def _crowded_keys(probes: DataFrame, targets: DataFrame) -> DataFrame | None:
+    """The keys, if any, that a crowd shares."""
+    of_targets = _overfull_keys(targets)
     if of_targets.isEmpty():
         return None
-    of_both = overfull(probes.join(of_targets, _KEY, "left_semi"))
+    of_both = _overfull_keys(probes.join(of_targets, _KEY, "left_semi"))
     return None if of_both.isEmpty() else of_both

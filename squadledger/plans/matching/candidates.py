@@ -11,7 +11,7 @@ so the first stands for all. That leaves a record 109 candidates at most, howeve
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squadledger.operators.joins import attach, never_broadcast
+from squadledger.operators.joins import attach, mark_possible, never_broadcast, sift
 from squadledger.operators.similarity import near_matches
 from squadledger.schemas import PLAYER_KEY, SQUAD
 from squadledger.workspace import materialize
@@ -22,39 +22,59 @@ MAX_NAME_EDITS = 2
 
 
 def with_candidates(records: DataFrame, listed: DataFrame) -> DataFrame:
-    """Add the list ``candidates`` to distinct records, from a stored table of distinct ones.
+    """Add the list ``candidates`` to distinct records, from a table of distinct ones.
+
+    Both are stored. A record that ``is_listed`` exactly as it stands comes with that ``row_id``;
+    the candidates replace these two columns.
 
     A candidate has a ``row_id``, a ``name_level`` and a flag ``same_<detail>`` for each detail,
     which is null if either side lacks it. It stands for ``n_alike`` roster records, and
     ``n_rivals`` is how many strangers are expected to come as close in name.
     """
-    names = materialize(listed.groupBy(*PLAYER_KEY).agg(_first_record(), _count("n_named")))
-    # A name that is listed once may be a stranger's about as often as names are listed twice.
-    (shared_share,) = names.agg((F.count_if(_is_shared()) + 1) / (F.count("*") + 2)).first()
-    names = names.withColumn("n_rivals", F.col("n_named") - 1 + shared_share)
+    columns = records.drop("is_listed", "row_id").columns
+    shared = materialize(listed.groupBy(*PLAYER_KEY).agg(_count("n_named")).where(_is_shared()))
+    n_rivals = F.col("n_named") - 1 + _shared_share(listed, shared)
 
     def gathered(found: DataFrame, name: str) -> DataFrame:
-        return found.groupBy(*records.columns).agg(F.collect_list(_comparison()).alias(name))
+        return found.groupBy(*columns).agg(F.collect_list(_comparison()).alias(name))
+
+    def alone(found: DataFrame) -> DataFrame:
+        only = F.slice(F.array(_comparison()), 1, F.col("n_named").cast("int"))
+        counted = found.withColumns({"n_alike": F.col("n_named"), "n_rivals": n_rivals})
+        return counted.select(*columns, only.alias("candidates"))
+
+    # A listed record without namesakes is its own only candidate, and needs no join.
+    marked = mark_possible(records, shared, PLAYER_KEY, "may_be_shared")
+    is_evident = F.col("is_listed") & ~F.col("may_be_shared")
+    evident = marked.where(is_evident).withColumns({"other": _record(), "n_named": F.lit(1)})
+    others = materialize(marked.where(~is_evident).select(*columns))
 
     # Most names are listed once at most, and their records need no regrouping.
-    looked_up = materialize(attach(records, names, PLAYER_KEY).fillna(0, "n_named"))
-    only = F.slice(F.array(_comparison()), 1, F.col("n_named").cast("int")).alias("candidates")
-    plain = looked_up.where(~_is_shared()).withColumn("n_alike", F.col("n_named"))
-    namesakes = _among_namesakes(looked_up.where(_is_shared()), listed, names)
-    by_name = materialize(
-        plain.select(*records.columns, only).unionByName(gathered(namesakes, "candidates"))
-    )
+    bearers = sift(listed, others, PLAYER_KEY)
+    names = bearers.groupBy(*PLAYER_KEY).agg(_first_record(), _count("n_named"))
+    looked_up = materialize(attach(others, names, PLAYER_KEY).fillna(0, "n_named"))
+    ambiguous = looked_up.where(_is_shared()).withColumn("n_rivals", n_rivals)
+    namesakes = materialize(gathered(_among_namesakes(ambiguous, listed), "candidates"))
+    by_name = alone(looked_up.where(~_is_shared())).unionByName(namesakes)
 
     is_settled = F.exists("candidates", _differs_in_one_detail_at_most)
-    doubtful = by_name.where(~is_settled)
-    sought = materialize(doubtful.drop("candidates"))
-    renamed = _under_near_names(sought, listed, names).unionByName(
+    doubtful = materialize(by_name.where(~is_settled))
+    sought = doubtful.drop("candidates")
+    renamed = _under_near_names(sought, listed, shared, n_rivals).unionByName(
         _under_other_name(sought, listed)
     )
-    widened = attach(doubtful, gathered(renamed, "more"), records.columns).withColumn(
+    widened = attach(doubtful, gathered(renamed, "more"), columns).withColumn(
         "candidates", F.coalesce(F.concat("candidates", "more"), "candidates")
     )
-    return by_name.where(is_settled).unionByName(materialize(widened.drop("more")))
+    settled = by_name.where(is_settled).unionByName(alone(evident))
+    return settled.unionByName(materialize(widened.drop("more")))
+
+
+def _shared_share(listed: DataFrame, shared: DataFrame) -> float:
+    """A name that is listed once may be a stranger's about as often as names are listed twice."""
+    n_shared, n_bearers = shared.agg(F.count("*"), F.sum("n_named")).first()
+    n_names = listed.count() - (n_bearers or 0) + n_shared
+    return (n_shared + 1) / (n_names + 2)
 
 
 def _differs_in_one_detail_at_most(candidate: Column) -> Column:
@@ -100,12 +120,14 @@ def _comparison() -> Column:
     )
 
 
-def _under_near_names(sought: DataFrame, listed: DataFrame, names: DataFrame) -> DataFrame:
+def _under_near_names(
+    sought: DataFrame, listed: DataFrame, shared: DataFrame, n_rivals: Column
+) -> DataFrame:
     """The teammates with a near name: for each way of agreeing in the details, the nearest."""
     probes = sought.dropna(subset=list(SQUAD)).withColumn("probe", F.col("player_name"))
-    teammates = attach(listed, probes.select(*SQUAD).distinct(), SQUAD, "left_semi")
-    targets = materialize(
-        teammates.select(*SQUAD, F.col("player_name").alias("target"), _record().alias("other"))
+    teammates = materialize(sift(listed.dropna(subset=list(SQUAD)), sought, SQUAD))
+    targets = teammates.select(
+        *SQUAD, F.col("player_name").alias("target"), _record().alias("other")
     )
     details = {detail: f"other.{detail}" for detail in DETAILS if detail not in SQUAD}
     nearest = F.min_by("other", F.struct("n_edits", "other.row_id"))
@@ -117,13 +139,12 @@ def _under_near_names(sought: DataFrame, listed: DataFrame, names: DataFrame) ->
         .agg(nearest.alias("other"), _count("n_alike"))
         .withColumn("near_name", F.col("other.player_name"))
     )
-    rivals = names.select(F.col("player_name").alias("near_name"), "nationality", "n_rivals")
-    return attach(found, rivals, ["near_name", "nationality"]).select(
-        *sought.columns, "other", "n_alike", "n_rivals"
-    )
+    bearers = shared.withColumnRenamed("player_name", "near_name")
+    counted = attach(found, bearers, ["near_name", "nationality"]).fillna(1, "n_named")
+    return counted.select(*sought.columns, "other", "n_alike", n_rivals.alias("n_rivals"))
 
 
-def _among_namesakes(found: DataFrame, listed: DataFrame, names: DataFrame) -> DataFrame:
+def _among_namesakes(found: DataFrame, listed: DataFrame) -> DataFrame:
     """Replace ``other`` by one namesake for each subset of the details in which any agrees.
 
     Namesakes are never paired off. They are grouped once for every subset, and a record looks up
@@ -141,9 +162,10 @@ def _among_namesakes(found: DataFrame, listed: DataFrame, names: DataFrame) -> D
             "group", F.struct(F.col(name).alias("name"), "nationality", "subset", *shown)
         )
 
-    shared = names.where(_is_shared()).select(*PLAYER_KEY)
+    shared = materialize(found.select(*PLAYER_KEY).distinct())
+    namesakes = attach(sift(listed, shared, PLAYER_KEY), shared, PLAYER_KEY, "left_semi")
     groups = (
-        with_subsets(attach(listed, shared, PLAYER_KEY, "left_semi"), "player_name")
+        with_subsets(namesakes, "player_name")
         .groupBy("group", *map(F.isnull, DETAILS))
         .agg(_first_record(), _count("n_alike"))
         .select("group", "other", "n_alike")
@@ -156,7 +178,7 @@ def _among_namesakes(found: DataFrame, listed: DataFrame, names: DataFrame) -> D
 def _under_other_name(sought: DataFrame, listed: DataFrame) -> DataFrame:
     alike = ["nationality", *DETAILS]
     lookalikes = (
-        attach(listed, sought.select(*alike).dropna().distinct(), alike, "left_semi")
+        sift(listed.dropna(subset=alike), sought, alike)
         .groupBy(*alike)
         .agg(_first_record(), _count("n_alike"))
     )

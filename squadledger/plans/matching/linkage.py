@@ -92,9 +92,9 @@ def link_records(revised: DataFrame, roster: DataFrame) -> tuple[DataFrame, Link
     ``match_weight``, and ``match_probability``. Candidates compete: two equally good ones get at
     most a half each. A record without candidates has no ``row_id`` and probability 0.
     """
-    records = revised.groupBy(*MERGE_KEY).agg(F.count("*").alias("n_copies"))
-    listed = materialize(roster.groupBy(*MERGE_KEY).agg(F.min("row_id").alias("row_id")))
-    compared = with_candidates(records, listed)
+    distinct = materialize(_distinct_records(revised, roster))
+    listed = distinct.where("is_listed").select(*MERGE_KEY, "row_id")
+    compared = with_candidates(distinct.where(F.col("n_copies") > 0), listed)
     model = _learn(compared, _chance_agreement(listed))
     logger.info("Learned %s", model)
 
@@ -109,7 +109,8 @@ def link_records(revised: DataFrame, roster: DataFrame) -> tuple[DataFrame, Link
     best = F.array_min("weighed")
     all_odds = F.aggregate("weighed", F.lit(1.0), lambda so_far, c: so_far + odds(c) * c["n_alike"])
     links = compared.withColumn("weighed", F.transform("candidates", weigh)).select(
-        *records.columns,
+        *MERGE_KEY,
+        "n_copies",
         best["row_id"].alias("row_id"),
         best["name_level"].alias("name_level"),
         (-best["doubt"]).alias("match_weight"),
@@ -118,6 +119,18 @@ def link_records(revised: DataFrame, roster: DataFrame) -> tuple[DataFrame, Link
     return links, model
 
 
+def _distinct_records(revised: DataFrame, roster: DataFrame) -> DataFrame:
+    """Per merge key, its ``n_copies`` in the export, and its first ``row_id`` if ``is_listed``."""
+    both = roster.select(*MERGE_KEY, "row_id", F.lit(True).alias("is_listed")).unionByName(
+        revised.select(*MERGE_KEY, F.lit(False).alias("is_listed")), allowMissingColumns=True
+    )
+    return both.groupBy(*MERGE_KEY).agg(
+        F.count_if(~F.col("is_listed")).alias("n_copies"),
+        F.bool_or("is_listed").alias("is_listed"),
+        F.min("row_id").alias("row_id"),
+    )
+
+
 def _chance_agreement(listed: DataFrame) -> dict[str, float]:
     """How often two roster records of one nationality agree in each detail, from value counts."""
     n = F.col("n").cast("double")

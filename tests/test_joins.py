@@ -13,6 +13,7 @@ from squadledger.operators.joins import (
     attach,
     fits_broadcast,
     full_outer_join,
+    sift,
 )
 from squadledger.operators.merge import merge_salaries
 from squadledger.operators.skew import find_hot_keys
@@ -128,3 +129,15 @@ def test_merging_the_same_updates_again_changes_nothing(spark, messy_tables):
     updates = clean(read_salary_updates(spark, messy_tables))
     once = materialize(merge_salaries(roster, updates).select(*roster.columns))
     assert bag(merge_salaries(once, updates), *roster.columns) == bag(once)
+
+
+@pytest.mark.parametrize(("max_bits", "max_others"), [(1 << 28, 400), (1, 3_000)])
+def test_a_sieve_keeps_all_wanted_rows_and_few_others(spark, monkeypatch, max_bits, max_others):
+    monkeypatch.setattr("squadledger.operators.joins.MAX_SIEVE_BITS", max_bits)
+    schema, odd = "name string, age int", [(None, 1), ("", None), (None, None)] * 2
+    rows = odd + [(f"name{n}", n % 7) for n in range(5_000)]
+    wanted = odd + rows[len(odd) :: 10]
+    kept = sift(frame(spark, rows, schema), frame(spark, wanted, schema), ["name", "age"])
+    passed = Counter(map(tuple, kept.collect()))
+    assert Counter(wanted) <= passed <= Counter(rows)
+    assert passed.total() - len(wanted) < max_others

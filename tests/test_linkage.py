@@ -4,6 +4,7 @@ import random
 from decimal import Decimal
 from string import ascii_lowercase
 
+import pyarrow.parquet as pq
 import pytest
 
 from squadledger.operators.similarity import CROWD_SIZE
@@ -115,6 +116,14 @@ def test_in_a_crowd_of_near_names_each_record_finds_its_own(spark):
     assert [link["row_id"] for link in links] == [link["age"] for link in links]
 
 
+def test_unchanged_records_are_stored_only_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("squadledger.workspace.shared_folder", lambda _: str(tmp_path))
+    roster = frame(spark, [teammate(n, f"name{n}", n, 60, 1) for n in range(300)], ENRICHED_ROSTER)
+    links = records(link_records(roster.drop("row_id"), roster)[0])
+    assert sorted((link["row_id"], link["age"]) for link in links) == [(n, n) for n in range(300)]
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == 300
+
+
 def test_every_revised_record_is_answered_once(spark, tables):
     copies = grouped(cleaned(tables, "revised_players"), *MERGE_KEY)
     links = records(probabilistic_player_linkage(spark, tables))

@@ -95,6 +95,25 @@ def test_links_connect_all_that_are_near(spark):
     assert_rows(connected_components(links, "probe", "target"), expected)
 
 
+@pytest.mark.parametrize("n_targets", [(3, 4, 0), (3, 60, 0)], ids=["small", "one large"])
+def test_only_large_blocks_are_cut_into_segments(spark, n_targets):
+    probes = [(club, text) for club in range(3) for text in texts(club, 60)]
+    targets = [(club, text) for club, n in enumerate(n_targets) for text in texts(club, n)]
+    found = near_matches(
+        frame(spark, probes, "club int, probe string"),
+        frame(spark, targets, "club int, target string"),
+        ["club"],
+        max_edits=1,
+        prefer=None,
+    )
+    assert ("Generate" in plan_of(found)) == (max(n_targets) > similarity.CROWD_SIZE)
+    pairs = [(club, p, t, edits(p, t)) for club, p in probes for own, t in targets if own == club]
+    assert_rows(
+        found.select("club", "probe", "target", "n_edits").distinct(),
+        [pair for pair in pairs if pair[-1] <= 1],
+    )
+
+
 def test_multiplied_rows_are_never_broadcast(spark):
     sides = column(spark, "probe", ["rovers"]), column(spark, "target", ["roverz"])
     found = near_matches(*sides, [], 2, F.col("target")).unionByName(containing_matches(*sides))
